@@ -1,0 +1,63 @@
+"""Several classes from a learner that only knows two.
+
+The first model tells class 0 from all others, the second tells class 1 from those still left, and
+so on. That takes one model fewer than one-against-rest, and the products of the conditional
+probabilities are true class probabilities that sum to 1.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from itemgauge.concurrency import run_together
+
+
+class ClassChain(Estimator):
+    """Fits ``binary()`` once for each class but the last. Labels run from 0 to K - 1."""
+
+    def __init__(self, binary: Callable[[], Estimator]) -> None:
+        super().__init__()
+        self.binary = binary
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        last_class = int(dataset.agg(F.max("label")).first()[0])
+        if last_class < 2:
+            return self.binary().fit(dataset)
+        links = run_together(
+            dataset.sparkSession, [partial(self._fit_link, dataset, k) for k in range(last_class)]
+        )
+        return PipelineModel([*links, ChainVerdict([link.getProbabilityCol() for link in links])])
+
+    def _fit_link(self, dataset: DataFrame, k: int) -> Model:
+        label = F.col("label")
+        remaining = dataset.filter(label >= k).withColumn("label", (label == k).cast("double"))
+        link = self.binary().fit(remaining)
+        return link.setProbabilityCol(f"_link{k}").setPredictionCol("").setRawPredictionCol("")
+
+
+class ChainVerdict(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Combines the links' probabilities into ``probability`` and the likeliest ``prediction``."""
+
+    def __init__(self, links: list[str] | None = None) -> None:
+        super().__init__()
+        self._set(inputCols=links or [])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        chances, undecided = [], F.lit(1.0)
+        for name in self.getInputCols():
+            stops_here = vector_to_array(name)[1]
+            chances.append(undecided * stops_here)
+            undecided = undecided * (1 - stops_here)
+        likeliest = F.array_position("_chances", F.array_max("_chances")) - 1
+        return (
+            dataset.withColumn("_chances", F.array(*chances, undecided))
+            .withColumn("prediction", likeliest.cast("double"))
+            .withColumn("probability", array_to_vector("_chances"))
+            .drop("_chances", *self.getInputCols())
+        )

@@ -1,0 +1,218 @@
+"""Keeping the stored log and the difficulty scores current as batches of the feed arrive."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from itemgauge.functions.numbers import floor_div
+from itemgauge.operators import cleaning, difficulty
+from itemgauge.operators.duplicates import deduplicate
+from itemgauge.operators.filters import is_complete, keep_range
+from itemgauge.operators.joins import attach
+from itemgauge.operators.quantiles import quantile_of_counts
+from itemgauge.plans.results import JobResult, publish
+from itemgauge.schemas import (
+    ANSWER_COLUMNS,
+    ANSWER_FEED,
+    DELIVERY_ORDER,
+    ROW_ID,
+    SUBMISSION_KEY,
+    require_columns,
+)
+from itemgauge.scratch import materialize
+from itemgauge.sources.store import BatchStore, KeyedTable
+from itemgauge.sources.tables import Source, load, load_raw_log
+
+FEED_BATCHES = 3
+
+_STARTING_LOG = "starting-log"
+_REVISABLE = tuple(name for name in ANSWER_COLUMNS if name not in SUBMISSION_KEY)
+
+
+def receipt_batches(feed: DataFrame, count: int = FEED_BATCHES) -> dict[str, DataFrame]:
+    """The feed in up to ``count`` equal spans of receipt time, oldest first.
+
+    A batch is named after its content, so a store recognises one that it has already taken in.
+    """
+    require_columns(feed, ANSWER_FEED.names)
+    received = F.unix_micros(F.col("received_at").cast("timestamp"))
+    first, last = feed.agg(F.min(received), F.max(received)).first()
+    if first is None:
+        return {}
+    span = floor_div(received - first, (last - first) // count + 1)
+    contents = feed.groupBy(span).agg(
+        F.min(received), F.max(received), F.count("*"), F.bit_xor(F.xxhash64("feed_id"))
+    )
+    return {
+        f"feed-{start}-{end}-{rows}-{checksum:x}": feed.filter(
+            F.col("received_at").between(*[F.timestamp_micros(F.lit(t)) for t in (start, end)])
+        )
+        for _, start, end, rows, checksum in sorted(contents.collect())
+    }
+
+
+class MergedLog:
+    """The stored log with one row per submission, where the latest delivery wins.
+
+    Every row remembers which delivery wrote it, so batches may come in any order or twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.store = BatchStore(spark, folder)
+        self.table = KeyedTable(self.store, "log", _latest_versions)
+
+    def start(self, log: DataFrame) -> None:
+        """Store the first row of each submission, unless a starting log is already stored."""
+        keyed = is_complete(log, SUBMISSION_KEY)
+        undelivered = {n: F.lit(None).cast(ANSWER_FEED[n].dataType) for n in DELIVERY_ORDER}
+        firsts = deduplicate(log.filter(keyed), SUBMISSION_KEY).withColumns(undelivered)
+        set_aside = _set_aside(log.filter(~keyed), "log", ROW_ID)
+        self.store.commit(_STARTING_LOG, {"log": _versions(firsts, True), "quarantine": set_aside})
+
+    def merge(self, batch: str, feed: DataFrame) -> None:
+        """Insert or revise the submissions in one batch of the feed."""
+        keyed = is_complete(feed, SUBMISSION_KEY)
+        changes = _latest_versions(_versions(feed.filter(keyed), False))
+        set_aside = _set_aside(feed.filter(~keyed), "feed", "feed_id")
+        self.store.commit(batch, {"log": changes, "quarantine": set_aside})
+        self.table.compact()
+
+    def read(self) -> DataFrame:
+        """The current log. ``origin`` says whether a row was kept, inserted or updated."""
+        origin = F.when(F.isnull("feed_id"), "kept").when(F.col("in_log"), "updated")
+        return self.table.read().select(
+            "user_id",
+            "question_id",
+            "timestamp_ms",
+            *_REVISABLE,
+            origin.otherwise("inserted").alias("origin"),
+        )
+
+    def quarantine(self) -> DataFrame:
+        """The rows that were set aside because their key is incomplete."""
+        return self.store.read("quarantine").distinct()
+
+
+def _versions(rows: DataFrame, in_log: bool) -> DataFrame:
+    typed = [F.col(field.name).cast(field.dataType) for field in ANSWER_FEED]
+    return rows.select(*typed, F.lit(in_log).alias("in_log"))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    # Structs compare field by field with nulls first, so any delivery beats the starting log.
+    latest = F.max(F.struct(*DELIVERY_ORDER, *_REVISABLE)).alias("latest")
+    current = versions.groupBy(*SUBMISSION_KEY).agg(latest, F.bool_or("in_log").alias("in_log"))
+    return current.select(*SUBMISSION_KEY, "latest.*", "in_log")
+
+
+def _set_aside(rows: DataFrame, source: str, id_column: str) -> DataFrame:
+    return rows.select(
+        F.lit(source).alias("source"),
+        F.col(id_column).alias("source_id"),
+        F.lit("incomplete_key").alias("reason"),
+        *ANSWER_COLUMNS,
+    )
+
+
+class DifficultyScores:
+    """Stored difficulty scores that always equal one run over all the answers taken in so far.
+
+    Three tables stand behind the scores: the first row of every submission, the number of answers
+    per duration, and answers and milliseconds per question and answer. A batch adds to all three.
+    The cut at the slowest hundredth moves with every batch, so it is found anew from the duration
+    counts, and the rows beyond it are subtracted from the totals. Old answers are scanned, but
+    never shuffled again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.store = BatchStore(spark, folder)
+
+    def take(self, batch: str, rows: DataFrame, order_by: Sequence[str]) -> None:
+        """Take in answers that come after all earlier ones, and bring the scores up to date."""
+        self._catch_up()
+        if self.store.has(batch):
+            return
+        firsts = cleaning.first_complete_submissions(rows, order_by)
+        firsts = firsts.select(*SUBMISSION_KEY, "user_answer", "elapsed_time")
+        if self.store.parts("answers"):
+            firsts, key = materialize(firsts), list(SUBMISSION_KEY)
+            seen = attach(self.store.read("answers").select(key), firsts, key, "left_semi")
+            firsts = firsts.join(seen, key, "left_anti")
+        # Sorted files let the scan for the slowest answers skip nearly all of their pages.
+        self.store.commit(batch, {"answers": firsts.sortWithinPartitions("elapsed_time")})
+        self._catch_up()
+
+    def read(self) -> DataFrame:
+        """The current score and class of every question."""
+        return self.store.read("scores")
+
+    def _catch_up(self) -> None:
+        """Count and score the newest stored answers, unless that has been done."""
+        parts = self.store.parts("answers")
+        if not parts or self.store.has(f"scores-{len(parts)}"):
+            return
+        newest = self.store.spark.read.parquet(parts[-1])
+        counted = keep_range(newest, "elapsed_time", low=cleaning.MIN_MILLISECONDS)
+        additions = {"durations": ["elapsed_time"], "tallies": ["question_id", "user_answer"]}
+        totals = {}
+        for table, keys in additions.items():
+            rows = _as_totals(counted, keys, 1)
+            if self.store.parts(table):
+                rows = rows.union(self.store.read(table))
+            totals[table] = _summed(rows, keys)
+        self.store.commit(f"totals-{len(parts)}", replace=totals)
+        self.store.commit(f"scores-{len(parts)}", replace={"scores": self._score()})
+
+    def _score(self) -> DataFrame:
+        durations = self.store.read("durations")
+        cut = quantile_of_counts(durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL)
+        too_slow = self.store.read("answers").filter(F.col("elapsed_time") > int(cut or 0))
+        keys = ["question_id", "user_answer"]
+        tallies = _summed(self.store.read("tallies").union(_as_totals(too_slow, keys, -1)), keys)
+        attempts = F.sum("answers")
+        questions = (
+            tallies.filter("answers > 0")
+            .groupBy("question_id")
+            .agg(
+                attempts.alias("attempts"),
+                (F.max("answers") / attempts).alias("success_rate"),
+                (F.sum("milliseconds").cast("double") / (attempts * 1000)).alias("avg_time"),
+            )
+        )
+        scored = difficulty.score_composite(materialize(questions))
+        return difficulty.add_quantile_classes(scored.drop("success_z", "time_z"))
+
+
+def _as_totals(answers: DataFrame, keys: list[str], sign: int) -> DataFrame:
+    # A decimal total neither overflows nor keeps rounding errors when a huge duration leaves it.
+    milliseconds = (F.col("elapsed_time") * sign).cast("decimal(38,0)").alias("milliseconds")
+    return answers.select(*keys, F.lit(sign).cast("long").alias("answers"), milliseconds)
+
+
+def _summed(totals: DataFrame, keys: list[str]) -> DataFrame:
+    return totals.groupBy(keys).agg(*[F.sum(n).alias(n) for n in ("answers", "milliseconds")])
+
+
+def run_merge(
+    spark: SparkSession, source: Source, output: str, feed: Source, batches: int = FEED_BATCHES
+) -> JobResult:
+    """Store the raw log ``source`` in ``output`` and upsert the ``feed`` batch by batch."""
+    log = MergedLog(spark, output)
+    log.start(load_raw_log(spark, source))
+    pending = receipt_batches(load(spark, feed, ANSWER_FEED), batches)
+    for name, rows in pending.items():
+        log.merge(name, rows)
+    return publish(log.read(), output, {}, {"batches": list(pending)})
+
+
+def run_refresh(
+    spark: SparkSession, source: Source, output: str, feed: Source, batches: int = FEED_BATCHES
+) -> JobResult:
+    """Score the raw log ``source`` into ``output``, and rescore after each batch of ``feed``."""
+    scores = DifficultyScores(spark, output)
+    scores.take(_STARTING_LOG, load_raw_log(spark, source), [ROW_ID])
+    pending = receipt_batches(load(spark, feed, ANSWER_FEED), batches)
+    for name, rows in pending.items():
+        scores.take(name, rows, DELIVERY_ORDER)
+    return publish(scores.read(), output, {}, {"batches": list(pending)})
