@@ -26,6 +26,7 @@ REQUIRED_FIELDS = {
 }
 
 _BYTE_ORDER_MARK = "\ufeff"
+_LINE_END = r"\r?\n"
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -96,9 +97,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
     A line that cannot be loaded has a ``reason``, and its text in ``line``.
     """
     positions = F.array(*[F.array_position("header", name).cast("int") for name in REQUIRED_FIELDS])
-    headed = _with_header(files).withColumns(
-        {"positions": positions, "lines": F.when(_header_fault().isNull(), F.col("lines"))}
-    )
+    loadable = F.when(_header_fault().isNull(), F.col("file_text"))
+    headed = _with_header(files).withColumns({"positions": positions, "file_text": loadable})
     lines = _data_lines(headed, "positions").withColumns(
         {
             column: delimited.null_if_missing(F.try_element_at("fields", F.get("positions", i)))
@@ -123,23 +123,22 @@ def parse_lines(files: DataFrame) -> DataFrame:
 def _with_header(files: DataFrame) -> DataFrame:
     require_columns(files, ["file_id", "file_text"])
     text = F.coalesce("file_text", F.lit(""))
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    first_line = F.get("lines", 0)
+    head = F.substring_index(text, "\n", 2)
+    first_line = F.regexp_extract(head, rf"\A{_BYTE_ORDER_MARK}?([^\n]*?)(?:{_LINE_END}|\z)", 1)
     return (
-        files.withColumns(
-            {"empty": text.isin("", _BYTE_ORDER_MARK), "lines": F.split(body, "\r?\n")}
-        )
-        .withColumn("tabbed", first_line.contains("\t"))
-        .withColumn("header", delimited.split_fields(first_line, F.col("tabbed")))
+        files.withColumns({"empty": text.isin("", _BYTE_ORDER_MARK), "first_line": first_line})
+        .withColumn("tabbed", F.col("first_line").contains("\t"))
+        .withColumn("header", delimited.split_fields(F.col("first_line"), F.col("tabbed")))
     )
 
 
 def _data_lines(headed: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty line below the header, with its ``fields``."""
     per_file = ["file_id", "tabbed", "width", *carried]
+    lines = F.posexplode(F.split("file_text", _LINE_END)).alias("index", "line")
     return (
         headed.withColumn("width", F.size("header"))
-        .select(*per_file, F.posexplode_outer("lines").alias("index", "line"))
+        .select(*per_file, lines)
         .filter("index > 0 AND line != ''")
         .repartition("file_id", "index")
         .withColumn("line_no", F.col("index").cast("long") + 1)

@@ -1,29 +1,23 @@
-"""Training and scoring jobs. They read stored features, as Parquet or as headed CSV."""
+"""Jobs that train and judge classifiers. They read stored features, as Parquet or headed CSV."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.concurrency import run_together
-from itemgauge.functions.columns import as_rows
 from itemgauge.ml import evaluation, learners, preparation, splits, trials
 from itemgauge.ml.evaluation import MODEL
-from itemgauge.ml.models import FittedModel, Problem, fit_classifiers, fit_regressors
-from itemgauge.operators.cleaning import CAP_SECONDS, clean_standard
-from itemgauge.operators.conversions import cap_values
+from itemgauge.ml.learners import Models
+from itemgauge.ml.models import FittedModel, Problem, fit_classifiers
 from itemgauge.operators.difficulty import CLASS, SCORE, add_quantile_classes
 from itemgauge.operators.filters import drop_missing
-from itemgauge.plans.features import GRADED, summarize_questions
 from itemgauge.plans.results import JobResult, publish, records
-from itemgauge.schemas import INTERACTION_FEATURES, QUESTION_FEATURES, ROW_ID, SECONDS
+from itemgauge.schemas import QUESTION_FEATURES
 from itemgauge.scratch import materialize
-from itemgauge.sources.tables import Source, load, load_raw_log, write_parquet
-
-Models = Mapping[str, Mapping[str, Any]]
+from itemgauge.sources.tables import Source, load
 
 # The mean time is one half of the difficulty score, and median plus skew add up to it. Both sets
 # therefore tell how well timing alone recovers the class, not how well unseen questions are judged.
@@ -36,7 +30,6 @@ SHAPE_FEATURES = (
     "time_skew",
     "relative_time_variance",
 )
-ANSWER_FEATURES = ("is_correct", "user_accuracy", "avg_user_time", "attempt_order", SECONDS)
 
 DEFAULT_FEATURE_COUNT = 5
 
@@ -70,6 +63,13 @@ class TrainingSettings:
         preparation.require_safe(features)
         return Problem(features, scale=self.scale)
 
+    def fit_only_model(self, cases: DataFrame) -> FittedModel:
+        """Fit the one model that these settings name on all of ``cases``."""
+        if len(self.models) != 1:
+            raise ValueError(f"this job takes exactly one model, not {list(self.models)}")
+        fitted = fit_classifiers(cases, self.problem(cases), learners.configure(self.models))
+        return next(iter(fitted.values()))
+
 
 ALL_CLASSIFIERS = TrainingSettings(models={name: {} for name in learners.CLASSIFIERS})
 
@@ -223,77 +223,6 @@ def run_cross_validation(
     return JobResult(table, {"folds": records(folds)})
 
 
-def run_final_training(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    settings: TrainingSettings = BOOSTED_EASY_OR_HARD,
-) -> JobResult:
-    """Fit one classifier on all cases and save it in ``output/model``, replacing an earlier one."""
-    if len(settings.models) != 1:
-        raise ValueError("choose exactly one model to save")
-    cases = load(spark, source, QUESTION_FEATURES)
-    fitted = fit_classifiers(cases, settings.problem(cases), learners.configure(settings.models))
-    (model,) = fitted.values()
-    model.save(spark, f"{output}/model")
-    report = {"features": model.features, "labels": model.labels, "importances": model.importances}
-    return publish(model.predict(cases), output, {}, report)
-
-
-def run_scoring(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    model: str,
-    min_answers: int = GRADED.min_answers,
-) -> JobResult:
-    """Clean a raw log and label its well-attempted questions with the saved ``model``.
-
-    The predictions go to ``output/predictions`` as Parquet. No training data is needed.
-    """
-    classifier = FittedModel.load(spark, model)
-    questions = summarize_questions(clean_standard(load_raw_log(spark, source)))
-    questions = questions.filter(F.col("answers") >= min_answers)
-    cases = questions.select("question_id", *classifier.features)
-    predictions = classifier.predict(cases, chances={"p_hard": "Hard"})
-    stored = write_parquet(predictions, f"{output}/predictions")
-    report = {"predicted_class_sizes": preparation.class_sizes(stored, "predicted")}
-    return publish(stored, output, {}, report)
-
-
-def run_regression(
-    spark: SparkSession, source: Source, output: str, models: Models | None = None
-) -> JobResult:
-    """Predict each answer's difficulty proxy from behaviour; report the errors on a holdout.
-
-    The two columns that the proxy is made of are not among the features.
-    """
-    candidates = learners.configure(
-        models or {name: {} for name in learners.REGRESSORS}, learners.REGRESSORS
-    )
-    problem = Problem(ANSWER_FEATURES, target="actual", key=ROW_ID, scale=True)
-    cases = (
-        load(spark, source, INTERACTION_FEATURES, order_column=ROW_ID)
-        .transform(drop_missing, INTERACTION_FEATURES.names)
-        .transform(cap_values, SECONDS, CAP_SECONDS)
-        .select(ROW_ID, *ANSWER_FEATURES, F.col("difficulty_proxy").alias("actual"))
-        .transform(splits.split_holdout, ROW_ID)
-    )
-    fitted = fit_regressors(cases.filter(F.col("split") == "train"), problem, candidates)
-    for name, model in fitted.items():
-        cases = model.predict(cases, into=f"{name}_pred")
-    table = materialize(cases.select(ROW_ID, "split", "actual", *[f"{n}_pred" for n in fitted]))
-
-    per_model = as_rows({MODEL: name, "predicted": F.col(f"{name}_pred")} for name in fitted)
-    tested = table.filter(F.col("split") == "test").select("actual", per_model)
-    importances = {name: model.importances() for name, model in fitted.items()}
-    report = {
-        "models": records(evaluation.regression_metrics(tested)),
-        "importances": {name: shares for name, shares in importances.items() if shares},
-    }
-    return publish(table, output, {}, report)
-
-
 def _split_cases(
     spark: SparkSession, source: Source, settings: TrainingSettings
 ) -> tuple[DataFrame, Problem]:

@@ -5,3 +5,24 @@ and returns a DataFrame. Where SQL can state the result, a ``*_SQL`` constant in
 stands beside the function, and the tests compare the two. Analyses that run a whole job write the
 job's files to the session's scratch folder; call the job in ``itemgauge.plans`` to keep them.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Analysis = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Analysis]:
+    """All analyses by name: the public functions of this package that take a ``data_dir``."""
+    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -15,6 +15,8 @@ from itemgauge.sources import filesystem
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the NUL character, this makes the parser drop NULs inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,7 +34,7 @@ def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
         timeZone="UTC",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=_ROWS_PER_FILE,
-    ).csv(folder)
+    ).csv(str(folder))
 
 
 def read_csv(
@@ -67,7 +69,7 @@ def read_csv_text(
     separator = separator or ("\t" if "\t" in header_line(spark, location) else ",")
     df = spark.read.options(
         **_DIALECT, sep=separator, multiLine=multiline, enforceSchema=False
-    ).csv(location)
+    ).csv(str(location))
     if number_as is None or number_as in df.columns:
         return df
     position = F.struct(

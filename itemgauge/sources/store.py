@@ -15,6 +15,7 @@ from itemgauge.sources import filesystem
 MAX_PARTS = 16
 
 _REMEMBERED_BATCHES = 1000
+_EMPTY_NOTE = {"version": 0, "batches": [], "tables": {}}
 
 
 class BatchStore:
@@ -28,6 +29,7 @@ class BatchStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._note: dict[str, Any] | None = None
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name is among the recent commits."""
@@ -69,14 +71,24 @@ class BatchStore:
 
         batches = [*note["batches"], batch][-_REMEMBERED_BATCHES:]
         note = {"version": version, "batches": batches, "tables": tables}
-        filesystem.write_json(self.spark, f"{self.folder}/_commits/{version:012d}.json", note)
+        filesystem.write_json(self.spark, self._note_file(version), note)
+        self._note = note
+
+    def _note_file(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:012d}.json"
 
     def _latest(self) -> dict[str, Any]:
-        commits = f"{self.folder}/_commits"
-        for name in reversed(filesystem.names_in(self.spark, commits)):
-            if note := filesystem.read_json(self.spark, f"{commits}/{name}"):
-                return note
-        return {"version": 0, "batches": [], "tables": {}}
+        """The newest complete note. The folder is listed once; after that, the next is probed."""
+        note = self._note
+        if note is None:
+            commits = f"{self.folder}/_commits"
+            names = reversed(filesystem.names_in(self.spark, commits))
+            notes = (filesystem.read_json(self.spark, f"{commits}/{name}") for name in names)
+            note = next(filter(None, notes), _EMPTY_NOTE)
+        while newer := filesystem.read_json(self.spark, self._note_file(note["version"] + 1)):
+            note = newer
+        self._note = note
+        return note
 
 
 class KeyedTable:
