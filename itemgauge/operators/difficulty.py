@@ -108,9 +108,9 @@ def keep_extremes(questions: DataFrame, classes: int = 3) -> DataFrame:
     return questions.filter(F.col(CLASS).isin(CLASS_NAMES[0], CLASS_NAMES[classes - 1]))
 
 
-def add_places(questions: DataFrame) -> DataFrame:
-    """Add ``place``, from 1 for the hardest question; equal scores go by question id."""
-    return number_rows(questions, [F.desc(SCORE), "question_id"], "place")
+def add_places(scored: DataFrame, key: str = "question_id") -> DataFrame:
+    """Add ``place``, from 1 for the highest score; equal scores go by ``key``."""
+    return number_rows(scored, [F.desc(SCORE), key], "place")
 
 
 def keep_very_hard(questions: DataFrame, level: float = 0.75) -> DataFrame:

@@ -11,6 +11,7 @@ from itemgauge.functions.columns import as_rows, constant_array, measured, named
 from itemgauge.functions.numbers import equal_width_bin
 from itemgauge.operators.joins import attach
 from itemgauge.operators.ordering import number_rows
+from itemgauge.operators.partitions import for_sketching
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.schemas import ROW_ID, require_columns, require_numeric
 
@@ -150,7 +151,7 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Per percentage an ``estimate`` within ``rank_error`` of the true rank, from one scan."""
     levels = [percent / 100 for percent in percents]
-    sketch = _values(df, column).agg(
+    sketch = for_sketching(_values(df, column)).agg(
         F.count("*").alias("n"),
         F.percentile_approx("_value", levels, _accuracy(rank_error)).alias("estimates"),
     )
@@ -169,7 +170,7 @@ def estimated_medians(df: DataFrame, by: str, column: str, rank_error: float = 0
         "mean": F.avg("_value"),
         "median_estimate": F.percentile_approx("_value", 0.5, _accuracy(rank_error)),
     }
-    return summarize(_values(df, column, [by]), [by], measures)
+    return summarize(for_sketching(_values(df, column, [by])), [by], measures)
 
 
 def _values(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:

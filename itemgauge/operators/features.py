@@ -1,4 +1,4 @@
-"""Model features per question and per answer."""
+"""Model features per question, per exam and per answer."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itemgauge.choices import require_choice
 from itemgauge.functions.columns import measured
 from itemgauge.functions.numbers import stable_mean
+from itemgauge.operators.filters import keep_range
 from itemgauge.operators.ordering import number_within
 from itemgauge.operators.quantiles import median, summarize
 from itemgauge.operators.voting import KEY, mark_correct, vote
@@ -59,6 +60,20 @@ def question_statistics(
     return votes.join(summarize(answers, ["question_id"], measures), "question_id")
 
 
+def exam_statistics(sittings: DataFrame) -> DataFrame:
+    """Per exam: its marked ``sittings``, their mean mark as a ``success_rate``, and mean minutes.
+
+    Marks outside 0 to 100 are sentinels, so those sittings count as unmarked.
+    """
+    require_numeric(sittings, ["score_pct", "minutes_spent"])
+    measures = {
+        "sittings": F.count("*"),
+        "success_rate": stable_mean(F.col("score_pct")) / 100,
+        "avg_time": stable_mean(measured(sittings, "minutes_spent")),
+    }
+    return summarize(keep_range(sittings, "score_pct", 0, 100), ["exam_code"], measures)
+
+
 def add_derived_features(
     questions: DataFrame, names: Sequence[str] = tuple(DERIVED_FEATURES)
 ) -> DataFrame:

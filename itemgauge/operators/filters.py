@@ -1,11 +1,13 @@
 """Row filters for incomplete, implausible and malformed answers."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from itemgauge.functions import text
 from itemgauge.functions.columns import named, present
@@ -31,10 +33,12 @@ def keep_range(
     """Keep the rows whose ``column`` lies within the given inclusive bounds. Gaps never do."""
     require_numeric(df, [column])
     df = drop_missing(df, [column])
+    # A whole-number column is compared with whole numbers, or the filter would not reach the scan.
+    whole = isinstance(df.schema[column].dataType, IntegralType)
     if low is not None:
-        df = df.filter(named(column) >= low)
+        df = df.filter(named(column) >= (math.ceil(low) if whole and _is_exact(low) else low))
     if high is not None:
-        df = df.filter(named(column) <= high)
+        df = df.filter(named(column) <= (math.floor(high) if whole and _is_exact(high) else high))
     return df
 
 
@@ -56,3 +60,8 @@ def keep_well_formed_ids(df: DataFrame) -> DataFrame:
     """Keep the answers whose question id is ``q`` plus digits and whose user id is not blank."""
     require_text(df, ["question_id", "user_id"])
     return df.filter(text.is_question_id(F.col("question_id")) & text.has_content(F.col("user_id")))
+
+
+def _is_exact(bound: float) -> bool:
+    """Whether doubles of this size still tell neighbouring whole numbers apart."""
+    return abs(bound) < 2**53

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemgauge.functions.columns import measured, named, present
+from itemgauge.operators.partitions import for_sketching, shuffle_partitions
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.schemas import ROW_ID, numeric_columns, require_columns, require_numeric
 
@@ -93,8 +94,8 @@ def _fill_typed(df: DataFrame, fills: dict[str, object]) -> DataFrame:
 def _carry(df: DataFrame, columns: Columns, order_by: str, descending: bool) -> DataFrame:
     """Fill along the unique, numeric ``order_by`` column with a single shuffle of the table.
 
-    The table is cut into stretches of about equal size, each filled by its own window. Gaps at
-    the start of a stretch take the value that the stretches before it hand on.
+    The table is cut into one stretch per shuffle partition, each filled by its own window. Gaps
+    at the start of a stretch take the value that the stretches before it hand on.
     """
     require_numeric(df, [order_by])
     columns = [name for name in _chosen(df, columns) if name != order_by]
@@ -116,9 +117,8 @@ def _carry(df: DataFrame, columns: Columns, order_by: str, descending: bool) ->
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        stretched.withColumns(
-            {name: F.last(value, True).over(so_far) for name, value in zip(columns, values)}
-        )
+        stretched.repartitionById(shuffle_partitions(df), "_stretch")
+        .withColumns({n: F.last(v, ignorenulls=True).over(so_far) for n, v in zip(columns, values)})
         .join(F.broadcast(_handed_on(last_values)), "_stretch", "left")
         .withColumns({n: F.coalesce(named(n), f"_handed{i}") for i, n in enumerate(columns)})
         .select(*map(named, df.columns))
@@ -126,13 +126,14 @@ def _carry(df: DataFrame, columns: Columns, order_by: str, descending: bool) ->
 
 
 def _with_stretch(df: DataFrame, order_by: str, descending: bool) -> DataFrame:
-    # Several stretches per shuffle partition even out the luck of hashing them to partitions.
-    count = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_partitions(df)
     position = named(order_by).cast("double")
     df = df.withColumn("_position", -position if descending else position)
-    cuts = df.approxQuantile("_position", [i / count for i in range(1, count)], 0.25 / count)
+    levels = [i / count for i in range(1, count)]
+    cuts = for_sketching(df).approxQuantile("_position", levels, relativeError=0.1 / count)
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-    return Bucketizer(splits=splits, inputCol="_position", outputCol="_stretch").transform(df)
+    bucketed = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(df)
+    return bucketed.withColumn("_stretch", F.col("_bucket").cast("int"))
 
 
 def _handed_on(last_values: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from itemgauge.functions.columns import as_rows, measured, named, present
 from itemgauge.functions.numbers import sample_skewness
+from itemgauge.operators.partitions import for_sketching
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.schemas import (
     ROW_ID,
@@ -17,6 +18,7 @@ from itemgauge.schemas import (
 )
 
 MAX_CATEGORIES = 20
+MAX_TOP_CATEGORIES = 1000
 TIME_LIKE_WORDS = ("time", "date")
 
 # 2 ** 14 sketch registers give a standard error below one percent.
@@ -62,7 +64,7 @@ def estimated_profile(df: DataFrame) -> DataFrame:
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
-    return df.select(
+    return for_sketching(df).select(
         as_rows(
             {
                 "column_name": name,
@@ -164,6 +166,8 @@ def top_categories(df: DataFrame, columns: Sequence[str], n: int = 10) -> DataFr
 
     Spark cuts every task's rows to its own top ``n`` before it shuffles for this window.
     """
+    if not 1 <= n <= MAX_TOP_CATEGORIES:
+        raise ValueError(f"ask for 1 to {MAX_TOP_CATEGORIES} categories, or use value_counts")
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "category")
     return (
         value_counts(df, columns)

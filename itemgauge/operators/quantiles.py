@@ -8,15 +8,16 @@ shuffles nothing but sketches. Ordinary groups need no bracket.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemgauge.functions.columns import constant_array, measured, named
+from itemgauge.functions.columns import constant_array, measured, named, quoted
 from itemgauge.operators.joins import attach, heavy_keys
 from itemgauge.operators.ordering import total_before
+from itemgauge.operators.partitions import for_sketching
 from itemgauge.schemas import require_columns, require_numeric
 from itemgauge.scratch import materialize
 
@@ -56,8 +57,10 @@ class _Search:
     low: str
     high: str
 
-    def encloses(self, value: str) -> str:
-        return f"({value} > {self.low} AND {value} < {self.high})"
+    @property
+    def is_inside(self) -> str:
+        """Whether a row's value lies strictly between the bounds."""
+        return f"({self.value} > {self.low} AND {self.value} < {self.high})"
 
     @property
     def position(self) -> str:
@@ -97,12 +100,15 @@ def summarize(
         df = df.withColumns({f"_value{i}": measured(df, name) for i, name in enumerate(columns)})
         df = _bracket(df, by, list(searches.values()), group_limit)
 
-    def aggregate(measure: Column | Quantile) -> Column:
+    aggregates, results = [], []
+    for name, measure in measures.items():
         if isinstance(measure, Quantile):
-            return _interpolate(searches[measure], list(searches.values()))
-        return measure
-
-    return df.groupBy(keys).agg(*[aggregate(m).alias(name) for name, m in measures.items()])
+            aggregates.append(_gather(searches[measure], searches.values()).alias(name))
+            results.append(_interpolate(quoted(name)).alias(name))
+        else:
+            aggregates.append(measure.alias(name))
+            results.append(quoted(name))
+    return df.groupBy(keys).agg(*aggregates).select(*keys, *results)
 
 
 def quantiles_of(df: DataFrame, column: str, levels: Sequence[float]) -> list[float | None]:
@@ -156,7 +162,7 @@ def _narrow(rows: DataFrame, by: Sequence[str], searches: list[_Search]) -> Data
     levels = constant_array((step / _STEPS for step in range(_STEPS + 1)), "double")
     bounds = []
     for s in searches:
-        inside = s.encloses(s.value)
+        inside = s.is_inside
         sketch = F.percentile_approx(F.expr(f"if({inside}, {s.value}, NULL)"), levels, _STEPS)
         steps_per_rank = f"try_divide({_STEPS}, count_if({inside}))"
         first = f"floor({s.rank_inside} * {steps_per_rank}) - {_MARGIN}"
@@ -168,24 +174,29 @@ def _narrow(rows: DataFrame, by: Sequence[str], searches: list[_Search]) -> Data
             F.coalesce(low, F.min(s.low)).alias(s.low),
             F.coalesce(high, F.min(s.high)).alias(s.high),
         ]
-    return rows.groupBy([named(key) for key in by]).agg(*bounds)
+    return for_sketching(rows).groupBy([named(key) for key in by]).agg(*bounds)
 
 
-def _interpolate(search: _Search, searches: list[_Search]) -> Column:
-    """Aggregate that reads a quantile off the sorted values inside its bracket."""
-    value = search.value
+def _gather(search: _Search, searches: Iterable[_Search]) -> Column:
+    """Aggregate: a bracket, the sorted values inside it, and where the quantile lies among them."""
+    value, low, high = search.value, f"min({search.low})", f"min({search.high})"
     # Searches in one column spell the same list, so Spark gathers it once for all of them.
-    in_any = " OR ".join(other.encloses(value) for other in searches if other.value == value)
-    gathered = f"sort_array(collect_list(if({in_any}, {value}, NULL)))"
-    inside = f"filter({gathered}, _x -> _x > min({search.low}) AND _x < min({search.high}))"
+    in_any = " OR ".join(other.is_inside for other in searches if other.value == value)
+    gathered = f"collect_list(if({in_any}, {value}, NULL))"
+    return F.expr(f"""struct(
+        {low} AS low,
+        {high} AS high,
+        sort_array(filter({gathered}, _x -> _x > {low} AND _x < {high})) AS inside,
+        {search.rank_inside} AS rank,
+        if(count({value}) > 0, {search.position} % 1, NULL) AS weight)""")
+
+
+def _interpolate(found: str) -> Column:
+    """The quantile that ``_gather`` found. A rank beyond the list belongs to a copy of a bound."""
 
     def at(rank: str) -> str:
-        listed = f"get({inside}, try_cast({rank} AS int))"
-        return f"if({rank} < 0, min({search.low}), coalesce({listed}, min({search.high})))"
-
-    below, above = at(search.rank_inside), at(f"({search.rank_inside} + 1)")
-    weight = f"({search.position} - floor({search.position}))"
-    return F.expr(
-        f"CASE WHEN count({value}) = 0 THEN NULL WHEN {weight} = 0 THEN {below} "
-        f"ELSE {below} + ({above} - {below}) * {weight} END"
-    )
+        listed = f"get({found}.inside, try_cast({rank} AS int))"
+        return f"if({rank} < 0, {found}.low, coalesce({listed}, {found}.high))"
+
+    below, above, weight = at(f"{found}.rank"), at(f"{found}.rank + 1"), f"{found}.weight"
+    return F.expr(f"{below} + if({weight} = 0, 0, ({above} - {below}) * {weight})")

@@ -69,7 +69,7 @@ def run_standard_chain(
     ]
     reports = run_stages(spark, stages, source, output, only, resume)
     figures = {name: value for report in reports.values() for name, value in report.items()}
-    row = [F.lit(figures.get(name)).cast(kind).alias(name) for name, kind in _SUMMARY_LAYOUT.items()]
+    row = [F.lit(figures.get(n)).cast(kind).alias(n) for n, kind in _SUMMARY_LAYOUT.items()]
     return JobResult(spark.range(0, 1, numPartitions=1).select(row), reports)
 
 

@@ -121,8 +121,8 @@ class DifficultyScores:
     Three tables stand behind the scores: the first row of every submission, the number of answers
     per duration, and answers and milliseconds per question and answer. A batch adds to all three.
     The cut at the slowest hundredth moves with every batch, so it is found anew from the duration
-    counts, and the rows beyond it are subtracted from the totals. Old answers are scanned, but
-    never shuffled again.
+    counts, and the rows beyond it are subtracted from the totals. Of the old answers, only
+    the keys and the slowest rows are read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -167,7 +167,8 @@ class DifficultyScores:
     def _score(self) -> DataFrame:
         durations = self.store.read("durations")
         cut = quantile_of_counts(durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL)
-        too_slow = self.store.read("answers").filter(F.col("elapsed_time") > int(cut or 0))
+        slowest = keep_range(self.store.read("answers"), "elapsed_time", low=cut)
+        too_slow = slowest.filter(F.col("elapsed_time") > F.lit(cut))
         keys = ["question_id", "user_answer"]
         tallies = _summed(self.store.read("tallies").union(_as_totals(too_slow, keys, -1)), keys)
         attempts = F.sum("answers")

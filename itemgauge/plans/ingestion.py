@@ -5,9 +5,11 @@ The output folder is a ``BatchStore`` with four tables: ``log``, ``rejected_file
 restart finds each file either wholly loaded or not at all.
 """
 
+import math
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.operators import deliveries
@@ -18,7 +20,10 @@ from itemgauge.schemas import require_columns
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import Source, is_parquet, load
 
-FILES_PER_BATCH = 1_000_000
+# A stop costs one batch at most. A huge backlog gets larger batches rather than ever more of them.
+FILES_PER_BATCH = 100_000
+MAX_BATCHES = 32
+
 LINE_ORDER = ("file_id", "line_no")
 
 _FILE_COLUMNS = ("file_id", "file_name", "file_text")
@@ -36,54 +41,58 @@ def run_ingestion(
     """
     store = BatchStore(spark, output)
     if isinstance(source, DataFrame) or is_parquet(spark, source):
-        files = _new_in_table(load(spark, source), store)
+        batches = _table_batches(load(spark, source), store, files_per_batch)
     else:
-        files = _new_in_folder(spark, str(source), store)
-
-    for batch in _batches(files, files_per_batch):
-        _load(batch, store)
-    if not store.parts("log"):
+        batches = _folder_batches(spark, str(source), store, files_per_batch)
+    for files in batches:
         _load(files, store)
     return publish(store.read("log"), output, {}, {t: store.read(t).count for t in _TABLES})
 
 
-def _new_in_table(files: DataFrame, store: BatchStore) -> DataFrame:
+def _table_batches(files: DataFrame, store: BatchStore, size: int) -> Iterator[DataFrame]:
     require_columns(files, _FILE_COLUMNS)
-    files = files.select(*_FILE_COLUMNS)
-    if not store.parts("files"):
-        return files
-    return attach(files, store.read("files").select("file_id"), ["file_id"], "left_anti")
+    for in_span, _ in _new_batches(files, "file_id", "file_id", store, size):
+        batch = files.select(*_FILE_COLUMNS).filter(in_span)
+        if store.parts("files"):
+            loaded = store.read("files").select("file_id").filter(in_span)
+            batch = attach(batch, loaded, ["file_id"], "left_anti")
+        yield batch
 
 
-def _new_in_folder(spark: SparkSession, folder: str, store: BatchStore) -> DataFrame:
+def _folder_batches(
+    spark: SparkSession, folder: str, store: BatchStore, size: int
+) -> Iterator[DataFrame]:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.load(folder).withColumnRenamed("path", "file_name")
-    listing, last_id = found.select("file_name", "modificationTime"), 0
+    files = reader.load(folder).withColumnRenamed("path", "file_name")
+    last_id = store.read("files").agg(F.max("file_id")).first()[0] if store.parts("files") else 0
+    for in_span, new in _new_batches(files, "file_name", "modificationTime", store, size):
+        yield attach(files.filter(in_span), new, ["file_name"], "inner").select(
+            (F.col("arrival") + (last_id or 0)).alias("file_id"),
+            "file_name",
+            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        )
+
+
+def _new_batches(
+    files: DataFrame, key: str, order_by: str, store: BatchStore, size: int
+) -> Iterator[tuple[Column, DataFrame]]:
+    """The files whose ``key`` is not in the ledger, in batches: a filter, and their ``arrival``.
+
+    Only names and numbers are read to find them. The filter is the batch's range of ``order_by``;
+    it reaches the scan, so the contents of other files are not read either.
+    """
+    listed = list(dict.fromkeys([order_by, key]))
+    pending = files.select(listed)
     if store.parts("files"):
-        ledger = store.read("files")
-        listing = listing.join(ledger, "file_name", "left_anti")
-        last_id = ledger.agg(F.max("file_id")).first()[0] or 0
-    arrivals = number_rows(listing, ["modificationTime", "file_name"], "arrival")
-    ids = arrivals.select("file_name", (F.col("arrival") + last_id).alias("file_id"))
-
-    # This filter reaches the scan, so files older than every new one are not even opened.
-    earliest = arrivals.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
-    recent = found.filter(F.col("modificationTime") >= F.timestamp_micros(F.lit(earliest)))
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    return attach(recent, ids, ["file_name"], "inner").select("file_id", "file_name", text)
-
-
-def _batches(files: DataFrame, size: int) -> list[DataFrame]:
-    """``files`` cut by id into consecutive batches of about ``size`` files."""
-    count = -(-files.count() // size)
-    if count <= 1:
-        return [files] * count
-    levels = [number / count for number in range(count + 1)]
-    edges = sorted(set(files.agg(F.percentile_approx("file_id", levels)).first()[0]))
-    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    ends = [*edges[1:-1], last]
-    starts = [first, *(end + 1 for end in ends)]
-    return [files.filter(F.col("file_id").between(start, end)) for start, end in zip(starts, ends)]
+        pending = pending.join(store.read("files"), key, "left_anti")
+    pending = number_rows(pending, listed, "arrival")
+    # A first run commits even if there is nothing to load, so that the tables exist.
+    count = max(pending.count(), 0 if store.parts("files") else 1)
+    size = max(size, math.ceil(count / MAX_BATCHES))
+    for done in range(0, count, size):
+        new = pending.filter(F.col("arrival").between(done + 1, done + size))
+        (span,) = new.agg(F.min(order_by), F.max(order_by)).toArrow().to_pylist()
+        yield F.col(order_by).between(*map(F.lit, span.values())), new.select(key, "arrival")
 
 
 def _load(files: DataFrame, store: BatchStore) -> None:

@@ -114,7 +114,8 @@ def run_tertile_forest(spark: SparkSession, source: Source, trees: int = 200) ->
     problem = Problem(TERTILE_FEATURES, target="tertile")
     cases = add_quantile_classes(scored, [0, 1, 2], into=problem.target)
     cases = splits.split_holdout(cases, problem.key, problem.target)
-    trial = trials.run_trial(cases, problem, learners.configure({"random_forest": {"trees": trees}}))
+    forest = learners.configure({"random_forest": {"trees": trees}})
+    trial = trials.run_trial(cases, problem, forest)
 
     accuracy = trial.comparison.agg(F.max("accuracy")).first()[0]
     table = trial.predictions.select(

@@ -18,7 +18,8 @@ Analysis = Callable[[SparkSession, str], DataFrame]
 
 def catalogue() -> dict[str, Analysis]:
     """All analyses by name: the public functions of this package that take a ``data_dir``."""
-    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -140,7 +140,8 @@ FROM answer_log"""
 
 def ols_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of a sitting's minutes on its questions seen."""
-    return trendline(read_table(spark, data_dir, "exam_sittings"), "questions_seen", "minutes_spent")
+    sittings = read_table(spark, data_dir, "exam_sittings")
+    return trendline(sittings, "questions_seen", "minutes_spent")
 
 
 OLS_TRENDLINE_SQL = f"""
@@ -153,7 +154,8 @@ WHERE x IS NOT NULL AND y IS NOT NULL"""
 
 
 def _correlations(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return correlation_matrix(read_table(spark, data_dir, "exam_sittings"), sql.MEASUREMENTS, method)
+    sittings = read_table(spark, data_dir, "exam_sittings")
+    return correlation_matrix(sittings, sql.MEASUREMENTS, method)
 
 
 def _matrix_sql(coefficients: str) -> str:

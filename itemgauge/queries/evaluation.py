@@ -74,7 +74,8 @@ SELECT * EXCLUDE (first_id),
     row_number() OVER (ORDER BY accuracy DESC, first_id) = 1 AS best_by_accuracy
 FROM (SELECT model_name, sum(support)::BIGINT AS cases, sum(hits) / sum(support) AS accuracy,
     weighted_avg(precision, support) AS precision, weighted_avg(recall, support) AS recall,
-    weighted_avg(f1, support) AS f1, first_id FROM {_CLASS_METRICS} GROUP BY model_name, first_id)"""
+    weighted_avg(f1, support) AS f1, first_id
+    FROM {_CLASS_METRICS} GROUP BY model_name, first_id)"""
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ FROM ranked GROUP BY model_name, label"""
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled cases in five unshuffled folds that preserve the class shares."""
     cases = read_table(spark, data_dir, "outside_predictions")
-    return assign_folds(cases.select("prediction_id", "actual_class"), "actual_class", "prediction_id")
+    labels = cases.select("prediction_id", "actual_class")
+    return assign_folds(labels, "actual_class", "prediction_id")
 
 
 STRATIFIED_FOLDS_SQL = """

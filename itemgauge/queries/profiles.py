@@ -50,6 +50,14 @@ SELECT max(row_count) AS row_count, count(*)::INT AS column_count,
 FROM ({UPLOAD_PROFILE_SQL})"""
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten sittings in file order."""
+    return profiling.preview(read_table(spark, data_dir, "exam_sittings"), 10, "sitting_id")
+
+
+PREVIEW_ROWS_SQL = "SELECT * FROM exam_sittings ORDER BY sitting_id LIMIT 10"
+
+
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the sittings that have gaps, with count and percentage."""
     return profiling.missing_report(read_table(spark, data_dir, "exam_sittings"))
@@ -134,9 +142,10 @@ def exact_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("value_count", *[f"p{percent}" for percent in QUARTILES_AND_TAIL])
 
 
-EXACT_DURATION_QUANTILES_SQL = "SELECT count(elapsed_time) AS value_count, {} FROM answer_log".format(
-    ", ".join(f"quantile_cont(elapsed_time::DOUBLE, {p / 100}) AS p{p}" for p in QUARTILES_AND_TAIL)
-)
+EXACT_DURATION_QUANTILES_SQL = f"""
+SELECT count(ms) AS value_count,
+    {", ".join(f"quantile_cont(ms, {p / 100}) AS p{p}" for p in QUARTILES_AND_TAIL)}
+FROM (SELECT elapsed_time::DOUBLE AS ms FROM answer_log)"""
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from itemgauge.operators import difficulty, voting
 from itemgauge.operators.cleaning import clean_standard
 from itemgauge.operators.difficulty import CLASS, CLASS_NAMES, SCORE
+from itemgauge.operators.features import exam_statistics
 from itemgauge.operators.imputation import fill_median
 from itemgauge.plans import features
 from itemgauge.plans.insights import run_insights
 from itemgauge.queries import sql
-from itemgauge.scratch import scratch_path
+from itemgauge.scratch import materialize, scratch_path
 from itemgauge.sources.tables import read_table
 
 _MEAN_TIME_ONLY = features.FeatureSettings(statistics=["avg_time"], derived=[])
@@ -199,6 +200,25 @@ SELECT *, row_number() OVER (ORDER BY difficulty DESC, question_id) AS place
 FROM ({difficulty_of_cleaned_sql(sql.standard_cleaning())})"""
 
 
+def rank_exam_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam from hardest to easiest, scored like a question but by marks and minutes."""
+    exams = materialize(exam_statistics(read_table(spark, data_dir, "exam_sittings")))
+    scored = difficulty.score_composite(exams).drop("success_z", "time_z")
+    ranked = difficulty.add_places(difficulty.add_quantile_classes(scored), "exam_code")
+    return ranked.withColumnRenamed("avg_time", "avg_minutes")
+
+
+_EXAMS = f"""(
+    SELECT exam_code, count(*) AS sittings, avg(score_pct) / 100 AS success_rate,
+        avg(minutes_spent) AS avg_time
+    FROM {sql.SITTINGS} WHERE exam_code IS NOT NULL AND score_pct BETWEEN 0 AND 100 GROUP BY 1)"""
+
+RANK_EXAM_DIFFICULTY_SQL = f"""
+SELECT exam_code, sittings, success_rate, avg_time AS avg_minutes, difficulty, difficulty_class,
+    row_number() OVER (ORDER BY difficulty DESC NULLS LAST, exam_code) AS place
+FROM {_classes_sql(_scores_sql(_EXAMS))}"""
+
+
 def hard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived questions in the top quarter for both mean duration and wrong answers."""
     archive = read_table(spark, data_dir, "answer_archive")

@@ -149,7 +149,9 @@ JOIN (SELECT quantile_cont(elapsed_time::DOUBLE, [0.25, 0.75]) AS q FROM answer_
 def outlier_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each sitting, clipped to the 1st and 99th percentiles."""
     lengths = _sittings(spark, data_dir, "minutes_spent")
-    return outliers.treat_outliers(lengths, "minutes_spent", "percentile", "cap", flag="was_outlier")
+    return outliers.treat_outliers(
+        lengths, "minutes_spent", "percentile", "cap", flag="was_outlier"
+    )
 
 
 OUTLIER_CAP_SQL = f"""

@@ -42,11 +42,16 @@ class BatchStore:
 
     def read(self, table: str) -> DataFrame:
         """All committed rows of ``table``."""
+        return self.snapshot(table)[0]
+
+    def snapshot(self, table: str) -> tuple[DataFrame, int]:
+        """All committed rows of ``table``, and the number of parts that they lie in."""
         entry = self._latest()["tables"].get(table)
         if entry is None:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r} yet")
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*[f"{self.folder}/{part}" for part in entry["parts"]])
+        folders = [f"{self.folder}/{part}" for part in entry["parts"]]
+        return reader.parquet(*folders), len(folders)
 
     def commit(
         self,
@@ -94,7 +99,7 @@ class BatchStore:
 class KeyedTable:
     """A table of a ``BatchStore`` that has one current row per key.
 
-    An upsert appends only the changed rows, so it costs as much as its batch and not as much as
+    An upsert appends one row per changed key, so it costs as much as its batch and not as much as
     the table. ``resolve`` reduces any set of row versions to one per key; it must not depend on
     their order, and it is applied on reading and whenever too many parts have gathered.
     """
@@ -118,4 +123,5 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.resolve(self.store.read(self.name))
+        rows, parts = self.store.snapshot(self.name)
+        return self.resolve(rows) if parts > 1 else rows

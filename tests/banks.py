@@ -44,7 +44,8 @@ HEADER = "timestamp,solving_id,question_id,user_answer,elapsed_time,user_id"
 
 _LONGS = [None, 0, -1, -1001, 2**63 - 1, -(2**63), 253_402_300_799_999, -62_135_596_800_000]
 _DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 120.0, 999.0]
-_IDS = [None, "", " ", "\u3000", "Q1", "q1z", "q1\n", "q", "q\u0661", "u", "NA", "é", "\U0001f600", "Ｚ"]
+_NON_ASCII = ["\u3000", "q\u0661", "é", "\U0001f600", "Ｚ"]
+_IDS = [None, "", " ", "Q1", "q1z", "q1\n", "q", "u", "NA", *_NON_ASCII]
 _ANSWERS = [*_IDS, "A", " b\t", "b\xa0", 'a,"b"', "a\r\nb", "a\rb", "b\\", '\\"', "null", "É", "#"]
 _TIME_TEXTS = [
     None,
@@ -74,7 +75,8 @@ _FILES = [
     f"{HEADER}\n1,1,q1,a,1000,u1",
     f"\ufeff{HEADER}\r\n1,1,q1,a,1000,u1\r\n\r\n2,2,q2, b ,NA,u2\r\n3,3,q3,c,5,u3\r",
     f"{HEADER}\n{HEADER}\n1,1,q1\n1,1,q1,a,1000,u1,extra\n \n,,,,,\n",
-    f'{HEADER}\n"1","7.0","q1","a, ""b""","1.7E+3","N/A"\n1,1,"",b\\,1e-1,u\n1,10e-1,q,"""",-0.0,u\n',
+    f'{HEADER}\n"1","7.0","q1","a, ""b""","1.7E+3","N/A"\n1,1,"",b\\,1e-1,u\n',
+    f'{HEADER}\n1,10e-1,q,"""",-0.0,u\n',
     f"{HEADER}\n9223372036854775807,-9223372036854775808,q,a,+5,u\n9223372036854775808,1,q,a,1,u\n",
     f"{HEADER}\n1,1,q,a,9000ms,u\n1,1,q,a, 7,u\n1,1,q,a,7.5,u\n1,1,q,a,1e19,u\n1,1,q,a,007,u\n",
     HEADER.replace(",", "\t") + "\n1\t1\tq1\ta,b\t1000\tu1\n1\t1\tq1\t\"a\tb\"\t1000\tu1\n",
@@ -128,9 +130,10 @@ def awkward_tables(seed: int = 1, rows: int = 600) -> dict[str, list[tuple]]:
     def sitting() -> tuple:
         seen = rng.randrange(5, 40)
         numbers = mostly(rng.randrange(1, 13), [None, -(2**31)]), mostly(seen, [None])
-        marks = [mostly(value, _DOUBLES) for value in (rng.randrange(40) * 2.5, seen + rng.random())]
+        marks = [mostly(mark, _DOUBLES) for mark in (rng.randrange(40) * 2.5, seen + rng.random())]
         epochs = [mostly(1_700_000_000 * 1000**i + rng.randrange(5), _LONGS) for i in range(4)]
-        return user(), "exam", choice(), *numbers, *marks, mostly(2, [None]), None, *epochs, None
+        names = user(), question(), choice()
+        return *names, *numbers, *marks, mostly(2, [None]), None, *epochs, None
 
     def verdict() -> tuple:
         classes = [mostly(rng.choice(["Easy", "Medium", "Hard"]), [None, "easy", ""]) for _ in "ap"]

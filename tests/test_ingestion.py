@@ -31,7 +31,10 @@ def test_bad_files_and_lines_are_set_aside_with_a_reason(spark, table, tmp_path)
     ]
     assert_same_rows(
         store.read("rejected_lines"),
-        [(0, 4, "wrong_field_count", "1,1,q1"), (0, 5, "bad_number:elapsed_time", "1,1,q1,a,9s,u1")],
+        [
+            (0, 4, "wrong_field_count", "1,1,q1"),
+            (0, 5, "bad_number:elapsed_time", "1,1,q1,a,9s,u1"),
+        ],
     )
 
 
@@ -43,7 +46,8 @@ def test_a_folder_is_loaded_once_however_often_it_is_read(spark, tmp_path):
     (folder / "a.csv").write_text(delivery("2,2,q2,é,2000,u2"), encoding="utf-8")
     for _ in range(2):
         log = ingestion.run_ingestion(spark, folder, output).table
-    assert_same_rows(log, [(1, 2, 1, 1, "q1", "a", 1000, "u1"), (2, 2, 2, 2, "q2", "é", 2000, "u2")])
+    expected = [(1, 2, 1, 1, "q1", "a", 1000, "u1"), (2, 2, 2, 2, "q2", "é", 2000, "u2")]
+    assert_same_rows(log, expected)
 
 
 def test_a_restart_loads_only_the_remaining_batches(spark, table, tmp_path, stop_at_commit):

@@ -89,7 +89,8 @@ def test_the_profile_of_an_uploaded_csv(spark, tmp_path):
     upload.write_text("pupil,mark\n" + "".join(f"p{i},{i or 'NA'}\n" for i in range(15)))
     result = exploration.run_upload_profile(spark, upload, tmp_path / "out")
     assert result.report == {"totals": {"rows": 15, "columns": 2, "missing_cells": 1}}
-    assert [row["pupil"] for row in written(tmp_path / "out/preview")] == [f"p{i}" for i in range(10)]
+    preview = written(tmp_path / "out/preview")
+    assert [row["pupil"] for row in preview] == [f"p{i}" for i in range(10)]
 
 
 def test_exploration_writes_consistent_detail_tables(spark, sample_bank, tmp_path):
@@ -131,7 +132,7 @@ def test_a_tied_comparison_goes_to_the_first_model(spark, table, tmp_path):
     assert metrics == pytest.approx(expected)
 
 
-def test_the_command_line_runs_a_job_with_settings(spark, sample_bank, tmp_path, capsys, monkeypatch):
+def test_the_command_line_passes_settings_on(spark, sample_bank, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     source = f"{sample_bank}/answer_archive.parquet"
     cli.main(["features-graded", source, str(tmp_path), "--settings", '{"classes": 2}'])

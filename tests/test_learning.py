@@ -36,7 +36,8 @@ def banded(count, spread, seed=0):
 
 @pytest.fixture(scope="module")
 def fitted(table):
-    return fit_classifiers(table(LAYOUT, banded(300, 1.5)), PROBLEM, learners.configure(SMALL_MODELS))
+    cases = table(LAYOUT, banded(300, 1.5))
+    return fit_classifiers(cases, PROBLEM, learners.configure(SMALL_MODELS))
 
 
 @pytest.mark.parametrize("sizes", [(4, 4, 4), (50, 9, 2), (1,), (35, 35)])
@@ -49,11 +50,11 @@ def test_a_stratified_holdout_has_exact_sizes(values, many_partitions, sizes):
 
 
 def test_a_holdout_depends_on_the_seed_but_not_on_the_layout(values):
-    cases = values(range(100))
-    chosen = column_of(split_holdout(cases, "row_id", test_share=0.07), "split")
+    cases, split = values(range(100)), partial(split_holdout, key="row_id", test_share=0.07)
+    chosen = column_of(split(cases), "split")
     assert chosen.count("test") == 7
-    assert column_of(split_holdout(cases.repartition(7), "row_id", test_share=0.07), "split") == chosen
-    assert column_of(split_holdout(cases, "row_id", test_share=0.07, seed=1), "split") != chosen
+    assert column_of(split(cases.repartition(7)), "split") == chosen
+    assert column_of(split(cases, seed=1), "split") != chosen
 
 
 def test_dealing_folds_continues_from_class_to_class(values):
@@ -78,7 +79,8 @@ def test_an_id_is_not_accepted_as_a_label(values):
 @pytest.mark.parametrize("name", SMALL_MODELS)
 def test_each_classifier_recovers_a_planted_signal(table, fitted, name):
     chances = {f"p_{label}": label for label in ("Easy", "Medium", "Hard", "Unseen")}
-    scored = fitted[name].predict(table(LAYOUT, banded(150, 1.5, seed=1)), chances=chances).toPandas()
+    unseen = table(LAYOUT, banded(150, 1.5, seed=1))
+    scored = fitted[name].predict(unseen, chances=chances).toPandas()
     assert (scored.predicted == scored.difficulty_class).mean() > 0.95
     assert scored[list(chances)].sum(axis=1).tolist() == pytest.approx([1] * 150)
     assert (scored[list(chances)].idxmax(axis=1) == "p_" + scored.predicted).all()
@@ -89,7 +91,8 @@ def test_saving_and_loading_changes_nothing(spark, table, fitted, tmp_path, name
     fitted[name].save(spark, tmp_path)
     loaded = FittedModel.load(spark, tmp_path)
     cases, chances = table(LAYOUT, banded(60, 6, seed=2)), {"p": "Hard"}
-    assert_same_rows(loaded.predict(cases, chances=chances), fitted[name].predict(cases, chances=chances))
+    before = fitted[name].predict(cases, chances=chances)
+    assert_same_rows(loaded.predict(cases, chances=chances), before)
     assert loaded.labels == ["Easy", "Hard", "Medium"]
 
 
@@ -103,12 +106,12 @@ def test_tree_models_know_what_they_rely_on(fitted):
 def test_a_forest_does_not_depend_on_the_layout_of_its_cases(table):
     cases = table(LAYOUT, banded(150, 8))
     forest = learners.configure({"random_forest": SMALL_MODELS["random_forest"]})
-    first, second = (
+    models = [
         fit_classifiers(df, Problem(PROBLEM.features), forest)["random_forest"]
         for df in (cases, cases.orderBy(F.desc("noise")).repartition(5))
-    )
-    chances = {"p": "Hard"}
-    assert rows_of(first.predict(cases, chances=chances)) == rows_of(second.predict(cases, chances=chances))
+    ]
+    first, second = (rows_of(model.predict(cases, chances={"p": "Hard"})) for model in models)
+    assert first == second
 
 
 @pytest.mark.parametrize(("train", "verdict"), [([], None), ([("q", 1, 1, "Hard")], "Hard")])
@@ -121,7 +124,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(table):
     rows = [row for row in banded(90, 9) if row[3] != "Medium"]
     cases = table(LAYOUT, rows)
     model = fit_classifiers(cases, PROBLEM, {"lr": learners.SummedLossLogistic})["lr"]
-    found = {row.question_id: row.p for row in model.predict(cases, chances={"p": "Hard"}).collect()}
+    found = dict(rows_of(model.predict(cases, chances={"p": "Hard"}).select("question_id", "p")))
 
     x, y = np.array([row[1:3] for row in rows]), np.array([row[3] == "Hard" for row in rows])
     x = np.column_stack([(x - x.mean(0)) / x.std(0), np.ones(len(x))])
@@ -134,7 +137,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(table):
 
 
 def test_every_stump_is_the_best_one_under_the_weights_so_far(table):
-    rows = [(q, round(signal), round(noise, 1), label) for q, signal, noise, label in banded(240, 7)]
+    rows = [(q, round(signal), round(noise, 1), name) for q, signal, noise, name in banded(240, 7)]
     learner = {"ada": partial(AdaBoost, stumps=15)}
     model = fit_classifiers(table(LAYOUT, rows), Problem(PROBLEM.features), learner)["ada"]
     x, y = np.array([row[1:3] for row in rows]), np.array([model.labels.index(r[3]) for r in rows])
@@ -176,7 +179,7 @@ def test_r_squared_of_degenerate_targets(table):
 
 def test_auc_equals_the_share_of_winning_pairs(table, many_partitions):
     rng = np.random.default_rng(9)
-    rows = [(f"m{i % 2}", "ab"[i % 3 > 0], round(rng.random() + (i % 3) / 4, 1)) for i in range(300)]
+    rows = [(f"m{i % 2}", "ab"[i % 3 > 0], round(rng.random() + i % 3 / 4, 1)) for i in range(300)]
     expected = []
     for model in ("m0", "m1"):
         hits, others = (np.array([r[2] for r in rows if r[:2] == (model, c)]) for c in "ba")

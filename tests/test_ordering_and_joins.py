@@ -41,7 +41,8 @@ def test_totals_run_across_slices(facts):
 
 def test_top_rows_break_ties_by_text(table):
     scores = table("user string, score long", [("u2", 5), ("u10", 5), ("u1", 9), ("u3", 5)])
-    assert rows_of(top_rows(scores, "score", "user", 3)) == [(1, "u1", 9), (2, "u10", 5), (3, "u2", 5)]
+    podium = top_rows(scores, "score", "user", 3)
+    assert rows_of(podium) == [(1, "u1", 9), (2, "u10", 5), (3, "u2", 5)]
 
 
 def test_heavy_keys_are_found(facts):

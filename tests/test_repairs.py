@@ -15,7 +15,9 @@ from tests.comparison import assert_same_rows, column_of, rows_of
 WITH_OUTLIER = [1, 2, 3, 4, 100, None]
 
 
-@pytest.mark.parametrize(("keep", "ids"), [("first", [0, 2, 4]), ("last", [1, 3, 4]), ("none", [4])])
+@pytest.mark.parametrize(
+    ("keep", "ids"), [("first", [0, 2, 4]), ("last", [1, 3, 4]), ("none", [4])]
+)
 def test_null_keys_are_duplicates_of_each_other(values, keep, ids):
     df = values(["a", "a", None, None, ""], "string")
     assert column_of(deduplicate(df, keep=keep), "row_id") == ids

@@ -68,14 +68,19 @@ def test_a_density_needs_two_different_values(values):
 
 
 def test_pair_density_by_group(table):
-    df = table("g string, x double, y double", [("a", 0, 7), ("a", 1, 7), ("b", 10, 7), ("b", 3, None)])
+    points = [("a", 0, 7), ("a", 1, 7), ("b", 10, 7), ("b", 3, None)]
+    df = table("g string, x double, y double", points)
     cells = distributions.pair_density(df, ["x", "y"], bins=2, by="g")
     assert_same_rows(cells, [("a", "x", "y", 0, 0, 2), ("b", "x", "y", 1, 0, 1)])
 
 
 def test_twenty_values_are_a_category_and_twenty_one_are_not(table):
     df = table("few long, more long, UpDated long", [(i % 20, i % 21, i) for i in range(500)])
-    expected = [("few", True, False, True), ("more", True, False, False), ("UpDated", True, True, False)]
+    expected = [
+        ("few", True, False, True),
+        ("more", True, False, False),
+        ("UpDated", True, True, False),
+    ]
     assert_same_rows(profiling.column_roles(df), expected)
 
 
@@ -110,7 +115,8 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, bank):
 
 def test_estimated_medians_are_within_their_rank_error(spark, bank):
     timed = run_sql("SELECT question_id, elapsed_time / 1000 AS s FROM answer_log", bank)
-    groups = {q: s for q, s in timed.drop_null().to_pandas().groupby("question_id").s if len(s) >= 5}
+    by_question = timed.drop_null().to_pandas().groupby("question_id").s
+    groups = {question: seconds for question, seconds in by_question if len(seconds) >= 5}
     estimates = rows_of(profiles.approx_question_medians(spark, bank))
     assert {row[0] for row in estimates} == set(groups)
     for question, count, mean, estimate in estimates:

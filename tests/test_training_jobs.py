@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 QUICK_TREES = {"random_forest": {"trees": 5, "depth": 3}, "decision_tree": {"depth": 3}}
 QUICK_SELECTION = replace(training.EASY_OR_HARD, models=QUICK_TREES, folds=2)
-QUICK_BOOSTING = replace(training.EASY_OR_HARD, models={"gradient_boosting": {"stages": 3}}, folds=3)
+QUICK_BOOSTING = replace(QUICK_SELECTION, models={"gradient_boosting": {"stages": 3}}, folds=3)
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +83,8 @@ def test_comparison_figures_agree_with_the_predictions(spark, stored, tmp_path):
 
 
 def test_cross_validation_predicts_every_case_once(spark, stored):
-    cases = training.run_cross_validation(spark, stored["extremes"], QUICK_BOOSTING).table.toPandas()
+    result = training.run_cross_validation(spark, stored["extremes"], QUICK_BOOSTING)
+    cases = result.table.toPandas()
     scores = cases.groupby("fold").fold_f1.first()
     assert cases.question_id.nunique() == len(cases) == 60
     assert cases.groupby(["fold", "actual"]).size().tolist() == [10] * 6
