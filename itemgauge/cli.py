@@ -16,10 +16,11 @@ from itemgauge.plans import (
     explanation,
     exploration,
     features,
-    incremental,
     ingestion,
     insights,
+    merge,
     recipe,
+    refresh,
     regression,
     scoring,
     training,
@@ -54,8 +55,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "save-model": scoring.run_final_training,
     "score": scoring.run_scoring,
     "compare-predictions": evaluation.run_prediction_comparison,
-    "merge": incremental.run_merge,
-    "refresh": incremental.run_refresh,
+    "merge": merge.run_merge,
+    "refresh": refresh.run_refresh,
     "stream": run_stream,
     "all-stages": chains.run_standard_chain,
     "files-to-model": chains.run_delivery_chain,

@@ -27,6 +27,8 @@ TARGET_COLUMNS = (
 
 MAX_CLASSES = 100
 
+_SCALING_DIGITS = 11
+
 # Learners make hundreds of short passes, so small matrices get few partitions of at least the
 # first size, and only very large ones grow theirs to the second.
 _SMALL_PARTITION_ROWS = 32_768
@@ -93,8 +95,8 @@ def fit_preparation(train: DataFrame, features: Sequence[str], scale: bool) -> P
     for name, fill, (mean, deviation) in zip(features, fills, moments):
         value = f"double({quoted(name)})"
         filled_value = f"if(abs({value}) < double('inf'), {value}, {fill!r}D)"
-        divisor = 1.0 if is_constant(mean, deviation) else deviation
-        scaled = f"({filled_value} - {mean or 0.0!r}D) / {divisor!r}D"
+        centre, divisor = _centre_and_divisor(mean, deviation)
+        scaled = f"({filled_value} - {centre!r}D) / {divisor!r}D"
         formulas.append(f"{scaled} AS {quoted(prepared_name(name))}")
     return PipelineModel(
         [
@@ -116,5 +118,14 @@ def training_matrix(prepared: DataFrame, key: str, label: Column, rows: int) ->
     return checkpoint(laid_out.select("features", label.cast("double").alias("label")))
 
 
+def _centre_and_divisor(mean: float | None, deviation: float | None) -> tuple[float, float]:
+    if is_constant(mean, deviation):
+        return mean or 0.0, 1.0
+    # The last digits depend on the order of summing, and they decide on which side of a tree's cut
+    # a value falls that lies exactly on it.
+    places = _SCALING_DIGITS - math.ceil(math.log10(deviation))
+    return round(mean, places), round(deviation, places)
+
+
 def _label_array(labels: Sequence[str]) -> Column:
     return F.lit(list(labels)).cast("array<string>")

@@ -117,11 +117,13 @@ def quantiles_of(df: DataFrame, column: str, levels: Sequence[float]) -> list[fl
     return list(summarize(df, [], measures).first())
 
 
-def quantile_of_counts(counts: DataFrame, column: str, weight: str, level: float) -> float | None:
+def quantile_of_counts(
+    counts: DataFrame, column: str, weight: str, level: float, *, group_limit: int = GROUP_LIMIT
+) -> float | None:
     """The exact quantile of values given as a table of distinct values and their frequencies."""
-    total = counts.agg(F.sum(named(weight))).first()[0]
-    if not total:
-        return None
+    distinct, total = counts.agg(F.count("*"), F.sum(named(weight))).first()
+    if distinct <= group_limit:
+        return counts.agg(F.percentile(named(column), level, named(weight))).first()[0]
     rank, fraction = divmod((total - 1) * level, 1)
     scanned = total_before(counts, [column], weight, "_before")
     below, above = scanned.agg(

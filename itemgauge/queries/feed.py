@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemgauge.plans.incremental import run_merge, run_refresh
+from itemgauge.plans.merge import run_merge
+from itemgauge.plans.refresh import run_refresh
 from itemgauge.queries import sql
 from itemgauge.queries.questions import difficulty_of_cleaned_sql
 from itemgauge.scratch import scratch_path

@@ -5,8 +5,10 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from itemgauge.plans import incremental
+from itemgauge.plans.merge import MergedLog, run_merge
+from itemgauge.plans.refresh import run_refresh
 from itemgauge.queries import feed as stated
+from itemgauge.sources.receipts import receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import read_table
 from itemgauge.streaming.answers import CleanAnswers
@@ -91,16 +93,16 @@ def test_invalid_deliveries_are_quarantined_once_with_a_reason(spark, table, tmp
 
 
 def test_receipt_batches_cover_the_feed_in_order(feed):
-    batches = list(incremental.receipt_batches(feed, 4).values())
+    batches = list(receipt_batches(feed, 4).values())
     spans = [batch.selectExpr("min(received_at)", "max(received_at)").first() for batch in batches]
     assert len(batches) == 4 and sum(batch.count() for batch in batches) == feed.count()
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
 def test_merging_in_any_order_and_twice(spark, log, feed, awkward_bank, tmp_path):
-    merged = incremental.MergedLog(spark, tmp_path)
+    merged = MergedLog(spark, tmp_path)
     merged.start(log)
-    for name, rows in reversed(incremental.receipt_batches(feed).items()):
+    for name, rows in reversed(receipt_batches(feed).items()):
         merged.merge(name, rows)
     merged.merge("everything again", feed)
     assert_matches_sql(merged.read(), stated.MERGE_FEED_INTO_LOG_SQL, awkward_bank)
@@ -114,10 +116,10 @@ def test_a_stopped_merge_leaves_no_batch_half_applied(
     spark, log, feed, awkward_bank, tmp_path, stop_at_commit
 ):
     with stop_at_commit(2):
-        incremental.run_merge(spark, log, tmp_path, feed)
-    origins = incremental.MergedLog(spark, tmp_path).read().select("origin").distinct()
+        run_merge(spark, log, tmp_path, feed)
+    origins = MergedLog(spark, tmp_path).read().select("origin").distinct()
     assert_same_rows(origins, [("kept",)])
-    resumed = incremental.run_merge(spark, log, tmp_path, feed)
+    resumed = run_merge(spark, log, tmp_path, feed)
     assert_matches_sql(resumed.table, stated.MERGE_FEED_INTO_LOG_SQL, awkward_bank)
 
 
@@ -125,10 +127,10 @@ def test_scores_resume_with_other_batch_boundaries(
     spark, log, feed, awkward_bank, tmp_path, stop_at_commit
 ):
     with stop_at_commit(5):
-        incremental.run_refresh(spark, log, tmp_path, feed, batches=5)
-    resumed = incremental.run_refresh(spark, log, tmp_path, feed, batches=2)
+        run_refresh(spark, log, tmp_path, feed, batches=5)
+    resumed = run_refresh(spark, log, tmp_path, feed, batches=2)
     assert_matches_sql(resumed.table, stated.REFRESH_QUESTION_DIFFICULTY_SQL, awkward_bank)
 
     stored = BatchStore(spark, tmp_path).parts("scores")
-    incremental.run_refresh(spark, log, tmp_path, feed, batches=2)
+    run_refresh(spark, log, tmp_path, feed, batches=2)
     assert BatchStore(spark, tmp_path).parts("scores") == stored

@@ -68,9 +68,10 @@ def test_any_level_of_tied_values(values, cells, level):
     assert result.first().q == pytest.approx(np.quantile(cells, level), abs=1e-9)
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
 @pytest.mark.parametrize("level", [0.0, 0.5, 0.99, 1.0])
-def test_quantile_of_a_frequency_table(table, many_partitions, level):
+def test_quantile_of_a_frequency_table(table, many_partitions, level, limit):
     counts = [(value * value, 1 + value % 5) for value in range(60)]
     expanded = [value for value, count in counts for _ in range(count)]
-    result = quantile_of_counts(table("v long, n long", counts), "v", "n", level)
+    result = quantile_of_counts(table("v long, n long", counts), "v", "n", level, group_limit=limit)
     assert result == pytest.approx(np.quantile(expanded, level))
