@@ -13,6 +13,7 @@ TYPE_NAMES = ("unknown", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+_TRAILING_ZEROS = r"(?<!0)0++\z"
 _MAX_LONG_DIGITS = 19
 
 
@@ -50,7 +51,7 @@ def whole_number(text: Column) -> Column:
     long spellings and accept numbers that are not whole.
     """
     sign, integer, fraction, exponent = (F.regexp_extract(text, _NUMBER, i) for i in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(integer, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(integer, fraction), _TRAILING_ZEROS, "")
     power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
     zeros = power + F.length(integer) - F.length(digits)
     shifted = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))

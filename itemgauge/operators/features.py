@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemgauge.choices import require_choice
@@ -10,7 +10,7 @@ from itemgauge.functions.columns import measured
 from itemgauge.functions.numbers import stable_mean
 from itemgauge.operators.filters import keep_range
 from itemgauge.operators.ordering import number_within
-from itemgauge.operators.quantiles import median, summarize
+from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.operators.voting import KEY, mark_correct, vote
 from itemgauge.schemas import (
     INTERACTION_FEATURES,
@@ -22,6 +22,13 @@ from itemgauge.schemas import (
 
 STATISTICS = ("attempts", "avg_time", "median_time", "time_std", "min_time", "max_time")
 
+_TIME_AGGREGATES = {
+    "avg_time": stable_mean,
+    "time_std": F.stddev_samp,
+    "min_time": F.min,
+    "max_time": F.max,
+}
+
 # Each derived feature, the statistics that it is made from, and how.
 DERIVED_FEATURES = {
     "time_range": (("max_time", "min_time"), lambda high, low: high - low),
@@ -40,26 +47,24 @@ def question_statistics(
     sample deviation. The success rate comes straight from the vote, so the answers are never
     joined to the key.
     """
-    require_columns(answers, ["user_id"] if "attempts" in statistics else [])
     votes = vote(answers, ties)
-    if not statistics:
+    measures = {name: _statistic(answers, name) for name in statistics}
+    if not measures:
         return votes
-    require_numeric(answers, [SECONDS])
-    seconds = measured(answers, SECONDS)
-    available = {
-        "attempts": F.count("user_id"),
-        "avg_time": stable_mean(seconds),
-        "median_time": median(SECONDS),
-        "time_std": F.stddev_samp(seconds),
-        "min_time": F.min(seconds),
-        "max_time": F.max(seconds),
-    }
-    for name in statistics:
-        require_choice("statistic", name, available)
-    measures = {name: available[name] for name in statistics}
     return votes.join(summarize(answers, ["question_id"], measures), "question_id")
 
 
+def _statistic(answers: DataFrame, name: str) -> Column | Quantile:
+    require_choice("statistic", name, STATISTICS)
+    if name == "attempts":
+        require_columns(answers, ["user_id"])
+        return F.count("user_id")
+    require_numeric(answers, [SECONDS])
+    if name == "median_time":
+        return median(SECONDS)
+    return _TIME_AGGREGATES[name](measured(answers, SECONDS))
+
+
 def exam_statistics(sittings: DataFrame) -> DataFrame:
     """Per exam: its marked ``sittings``, their mean mark as a ``success_rate``, and mean minutes.
 
@@ -74,10 +79,14 @@ def exam_statistics(sittings: DataFrame) -> DataFrame:
     return summarize(keep_range(sittings, "score_pct", 0, 100), ["exam_code"], measures)
 
 
-def add_derived_features(
-    questions: DataFrame, names: Sequence[str] = tuple(DERIVED_FEATURES)
-) -> DataFrame:
-    """Add the named ``DERIVED_FEATURES``. A ratio to a zero mean is null."""
+def add_derived_features(questions: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Add the named ``DERIVED_FEATURES``, by default all whose statistics are there.
+
+    A ratio to a zero mean is null.
+    """
+    if names is None:
+        at_hand = set(questions.columns)
+        names = [name for name, (needs, _) in DERIVED_FEATURES.items() if at_hand >= set(needs)]
     derived = {}
     for name in names:
         require_choice("derived feature", name, DERIVED_FEATURES)

@@ -25,7 +25,7 @@ class FeatureSettings:
     Attributes:
         min_answers: Questions with fewer rows are left out before anything is standardised.
         statistics: Which of ``features.STATISTICS`` to compute.
-        derived: Which of ``features.DERIVED_FEATURES`` to add.
+        derived: Which of ``features.DERIVED_FEATURES`` to add; by default all that can be.
         zero_lone_std: Report a deviation of 0 instead of null below two durations.
         target: Score by ``success`` rate, by mean ``time``, or by their ``composite``.
         success_weight, time_weight: The weights of the composite score.
@@ -37,7 +37,7 @@ class FeatureSettings:
 
     min_answers: int = voting.MIN_ANSWERS
     statistics: Sequence[str] = features.STATISTICS
-    derived: Sequence[str] = tuple(features.DERIVED_FEATURES)
+    derived: Sequence[str] | None = None
     zero_lone_std: bool = False
     target: str = "composite"
     success_weight: float = 1.0

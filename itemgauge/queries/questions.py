@@ -16,7 +16,7 @@ from itemgauge.queries import sql
 from itemgauge.scratch import materialize, scratch_path
 from itemgauge.sources.tables import read_table
 
-_MEAN_TIME_ONLY = features.FeatureSettings(statistics=["avg_time"], derived=[])
+_MEAN_TIME_ONLY = features.FeatureSettings(statistics=["avg_time"])
 
 
 def _summaries_sql(answers: str, min_answers: int) -> str:
@@ -267,7 +267,7 @@ FROM {_classes_sql(_scores_sql(_WELL_ATTEMPTED, "filled_time", "time_z"))}"""
 
 def difficulty_success_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three grades by failure rate alone, straight from the raw log."""
-    settings = features.FeatureSettings(statistics=[], derived=[], target="success")
+    settings = features.FeatureSettings(statistics=[], target="success")
     return features.question_features(read_table(spark, data_dir, "answer_log"), settings)
 
 

@@ -1,6 +1,5 @@
 """Fragments, in DuckDB's dialect, that the SQL statements of several analyses share."""
 
-LOG_COLUMNS = "row_id, timestamp_ms, solving_id, question_id, user_answer, elapsed_time, user_id"
 SUBMISSION = "user_id, question_id, timestamp_ms"
 
 IS_COMPLETE = """(timestamp_ms IS NOT NULL AND solving_id IS NOT NULL AND question_id IS NOT NULL

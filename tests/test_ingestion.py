@@ -1,7 +1,5 @@
 """Loading delivered files. The files, broken ones included, are made up for the tests."""
 
-import pytest
-
 from itemgauge.plans import ingestion
 from itemgauge.sources.store import BatchStore
 from tests.banks import HEADER
