@@ -15,10 +15,28 @@ def stable_mean(value: Column) -> Column:
     Durations are whole milliseconds, and ties between their means decide ranks and classes. The
     thousandths are summed as whole numbers; any finer remainder is averaged on its own.
     """
-    thousandths = F.when(F.abs(value) < _LARGEST_WITH_THOUSANDTHS, F.rint(value * 1000))
-    thousandths = thousandths.otherwise(0.0)
-    coarse = F.try_divide(F.sum(thousandths), F.count(value) * 1000.0)
-    return coarse + F.avg(value - thousandths / 1000)
+    thousandths, remainder = _split_thousandths(value)
+    return F.try_divide(F.sum(thousandths), F.count(value) * 1000.0) + F.avg(remainder)
+
+
+def stable_std(value: Column) -> Column:
+    """Aggregate sample deviation that is free of row order wherever whole sums can be exact.
+
+    That covers the small groups, whose deviations often tie. Were such ties broken by rounding,
+    tree models would cut differently after the same answers had been stored in another order.
+    """
+    thousandths, remainder = _split_thousandths(value)
+    n, total = F.count(value).cast("double"), F.sum(thousandths)
+    squares = n * F.sum(thousandths * thousandths)
+    is_exact = (squares < 2.0**53) & F.bool_and(remainder == 0)
+    exact = F.sqrt(F.try_divide(squares - total * total, n * (n - 1))) / 1000
+    return F.when(is_exact, exact).otherwise(F.stddev_samp(value))
+
+
+def _split_thousandths(value: Column) -> tuple[Column, Column]:
+    in_reach = F.abs(value) < _LARGEST_WITH_THOUSANDTHS
+    thousandths = F.when(in_reach, F.rint(value * 1000)).otherwise(0.0)
+    return thousandths, value - thousandths / 1000
 
 
 def sample_skewness(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from itemgauge.choices import require_choice
 from itemgauge.functions.columns import measured
-from itemgauge.functions.numbers import stable_mean
+from itemgauge.functions.numbers import stable_mean, stable_std
 from itemgauge.operators.filters import keep_range
 from itemgauge.operators.ordering import number_within
 from itemgauge.operators.quantiles import Quantile, median, summarize
@@ -24,7 +24,7 @@ STATISTICS = ("attempts", "avg_time", "median_time", "time_std", "min_time", "ma
 
 _TIME_AGGREGATES = {
     "avg_time": stable_mean,
-    "time_std": F.stddev_samp,
+    "time_std": stable_std,
     "min_time": F.min,
     "max_time": F.max,
 }

@@ -1,7 +1,9 @@
 """Column expressions on hand-picked edge cases."""
 
 import math
+import statistics
 from datetime import date, datetime
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,19 @@ def test_equal_means_are_equal_doubles(table):
     assert {mean for _, mean in rows_of(means)} == {0.1}
 
 
+def test_equal_deviations_are_equal_doubles(table):
+    shapes = permutations([100, 7300, 21_900, 22_001])
+    rows = [(k, (ms + 137 * k) / 1000) for k, shape in enumerate(shapes) for ms in shape]
+    spreads = table("k long, v double", rows).groupBy("k").agg(numbers.stable_std(F.col("v")))
+    assert len({deviation for _, deviation in rows_of(spreads)}) == 1
+
+
+@pytest.mark.parametrize("cells", [[1.5, 2, 9], [1e9, 1e9 + 1, 1e9 + 3], [1e-7, 3e-7], [0.1] * 3])
+def test_stable_deviation_keeps_its_precision_at_any_size(values, cells):
+    deviation = values([*cells, None]).agg(numbers.stable_std(F.col("v"))).first()[0]
+    assert deviation == pytest.approx(statistics.stdev(cells), rel=1e-7, abs=0)
+
+
 @pytest.mark.parametrize("cells", [[1e300, 3e300], [1e-12, 3e-12], [0.12345, 7.00004]])
 def test_stable_mean_keeps_its_precision_at_any_size(values, cells):
     mean = values(cells).agg(numbers.stable_mean(F.col("v"))).first()[0]
