@@ -14,7 +14,7 @@ from itemgauge.functions.columns import as_rows, constant_array, measured
 from itemgauge.functions.numbers import clip, floor_div, varies
 from itemgauge.operators.joins import attach
 from itemgauge.operators.ordering import number_rows, total_before
-from itemgauge.schemas import numeric_columns, require_numeric
+from itemgauge.schemas import choose_numeric, numeric_columns, require_numeric
 from itemgauge.scratch import materialize
 
 METHODS = ("pearson", "spearman", "kendall")
@@ -38,8 +38,7 @@ def correlation_matrix(
     is constant.
     """
     require_choice("correlation method", method, METHODS)
-    columns = numeric_columns(df)[:DEFAULT_COLUMN_COUNT] if columns is None else columns
-    require_numeric(df, columns)
+    columns = choose_numeric(df, columns or numeric_columns(df)[:DEFAULT_COLUMN_COUNT])
     pairs = list(combinations_with_replacement(columns, 2))
     values = {name: measured(df, name) for name in columns}
     points = df.select(

@@ -47,8 +47,14 @@ def fill_mode(df: DataFrame, columns: Columns = None) -> DataFrame:
 
 
 def fill_constant(df: DataFrame, columns: Columns = None, value: float | str = 0) -> DataFrame:
-    """Fill columns of any type with one value, converted to each column's type."""
-    return _fill_typed(df, dict.fromkeys(_chosen(df, columns), value))
+    """Fill columns of any type with one value, converted to each column's type.
+
+    A value with a fraction is not cut; it turns the numeric columns into doubles instead.
+    """
+    columns = _chosen(df, columns)
+    if isinstance(value, float) and not value.is_integer():
+        df = df.withColumns({n: measured(df, n) for n in numeric_columns(df) if n in columns})
+    return _fill_typed(df, dict.fromkeys(columns, value))
 
 
 def fill_forward(df: DataFrame, columns: Columns = None, order_by: str = ROW_ID) -> DataFrame:

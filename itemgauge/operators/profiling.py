@@ -11,6 +11,7 @@ from itemgauge.operators.partitions import for_sketching
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.schemas import (
     ROW_ID,
+    choose_numeric,
     numeric_columns,
     require_columns,
     require_numeric,
@@ -122,10 +123,8 @@ def describe(
     df: DataFrame, columns: Sequence[str] | None = None, percents: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes, percentiles and skewness."""
-    columns = numeric_columns(df) if columns is None else columns
-    require_numeric(df, columns)
     measures, records = {}, []
-    for position, name in enumerate(columns):
+    for position, name in enumerate(choose_numeric(df, columns)):
         value = measured(df, name)
         figures = {
             "value_count": F.count(value),

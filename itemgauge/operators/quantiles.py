@@ -30,6 +30,8 @@ _STEPS = 1000
 _MARGIN = 2
 _SHRINK = _STEPS // 8
 
+_UNSTABLE_INPUT = "the input changed between two passes of an exact quantile; materialize it first"
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -185,12 +187,18 @@ def _gather(search: _Search, searches: Iterable[_Search]) -> Column:
     # Searches in one column spell the same list, so Spark gathers it once for all of them.
     in_any = " OR ".join(other.is_inside for other in searches if other.value == value)
     gathered = f"collect_list(if({in_any}, {value}, NULL))"
+    missed = (
+        f"count_if({value} < {search.low}) > {search.position} "
+        f"OR count_if({value} <= {search.high}) - 1 < {search.position}"
+    )
     return F.expr(f"""struct(
         {low} AS low,
         {high} AS high,
         sort_array(filter({gathered}, _x -> _x > {low} AND _x < {high})) AS inside,
         {search.rank_inside} AS rank,
-        if(count({value}) > 0, {search.position} % 1, NULL) AS weight)""")
+        CASE WHEN count({value}) = 0 THEN NULL
+            WHEN {missed} THEN raise_error('{_UNSTABLE_INPUT}')
+            ELSE {search.position} % 1 END AS weight)""")
 
 
 def _interpolate(found: str) -> Column:

@@ -18,6 +18,7 @@ from itemgauge.operators.profiling import table_overview
 from itemgauge.plans.results import JobResult, publish, record
 from itemgauge.schemas import ROW_ID, SchemaError, require_numeric
 from itemgauge.scratch import materialize
+from itemgauge.sources import filesystem
 from itemgauge.sources.tables import Source, load, write_parquet
 
 Step = Mapping[str, Any]
@@ -74,11 +75,15 @@ def run_recipe(
     """Save the cleaned table as Parquet in ``output/cleaned``; report its size after each step."""
     upload = load(spark, source, order_column=order_by)
     results = apply_recipe(upload, steps, order_by)
-    save = partial(write_parquet, results[-1] if results else upload, f"{output}/cleaned")
     overviews = [partial(record, table_overview(df.drop(order_by))) for df in results]
-    cleaned, *sizes = run_together(spark, [save, *overviews])
+    sizes = run_together(spark, overviews)
     report = {"steps": [{**step, "after": size} for step, size in zip(steps, sizes)]}
-    return publish(cleaned, output, {}, report)
+
+    cleaned, target = [upload, *results][-1], f"{output}/cleaned"
+    if filesystem.exists(spark, target):
+        # Cleaning an earlier result further reads the very table that is about to be replaced.
+        cleaned = materialize(cleaned)
+    return publish(write_parquet(cleaned, target), output, {}, report)
 
 
 def _operator(number: int, step: Step, order_by: str) -> Callable[[DataFrame], DataFrame]:

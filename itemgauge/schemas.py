@@ -109,6 +109,15 @@ def require_numeric(df: DataFrame, names: Iterable[str]) -> None:
     _require_among(df, list(names), numeric_columns(df), "numeric")
 
 
+def choose_numeric(df: DataFrame, names: Iterable[str] | None) -> list[str]:
+    """``names``, or else all numeric columns; there must be at least one, and all numeric."""
+    chosen = numeric_columns(df) if names is None else list(names)
+    if not chosen:
+        raise SchemaError(f"no numeric column to work on among {df.dtypes}")
+    require_numeric(df, chosen)
+    return chosen
+
+
 def require_text(df: DataFrame, names: Iterable[str]) -> None:
     """Raise ``SchemaError`` unless all of ``names`` exist and hold text."""
     _require_among(df, list(names), text_columns(df), "text")

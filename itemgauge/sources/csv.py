@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from itemgauge.functions import delimited
 from itemgauge.functions.columns import named
 from itemgauge.functions.times import parse_timestamp
-from itemgauge.operators.ordering import number_rows
+from itemgauge.operators.joins import attach
+from itemgauge.operators.ordering import total_before
+from itemgauge.scratch import materialize
 from itemgauge.sources import filesystem
 
 _DIALECT = {
@@ -21,8 +23,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
+# A file whose fields hold line breaks must be read by one task. Written files are therefore kept
+# small, and large ones from elsewhere are searched for such fields in the hope of splitting them.
 _ROWS_PER_FILE = 2_000_000
+LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 
 def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
@@ -45,43 +49,56 @@ def read_csv(
     separator: str | None = None,
     missing_tokens: Sequence[str] = (),
     number_as: str | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read headed CSV files, matching the columns to ``schema`` by name or inferring their types.
 
     Empty fields and ``missing_tokens`` are null, and so is a value that does not fit its declared
     type. Undeclared columns stay text. If the files have no column ``number_as``, it is added to
-    number the rows in file order. Turn ``multiline`` off when no field holds a line break, so
-    that large files can be split between tasks.
+    number the rows in file order. The separator is by default a tab if the header has one, and
+    else a comma.
     """
-    text = read_csv_text(spark, location, separator, number_as, multiline)
+    text = read_csv_text(spark, location, separator, number_as)
     return with_types(text, schema, missing_tokens)
 
 
 def read_csv_text(
-    spark: SparkSession,
-    location: str,
-    separator: str | None = None,
-    number_as: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, location: str, separator: str | None = None, number_as: str | None = None
 ) -> DataFrame:
     """The fields as text. All files must have the same header, or the read fails."""
-    separator = separator or ("\t" if "\t" in header_line(spark, location) else ",")
+    location = str(location)
     df = spark.read.options(
-        **_DIALECT, sep=separator, multiLine=multiline, enforceSchema=False
-    ).csv(str(location))
-    if number_as is None or number_as in df.columns:
-        return df
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        **_DIALECT,
+        sep=separator or _separator(spark, location),
+        multiLine=not _should_split_files(spark, location),
+        enforceSchema=False,
+    ).csv(location)
+    return df if number_as is None or number_as in df.columns else _in_file_order(df, number_as)
+
+
+def _separator(spark: SparkSession, location: str) -> str:
+    header = spark.read.text(filesystem.first_data_file(spark, location)).first()[0]
+    return "\t" if "\t" in header else ","
+
+
+def _should_split_files(spark: SparkSession, location: str) -> bool:
+    """Whether some file is too large for one task, and no quoted field runs over a line end."""
+    files = spark.read.format("binaryFile").load(location)
+    if files.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return spark.read.text(location).filter(has_open_quote).isEmpty()
+
+
+def _in_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan. Only the row counts of its splits need to be sorted."""
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = materialize(df.withColumns({**split, "_id": F.monotonically_increasing_id()}))
+    sizes = rows.groupBy(*split).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
+    shifts = total_before(sizes, list(split), "size", "before").select(
+        *split, (F.col("before") + 1 - F.col("first")).alias("_shift")
     )
-    numbered = number_rows(df.withColumn("_position", position), ["_position"], number_as)
-    return numbered.select(*map(named, [number_as, *df.columns]))
-
-
-def header_line(spark: SparkSession, location: str) -> str:
-    """The first line of one of the files at ``location``."""
-    return spark.read.text(filesystem.first_data_file(spark, location)).first()[0]
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return attach(rows, shifts, list(split), "inner").select(number, *map(named, df.columns))
 
 
 def with_types(

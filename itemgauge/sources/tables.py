@@ -78,7 +78,8 @@ def load_answers(spark: SparkSession, source: Source) -> DataFrame:
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing the table that was there, and return a scan of it."""
     filesystem.require_replaceable(df.sparkSession, folder)
-    df.write.mode("overwrite").parquet(str(folder))
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.mode("overwrite").parquet(str(folder))
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 

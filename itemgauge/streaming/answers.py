@@ -74,7 +74,7 @@ class MarkedAnswers(FeedJob):
         self.key = materialize(self.store.read("key"))
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed.select("feed_id", "question_id", "user_answer"))
+        return first_deliveries(feed, "question_id", "user_answer")
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         # A large key makes the join read the batch more than once.

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,9 +45,25 @@ def read_feed(spark: SparkSession, location: str, files_per_batch: int | None =
     return reader.parquet(str(location))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The feed without redeliveries, however late they come."""
-    return feed.dropDuplicates(["feed_id"])
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """``feed_id`` and ``columns`` of the feed without redeliveries, however late they come."""
+    return first_occurrences(feed.select("feed_id", *columns), ["feed_id"])
+
+
+def first_occurrences(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each row of ``stream`` once, given that rows with the same ``key`` are copies.
+
+    Unlike an aggregate, a stream's deduplication combines nothing before its shuffle, and a row
+    with very many copies would swamp one task. So each task first drops the copies that it sees.
+    """
+
+    # Nested, so that it is shipped by value and executors need only pyarrow.
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates(key)
 
 
 class FeedJob(ABC):

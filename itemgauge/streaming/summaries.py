@@ -15,7 +15,7 @@ from itemgauge.operators.activity import ATTENTIVE_SECONDS, add_segments
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.operators.voting import KEY
 from itemgauge.sources.store import KeyedTable
-from itemgauge.streaming.feed import FeedJob, first_deliveries
+from itemgauge.streaming.feed import FeedJob, first_deliveries, first_occurrences
 
 
 class SummaryJob(FeedJob):
@@ -44,7 +44,8 @@ class QuestionStats(SummaryJob):
     """
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        rows = first_deliveries(feed.dropna(subset=["question_id"]))
+        asked = feed.dropna(subset=["question_id"])
+        rows = first_deliveries(asked, "question_id", "user_answer", "user_id", "elapsed_time")
         levels = [["question_id"], ["question_id", "user_answer"]]
         is_total, count = F.grouping("user_answer") == 1, F.count("*")
         totals = F.struct(
@@ -82,8 +83,8 @@ class UserSegments(SummaryJob):
     """Per user: attentive answers, their mean seconds, and the segments that follow from them."""
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        timed = feed.select("feed_id", "user_id", "elapsed_time").dropna()
-        rows = first_deliveries(timed.filter(F.col("elapsed_time") <= ATTENTIVE_SECONDS * 1000))
+        attentive = feed.filter(F.col("elapsed_time") <= ATTENTIVE_SECONDS * 1000)
+        rows = first_deliveries(attentive.dropna(subset=["user_id"]), "user_id", "elapsed_time")
         measures = [F.count("*").alias("attempts"), _mean_seconds().alias("avg_time")]
         return add_segments(rows.groupBy("user_id").agg(*measures))
 
@@ -101,8 +102,9 @@ class HourlyActivity(SummaryJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         hour = times.hour_start(times.from_epoch(F.col("timestamp_ms")))
         timed = feed.withColumn("hour_start", hour).dropna(subset=["hour_start"])
-        answers = first_deliveries(timed.select("hour_start", "feed_id", "elapsed_time"))
-        visits = timed.select("hour_start", "user_id").dropna().dropDuplicates()
+        answers = first_deliveries(timed, "hour_start", "elapsed_time")
+        visit = ["hour_start", "user_id"]
+        visits = first_occurrences(timed.select(visit).dropna(), visit)
         return (
             answers.unionByName(visits, allowMissingColumns=True)
             .groupBy("hour_start")

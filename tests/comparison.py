@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,10 +46,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def physical_plan(df: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """The plan that ``explain`` would print."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -70,6 +70,12 @@ def test_a_recipe_reports_after_each_step_and_saves(spark, log, tmp_path):
     assert column_of(spark.read.parquet(str(tmp_path / "cleaned")), "row_id") == [5, 6, 8]
 
 
+def test_a_recipe_may_clean_its_own_earlier_output(spark, log, tmp_path):
+    run_recipe(spark, log, tmp_path, [{"step": "drop_missing"}])
+    further = run_recipe(spark, tmp_path / "cleaned", tmp_path, [{"step": "keep_prefixed_ids"}])
+    assert column_of(further.table, "row_id") == [1, 2, 3, 4, 5, 8]
+
+
 @pytest.mark.parametrize(
     ("step", "error", "message"),
     [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from itemgauge.operators.quantiles import (
@@ -61,6 +62,23 @@ def test_hot_and_ordinary_groups_in_one_aggregate(table):
     assert_same_rows(result, [*expected, ("untimed", 1, *[None] * len(LEVELS))])
 
 
+def test_sorted_input_over_many_tasks(spark):
+    rows = 3_000_001
+    df = spark.range(0, rows, numPartitions=300).selectExpr("id * id AS v")
+    expected = np.quantile(np.arange(rows, dtype=float) ** 2, LEVELS)
+    assert_same_rows(summarize(df, [], MEASURES), [expected.tolist()])
+
+
+def test_an_input_that_changes_between_passes_fails_loudly(spark, tmp_path):
+    file = tmp_path / "values.csv"
+    file.write_text("\n".join(map(str, range(1000, 2000))))
+    df = spark.read.schema("v long").csv(str(file))
+    bracketed = summarize(df, [], {"m": median("v")}, group_limit=100)
+    file.write_text("\n".join(map(str, range(5000, 6000))))
+    with pytest.raises(PySparkException, match="changed between two passes"):
+        bracketed.first()
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(cells=st.lists(st.integers(-5, 5), min_size=1, max_size=40), level=st.floats(0, 1))
 def test_any_level_of_tied_values(values, cells, level):

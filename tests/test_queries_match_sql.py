@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,19 +36,31 @@ UNSCALABLE = re.compile(
     r"|windowspecdefinition\([^,]* (ASC|DESC)|\bpercentile\(|\bmode\("
 )
 
+CASES = [
+    *[(name, bank) for name in STATED for bank in ("awkward", "sample")],
+    *[(name, "empty") for name in NEED_FIGURES],
+]
+
 
-@pytest.mark.parametrize("bank", ["awkward_bank", "sample_bank"])
-@pytest.mark.parametrize("name", STATED)
-def test_result_equals_sql(spark, request, name, bank):
+def check(spark, name, data_dir):
     query, statement = STATED[name]
-    data_dir = request.getfixturevalue(bank)
     result = query(spark, data_dir)
     assert not UNSCALABLE.search(physical_plan(result))
     assert_matches_sql(result, statement, data_dir)
 
 
-@pytest.mark.parametrize("name", NEED_FIGURES)
-def test_empty_tables(spark, tmp_path, name):
-    query, statement = STATED[name]
-    data_dir = banks.write_bank(tmp_path)
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, request, awkward_bank, sample_bank, tmp_path_factory):
+    """The selected cases, started several at a time, since each mostly waits for tiny jobs."""
+    empty_bank = banks.write_bank(tmp_path_factory.mktemp("empty"))
+    folders = {"awkward": awkward_bank, "sample": sample_bank, "empty": empty_bank}
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [(item.callspec.params["name"], item.callspec.params["bank"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, bank): pool.submit(check, spark, name, folders[bank]) for name, bank in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "bank"), CASES)
+def test_result_equals_sql(outcomes, name, bank):
+    outcomes[name, bank].result()

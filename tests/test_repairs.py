@@ -51,6 +51,11 @@ def test_only_columns_with_gaps_are_touched_by_default(table):
     assert_same_rows(filled, [(1, 1, None), (2, 1.5, "x"), (3, 2, "x")])
 
 
+def test_a_fractional_constant_is_not_cut(table):
+    filled = imputation.fill_constant(table("n int, note string", [(None, None)]), value=2.5)
+    assert rows_of(filled) == [(2.5, "2.5")]
+
+
 @pytest.mark.parametrize("direction", ["ffill", "bfill"])
 def test_values_are_carried_across_long_runs_of_gaps(table, many_partitions, direction):
     rng = random.Random(5)
@@ -121,6 +126,7 @@ def test_column_names_may_hold_dots_spaces_and_backticks(table):
     [
         (lambda df: treat_outliers(df, "v"), SchemaError, "must be numeric"),
         (lambda df: deduplicate(df, ["w"]), SchemaError, r"absent: \['w'\]"),
+        (lambda df: profiling.describe(df.drop("row_id")), SchemaError, "no numeric column"),
         (lambda df: deduplicate(df, keep="any"), ValueError, "keep option"),
         (lambda df: treat_outliers(df, "row_id", "percentile", threshold=0.1), ValueError, "cross"),
         (lambda df: conversions.elapsed_to_seconds(df, "row_id", 0), ValueError, "divisor"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from itemgauge import scratch
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.schemas import SchemaError
+from itemgauge.sources import csv
 from itemgauge.sources.csv import read_csv, write_csv
 from itemgauge.sources.store import BatchStore, KeyedTable
 from itemgauge.sources.tables import load, load_answers, load_raw_log, write_parquet
@@ -62,14 +63,17 @@ def test_a_raw_log_from_another_tool_is_numbered_in_file_order(spark, tmp_path,
     assert_same_rows(log, [(i + 1, 15 * 10**11, i, "q1", None, 2000, "u1") for i in range(300)])
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path):
-    (tmp_path / "long.csv").write_text("v\n" + "\n".join(map(str, range(5000))))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
+    (tmp_path / "long.csv").write_text("v,note\n" + "".join(f'{i},"{note}"\n' for i in range(999)))
+    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 4000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
-        df = read_csv(spark, tmp_path, number_as="row_id", multiline=False)
+        assert (read_csv(spark, tmp_path).rdd.getNumPartitions() > 1) == is_split
+        numbered = read_csv(spark, tmp_path, number_as="row_id")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert column_of(df, "v") == list(range(5000))
+    assert_same_rows(numbered, [(i + 1, i, note) for i in range(999)])
 
 
 def test_types_of_an_upload_are_inferred_past_missing_tokens(spark, tmp_path):
