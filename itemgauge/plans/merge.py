@@ -8,7 +8,7 @@ from itemgauge.operators.filters import is_complete
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.schemas import ANSWER_COLUMNS, ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY
 from itemgauge.sources.receipts import FEED_BATCHES, receipt_batches
-from itemgauge.sources.store import BatchStore, KeyedTable
+from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import Source, load, load_raw_log
 
 _REVISABLE = tuple(name for name in ANSWER_COLUMNS if name not in SUBMISSION_KEY)
@@ -21,8 +21,7 @@ class MergedLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.store = BatchStore(spark, folder)
-        self.table = KeyedTable(self.store, "log", _latest_versions)
+        self.store = BatchStore(spark, folder, keyed={"log": _latest_versions})
 
     def start(self, log: DataFrame) -> None:
         """Store the first row of each submission, unless a starting log is already stored."""
@@ -38,12 +37,12 @@ class MergedLog:
         changes = _latest_versions(_versions(feed.filter(keyed), False))
         set_aside = _set_aside(feed.filter(~keyed), "feed", "feed_id")
         self.store.commit(batch, {"log": changes, "quarantine": set_aside})
-        self.table.compact()
+        self.store.compact()
 
     def read(self) -> DataFrame:
         """The current log. ``origin`` says whether a row was kept, inserted or updated."""
         origin = F.when(F.isnull("feed_id"), "kept").when(F.col("in_log"), "updated")
-        return self.table.read().select(
+        return self.store.read("log").select(
             "user_id",
             "question_id",
             "timestamp_ms",

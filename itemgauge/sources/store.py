@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 from itemgauge.concurrency import run_together
 from itemgauge.sources import filesystem
 
-# Parts that a keyed table may gather before an upsert folds them into one.
-MAX_PARTS = 16
+Resolve = Callable[[DataFrame], DataFrame]
+
+# This many parts that each hold the same number of batches are folded into one.
+FOLD_SIZE = 16
 
 _REMEMBERED_BATCHES = 1000
 _EMPTY_NOTE = {"version": 0, "batches": [], "tables": {}}
@@ -21,14 +23,21 @@ _EMPTY_NOTE = {"version": 0, "batches": [], "tables": {}}
 class BatchStore:
     """A folder of Parquet tables with one writer.
 
-    A batch writes its rows to new folders and then a numbered note that lists the folders of every
-    table. Readers follow the latest note, so what a stopped batch left behind is never seen.
-    Nothing is changed in place and nothing is deleted.
+    A batch writes its rows to new folders, the *parts*, and then a numbered note that lists the
+    parts of every table. Readers follow the latest note, so what a stopped batch left behind is
+    never seen. Nothing is changed in place and nothing is deleted.
+
+    A table named in ``keyed`` has one current row per key. Appending one row per changed key is
+    then an upsert that costs as much as its batch, not as much as the table. The table's function
+    reduces any set of row versions, in any order, to one per key; it is applied on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, keyed: Mapping[str, Resolve] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._keyed = keyed or {}
         self._note: dict[str, Any] | None = None
 
     def has(self, batch: str) -> bool:
@@ -37,21 +46,14 @@ class BatchStore:
 
     def parts(self, table: str) -> list[str]:
         """The Parquet folders that make up ``table``; none before its first commit."""
-        parts = self._latest()["tables"].get(table, {"parts": []})["parts"]
-        return [f"{self.folder}/{part}" for part in parts]
+        return [f"{self.folder}/{part['folder']}" for part in self._parts(table)]
 
     def read(self, table: str) -> DataFrame:
-        """All committed rows of ``table``."""
-        return self.snapshot(table)[0]
-
-    def snapshot(self, table: str) -> tuple[DataFrame, int]:
-        """All committed rows of ``table``, and the number of parts that they lie in."""
-        entry = self._latest()["tables"].get(table)
-        if entry is None:
+        """The committed rows of ``table``."""
+        parts = self._parts(table)
+        if not parts:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r} yet")
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        folders = [f"{self.folder}/{part}" for part in entry["parts"]]
-        return reader.parquet(*folders), len(folders)
+        return self._read(table, parts)
 
     def commit(
         self,
@@ -60,21 +62,52 @@ class BatchStore:
         replace: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Append to some tables and replace others in one step, unless ``batch`` already did."""
+        if not self.has(batch):
+            changes = {name: (self._parts(name), rows) for name, rows in (append or {}).items()}
+            changes |= {name: ([], rows) for name, rows in (replace or {}).items()}
+            self._write(changes, [batch], batches_per_part=1)
+
+    def compact(self, fold_size: int = FOLD_SIZE) -> None:
+        """Fold runs of equally sized recent parts into one, like the carry of a counter.
+
+        After n batches a table has about log n parts, and a row was rewritten about log n times.
+        """
+        for table in self._latest()["tables"]:
+            while True:
+                parts = self._parts(table)
+                older, recent = parts[:-fold_size], parts[-fold_size:]
+                if len(recent) < fold_size or recent[0]["batches"] != recent[-1]["batches"]:
+                    break
+                folded = {table: (older, self._read(table, recent))}
+                self._write(folded, [], batches_per_part=fold_size * recent[0]["batches"])
+
+    def _parts(self, table: str) -> list[dict[str, Any]]:
+        return self._latest()["tables"].get(table, {"parts": []})["parts"]
+
+    def _read(self, table: str, parts: list[dict[str, Any]]) -> DataFrame:
+        schema = StructType.fromJson(self._latest()["tables"][table]["schema"])
+        folders = [f"{self.folder}/{part['folder']}" for part in parts]
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return self._keyed[table](rows) if table in self._keyed and len(parts) > 1 else rows
+
+    def _write(
+        self,
+        changes: Mapping[str, tuple[list[dict[str, Any]], DataFrame]],
+        new_batches: list[str],
+        batches_per_part: int,
+    ) -> None:
+        """Make each changed table its kept parts plus one new part, and then say so in a note."""
         note = self._latest()
-        if batch in note["batches"]:
-            return
-        append, replace = append or {}, replace or {}
         version = note["version"] + 1
-        attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         tables, writes = dict(note["tables"]), []
-        for name, rows in {**append, **replace}.items():
-            part = f"{name}/{attempt}"
-            earlier = tables[name]["parts"] if name in append and name in tables else []
-            tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
-            writes.append(partial(rows.write.parquet, f"{self.folder}/{part}"))
+        for name, (kept, rows) in changes.items():
+            folder = f"{name}/{version:08d}-{uuid.uuid4().hex[:8]}"
+            part = {"folder": folder, "batches": batches_per_part}
+            tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
+            writes.append(partial(rows.write.parquet, f"{self.folder}/{folder}"))
         run_together(self.spark, writes)
 
-        batches = [*note["batches"], batch][-_REMEMBERED_BATCHES:]
+        batches = [*note["batches"], *new_batches][-_REMEMBERED_BATCHES:]
         note = {"version": version, "batches": batches, "tables": tables}
         filesystem.write_json(self.spark, self._note_file(version), note)
         self._note = note
@@ -94,34 +127,3 @@ class BatchStore:
             note = newer
         self._note = note
         return note
-
-
-class KeyedTable:
-    """A table of a ``BatchStore`` that has one current row per key.
-
-    An upsert appends one row per changed key, so it costs as much as its batch and not as much as
-    the table. ``resolve`` reduces any set of row versions to one per key; it must not depend on
-    their order, and it is applied on reading and whenever too many parts have gathered.
-    """
-
-    def __init__(
-        self, store: BatchStore, name: str, resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        self.store = store
-        self.name = name
-        self.resolve = resolve
-
-    def upsert(self, batch: str, changes: DataFrame) -> None:
-        """Insert or revise the keys in ``changes``."""
-        self.store.commit(batch, append={self.name: changes})
-        self.compact()
-
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """Rewrite the table as its current rows if it has more than ``max_parts`` parts."""
-        if len(self.store.parts(self.name)) > max_parts:
-            self.store.commit(f"compact-{uuid.uuid4().hex}", replace={self.name: self.read()})
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows, parts = self.store.snapshot(self.name)
-        return self.resolve(rows) if parts > 1 else rows

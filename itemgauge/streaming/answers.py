@@ -1,7 +1,5 @@
 """Feed jobs whose tables have one row per answer."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from itemgauge.operators.conversions import normalize_answers
 from itemgauge.operators.filters import is_complete
 from itemgauge.schemas import ANSWER_COLUMNS, DELIVERY_ORDER
 from itemgauge.scratch import materialize
-from itemgauge.sources.store import KeyedTable
 from itemgauge.streaming.feed import FeedJob, first_deliveries
 
 
@@ -24,21 +21,17 @@ class CleanAnswers(FeedJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        earliest = partial(cleaning.first_complete_submissions, order_by=DELIVERY_ORDER)
-        self.table = KeyedTable(self.store, "submissions", earliest)
+        super().__init__(spark, output, keyed={"submissions": _earliest})
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         invalid = changes.withColumn("reason", _fault(changes)).dropna(subset=["reason"])
-        tables = {self.table.name: self.table.resolve(changes), "quarantine": invalid}
-        self.store.commit(batch, tables)
-        self.table.compact()
+        self.store.commit(batch, {"submissions": _earliest(changes), "quarantine": invalid})
 
     def read(self) -> DataFrame:
-        submissions = self.table.read()
+        submissions = self.store.read("submissions")
         valid = submissions.filter(_fault(submissions).isNull()).drop("received_at")
         return normalize_answers(cleaning.to_answer_layout(valid))
 
@@ -47,6 +40,10 @@ class CleanAnswers(FeedJob):
         return self.store.read("quarantine").distinct()
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    return cleaning.first_complete_submissions(rows, DELIVERY_ORDER)
+
+
 def _fault(rows: DataFrame) -> Column:
     rules = {"missing_value": is_complete(rows, ANSWER_COLUMNS), **cleaning.strict_rules()}
     return F.coalesce(*[F.when(~passed, fault) for fault, passed in rules.items()])

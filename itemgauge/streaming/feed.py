@@ -6,7 +6,7 @@ in RocksDB, spread over the shuffle partitions and checkpointed beside the job's
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itemgauge.schemas import ANSWER_FEED, require_columns
 from itemgauge.sources import filesystem
-from itemgauge.sources.store import BatchStore
+from itemgauge.sources.store import BatchStore, Resolve
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
@@ -76,9 +76,11 @@ class FeedJob(ABC):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, keyed: Mapping[str, Resolve] | None = None
+    ) -> None:
         self.spark = spark
-        self.store = BatchStore(spark, output)
+        self.store = BatchStore(spark, output, keyed)
 
     @abstractmethod
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -117,6 +119,7 @@ class FeedJob(ABC):
             changes.write.format("noop").mode("append").save()
         else:
             self.apply(batch, changes)
+        self.store.compact()
 
 
 @contextmanager

@@ -14,7 +14,6 @@ from itemgauge.functions import times
 from itemgauge.operators.activity import ATTENTIVE_SECONDS, add_segments
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.operators.voting import KEY
-from itemgauge.sources.store import KeyedTable
 from itemgauge.streaming.feed import FeedJob, first_deliveries, first_occurrences
 
 
@@ -22,18 +21,17 @@ class SummaryJob(FeedJob):
     """A feed job with a single keyed table."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.table = KeyedTable(self.store, "summary", self.current)
+        super().__init__(spark, output, keyed={"summary": self.current})
 
     @abstractmethod
     def current(self, versions: DataFrame) -> DataFrame:
         """Reduce the stored versions of each key to its current row."""
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self.table.upsert(batch, changes)
+        self.store.commit(batch, {"summary": changes})
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.store.read("summary")
 
 
 class QuestionStats(SummaryJob):
@@ -69,7 +67,7 @@ class QuestionStats(SummaryJob):
 
     def read(self) -> DataFrame:
         top_votes = F.coalesce(-F.col("leader.minus_votes"), F.lit(0))
-        return self.table.read().select(
+        return super().read().select(
             "question_id",
             "totals.attempts",
             F.col("leader.answer").alias(KEY),

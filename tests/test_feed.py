@@ -51,13 +51,17 @@ def shuffled_files(awkward_bank, tmp_path):
 def test_a_stream_resumes_after_a_stop(
     spark, log, awkward_bank, shuffled_files, tmp_path, stop_at_commit, name
 ):
-    def catch_up():
+    def caught_up():
         job = TABLES[name](spark, tmp_path / "out", *([log] if name == "marked" else []))
-        return job.catch_up(read_feed(spark, shuffled_files, files_per_batch=1))
+        job.catch_up(read_feed(spark, shuffled_files, files_per_batch=1))
+        return job
 
     with stop_at_commit(3):
-        catch_up()
-    assert_matches_sql(catch_up(), FINAL_RESULTS[name], awkward_bank)
+        caught_up()
+    job = caught_up()
+    assert_matches_sql(job.read(), FINAL_RESULTS[name], awkward_bank)
+    job.store.compact(fold_size=2)
+    assert_matches_sql(job.read(), FINAL_RESULTS[name], awkward_bank)
 
 
 def test_a_batch_that_spark_replays_after_its_commit_is_not_doubled(

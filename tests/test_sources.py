@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from itemgauge.operators.duplicates import deduplicate
 from itemgauge.schemas import SchemaError
 from itemgauge.sources import csv
 from itemgauge.sources.csv import read_csv, write_csv
-from itemgauge.sources.store import BatchStore, KeyedTable
+from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import load, load_answers, load_raw_log, write_parquet
 from tests.banks import HEADER
 from tests.comparison import assert_same_rows, column_of, rows_of
@@ -133,11 +134,13 @@ def test_a_commit_note_that_was_cut_off_does_not_count(spark, values, tmp_path):
     assert BatchStore(spark, tmp_path).read("a").count() == 2
 
 
-def test_compaction_keeps_the_current_rows(spark, values, tmp_path):
-    store = BatchStore(spark, tmp_path)
-    highest = KeyedTable(store, "t", lambda rows: deduplicate(rows, ["row_id"], "last", ["v"]))
-    for number, cells in enumerate([[1, 9], [5, 2, 3], [4]]):
-        highest.upsert(f"batch-{number}", values(cells))
-    highest.compact(max_parts=2)
-    assert len(store.parts("t")) == 1
-    assert column_of(store.read("t"), "v") == [5, 9, 3]
+def test_compaction_folds_recent_parts_and_keeps_the_rows(spark, values, tmp_path):
+    highest = partial(deduplicate, columns=["row_id"], keep="last", order_by=["v"])
+    store, sizes = BatchStore(spark, tmp_path, keyed={"keyed": highest}), []
+    for number, cells in enumerate([[1, 9], [5, 2, 3], [4], [2], [6]]):
+        store.commit(f"batch-{number}", {"keyed": values(cells), "plain": values(cells)})
+        store.compact(fold_size=2)
+        sizes.append(len(store.parts("keyed")))
+    assert sizes == [1, 1, 2, 1, 2]
+    assert column_of(store.read("keyed"), "v") == [6, 9, 3]
+    assert store.read("plain").count() == 8
