@@ -9,6 +9,9 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from itemgauge.choices import require_choice
 from itemgauge.plans import (
     chains,
     cleaning,
@@ -26,9 +29,20 @@ from itemgauge.plans import (
     training,
 )
 from itemgauge.plans.results import JobResult
+from itemgauge.queries import catalogue
 from itemgauge.session import build_session
+from itemgauge.sources.tables import write_parquet
 from itemgauge.streaming.jobs import run_stream
 
+
+def run_analysis(spark: SparkSession, source: str, output: str, name: str) -> JobResult:
+    """Run the ready-made analysis ``name`` on the bank in ``source``; write it as Parquet."""
+    analyses = catalogue()
+    require_choice("analysis", name, analyses)
+    table = write_parquet(analyses[name](spark, source), f"{output}/{name}")
+    return JobResult(table, {"rows": table.count(), "columns": table.columns})
+
+
 JOBS: dict[str, Callable[..., JobResult]] = {
     "ingest": ingestion.run_ingestion,
     "profile": exploration.run_upload_profile,
@@ -61,6 +75,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "all-stages": chains.run_standard_chain,
     "files-to-model": chains.run_delivery_chain,
     "session": chains.run_session,
+    "analysis": run_analysis,
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemgauge.choices import require_choice
-from itemgauge.functions.columns import as_rows, constant_array, measured
+from itemgauge.functions.columns import as_rows, constant_array, finite, measured
 from itemgauge.functions.numbers import clip, floor_div, varies
 from itemgauge.operators.joins import attach
 from itemgauge.operators.ordering import number_rows, total_before
@@ -87,7 +87,7 @@ def _pearson_coefficient() -> Column:
     # The built-in ``corr`` raises on a constant column under ANSI mode.
     x, y = F.col("x"), F.col("y")
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), ratio)
+    return F.when(varies(x) & varies(y), finite(ratio))
 
 
 def _pearson(points: DataFrame) -> DataFrame:

@@ -64,6 +64,21 @@ def total_before(df: DataFrame, order_by: SortKeys, weight: str, name: str) -> D
     return sliced.withColumn(name, total).drop("_slice")
 
 
+def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
+    """Put column ``name`` in front of a file scan, numbering its rows by file name and position.
+
+    Only the row counts of the scan's splits are sorted, not the rows.
+    """
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = materialize(df.withColumns({**split, "_id": F.monotonically_increasing_id()}))
+    sizes = rows.groupBy(*split).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
+    shifts = total_before(sizes, list(split), "size", "before").select(
+        *split, (F.col("before") + 1 - F.col("first")).alias("_shift")
+    )
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return attach(rows, shifts, list(split), "inner").select(number, *map(named, df.columns))
+
+
 def top_rows(df: DataFrame, score: str, tie_break: str, n: int) -> DataFrame:
     """The ``n`` rows with the highest ``score``, led by ``place``; ties go to the smaller key."""
     best = df.orderBy(named(score).desc(), named(tie_break)).limit(n)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.operators import cleaning, profiling
-from itemgauge.operators.duplicates import count_duplicates
 from itemgauge.plans.results import JobResult, publish, record, records
-from itemgauge.schemas import ROW_ID, SUBMISSION_KEY
+from itemgauge.schemas import ROW_ID
 from itemgauge.scratch import materialize
 from itemgauge.sources.tables import Source, load_raw_log
 
@@ -42,12 +41,13 @@ def run_lenient_cleaning(
 ) -> JobResult:
     """Write answers with capped durations; report the raw log's nulls and duplicates."""
     log = load_raw_log(spark, source)
-    cleaned = materialize(cleaning.clean_lenient(log, cap_seconds=cap_seconds))
+    firsts = materialize(cleaning.first_answered_submissions(log))
+    cleaned = cleaning.tidy_leniently(firsts, cap_seconds)
     answered = log.dropna(subset=["user_answer"])
     nulls = log.agg(*[F.count_if(F.isnull(name)).alias(name) for name in log.columns])
     report = {
         "nulls": lambda: record(nulls),
-        "duplicates": lambda: record(count_duplicates(answered, {"submission": SUBMISSION_KEY})),
+        "duplicates": lambda: answered.count() - firsts.count(),
         "rows_kept": cleaned.count,
     }
     return publish(cleaned, output, {"cleaned": cleaned}, report)

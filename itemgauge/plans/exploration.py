@@ -14,7 +14,7 @@ from itemgauge.operators.correlation import correlation_matrix
 from itemgauge.operators.distributions import histogram, kernel_density
 from itemgauge.operators.ordering import top_rows
 from itemgauge.plans.results import JobResult, publish, record
-from itemgauge.schemas import ROW_ID, SECONDS, require_columns
+from itemgauge.schemas import CLEAN_ANSWERS, ROW_ID, SECONDS, require_columns
 from itemgauge.scratch import materialize
 from itemgauge.sources.tables import Source, load, load_answers
 
@@ -55,7 +55,7 @@ def run_upload_profile(
 
 def run_time_summary(spark: SparkSession, source: Source) -> JobResult:
     """Report the number of answers and their mean, shortest and longest duration."""
-    summary = materialize(activity.time_summary(load_answers(spark, source)))
+    summary = materialize(activity.time_summary(load(spark, source, CLEAN_ANSWERS)))
     return JobResult(summary, record(summary))
 
 
@@ -73,16 +73,14 @@ def run_exploration(
     answers = load_answers(spark, source)
     require_columns(answers, ["answered_at", "question_id", "user_answer", "user_id", SECONDS])
     attentive = activity.attentive(answers, max_seconds)
-    bases = {
-        "timings": answers.select("answered_at", SECONDS),
-        "users": activity.user_profiles(attentive),
-    }
-    stored = _build(
+    timings, users, questions = run_together(
         spark,
-        {name: partial(materialize, table) for name, table in bases.items()}
-        | {"questions": lambda: materialize(activity.question_times(attentive))},
+        [
+            lambda: materialize(answers.select("answered_at", SECONDS)),
+            lambda: materialize(activity.user_profiles(attentive)),
+            lambda: materialize(activity.question_times(attentive)),
+        ],
     )
-    timings, users, questions = stored["timings"], stored["users"], stored["questions"]
     attentive_timings = activity.attentive(timings, max_seconds)
 
     tables = _build(

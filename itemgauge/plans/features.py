@@ -11,7 +11,7 @@ from itemgauge.choices import require_choice
 from itemgauge.ml.preparation import class_sizes
 from itemgauge.operators import difficulty, features, voting
 from itemgauge.plans.results import JobResult, publish, record
-from itemgauge.schemas import QUESTION_FEATURES
+from itemgauge.schemas import QUESTION_FEATURES, ROW_ID
 from itemgauge.scratch import materialize
 from itemgauge.sources.tables import Source, load_answers
 
@@ -131,7 +131,7 @@ def run_question_features(
 
 def run_interaction_features(spark: SparkSession, source: Source, output: str) -> JobResult:
     """Write one row of regression features per answer to ``output/features``."""
-    table = features.interaction_features(load_answers(spark, source))
+    table = features.interaction_features(load_answers(spark, source, order_column=ROW_ID))
     return publish(table, output, {"features": table}, {"features": table.columns})
 
 

@@ -1,4 +1,4 @@
-"""Jobs that train and judge classifiers. They read stored features, as Parquet or headed CSV."""
+"""Jobs that train and test classifiers. They read stored features, as Parquet or headed CSV."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace

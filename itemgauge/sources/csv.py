@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 from itemgauge.functions import delimited
 from itemgauge.functions.columns import named
 from itemgauge.functions.times import parse_timestamp
-from itemgauge.operators.joins import attach
-from itemgauge.operators.ordering import total_before
-from itemgauge.scratch import materialize
 from itemgauge.sources import filesystem
 
 _DIALECT = {
@@ -48,31 +45,25 @@ def read_csv(
     *,
     separator: str | None = None,
     missing_tokens: Sequence[str] = (),
-    number_as: str | None = None,
 ) -> DataFrame:
     """Read headed CSV files, matching the columns to ``schema`` by name or inferring their types.
 
     Empty fields and ``missing_tokens`` are null, and so is a value that does not fit its declared
-    type. Undeclared columns stay text. If the files have no column ``number_as``, it is added to
-    number the rows in file order. The separator is by default a tab if the header has one, and
-    else a comma.
+    type. Undeclared columns stay text. The separator is by default a tab if the header has one,
+    and else a comma.
     """
-    text = read_csv_text(spark, location, separator, number_as)
-    return with_types(text, schema, missing_tokens)
+    return with_types(read_csv_text(spark, location, separator), schema, missing_tokens)
 
 
-def read_csv_text(
-    spark: SparkSession, location: str, separator: str | None = None, number_as: str | None = None
-) -> DataFrame:
+def read_csv_text(spark: SparkSession, location: str, separator: str | None = None) -> DataFrame:
     """The fields as text. All files must have the same header, or the read fails."""
     location = str(location)
-    df = spark.read.options(
+    return spark.read.options(
         **_DIALECT,
         sep=separator or _separator(spark, location),
         multiLine=not _should_split_files(spark, location),
         enforceSchema=False,
     ).csv(location)
-    return df if number_as is None or number_as in df.columns else _in_file_order(df, number_as)
 
 
 def _separator(spark: SparkSession, location: str) -> str:
@@ -89,18 +80,6 @@ def _should_split_files(spark: SparkSession, location: str) -> bool:
     return spark.read.text(location).filter(has_open_quote).isEmpty()
 
 
-def _in_file_order(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan. Only the row counts of its splits need to be sorted."""
-    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    rows = materialize(df.withColumns({**split, "_id": F.monotonically_increasing_id()}))
-    sizes = rows.groupBy(*split).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
-    shifts = total_before(sizes, list(split), "size", "before").select(
-        *split, (F.col("before") + 1 - F.col("first")).alias("_shift")
-    )
-    number = (F.col("_id") + F.col("_shift")).alias(name)
-    return attach(rows, shifts, list(split), "inner").select(number, *map(named, df.columns))
-
-
 def with_types(
     text: DataFrame, schema: StructType | None, missing_tokens: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,7 +16,9 @@ Resolve = Callable[[DataFrame], DataFrame]
 # This many parts that each hold the same number of batches are folded into one.
 FOLD_SIZE = 16
 
-_REMEMBERED_BATCHES = 1000
+# Besides these most recent batches, a store remembers its first, which every restart offers again.
+REMEMBERED_BATCHES = 1000
+
 _EMPTY_NOTE = {"version": 0, "batches": [], "tables": {}}
 
 
@@ -41,7 +43,7 @@ class BatchStore:
         self._note: dict[str, Any] | None = None
 
     def has(self, batch: str) -> bool:
-        """Whether a batch of this name is among the recent commits."""
+        """Whether a batch of this name is among the remembered commits."""
         return batch in self._latest()["batches"]
 
     def parts(self, table: str) -> list[str]:
@@ -107,7 +109,8 @@ class BatchStore:
             writes.append(partial(rows.write.parquet, f"{self.folder}/{folder}"))
         run_together(self.spark, writes)
 
-        batches = [*note["batches"], *new_batches][-_REMEMBERED_BATCHES:]
+        first, *later = [*note["batches"], *new_batches]
+        batches = [first, *later[-REMEMBERED_BATCHES:]]
         note = {"version": version, "batches": batches, "tables": tables}
         filesystem.write_json(self.spark, self._note_file(version), note)
         self._note = note

@@ -1,14 +1,16 @@
 """Loading a job's input from a DataFrame, from Parquet or from headed CSV."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from itemgauge.functions.delimited import MISSING_TOKENS
 from itemgauge.operators.conversions import text_to_timestamp
+from itemgauge.operators.ordering import number_in_file_order
 from itemgauge.schemas import CLEAN_ANSWERS, RAW_LOG, ROW_ID, require_columns, text_columns
+from itemgauge.scratch import materialize
 from itemgauge.sources import csv, filesystem
 
 Source = DataFrame | str | os.PathLike
@@ -43,17 +45,17 @@ def load(
     """``source`` as a DataFrame, whether it is one already or names Parquet or CSV files.
 
     CSV columns take their types from ``schema`` or, without one, from their values. ``aliases``
-    maps other names of a column to the declared one. CSV files that lack the ``order_column`` come
-    from another tool: their rows are numbered in file order, and tokens such as ``NA`` are null.
+    maps other names of a column to the declared one. Files that lack the ``order_column`` get it,
+    numbering their rows in file order.
     """
     if isinstance(source, DataFrame):
         return _with_aliases(source, aliases)
     location = os.fspath(source)
-    if is_parquet(spark, location):
-        return _with_aliases(spark.read.parquet(location), aliases)
-    text = csv.read_csv_text(spark, location, number_as=order_column)
-    foreign = order_column is not None and order_column not in text_columns(text)
-    return csv.with_types(_with_aliases(text, aliases), schema, MISSING_TOKENS if foreign else ())
+    typed = is_parquet(spark, location)
+    stored = spark.read.parquet(location) if typed else csv.read_csv_text(spark, location)
+    unordered = order_column is not None and order_column not in stored.columns
+    df = _with_aliases(number_in_file_order(stored, order_column) if unordered else stored, aliases)
+    return df if typed else csv.with_types(df, schema, _missing_tokens(stored, schema))
 
 
 def load_raw_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,16 +65,18 @@ def load_raw_log(spark: SparkSession, source: Source) -> DataFrame:
     return log.select(RAW_LOG.names)
 
 
-def load_answers(spark: SparkSession, source: Source) -> DataFrame:
+def load_answers(spark: SparkSession, source: Source, order_column: str | None = None) -> DataFrame:
     """Answers with durations in seconds, their time (if given as text) parsed to ``answered_at``.
 
-    Each operator checks for the columns that it needs, so the others may be absent.
+    Each operator checks for the columns that it needs, so the others may be absent. Jobs pass over
+    a few columns of the answers several times, so CSV is parsed once and kept as Parquet.
     """
     aliases = {"timestamp_text": "answered_at", "timestamp": "answered_at"}
-    answers = load(spark, source, CLEAN_ANSWERS, aliases=aliases, order_column=ROW_ID)
+    answers = load(spark, source, CLEAN_ANSWERS, aliases=aliases, order_column=order_column)
     if "answered_at" in text_columns(answers):
         return text_to_timestamp(answers, "answered_at")
-    return answers
+    is_csv = not isinstance(source, DataFrame) and not is_parquet(spark, source)
+    return materialize(answers) if is_csv else answers
 
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:
@@ -83,6 +87,12 @@ def write_parquet(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
+def _missing_tokens(stored: DataFrame, schema: StructType | None) -> Sequence[str]:
+    """Other tools write gaps as words like ``NA``; in our own exports such a word is an answer."""
+    foreign = schema is None or (ROW_ID in schema.names and ROW_ID not in stored.columns)
+    return MISSING_TOKENS if foreign else ()
+
+
 def _with_aliases(df: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
     for alias, declared in (aliases or {}).items():
         if declared not in df.columns:

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from itemgauge import cli
+from itemgauge.operators.cleaning import clean_lenient
 from itemgauge.plans import cleaning, exploration
 from itemgauge.plans.evaluation import run_prediction_comparison
 from itemgauge.plans.recipe import apply_recipe, run_recipe
@@ -55,7 +56,8 @@ def test_lenient_cleaning_caps_and_reports_the_raw_log(spark, log, tmp_path):
     result = cleaning.run_lenient_cleaning(spark, log, tmp_path)
     assert column_of(result.table, "elapsed_time_seconds") == [0.5, 2, 2, 2, 700]
     assert result.report["nulls"]["user_answer"] == 1
-    assert result.report["duplicates"]["duplicate_rows"] == 1
+    assert result.report["duplicates"] == 1
+    assert_same_rows(clean_lenient(log), result.table)
 
 
 def test_a_recipe_reports_after_each_step_and_saves(spark, log, tmp_path):
@@ -145,6 +147,12 @@ def test_the_command_line_passes_settings_on(spark, sample_bank, tmp_path, capsy
     assert list(json.loads(capsys.readouterr().out)["class_sizes"]) == ["Easy", "Medium"]
 
 
+def test_an_analysis_is_run_by_name(spark, sample_bank, tmp_path):
+    report = cli.run_analysis(spark, sample_bank, tmp_path, "top_users").report
+    assert report == {"rows": 10, "columns": ["place", "user_id", "attempts"]}
+    assert spark.read.parquet(str(tmp_path / "top_users")).count() == 10
+
+
 def test_the_command_line_rejects_an_unknown_setting(capsys):
     with pytest.raises(SystemExit):
         cli.main(["clean", "in", "out", "--settings", '{"colour": "red"}'])

@@ -71,12 +71,17 @@ def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
         assert (read_csv(spark, tmp_path).rdd.getNumPartitions() > 1) == is_split
-        numbered = read_csv(spark, tmp_path, number_as="row_id")
+        numbered = load(spark, tmp_path, order_column="row_id")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(numbered, [(i + 1, i, note) for i in range(999)])
 
 
+def test_parquet_without_an_order_column_is_numbered_too(spark, values, tmp_path):
+    write_parquet(values(range(40)).drop("row_id"), tmp_path)
+    assert_same_rows(load(spark, tmp_path, order_column="row_id"), [(i + 1, i) for i in range(40)])
+
+
 def test_types_of_an_upload_are_inferred_past_missing_tokens(spark, tmp_path):
     (tmp_path / "upload.csv").write_text("n,x,note,unused\n1,2.5,7,\nNA,3,seven,N/A\n")
     upload = load(spark, tmp_path / "upload.csv", order_column="row_id")
@@ -125,6 +130,14 @@ def test_a_failed_batch_leaves_no_trace_and_a_repeated_one_no_copy(spark, values
     assert [column_of(reader.read(name), "v", "v") for name in "ab"] == [[1, 2], [2]]
 
 
+def test_the_first_batch_is_never_forgotten(spark, values, tmp_path, monkeypatch):
+    monkeypatch.setattr("itemgauge.sources.store.REMEMBERED_BATCHES", 1)
+    store = BatchStore(spark, tmp_path)
+    for batch in ("start", "one", "two", "start"):
+        store.commit(batch, {"a": values([1])})
+    assert store.read("a").count() == 3
+
+
 def test_a_commit_note_that_was_cut_off_does_not_count(spark, values, tmp_path):
     BatchStore(spark, tmp_path).commit("one", {"a": values([1])})
     Path(tmp_path, "_commits", f"{2:012d}.json").write_text('{"version": 2, "batc')
