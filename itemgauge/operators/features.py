@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itemgauge.choices import require_choice
 from itemgauge.functions.columns import measured
 from itemgauge.functions.numbers import stable_mean, stable_std
-from itemgauge.operators.filters import keep_range
+from itemgauge.operators.filters import drop_missing, keep_range
 from itemgauge.operators.ordering import number_within
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.operators.voting import KEY, mark_correct, vote
@@ -51,7 +51,8 @@ def question_statistics(
     measures = {name: _statistic(answers, name) for name in statistics}
     if not measures:
         return votes
-    return votes.join(summarize(answers, ["question_id"], measures), "question_id")
+    # Both sides are already partitioned by question, so a merge join moves nothing.
+    return votes.join(summarize(answers, ["question_id"], measures).hint("merge"), "question_id")
 
 
 def _statistic(answers: DataFrame, name: str) -> Column | Quantile:
@@ -112,7 +113,7 @@ def interaction_features(answers: DataFrame) -> DataFrame:
         F.col("success_rate").alias("question_success_rate"),
         F.col("avg_time").alias("avg_time_per_question"),
     )
-    marked = mark_correct(answers.dropna(subset=["user_id"]), questions)
+    marked = mark_correct(drop_missing(answers, ["user_id"]), questions)
     histories = number_within(
         marked.drop("question_id", "user_answer", KEY),
         group_by=["user_id"],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from itemgauge.choices import require_choice
 from itemgauge.functions.columns import named
 from itemgauge.functions.text import matches_key
+from itemgauge.operators.filters import drop_missing
 from itemgauge.operators.joins import attach
 from itemgauge.schemas import ROW_ID, require_columns
 
@@ -29,7 +30,7 @@ def vote(answers: DataFrame, ties: str = "smallest", order_by: str = ROW_ID) ->
     require_columns(answers, ["question_id", "user_answer", tie_break])
     precedence = F.col("user_answer") if ties == "smallest" else F.min(named(order_by))
     tallies = (
-        answers.dropna(subset=["question_id"])
+        drop_missing(answers, ["question_id"])
         .groupBy("question_id", "user_answer")
         .agg(F.count("*").alias("votes"), precedence.alias("precedence"))
     )
@@ -49,7 +50,7 @@ def vote_with_ties(answers: DataFrame, order_by: str = ROW_ID) -> DataFrame:
     """Per answered question: the winner under each tie rule, and how many answers tie for it."""
     require_columns(answers, ["question_id", "user_answer", order_by])
     levels = (
-        answers.dropna(subset=["question_id", "user_answer"])
+        drop_missing(answers, ["question_id", "user_answer"])
         .groupBy("question_id", "user_answer")
         .agg(F.count("*").alias("votes"), F.min(named(order_by)).alias("first_row"))
         .groupBy("question_id", "votes")
