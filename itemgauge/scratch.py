@@ -4,6 +4,9 @@ import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_Tables = list[tuple[SparkSession, str]]
+_temporary: ContextVar[_Tables | None] = ContextVar("temporary_tables", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -32,13 +37,27 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, freezes the values, and lets later passes read only the columns they
     need. A table that this function returned is handed back as it is.
     """
-    if df in _materialized:
-        return df
-    location = scratch_path(df.sparkSession, "table")
-    df.write.parquet(location)
-    stored = df.sparkSession.read.schema(df.schema).parquet(location)
-    _materialized.add(stored)
-    return stored
+    return df if df in _materialized else _store(df, _temporary.get())
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, on leaving, the tables that ``materialize`` wrote inside. Also a decorator."""
+    tables: _Tables = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, location in tables:
+            filesystem.remove_own_folder(spark, location)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it wrote on the way."""
+    enclosing = _temporary.get()
+    with temporary_tables():
+        return _store(build(), enclosing)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -48,6 +67,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _store(df: DataFrame, owner: _Tables | None) -> DataFrame:
+    spark = df.sparkSession
+    location = scratch_path(spark, "table")
+    df.write.parquet(location)
+    if owner is not None:
+        owner.append((spark, location))
+    stored = spark.read.schema(df.schema).parquet(location)
+    _materialized.add(stored)
+    return stored
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,6 +7,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
@@ -84,9 +86,19 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _own_folders.add(folder)
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that lies directly in one that ``make_temporary_folder`` made in this run."""
+    parent, _, name = folder.rpartition("/")
+    if parent not in _own_folders or not name.strip("."):
+        raise PermissionError(f"{folder} was not made by this run")
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def write_json(spark: SparkSession, file: str, document: dict[str, Any]) -> None:
     """Write a small JSON object, replacing an earlier one."""
     content = json.dumps(document, indent=2, default=str).encode()
