@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _Tables = list[tuple[SparkSession, str]]
 _temporary: ContextVar[_Tables | None] = ContextVar("temporary_tables", default=None)
 
@@ -40,6 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df if df in _materialized else _store(df, _temporary.get())
 
 
+def release(df: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned. Any other table is left alone."""
+    if location := _materialized.pop(df, None):
+        filesystem.remove_own_folder(df.sparkSession, location)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove, on leaving, the tables that ``materialize`` wrote inside. Also a decorator."""
@@ -74,7 +80,7 @@ def _store(df: DataFrame, owner: _Tables | None) -> DataFrame:
     if owner is not None:
         owner.append((spark, location))
     stored = spark.read.schema(df.schema).parquet(location)
-    _materialized.add(stored)
+    _materialized[stored] = location
     return stored
 
 
