@@ -8,15 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "answer_log",
-    "answer_archive",
-    "answer_feed",
-    "answer_files",
-    "exam_sittings",
-    "outside_predictions",
-)
-
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows in their order, with timestamps as naive UTC."""
@@ -53,10 +44,9 @@ def physical_plan(df: DataFrame) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """DuckDB's result for ``statement`` on the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            location = Path(data_dir, f"{table}.parquet")
+        for location in Path(data_dir).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(location.stem)
         return pa.table(database.sql(statement))
 
 
