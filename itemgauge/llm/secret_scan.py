@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from itemgauge.llm.documents import text_of
 from itemgauge.llm.expressions import computed_once, running_totals
 from itemgauge.llm.secret_features import DICTIONARY, ISSUER_PREFIXES, features
+from itemgauge.scratch import checkpoint
 
 MASK = "[SECRET]"
 CONTEXT_CHARACTERS = 48
@@ -62,7 +63,8 @@ def fit_secret_filter(
     """
     described = features(*map(text_of, ("value", "before", "after", "path")), dictionary)
     label = F.col("is_secret").cast("boolean").cast("double").alias("label")
-    cases = findings.select(array_to_vector(described).alias("features"), label).dropna()
+    labelled = findings.filter(F.col("is_secret").isNotNull())
+    cases = checkpoint(labelled.select(array_to_vector(described).alias("features"), label))
     if cases.agg(F.max("label") - F.min("label")).first()[0] != 1:
         raise ValueError("the findings must include both secrets and false positives")
     forest = RandomForestClassifier(
