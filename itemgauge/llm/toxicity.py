@@ -45,7 +45,7 @@ def fit_toxicity(
     *,
     max_examples: int = 30_000,
     max_grams: int = 8192,
-    penalty: float = 3.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks in ``toxic``, by ``doc_id``, with 0 or 1.
 
