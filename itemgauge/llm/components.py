@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Each step merges every node into its neighbour of the lowest hash, which shrinks the graph by a
     constant factor whatever its diameter, and lets finished components drop out. Minima combine
-    before the shuffle, so a hub is no burden. The last ``edges_per_task`` edges are one task's work.
+    before the shuffle, so a hub is no burden. The last ``edges_per_task`` edges are one task's
+    work.
     """
     edges = materialize(_simple(edges))
     count = edges.count()
@@ -33,7 +34,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
     above = connected_components(merged.select("new_a", "new_b").toDF("a", "b"), edges_per_task)
     labelled = leaders.join(above.toDF("leader", "component"), "leader", "left")
-    return materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+    component = F.coalesce("component", "leader").alias("component")
+    return materialize(labelled.select("node", component))
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

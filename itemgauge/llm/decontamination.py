@@ -163,7 +163,9 @@ class _Benchmark:
             suffix, low, high, depth = suffix[alive], new_low[alive], new_high[alive], depth + 1
         return lengths, sources, np.hstack(windows)
 
-    def _quoted_items(self, windows: np.ndarray, order: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def _quoted_items(
+        self, windows: np.ndarray, order: np.ndarray, offsets: np.ndarray
+    ) -> pa.Array:
         """Each text's items. Equal windows are looked up once, and once for each text."""
         low, high, item = windows
         distinct, which = np.unique(low << 32 | (high - low), return_inverse=True)

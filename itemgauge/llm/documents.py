@@ -1,4 +1,4 @@
-"""What all operators share: the columns of a document, its identity, and batches of bounded size."""
+"""What all operators share: a document's columns and identity, and batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 

@@ -1,10 +1,10 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections, in built-in functions only.
 
 A paragraph is a line, and its SHA-256 is a leaf. A section hashes its leaves, and the root hashes
-the sections. Equal roots therefore mean equal texts, and where roots differ, only the sections whose
-hashes differ need be opened to find the edit. A section starts at a Markdown heading, after a blank
-line, or after a paragraph whose hash says so, which one in eight does. All three depend on nearby
-content alone, so an insertion leaves the sections after it as they were.
+the sections. Equal roots therefore mean equal texts, and where roots differ, only the sections
+whose hashes differ need be opened to find the edit. A section starts at a Markdown heading, after a
+blank line, or after a paragraph whose hash says so, which one in eight does. All three depend on
+nearby content alone, so an insertion leaves the sections after it as they were.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,8 @@ def likeness(first: Column, second: Column) -> Column:
     """
 
     def weight(leaves: Column) -> Column:
-        return total(F.transform(leaves, lambda leaf: leaf.substr(_HASH_DIGITS + 1, 10).cast("int")))
+        sizes = F.transform(leaves, lambda leaf: F.substr(leaf, F.lit(_HASH_DIGITS + 1)))
+        return total(sizes.cast("array<int>"))
 
     def share(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(both[0]) + weight(both[1]))
@@ -73,9 +74,9 @@ def likeness(first: Column, second: Column) -> Column:
 def locate_edits(old: Column, new: Column) -> Column:
     """The paragraphs that were ``removed`` from one tree and ``added`` in the other.
 
-    Each has its ``section`` and ``paragraph`` number, and its ``start`` and ``length`` in characters
-    of its own text, all from 0. Sections that both trees have are not opened. A paragraph that was
-    only moved or repeated changes the root but is not listed.
+    Each has its ``section`` and ``paragraph`` number, and its ``start`` and ``length`` in
+    characters of its own text, all from 0. Sections that both trees have are not opened. A
+    paragraph that was only moved or repeated changes the root but is not listed.
     """
 
     def compare(trees: Column) -> Column:
@@ -137,7 +138,8 @@ def _only_in(tree: Column, other: Column) -> Column:
         return F.flatten(F.transform(differing, lambda no: paragraphs_of(no, tables[0], tables[1])))
 
     def unmatched(leaves: Column) -> Column:
-        return F.transform(_absent(leaves["hash"], _leaves(other)["hash"]), lambda no: leaves[no].place)
+        differing = _absent(leaves["hash"], _leaves(other)["hash"])
+        return F.transform(differing, lambda no: leaves[no].place)
 
     firsts = running_totals(F.transform(tree.sections, lambda section: F.size(section.paragraphs)))
     starts = running_totals(_leaves(tree)["size"])
@@ -147,7 +149,8 @@ def _only_in(tree: Column, other: Column) -> Column:
 def _absent(hashes: Column, others: Column) -> Column:
     """The places of the ``hashes`` that are not among ``others``, by one sort of both together.
 
-    After sorting, a hash that both have follows its twin. Of equal hashes, the first place is given.
+    After sorting, a hash that both have follows its twin. Of equal hashes, the first place is
+    given.
     """
 
     def entry(digest: Column, place: Column) -> Column:

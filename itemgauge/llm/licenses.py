@@ -37,11 +37,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id``, ``n_words`` and the ``spans`` of each document that match a template.
 
-    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A template
-    of under ``k`` words is one gram. Diagonals at most ``slack`` apart are merged, except for
-    templates that must match in full. A span has its ``start`` and ``length`` in words, its
-    ``template`` by number, that one's ``label``, and the ``coverage`` from 0 to 1. Spans come in the
-    order of their starts; where several templates match one place, all are reported.
+    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A
+    template of under ``k`` words is one gram. Diagonals at most ``slack`` apart are merged, except
+    for templates that must match in full. A span has its ``start`` and ``length`` in words, its
+    ``template`` by number, that one's ``label``, and the ``coverage`` from 0 to 1. Spans come in
+    the order of their starts; where several templates match one place, all are reported.
 
     Null and empty texts have no words and no spans, and a long text is scanned whole. Rows that
     repeat both id and text are one document; a null ``doc_id`` is an id like any other. Other

@@ -30,7 +30,7 @@ class Minimisers:
         return self.window - self.gram
 
     def select(self, chunk: pa.RecordBatch) -> Columns:
-        """Per retained suffix: ``KEY``, its n-gram's hash, its position, and its windows' starts."""
+        """Per retained suffix: ``KEY``, its n-gram's hash, its position, and its windows."""
         words = split_words(chunk["text"], VERBATIM)
         grams = word_grams(words.hashes(), self.gram)
         # The position in the low bits sends ties to the left; doubling gives the sliding minimum.
@@ -73,9 +73,10 @@ class Minimisers:
         """Sort whole groups of ``surroundings``, compare neighbours, and extend the matches.
 
         One sort by the words to the right and one by the words to the left give how far each suffix
-        agrees with its neighbour in either direction. Suffixes share a window if they are in one run
-        of neighbours on both sides, for some way of dividing the window between the sides. Returns
-        ``KEY``, a span of words, and whether an earlier document (or only a later one) has it too.
+        agrees with its neighbour in either direction. Suffixes share a window if they are in one
+        run of neighbours on both sides, for some way of dividing the window between the sides.
+        Returns ``KEY``, a span of words, and whether an earlier document (or only a later one) has
+        it too.
         """
         suffixes = suffixes.sort_by([(name, "ascending") for name in KEY])
         document = np.cumsum(np.logical_or(*(opens_run(suffixes[n].to_numpy()) for n in KEY)))

@@ -61,7 +61,8 @@ found AS (
         ('cc by ', 'cc-by'), ('mit license ', 'mit')) AS phrases(phrase, label)
     ON starts_with(words_ahead, phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN found USING (doc_id)
 GROUP BY doc_id
 """
@@ -94,7 +95,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (
-    SELECT coalesce(item_id::VARCHAR, '') AS item_id, {_WORDS} AS words, least(len(words), 10) AS width
+    SELECT coalesce(item_id::VARCHAR, '') AS item_id, {_WORDS} AS words,
+        least(len(words), 10) AS width
     FROM benchmark),
 windows AS (
     SELECT item_id, unnest([
@@ -157,7 +159,8 @@ windows AS (
     ]) AS phrase
     FROM texts),
 shared AS (
-    SELECT phrase, min(doc_id) AS first_id FROM windows GROUP BY phrase HAVING first_id < max(doc_id)),
+    SELECT phrase, min(doc_id) AS first_id FROM windows
+    GROUP BY phrase HAVING first_id < max(doc_id)),
 covered AS (
     SELECT doc_id, doc_id > first_id AS is_copy, unnest(range(start, start + 50)) AS place
     FROM windows JOIN shared USING (phrase))

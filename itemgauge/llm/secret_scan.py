@@ -33,7 +33,8 @@ _KEY_BLOCK = (
 _ASSIGNED = rf"""(?<=[:=][ \t]{{0,2}}["']?)(?!//){_VALUE}++"""
 _ISSUED_OR_MIXED = rf"(?={'|'.join(ISSUER_PREFIXES)}|(?={_TOKEN}*?[0-9]){_TOKEN}*?[A-Za-z])"
 _PADDING = rf"""(?:={{1,2}}+(?!["']?{_VALUE}))?"""
-_LONG_RUN = rf"(?={_TOKEN}{{16}}){_ISSUED_OR_MIXED}{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,2}}{_PADDING}"
+_DOTTED_PARTS = rf"(?:\.{_TOKEN}{{16,}}+){{0,2}}"
+_LONG_RUN = f"(?={_TOKEN}{{16}}){_ISSUED_OR_MIXED}{_TOKEN}++{_DOTTED_PARTS}{_PADDING}"
 CANDIDATE = f"(?<!{_TOKEN})(?={_VALUE}{{8}})(?:{_KEY_BLOCK}|{_ASSIGNED}|{_LONG_RUN})"
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
@@ -68,7 +69,11 @@ def fit_secret_filter(
     if cases.agg(F.max("label") - F.min("label")).first()[0] != 1:
         raise ValueError("the findings must include both secrets and false positives")
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=4, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="0.5",
+        minInstancesPerNode=4,
+        seed=seed,
     ).fit(cases)
     descriptions = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
     return SecretFilter(tuple(map(_as_sql, descriptions)), tuple(dictionary))
@@ -95,7 +100,7 @@ def mask_secrets(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` as ``scan_secrets`` masks it."""
     scanned = _scanned(docs, model, path, threshold)
-    return scanned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return scanned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _as_sql(lines: Iterator[str]) -> str:

@@ -18,9 +18,10 @@ _VALUE_BITS = 31
 class Similarity:
     """When two texts are near duplicates, and how closely the sketches must look.
 
-    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is at
-    least ``percent``. A sketch has the ``sketch_size`` smallest hashes of a set. It rules out a pair
-    right at the threshold with a probability below ``miss_rate``, and a closer one far more rarely.
+    Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles is
+    at least ``percent``. A sketch has the ``sketch_size`` smallest hashes of a set. It rules out a
+    pair right at the threshold with a probability below ``miss_rate``, and a closer one far more
+    rarely.
     """
 
     shingle_words: int = 5
@@ -59,10 +60,11 @@ class Similarity:
     def sketches(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The leading bits of each set's smallest hashes."""
         sizes = np.minimum(np.diff(offsets), self.sketch_size)
-        return to_lists(hashes[ranges(offsets[:-1], sizes)] >> (63 - _VALUE_BITS), offsets_of(sizes))
+        smallest = hashes[ranges(offsets[:-1], sizes)]
+        return to_lists(smallest >> (63 - _VALUE_BITS), offsets_of(sizes))
 
     def needed_overlaps(self) -> np.ndarray:
-        """By set size: how many of a union's smallest hashes a linked pair can be relied on to share.
+        """By set size: how many of a union's smallest hashes a linked pair is sure to share.
 
         The last entry holds for all larger sets. Those hashes are a draw without replacement from
         the union, so short texts, where boilerplate weighs most, get the strictest bound.
@@ -70,7 +72,8 @@ class Similarity:
         size, largest = self.sketch_size, 8 * self.sketch_size
         by_union = [self._low_quantile(union) for union in range(largest)]
         by_union.append(self._low_quantile(10**6 * size))
-        return np.array([min(by_union[n : 100 * n // self.percent + 1]) for n in range(largest + 1)])
+        possible = (by_union[own : 100 * own // self.percent + 1] for own in range(largest + 1))
+        return np.array(list(map(min, possible)))
 
     def _low_quantile(self, union: int) -> int:
         shared, drawn = -(-union * self.percent // 100), min(self.sketch_size, union)
@@ -103,7 +106,8 @@ def link_within_tiles(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     rows_after = np.searchsorted(tile, tile, "right") - left - 1
     for gap in range(1, rows_after.max() + 1):
         left = left[rows_after[left] >= gap]
-        a = left[(side[left] != side[left + gap]) & (roots[label[left]] != roots[label[left + gap]])]
+        a = left[side[left] != side[left + gap]]
+        a = a[roots[label[a]] != roots[label[a + gap]]]
         smaller, larger = np.minimum(size[a], size[a + gap]), np.maximum(size[a], size[a + gap])
         a = a[100 * smaller >= similarity.percent * larger]
         overlaps = _union_overlaps(sketches[a], sketches[a + gap])
@@ -124,7 +128,7 @@ def _as_matrix(sketches: pa.Array, width: int) -> np.ndarray:
 
 
 def _union_overlaps(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How many of the k smallest values of each union are in both; over k, this estimates Jaccard."""
+    """How many of the k smallest values of each union are in both: k times the estimate."""
     merged = np.sort(np.hstack((first, second)))
     twice = merged[:, 1:] == merged[:, :-1]
     place_in_union = np.arange(1, merged.shape[1], dtype=np.int16) - twice.cumsum(1, np.int16)

@@ -31,7 +31,7 @@ ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for b
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts. Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of some texts. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

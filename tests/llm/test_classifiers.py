@@ -60,8 +60,8 @@ def test_the_toxicity_model_does_not_depend_on_partitions(labelled, toxicity):
 
 
 def test_toxicity_of_odd_rows(odd_documents, no_documents, toxicity):
-    insulting = F.when(F.col("text") == LONG_TEXT, F.concat("text", F.lit(" ".join(("", *INSULTS)))))
-    docs = odd_documents.withColumn("text", F.coalesce(insulting, "text"))
+    ending = F.when(F.length("text") == len(LONG_TEXT), " ".join(("", *INSULTS))).otherwise("")
+    docs = odd_documents.withColumn("text", F.concat("text", ending))
     kept = drop_toxic(docs, toxicity)
     assert kept.columns == docs.columns
     assert_same_rows(kept, docs.filter("coalesce(length(text), 0) < 1000"))
@@ -71,12 +71,13 @@ def test_toxicity_of_odd_rows(odd_documents, no_documents, toxicity):
 @pytest.mark.parametrize("marks, rejects", [([], False), ([(0, 0)], False), ([(0, 1)], True)])
 def test_toxicity_without_both_classes(documents, table, marks, rejects):
     docs = documents(["some text", None])
-    scores = column_of(score_toxicity(docs, fit_toxicity(docs, table(LABELS, marks))), "score", "doc_id")
+    model = fit_toxicity(docs, table(LABELS, marks))
+    scores = column_of(score_toxicity(docs, model), "score", "doc_id")
     assert scores[0] == scores[1] and (scores[0] >= 0.5) == rejects
 
 
 def test_held_out_languages(documents, languages):
-    cases = [(prose(n, -n, parts), name) for name, parts in LANGUAGES.items() for n in (10, 60, 9000)]
+    cases = [(prose(n, -n, LANGUAGES[name]), name) for name in LANGUAGES for n in (10, 60, 9000)]
     found = identify_languages(documents([text.upper() for text, _ in cases]), languages)
     assert column_of(found, "lang_pred", "doc_id") == [name for _, name in cases]
     assert languages.languages == list(LANGUAGES)

@@ -29,8 +29,9 @@ def root_of(text):
 def compare(table):
     def run(*pairs):
         texts = table("old string, new string", pairs)
-        trees = texts.select(*(merkle_tree(F.col(name)).alias(name) for name in texts.columns))
-        return trees.select(likeness(trees.old, trees.new), locate_edits(trees.old, trees.new)).collect()
+        old, new = map(F.col, texts.columns)
+        trees = texts.withColumns({"old": merkle_tree(old), "new": merkle_tree(new)})
+        return trees.select(likeness(old, new), locate_edits(old, new)).collect()
 
     return run
 

@@ -14,7 +14,7 @@ MIT, _, GPL, LGPL, *_ = (notice.wording for notice in NOTICES)
 
 def spans_of(docs, templates):
     rows = scan_licenses(docs, templates).orderBy("doc_id").collect()
-    return [[(span.start, span.length, span.label, span.coverage) for span in r.spans] for r in rows]
+    return [[(s.start, s.length, s.label, s.coverage) for s in row.spans] for row in rows]
 
 
 def test_phrases_agree_with_brute_force(documents):
@@ -47,9 +47,10 @@ def test_notices(documents):
 
 
 def test_odd_rows(odd_documents):
-    scanned = scan_licenses(odd_documents, [Template("w", "word"), Template("t", "ab" * 5000)])
+    sought = ("word", "ab" * 5000)
+    scanned = scan_licenses(odd_documents, [Template("any", word) for word in sought])
     expected = [
-        (doc_id, len(own), [place for place, word in enumerate(own) if word in ("word", "ab" * 5000)])
+        (doc_id, len(own), [place for place, word in enumerate(own) if word in sought])
         for doc_id, own in ((doc_id, plain_words(text)) for doc_id, text in set(ODD_ROWS))
     ]
     assert_same_rows(scanned.select("doc_id", "n_words", "spans.start"), expected)

@@ -7,7 +7,6 @@ import random
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from itemgauge.llm.secret_examples import starter_findings
 from itemgauge.llm.secret_scan import MASK, fit_secret_filter, mask_secrets, scan_secrets
@@ -48,13 +47,14 @@ def test_held_out_accuracy(documents, model):
         for form, alphabet, length in forms
         for seed in range(20)
     ]
-    masked = column_of(scan_secrets(documents([text for text, _ in cases]), model), "text", "doc_id")
+    docs = documents([text for text, _ in cases])
+    masked = column_of(scan_secrets(docs, model), "text", "doc_id")
     wrong = [text for (text, leak), after in zip(cases, masked) if leak != (after != text)]
     assert len(wrong) <= 0.03 * len(cases), wrong
 
 
 def test_places_and_masking_in_a_long_text(documents, model):
-    lines = [f'é token = "{made_up(HEX, 40, no)}" commit {made_up(HEX, 40, -no)}' for no in range(300)]
+    lines = [f'é token = "{made_up(HEX, 40, n)}" commit {made_up(HEX, 40, -n)}' for n in range(300)]
     body = "\n".join(made_up(BASE62, 64, no) for no in range(3))
     key_block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
     text = "\n".join([LONG_TEXT, *lines, prose(5, 1), key_block])
@@ -67,7 +67,8 @@ def test_places_and_masking_in_a_long_text(documents, model):
 
 def test_the_path_counts(table, model):
     text = f'secret = "{made_up(BASE62, 32, 1)}"'
-    docs = table("doc_id long, text string, file string", [(0, text, "app/db.py"), (1, text, "test/db.py")])
+    rows = [(0, text, "app/db.py"), (1, text, "test/db.py")]
+    docs = table("doc_id long, text string, file string", rows)
     masked = column_of(scan_secrets(docs, model, path="file"), "text", "doc_id")
     assert masked == [f'secret = "{MASK}"', text]
 

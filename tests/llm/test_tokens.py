@@ -65,8 +65,8 @@ def test_odd_rows_make_the_round_trip(odd_documents, encoded_rows):
 def test_decoding_skips_unknown_ids_and_replaces_half_characters(spark, library_ids):
     half = library_ids("😀")[:1]
     rows = [(1, None), (2, [None, -1, 10**6, *library_ids("fine")]), (3, half)]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1))
-    assert_same_rows(decoded, [(1, ""), (2, "fine"), (3, "�")])
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)
+    assert_same_rows(bpe.decode(encoded), [(1, ""), (2, "fine"), (3, "�")])
 
 
 def test_odd_rows_are_counted_without_a_shuffle(odd_documents, encoded_rows):
