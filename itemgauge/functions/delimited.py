@@ -1,5 +1,6 @@
 """Fields of comma- and tab-separated lines, and the values that they spell."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,6 +17,10 @@ _NUMBER = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _TRAILING_ZEROS = r"(?<!0)0++\z"
 _MAX_LONG_DIGITS = 19
 
+# Possessive repeats match in a loop, so a field of any length fits the regex engine's stack.
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPEN_QUOTE}"'
+
 
 def split_fields(line: Column, tab_separated: Column) -> Column:
     """The unquoted fields of one line.
@@ -23,20 +28,37 @@ def split_fields(line: Column, tab_separated: Column) -> Column:
     A field may be double-quoted with inner quotes doubled. A field with stray quotes is taken as
     it stands, up to the next separator.
     """
-    return F.when(tab_separated, _split_on(line, "\t")).otherwise(_split_on(line, ","))
+    return F.when(tab_separated, split_on(line, "\t")).otherwise(split_on(line, ","))
 
 
-def _split_on(line: Column, separator: str) -> Column:
-    # Possessive repeats match in a loop, so a field of any length fits the regex engine's stack.
-    quoted_field = '"(?:[^"]++|"")*+"'
-    field = f"({quoted_field}|[^{separator}]*+){separator}"
+def split_on(line: Column, separator: str) -> Column:
+    """As ``split_fields``, at a given character."""
+    between = re.escape(separator)
+    field = f"({_QUOTED}|[^{between}]*+){between}"
     raw = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
 
     def unquote(text: Column) -> Column:
         inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.rlike(rf"\A{quoted_field}\z"), inner).otherwise(text)
+        return F.when(text.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(text)
+
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, between))
+
+
+def ends_inside_quotes(line: Column, separator: str, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of ``line``. A quote in mid-field opens none."""
+    between = re.escape(separator)
+    closed_field = f'(?:{_QUOTED}|(?!"))[^{between}]*+{between}'
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    is_open = whole.rlike(rf"\A(?:{closed_field})*+{_OPEN_QUOTE}\z")
+    return F.when(line.contains('"'), is_open).otherwise(starts_inside)
+
 
-    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, separator))
+def is_well_quoted(record: Column, separator: str) -> Column:
+    """Whether quoted fields end with their closing quote, and line breaks stand only in those."""
+    between = re.escape(separator)
+    field = rf'(?:{_QUOTED}|(?!")[^{between}\r\n]*+)'
+    is_plain = ~record.contains('"') & ~record.contains("\r")
+    return is_plain | record.rlike(rf"\A(?:{field}{between})*+{field}\z")
 
 
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

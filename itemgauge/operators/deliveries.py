@@ -1,9 +1,8 @@
-"""Checking, typing and parsing delivered files, given as rows of ``file_id`` and ``file_text``.
+"""Checking, typing and parsing delivered files, given whole as ``file_text`` or line by line.
 
 Every file brings its own header, column order and separator (tab if the header holds one, else
 comma), which is more than one CSV scan can follow. Lines end in LF or CRLF, a leading byte-order
-mark is ignored, and fields never span lines. Lines are spread over the cluster before they are
-parsed, so one huge file does not hold up a task.
+mark is ignored, and fields never span lines. Lines are parsed where they lie, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +26,7 @@ REQUIRED_FIELDS = {
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = r"\r?\n"
+_LAYOUT = ["file_id", "tabbed", "width", "positions", "fault"]
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -86,28 +86,42 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_headers(files: DataFrame) -> DataFrame:
-    """``files`` with a ``reason`` why each cannot be loaded, null for those that can."""
-    return _with_header(files).select(*files.columns, _header_fault().alias("reason"))
+def parse_files(files: DataFrame) -> DataFrame:
+    """Line 1 of every file, and each non-empty data line of the loadable ones as log columns.
+
+    What cannot be loaded has a ``reason`` and its text in ``line``. A reason on line 1 rejects the
+    file, whose whole text it then holds.
+    """
+    text = F.col("file_text")
+    pieces = F.when(F.isnull("fault"), F.split(text, _LINE_END)).otherwise(F.array(text))
+    return _parse(_exploded(_with_layout(_with_header(files)), pieces, _LAYOUT))
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """Every non-empty data line of the loadable files, as typed log columns.
+def parse_lines(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """As ``parse_files``, from ``file_id``, ``line_no`` and ``line``.
 
-    A line that cannot be loaded has a ``reason``, and its text in ``line``.
+    ``first_lines`` lists every ``file_id`` with its ``first_line``, null for an empty file. That
+    line stands for the text of a rejected file.
     """
-    positions = F.array(*[F.array_position("header", name).cast("int") for name in REQUIRED_FIELDS])
-    loadable = F.when(_header_fault().isNull(), F.col("file_text"))
-    headed = _with_header(files).withColumns({"positions": positions, "file_text": loadable})
-    lines = _data_lines(headed, "positions").withColumns(
+    files = _with_layout(_with_header_fields(first_lines))
+    layouts = files.filter(F.isnull("fault")).select(_LAYOUT)
+    data = attach(lines.filter("line_no > 1"), layouts, ["file_id"], "inner")
+    headers = files.withColumns({"line_no": F.lit(1), "line": F.col("first_line")})
+    return _parse(data.union(headers.select(data.columns)))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    is_data = F.col("line_no") > 1
+    lines = _with_fields(lines.filter(~is_data | (F.col("line") != ""))).withColumns(
         {
-            column: delimited.null_if_missing(F.try_element_at("fields", F.get("positions", i)))
+            column: delimited.null_if_missing(F.get("fields", F.get("positions", i)))
             for i, column in enumerate(REQUIRED_FIELDS.values())
         }
     )
     numeric = [c for c in REQUIRED_FIELDS.values() if isinstance(RAW_LOG[c].dataType, LongType)]
     lines = lines.withColumns({f"_{c}": delimited.whole_number(F.col(c)) for c in numeric})
     reason = F.coalesce(
+        "fault",
         F.when(F.col("ragged"), "wrong_field_count"),
         *[F.when(F.isnotnull(c) & F.isnull(f"_{c}"), f"bad_number:{c}") for c in numeric],
     )
@@ -122,29 +136,41 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     require_columns(files, ["file_id", "file_text"])
-    text = F.coalesce("file_text", F.lit(""))
-    head = F.substring_index(text, "\n", 2)
+    text = F.col("file_text")
+    head = F.when(~text.isin("", _BYTE_ORDER_MARK), F.substring_index(text, "\n", 2))
     first_line = F.regexp_extract(head, rf"\A{_BYTE_ORDER_MARK}?([^\n]*?)(?:{_LINE_END}|\z)", 1)
+    return _with_header_fields(files.withColumn("first_line", first_line))
+
+
+def _with_header_fields(files: DataFrame) -> DataFrame:
+    first_line = F.coalesce("first_line", F.lit(""))
     return (
-        files.withColumns({"empty": text.isin("", _BYTE_ORDER_MARK), "first_line": first_line})
-        .withColumn("tabbed", F.col("first_line").contains("\t"))
-        .withColumn("header", delimited.split_fields(F.col("first_line"), F.col("tabbed")))
+        files.withColumns({"empty": F.isnull("first_line"), "tabbed": first_line.contains("\t")})
+        .withColumn("header", delimited.split_fields(first_line, F.col("tabbed")))
+        .withColumn("width", F.size("header"))
     )
 
 
-def _data_lines(headed: DataFrame, *carried: str) -> DataFrame:
+def _with_layout(headed: DataFrame) -> DataFrame:
+    positions = [F.array_position("header", name).cast("int") - 1 for name in REQUIRED_FIELDS]
+    return headed.withColumns({"positions": F.array(positions), "fault": _header_fault()})
+
+
+def _exploded(files: DataFrame, pieces: Column, carried: list[str]) -> DataFrame:
+    lines = files.select(*carried, F.posexplode(pieces).alias("index", "line"))
+    return lines.withColumn("line_no", F.col("index").cast("long") + 1)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    fields = F.when(F.col("line_no") > 1, delimited.split_fields(F.col("line"), F.col("tabbed")))
+    ragged = F.array_size("fields") != F.col("width")
+    return lines.withColumn("fields", fields).withColumn("ragged", ragged)
+
+
+def _data_lines(headed: DataFrame) -> DataFrame:
     """One row per non-empty line below the header, with its ``fields``."""
-    per_file = ["file_id", "tabbed", "width", *carried]
-    lines = F.posexplode(F.split("file_text", _LINE_END)).alias("index", "line")
-    return (
-        headed.withColumn("width", F.size("header"))
-        .select(*per_file, lines)
-        .filter("index > 0 AND line != ''")
-        .repartition("file_id", "index")
-        .withColumn("line_no", F.col("index").cast("long") + 1)
-        .withColumn("fields", delimited.split_fields(F.col("line"), F.col("tabbed")))
-        .withColumn("ragged", F.size("fields") != F.col("width"))
-    )
+    lines = _exploded(headed, F.split("file_text", _LINE_END), ["file_id", "tabbed", "width"])
+    return _with_fields(lines.filter("line_no > 1 AND line != ''"))
 
 
 def _missing_fields() -> Column:

@@ -1,6 +1,11 @@
-"""Cleaning jobs. Each reads a raw log and writes ``output/cleaned`` as headed CSV."""
+"""Cleaning jobs. Each reads a raw log and writes ``output/cleaned`` as headed CSV.
+
+An unreadable record in a CSV log stops the job. With ``quarantine``, such records go to
+``output/rejected`` instead, and the report counts them by reason as ``rejected_records``.
+"""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,38 +14,50 @@ from itemgauge.operators import cleaning, profiling
 from itemgauge.plans.results import JobResult, publish, record, records
 from itemgauge.schemas import ROW_ID
 from itemgauge.scratch import materialize
-from itemgauge.sources.tables import Source, load_raw_log
+from itemgauge.sources.csv import write_csv
+from itemgauge.sources.tables import Source, is_csv, load_raw_log
 
 
-def run_standard_cleaning(spark: SparkSession, source: Source, output: str) -> JobResult:
+def run_standard_cleaning(
+    spark: SparkSession, source: Source, output: str, quarantine: bool = False
+) -> JobResult:
     """Write complete, deduplicated answers with plausible durations; report rows and columns."""
-    cleaned = cleaning.clean_standard(load_raw_log(spark, source))
-    report = {"rows_kept": cleaned.count, "columns": cleaned.columns}
-    return publish(cleaned, output, {"cleaned": by_user_and_time(cleaned)}, report)
+    log, intake = _read_log(spark, source, output, quarantine)
+    cleaned = cleaning.clean_standard(log)
+    rows = write_csv(by_user_and_time(cleaned), f"{output}/cleaned")
+    return publish(cleaned, output, {}, {"rows_kept": rows, "columns": cleaned.columns, **intake})
 
 
-def run_strict_cleaning(spark: SparkSession, source: Source, output: str) -> JobResult:
+def run_strict_cleaning(
+    spark: SparkSession, source: Source, output: str, quarantine: bool = False
+) -> JobResult:
     """As the standard job, with normalised answers and checked ids; profile the result."""
-    return publish_strict(cleaning.clean_strict(load_raw_log(spark, source)), output)
+    log, intake = _read_log(spark, source, output, quarantine)
+    return publish_strict(cleaning.clean_strict(log), output, **intake)
 
 
 def publish_strict(
-    cleaned: DataFrame, output: str, order_by: Sequence[str] = (ROW_ID,)
+    cleaned: DataFrame, output: str, order_by: Sequence[str] = (ROW_ID,), **figures: Any
 ) -> JobResult:
-    """Write strictly cleaned answers, and report their statistics and distinct counts."""
+    """Write strictly cleaned answers; report their statistics, distinct counts and ``figures``."""
     data = cleaned.drop(*order_by)
     report = {
         "statistics": lambda: records(profiling.describe(data)),
         "columns": lambda: records(profiling.column_profile(data)),
+        **figures,
     }
     return publish(cleaned, output, {"cleaned": by_user_and_time(cleaned, order_by)}, report)
 
 
 def run_lenient_cleaning(
-    spark: SparkSession, source: Source, output: str, cap_seconds: float = cleaning.CAP_SECONDS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    cap_seconds: float = cleaning.CAP_SECONDS,
+    quarantine: bool = False,
 ) -> JobResult:
     """Write answers with capped durations; report the raw log's nulls and duplicates."""
-    log = load_raw_log(spark, source)
+    log, intake = _read_log(spark, source, output, quarantine)
     firsts = materialize(cleaning.first_answered_submissions(log))
     cleaned = cleaning.tidy_leniently(firsts, cap_seconds)
     answered = log.dropna(subset=["user_answer"])
@@ -49,6 +66,7 @@ def run_lenient_cleaning(
         "nulls": lambda: record(nulls),
         "duplicates": lambda: answered.count() - firsts.count(),
         "rows_kept": cleaned.count,
+        **intake,
     }
     return publish(cleaned, output, {"cleaned": cleaned}, report)
 
@@ -56,3 +74,14 @@ def run_lenient_cleaning(
 def by_user_and_time(answers: DataFrame, order_by: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """Sort by user id as text, then time. A very active user spans several sorted files."""
     return answers.orderBy("user_id", F.asc_nulls_last("answered_at"), *order_by)
+
+
+def _read_log(
+    spark: SparkSession, source: Source, output: str, quarantine: bool
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The raw log, and what the report has to say about reading it."""
+    if not (quarantine and is_csv(spark, source)):
+        return load_raw_log(spark, source), {}
+    log = load_raw_log(spark, source, f"{output}/rejected")
+    reasons = spark.read.parquet(f"{output}/rejected").groupBy("reason").count()
+    return log, {"rejected_records": dict(reasons.collect())}

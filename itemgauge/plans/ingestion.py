@@ -1,15 +1,17 @@
 """Loading delivered answer files, once each, into one typed log.
 
 The output folder is a ``BatchStore`` with four tables: ``log``, ``rejected_files``,
-``rejected_lines`` and the ledger ``files``. A batch of files enters all four in one commit, so a
-restart finds each file either wholly loaded or not at all.
+``rejected_lines`` and the ledger ``files``, which lists every delivery, loaded or not. A batch of
+files enters all four in one commit, so a restart finds each file either wholly loaded or not at
+all.
 """
 
 import math
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.operators import deliveries
@@ -17,8 +19,11 @@ from itemgauge.operators.joins import attach
 from itemgauge.operators.ordering import number_rows
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.schemas import require_columns
+from itemgauge.scratch import materialize, scratch_path, temporary_tables
+from itemgauge.sources import filesystem
+from itemgauge.sources.lines import read_lines, without_final_cr
 from itemgauge.sources.store import BatchStore
-from itemgauge.sources.tables import Source, is_parquet, load
+from itemgauge.sources.tables import Source, is_csv, load
 
 # A stop costs one batch at most. A huge backlog gets larger batches rather than ever more of them.
 FILES_PER_BATCH = 100_000
@@ -26,88 +31,130 @@ MAX_BATCHES = 32
 
 LINE_ORDER = ("file_id", "line_no")
 
-_FILE_COLUMNS = ("file_id", "file_name", "file_text")
 _TABLES = ("files", "rejected_files", "log", "rejected_lines")
+_LISTING = pa.schema({"modified": pa.int64(), "file_name": pa.string(), "length": pa.int64()})
+# Hadoop's name for a file that is still being uploaded.
+_UNFINISHED = "._COPYING_"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
+@temporary_tables()
 def run_ingestion(
     spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH
 ) -> JobResult:
     """Load the files of ``source`` that ``output`` has not seen; report the size of each table.
 
     ``source`` is a folder of delivered files, or a table with ``file_id``, ``file_name`` and
-    ``file_text``. Files in a folder are known by their path and numbered in order of arrival;
-    Spark does not list files of zero bytes.
+    ``file_text``. Every file in a folder counts, whatever its name or size. It is known by its
+    path, length and time of change, so new content under an old name is a new delivery, and it is
+    numbered in order of arrival. Such files are read line by line, a large one by many tasks.
     """
     store = BatchStore(spark, output)
-    if isinstance(source, DataFrame) or is_parquet(spark, source):
-        batches = _table_batches(load(spark, source), store, files_per_batch)
+    if _is_folder_of_files(spark, source):
+        _load_folder(str(source), store, files_per_batch)
     else:
-        batches = _folder_batches(spark, str(source), store, files_per_batch)
-    for files in batches:
-        _load(files, store)
+        _load_table(load(spark, source), store, files_per_batch)
     return publish(store.read("log"), output, {}, {t: store.read(t).count for t in _TABLES})
 
 
-def _table_batches(files: DataFrame, store: BatchStore, size: int) -> Iterator[DataFrame]:
-    require_columns(files, _FILE_COLUMNS)
-    for in_span, _ in _new_batches(files, "file_id", "file_id", store, size):
-        batch = files.select(*_FILE_COLUMNS).filter(in_span)
-        if store.parts("files"):
-            loaded = store.read("files").select("file_id").filter(in_span)
-            batch = attach(batch, loaded, ["file_id"], "left_anti")
-        yield batch
-
-
-def _folder_batches(
-    spark: SparkSession, folder: str, store: BatchStore, size: int
-) -> Iterator[DataFrame]:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder).withColumnRenamed("path", "file_name")
+def _is_folder_of_files(spark: SparkSession, source: Source) -> bool:
+    try:
+        return is_csv(spark, source)
+    except FileNotFoundError:
+        # No table lies there, but empty or hidden deliveries may.
+        return True
+
+
+def _load_table(files: DataFrame, store: BatchStore, size: int) -> None:
+    require_columns(files, ["file_id", "file_name", "file_text"])
+    unknown = dict.fromkeys(("length", "modified"), F.lit(None).cast("long"))
+    for new in _new_batches(files.select("file_id"), store, size):
+        # The range of ids reaches the scan, so the texts of other files are not read.
+        in_span = F.col("file_id").between(*new.agg(F.min("file_id"), F.max("file_id")).first())
+        batch = files.select("file_id", "file_name", "file_text").filter(in_span)
+        with temporary_tables():
+            if store.parts("files"):
+                batch = attach(batch, new, ["file_id"], "left_semi")
+            _commit(store, batch.withColumns(unknown), deliveries.parse_files(batch))
+
+
+def _load_folder(folder: str, store: BatchStore, size: int) -> None:
+    entries = filesystem.files_below(store.spark, folder)
+    rows = [dict(zip(_LISTING.names, e)) for e in entries if not e.location.endswith(_UNFINISHED)]
+    listing = store.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
     last_id = store.read("files").agg(F.max("file_id")).first()[0] if store.parts("files") else 0
-    for in_span, new in _new_batches(files, "file_name", "modificationTime", store, size):
-        yield attach(files.filter(in_span), new, ["file_name"], "inner").select(
-            (F.col("arrival") + (last_id or 0)).alias("file_id"),
-            "file_name",
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
+    for new in _new_batches(listing, store, size):
+        files = new.withColumn("file_id", F.col("arrival") + (last_id or 0))
+        with temporary_tables():
+            _commit(store, files, deliveries.parse_lines(*_read(files)))
 
 
-def _new_batches(
-    files: DataFrame, key: str, order_by: str, store: BatchStore, size: int
-) -> Iterator[tuple[Column, DataFrame]]:
-    """The files whose ``key`` is not in the ledger, in batches: a filter, and their ``arrival``.
-
-    Only names and numbers are read to find them. The filter is the batch's range of ``order_by``;
-    it reaches the scan, so the contents of other files are not read either.
-    """
-    listed = list(dict.fromkeys([order_by, key]))
-    pending = files.select(listed)
+def _new_batches(listing: DataFrame, store: BatchStore, size: int) -> Iterator[DataFrame]:
+    """The rows of ``listing`` that the ledger lacks, in order and in batches, with ``arrival``."""
+    key = listing.columns
     if store.parts("files"):
-        pending = pending.join(store.read("files"), key, "left_anti")
-    pending = number_rows(pending, listed, "arrival")
+        listing = listing.join(store.read("files"), key, "left_anti")
+    pending = number_rows(listing, key, "arrival")
     # A first run commits even if there is nothing to load, so that the tables exist.
     count = max(pending.count(), 0 if store.parts("files") else 1)
     size = max(size, math.ceil(count / MAX_BATCHES))
     for done in range(0, count, size):
-        new = pending.filter(F.col("arrival").between(done + 1, done + size))
-        (span,) = new.agg(F.min(order_by), F.max(order_by)).toArrow().to_pylist()
-        yield F.col(order_by).between(*map(F.lit, span.values())), new.select(key, "arrival")
+        yield pending.filter(F.col("arrival").between(done + 1, done + size))
 
 
-def _load(files: DataFrame, store: BatchStore) -> None:
-    judged = deliveries.judge_headers(files)
-    lines = deliveries.parse_lines(files).persist()
-    rejected = F.isnotnull("reason")
+def _read(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of one batch of listed files, and the first line of each."""
+    spark = files.sparkSession
+    named = files.filter("length > 0").select("file_name", "file_id").collect()
+    ids = {_readable(spark, name): file_id for name, file_id in named}
+    if ids:
+        scanned = read_lines(spark, list(map(filesystem.literally, ids)))
+    else:
+        scanned = spark.createDataFrame([], "file string, line_no long, line string")
+
+    line, is_first = F.col("line"), F.col("line_no") == 1
+    contents = scanned.groupBy("file").agg(
+        F.max("line_no").alias("last_line"), F.sum(F.octet_length(line) + 1).alias("bytes_read")
+    )
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    listed = spark.createDataFrame(list(ids.items()), "path string, file_id long")
+    file_id = F.coalesce("file_id", F.raise_error(F.concat("path", F.lit(" was not listed"))))
+    # The reader hides a byte-order mark and whether the last line had an LF; the length tells.
+    has_final_lf = ~(F.col("length") - F.col("bytes_read") + 1).isin(0, _BYTE_ORDER_MARK_BYTES)
+    per_file = (
+        contents.withColumn("path", path)
+        .join(listed, "path", "left")
+        .withColumn("file_id", file_id)
+        .join(files, "file_id")
+        .select("file", "file_id", F.when(~has_final_lf, F.col("last_line")).alias("unended"))
+    )
+    text = F.when(F.col("line_no") == F.col("unended"), line).otherwise(without_final_cr(line))
+    lines = attach(scanned, per_file, ["file"], "inner")
+    lines = lines.select(*LINE_ORDER, F.make_valid_utf8(text).alias("line"))
+    first_lines = lines.filter(is_first).select("file_id", line.alias("first_line"))
+    return lines, materialize(files.select("file_id").join(first_lines, "file_id", "left"))
+
+
+def _readable(spark: SparkSession, file: str) -> str:
+    """Spark's readers skip names that begin with ``_`` or ``.``, so those files are copied."""
+    name = file.rpartition("/")[2]
+    if not name.startswith(("_", ".")):
+        return file
+    return filesystem.copy_file(spark, file, scratch_path(spark, "delivery") + name)
+
+
+def _commit(store: BatchStore, files: DataFrame, parsed: DataFrame) -> None:
+    ledger = files.select("file_id", "file_name", "length", "modified")
+    parsed, rejected = parsed.persist(), F.isnotnull("reason")
+    lines, verdicts = parsed.filter("line_no > 1"), parsed.filter("line_no = 1")
+    refused = verdicts.filter(rejected).selectExpr("file_id", "line AS file_text", "reason")
+    tables = {
+        "files": ledger,
+        "rejected_files": ledger.select("file_id", "file_name").join(refused, "file_id"),
+        "log": lines.filter(~rejected).drop("reason", "line"),
+        "rejected_lines": lines.filter(rejected).select(*LINE_ORDER, "reason", "line"),
+    }
     try:
-        store.commit(
-            f"files-{uuid.uuid4().hex}",
-            append={
-                "files": files.select("file_id", "file_name"),
-                "rejected_files": judged.filter(rejected),
-                "log": lines.filter(~rejected).drop("reason", "line"),
-                "rejected_lines": lines.filter(rejected).select(*LINE_ORDER, "reason", "line"),
-            },
-        )
+        store.commit(f"files-{uuid.uuid4().hex}", append=tables)
     finally:
-        lines.unpersist()
+        parsed.unpersist()

@@ -1,41 +1,41 @@
-"""Headed CSV in the usual dialect: UTF-8, double quotes, inner quotes doubled."""
+"""Headed CSV in the usual dialect: UTF-8, double quotes, inner quotes doubled.
 
+Reading loses nothing. Lines may end in LF or CRLF, even within one file, and quoted fields may hold
+line breaks. A file of any size is shared among tasks and gives the same rows. A record that cannot
+be read stops the job, or goes to a quarantine if the caller names one.
+"""
+
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemgauge.functions import delimited
-from itemgauge.functions.columns import named
 from itemgauge.functions.times import parse_timestamp
+from itemgauge.scratch import materialize_result
 from itemgauge.sources import filesystem
+from itemgauge.sources.lines import MalformedCsvError, read_records
 
-_DIALECT = {
+_WRITING = {
     "header": True,
     "escape": '"',
-    # Left at its default, the NUL character, this makes the parser drop NULs inside quotes.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
-# A file whose fields hold line breaks must be read by one task. Written files are therefore kept
-# small, and large ones from elsewhere are searched for such fields in the hope of splitting them.
-_ROWS_PER_FILE = 2_000_000
-LARGE_FILE_BYTES = 512 * 1024 * 1024
-
 
-def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
-    """Write ``df`` as a folder of headed CSV files, replacing the table that was there."""
+def write_csv(df: DataFrame, folder: str, separator: str = ",") -> int:
+    """Write a folder of headed CSV files in place of the table that was there; count its rows."""
     filesystem.require_replaceable(df.sparkSession, folder)
-    df.write.mode("overwrite").options(
-        **_DIALECT,
-        sep=separator,
-        timeZone="UTC",
-        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-        maxRecordsPerFile=_ROWS_PER_FILE,
-    ).csv(str(folder))
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**_WRITING, sep=separator).csv(str(folder))
+    return written.get["rows"]
 
 
 def read_csv(
@@ -45,66 +45,122 @@ def read_csv(
     *,
     separator: str | None = None,
     missing_tokens: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
+    order_column: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read headed CSV files, matching the columns to ``schema`` by name or inferring their types.
 
-    Empty fields and ``missing_tokens`` are null, and so is a value that does not fit its declared
-    type. Undeclared columns stay text. The separator is by default a tab if the header has one,
-    and else a comma.
-    """
-    return with_types(read_csv_text(spark, location, separator), schema, missing_tokens)
-
-
-def read_csv_text(spark: SparkSession, location: str, separator: str | None = None) -> DataFrame:
-    """The fields as text. All files must have the same header, or the read fails."""
-    location = str(location)
-    return spark.read.options(
-        **_DIALECT,
-        sep=separator or _separator(spark, location),
-        multiLine=not _should_split_files(spark, location),
-        enforceSchema=False,
-    ).csv(location)
-
-
-def _separator(spark: SparkSession, location: str) -> str:
-    header = spark.read.text(filesystem.first_data_file(spark, location)).first()[0]
-    return "\t" if "\t" in header else ","
+    Empty lines are skipped. Empty fields and ``missing_tokens`` are null, as are unreadable times
+    and the usual spellings of a missing number. Undeclared columns stay text. The separator is by
+    default a tab if the header has one, and else a comma. ``aliases`` maps other names of a column
+    to the declared one. Files that lack the ``order_column`` get it, numbering them in file order.
 
-
-def _should_split_files(spark: SparkSession, location: str) -> bool:
-    """Whether some file is too large for one task, and no quoted field runs over a line end."""
-    files = spark.read.format("binaryFile").load(location)
-    if files.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return spark.read.text(location).filter(has_open_quote).isEmpty()
-
-
-def with_types(
-    text: DataFrame, schema: StructType | None, missing_tokens: Sequence[str] = ()
+    A record with a misplaced quote or CR, too many or too few fields, or a number that is none
+    raises ``MalformedCsvError``. With a ``quarantine`` folder, such records are written there as
+    Parquet with ``file``, ``line_no``, ``reason`` and ``text``, and the rest is returned. Files
+    with different headers and a quote that is never closed always raise.
+    """
+    separator = separator or ("\t" if "\t" in first_line(spark, location) else ",")
+
+    def parse() -> DataFrame:
+        records = _with_fields(read_records(spark, str(location), separator), separator)
+        names = _column_names(records, location, aliases or {})
+        rows = records.filter(F.col("row_no").isNotNull())
+        return _typed(rows, names, schema, ["", *missing_tokens], order_column)
+
+    parsed = materialize_result(parse)
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("rejected.*", "reason")
+    if quarantine:
+        filesystem.require_replaceable(spark, quarantine)
+        rejected.write.mode("overwrite").parquet(str(quarantine))
+    else:
+        _refuse(rejected)
+    return parsed.filter(F.col("reason").isNull()).select("row.*")
+
+
+def first_line(spark: SparkSession, location: str) -> str:
+    """The first non-empty line of one of the files at ``location``."""
+    lines = spark.read.text(filesystem.literally(filesystem.first_data_file(spark, location)))
+    return "".join(lines.filter("value != ''").first() or [])
+
+
+def _with_fields(records: DataFrame, separator: str) -> DataFrame:
+    fields = delimited.split_on(F.col("text"), separator)
+    is_sound = delimited.is_well_quoted(F.col("text"), separator)
+    return records.withColumns({"fields": fields, "is_sound": is_sound})
+
+
+def _column_names(records: DataFrame, location: str, aliases: Mapping[str, str]) -> list[str]:
+    """The one header of all files. Empty and repeated names get their position."""
+    headers = records.filter(F.col("row_no").isNull()).groupBy("fields", "is_sound")
+    found = headers.agg(F.min("file").alias("file")).take(2)
+    if len(found) > 1:
+        raise MalformedCsvError(f"{found[0].file} and {found[1].file} have different headers")
+    if not found or not found[0].is_sound:
+        raise MalformedCsvError(f"{location} has no readable header; lines must end in LF or CRLF")
+    uses = Counter(name.lower() for name in found[0].fields)
+    names = [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(found[0].fields)
+    ]
+    for alias, declared in aliases.items():
+        if alias in names and declared not in names:
+            names[names.index(alias)] = declared
+    return names
+
+
+def _typed(
+    rows: DataFrame,
+    names: Sequence[str],
+    schema: StructType | None,
+    missing_tokens: Sequence[str],
+    order_column: str | None,
 ) -> DataFrame:
-    """Convert the text columns to their declared types, or to the narrowest that fit."""
-    values = {
-        name: delimited.null_if_missing(named(name), missing_tokens)
-        for name, data_type in text.dtypes
-        if data_type == "string"
-    }
+    """Each record as a typed ``row``, and if it is unfit the ``reason`` and its whereabouts."""
+    is_ragged = F.size("fields") != len(names)
+    shape = F.when(~F.col("is_sound"), "misplaced_quote_or_cr").when(is_ragged, "wrong_field_count")
+    fields = (F.get("fields", position) for position in range(len(names)))
+    texts = [delimited.null_if_missing(field, missing_tokens) for field in fields]
     if schema is None:
-        types = _infer_types(text, values)
+        types = _infer_types(rows.filter(shape.isNull()), texts)
     else:
-        types = {field.name: field.dataType.simpleString() for field in schema}
-    return text.withColumns({name: _convert(v, types.get(name)) for name, v in values.items()})
-
-
-def _infer_types(text: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
-    ranks = text.agg(*[F.max(delimited.type_rank(value)) for value in values.values()]).first()
+        declared = {field.name: field.dataType.simpleString() for field in schema}
+        types = [declared.get(name, "string") for name in names]
+
+    values = {f"value{i}": _convert(text, kind) for i, (text, kind) in enumerate(zip(texts, types))}
+    lost = [
+        F.when(F.isnull(value) & delimited.null_if_missing(text).isNotNull(), f"bad_value:{name}")
+        for name, text, kind, value in zip(names, texts, types, values)
+        if kind not in ("string", "timestamp")
+    ]
+    cells = [F.col(value).alias(name) for name, value in zip(names, values)]
+    if order_column and order_column not in names:
+        cells.insert(0, F.col("row_no").alias(order_column))
+    whereabouts = F.when(F.col("reason").isNotNull(), F.struct("file", "line_no", "text"))
+    judged = rows.withColumns(values).withColumn("reason", F.coalesce(shape, *lost))
+    return judged.select(F.struct(cells).alias("row"), "reason", whereabouts.alias("rejected"))
+
+
+def _infer_types(rows: DataFrame, texts: Sequence[Column]) -> list[str]:
+    ranks = rows.agg(*[F.max(delimited.type_rank(text)) for text in texts]).first()
     # A column without any value is taken for a measurement that nobody has filled in yet.
-    return {n: delimited.TYPE_NAMES[rank] if rank else "double" for n, rank in zip(values, ranks)}
+    return [delimited.TYPE_NAMES[rank] if rank else "double" for rank in ranks]
 
 
-def _convert(value: Column, data_type: str | None) -> Column:
+def _convert(text: Column, data_type: str) -> Column:
     if data_type == "timestamp":
-        return parse_timestamp(value)
+        return parse_timestamp(text)
     if data_type in ("int", "bigint"):
-        return delimited.whole_number(value).try_cast(data_type)
-    return value.try_cast(data_type or "string")
+        return delimited.whole_number(text).try_cast(data_type)
+    return text.try_cast(data_type)
+
+
+def _refuse(rejected: DataFrame) -> None:
+    reasons = rejected.groupBy("reason").agg(F.count("*"), F.min(F.struct("file", "line_no")))
+    findings = [
+        f"{count} with {reason}, the first in line {first.line_no} of {first.file}"
+        for reason, count, first in sorted(reasons.collect())
+    ]
+    if findings:
+        raise MalformedCsvError(f"unreadable records: {'; '.join(findings)}")

@@ -1,8 +1,10 @@
 """Small file operations on whatever file system a location names: local, HDFS or object store."""
 
 import json
+import re
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,6 +12,14 @@ from pyspark.sql import SparkSession
 _own_folders: set[str] = set()
 
 
+class FileEntry(NamedTuple):
+    """A file's time of last change in epoch milliseconds, its location, and its bytes."""
+
+    modified: int
+    location: str
+    length: int
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -35,6 +45,34 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def files_below(spark: SparkSession, location: str) -> Iterator[FileEntry]:
+    """Every file at or below ``location``, also the empty and hidden ones that Spark skips."""
+    system, path = _resolve(spark, location)
+    pending = system.globStatus(path)
+    if pending is None:
+        raise FileNotFoundError(f"nothing lies at {location}")
+    pending = list(pending)
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending.extend(system.listStatus(status.getPath()))
+        else:
+            yield FileEntry(status.getModificationTime(), str(status.getPath()), status.getLen())
+
+
+def literally(file: str) -> str:
+    """The pattern that matches just this file, whatever brackets or stars its name holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+
+
+def copy_file(spark: SparkSession, file: str, target: str) -> str:
+    """Copy ``file`` to a ``target`` that does not exist yet; return the copy's full location."""
+    (source_system, source), (system, path) = _resolve(spark, file), _resolve(spark, target)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(source_system, source, system, path, False, False, system.getConf())
+    return str(system.makeQualified(path))
+
+
 def first_data_file(spark: SparkSession, location: str) -> str:
     """Some non-empty file at or below ``location`` that Spark would not skip as hidden."""
     system, path = _resolve(spark, location)
@@ -119,3 +157,9 @@ def read_json(spark: SparkSession, file: str) -> dict[str, Any] | None:
         return json.loads(leading_bytes(spark, file, system.getFileStatus(path).getLen()))
     except json.JSONDecodeError:
         return None
+
+
+def read_last_json(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """Of the complete JSON objects in ``folder``, the one whose file name sorts last."""
+    documents = (read_json(spark, f"{folder}/{name}") for name in reversed(names_in(spark, folder)))
+    return next(filter(None, documents), None)

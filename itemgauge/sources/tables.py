@@ -1,6 +1,7 @@
 """Loading a job's input from a DataFrame, from Parquet or from headed CSV."""
 
 import os
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from itemgauge.functions.delimited import MISSING_TOKENS
 from itemgauge.operators.conversions import text_to_timestamp
 from itemgauge.operators.ordering import number_in_file_order
 from itemgauge.schemas import CLEAN_ANSWERS, RAW_LOG, ROW_ID, require_columns, text_columns
-from itemgauge.scratch import materialize
 from itemgauge.sources import csv, filesystem
 
 Source = DataFrame | str | os.PathLike
@@ -28,10 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the files at ``location`` are Parquet, judged by content and not by name."""
-    file = filesystem.first_data_file(spark, location)
-    return filesystem.leading_bytes(spark, file, len(_PARQUET_SIGNATURE)) == _PARQUET_SIGNATURE
+def is_csv(spark: SparkSession, source: Source) -> bool:
+    """Whether ``source`` names files that are not Parquet, judged by content and not by name."""
+    if isinstance(source, DataFrame):
+        return False
+    file = filesystem.first_data_file(spark, source)
+    return filesystem.leading_bytes(spark, file, len(_PARQUET_SIGNATURE)) != _PARQUET_SIGNATURE
 
 
 def load(
@@ -41,26 +43,37 @@ def load(
     *,
     aliases: Mapping[str, str] | None = None,
     order_column: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """``source`` as a DataFrame, whether it is one already or names Parquet or CSV files.
 
     CSV columns take their types from ``schema`` or, without one, from their values. ``aliases``
     maps other names of a column to the declared one. Files that lack the ``order_column`` get it,
-    numbering their rows in file order.
+    numbering their rows in file order. Unreadable CSV records raise ``MalformedCsvError``, unless
+    a ``quarantine`` folder is named for them.
     """
     if isinstance(source, DataFrame):
         return _with_aliases(source, aliases)
     location = os.fspath(source)
-    typed = is_parquet(spark, location)
-    stored = spark.read.parquet(location) if typed else csv.read_csv_text(spark, location)
-    unordered = order_column is not None and order_column not in stored.columns
-    df = _with_aliases(number_in_file_order(stored, order_column) if unordered else stored, aliases)
-    return df if typed else csv.with_types(df, schema, _missing_tokens(stored, schema))
-
-
-def load_raw_log(spark: SparkSession, source: Source) -> DataFrame:
+    if is_csv(spark, location):
+        return csv.read_csv(
+            spark,
+            location,
+            schema,
+            missing_tokens=_missing_tokens(spark, location, schema),
+            aliases=aliases,
+            order_column=order_column,
+            quarantine=quarantine,
+        )
+    df = spark.read.parquet(location)
+    unordered = order_column is not None and order_column not in df.columns
+    return _with_aliases(number_in_file_order(df, order_column) if unordered else df, aliases)
+
+
+def load_raw_log(spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
     """A raw log in the layout ``RAW_LOG``; its time column may also be called ``timestamp``."""
-    log = load(spark, source, RAW_LOG, aliases={"timestamp": "timestamp_ms"}, order_column=ROW_ID)
+    aliases = {"timestamp": "timestamp_ms"}
+    log = load(spark, source, RAW_LOG, aliases=aliases, order_column=ROW_ID, quarantine=quarantine)
     require_columns(log, RAW_LOG.names)
     return log.select(RAW_LOG.names)
 
@@ -68,15 +81,12 @@ def load_raw_log(spark: SparkSession, source: Source) -> DataFrame:
 def load_answers(spark: SparkSession, source: Source, order_column: str | None = None) -> DataFrame:
     """Answers with durations in seconds, their time (if given as text) parsed to ``answered_at``.
 
-    Each operator checks for the columns that it needs, so the others may be absent. Jobs pass over
-    a few columns of the answers several times, so CSV is parsed once and kept as Parquet.
+    Each operator checks for the columns that it needs, so the others may be absent.
     """
     aliases = {"timestamp_text": "answered_at", "timestamp": "answered_at"}
     answers = load(spark, source, CLEAN_ANSWERS, aliases=aliases, order_column=order_column)
-    if "answered_at" in text_columns(answers):
-        return text_to_timestamp(answers, "answered_at")
-    is_csv = not isinstance(source, DataFrame) and not is_parquet(spark, source)
-    return materialize(answers) if is_csv else answers
+    is_text = "answered_at" in text_columns(answers)
+    return text_to_timestamp(answers, "answered_at") if is_text else answers
 
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:
@@ -87,10 +97,12 @@ def write_parquet(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
-def _missing_tokens(stored: DataFrame, schema: StructType | None) -> Sequence[str]:
+def _missing_tokens(spark: SparkSession, location: str, schema: StructType | None) -> Sequence[str]:
     """Other tools write gaps as words like ``NA``; in our own exports such a word is an answer."""
-    foreign = schema is None or (ROW_ID in schema.names and ROW_ID not in stored.columns)
-    return MISSING_TOKENS if foreign else ()
+    if schema is not None and ROW_ID not in schema.names:
+        return ()
+    is_export = schema is not None and ROW_ID in re.findall(r"\w+", csv.first_line(spark, location))
+    return () if is_export else MISSING_TOKENS
 
 
 def _with_aliases(df: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:

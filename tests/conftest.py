@@ -44,6 +44,14 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def split_bytes(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Sets how many bytes of a file one task reads, so that a small file acts as a large one."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    yield lambda size: spark.conf.set(setting, str(size))
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[str, Sequence[Sequence]], DataFrame]:
     """Builds a DataFrame from a layout such as ``"id long, name string"`` and rows."""
