@@ -1,14 +1,15 @@
 """Restartable chains of jobs, in which each stage reads what an earlier one stored."""
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from itemgauge.choices import require_choice
+from itemgauge.scratch import temporary_tables
 from itemgauge.sources import filesystem
 
 Report = dict[str, Any]
@@ -24,7 +25,8 @@ class Stage:
 
     Attributes:
         name: Also the name of the stage's folder.
-        run: Takes the input location and the stage's folder, and returns the stage's report.
+        run: Takes the input location and the stage's folder, and returns the stage's report. The
+            scratch tables that it writes are released when it ends.
         reads: The stage whose folder is the input; ``None`` for the chain's source.
         settings: Whatever else decides the result. When it changes, the stage runs again.
     """
@@ -61,7 +63,8 @@ def run_stages(
         marker = filesystem.read_json(spark, _marker_file(folder)) or {}
         if only or not resume or marker.get("inputs") != inputs:
             filesystem.write_json(spark, _marker_file(folder), {})
-            report = stage.run(location, folder)
+            with temporary_tables():
+                report = stage.run(location, folder)
             marker = {"run": uuid.uuid4().hex, "inputs": inputs, "report": report}
             filesystem.write_json(spark, _marker_file(folder), marker)
         reports[stage.name] = marker["report"]
@@ -81,6 +84,5 @@ def _finished_run(spark: SparkSession, folder: str) -> str:
 
 def _files_stamp(spark: SparkSession, location: str) -> str:
     """A digest of the names, sizes and times of the files at ``location``; none is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}-{}".format(*files.agg(F.count("*"), digest).first())
+    listing = sorted(filesystem.files_below(spark, location))
+    return hashlib.sha256(repr(listing).encode()).hexdigest()

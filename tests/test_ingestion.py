@@ -1,5 +1,9 @@
 """Loading delivered files. The files, broken ones included, are made up for the tests."""
 
+import os
+
+import pyarrow.parquet as pq
+
 from itemgauge.plans import ingestion
 from itemgauge.sources.store import BatchStore
 from tests.banks import HEADER
@@ -56,3 +60,37 @@ def test_a_restart_loads_only_the_remaining_batches(spark, table, tmp_path, stop
     assert 0 < BatchStore(spark, tmp_path).read("log").count() < 7
     log = ingestion.run_ingestion(spark, files, tmp_path, files_per_batch=3).table
     assert column_of(log, "timestamp_ms", "file_id") == list(range(7))
+
+
+def test_every_entry_of_a_folder_is_loaded_or_set_aside(spark, tmp_path):
+    folder, output = tmp_path / "deliveries", tmp_path / "store"
+    (folder / "_late").mkdir(parents=True)
+    (folder / "empty.csv").touch()
+    assert ingestion.run_ingestion(spark, folder, output).report["rejected_files"] == 1
+
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", "e [1]+é%20*.csv"]
+    for number, name in enumerate(names):
+        (folder / name).write_text(delivery(f"{number},1,q1,a,1000,u1"))
+    ingestion.run_ingestion(spark, folder, output)
+    (folder / "a.csv").write_text(delivery("50,1,q1,a,1000,u1"))
+    result = ingestion.run_ingestion(spark, folder, output)
+    assert result.report == {"files": 7, "rejected_files": 1, "log": 6, "rejected_lines": 0}
+    assert column_of(result.table, "timestamp_ms", "timestamp_ms") == [0, 1, 2, 3, 4, 50]
+
+
+def test_a_folder_gives_the_rows_of_the_table(spark, table, awkward_bank, tmp_path, split_bytes):
+    texts = pq.read_table(f"{awkward_bank}/answer_files.parquet")["file_text"].unique().to_pylist()
+    texts.append(delivery(*[f"{number},1,q1,a,1000,u1\r" for number in range(60)]))
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    for file_id, text in enumerate(texts, start=1):
+        (folder / f"{file_id}.csv").write_bytes((text or "").encode())
+        os.utime(folder / f"{file_id}.csv", (file_id, file_id))
+    files = table("answer_files", [(no, "", text) for no, text in enumerate(texts, start=1)])
+
+    split_bytes(500)
+    stores = [BatchStore(spark, tmp_path / name) for name in ("from_table", "from_folder")]
+    for source, store in zip((files, folder), stores):
+        ingestion.run_ingestion(spark, source, store.folder)
+    for name in ("log", "rejected_lines", "rejected_files"):
+        assert_same_rows(*[store.read(name).drop("file_name", "file_text") for store in stores])
