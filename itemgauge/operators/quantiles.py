@@ -11,15 +11,16 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemgauge.functions.columns import constant_array, measured, named, quoted
+from itemgauge.functions.columns import constant_array, measured, named, present, quoted
 from itemgauge.operators.joins import attach, heavy_keys
 from itemgauge.operators.ordering import total_before
 from itemgauge.operators.partitions import for_sketching
 from itemgauge.schemas import require_columns, require_numeric
-from itemgauge.scratch import materialize
+from itemgauge.scratch import materialize, temporary_tables
 
 # About the most values of one group that are ever gathered for one quantile.
 GROUP_LIMIT = 50_000
@@ -119,18 +120,38 @@ def quantiles_of(df: DataFrame, column: str, levels: Sequence[float]) -> list[fl
     return list(summarize(df, [], measures).first())
 
 
+def quantile_by_counting(df: DataFrame, column: str, level: float) -> float | None:
+    """The exact quantile in a single scan, for a column whose values repeat, as durations do."""
+    require_numeric(df, [column])
+    values = df.select(present(df, column).alias("value")).dropna()
+    with temporary_tables():
+        counts = materialize(values.groupBy("value").count())
+        return quantile_of_counts(counts, "value", "count", level)
+
+
 def quantile_of_counts(
     counts: DataFrame, column: str, weight: str, level: float, *, group_limit: int = GROUP_LIMIT
 ) -> float | None:
-    """The exact quantile of values given as a table of distinct values and their frequencies."""
-    distinct, total = counts.agg(F.count("*"), F.sum(named(weight))).first()
-    if distinct <= group_limit:
-        return counts.agg(F.percentile(named(column), level, named(weight))).first()[0]
-    rank, fraction = divmod((total - 1) * level, 1)
-    scanned = total_before(counts, [column], weight, "_before")
-    below, above = scanned.agg(
-        *[F.max(F.when(F.col("_before") <= r, named(column))) for r in (rank, rank + 1)]
-    ).first()
+    """The exact quantile of values given as a table of distinct values and their frequencies.
+
+    Up to ``group_limit`` counts are simply fetched; more get an ordered scan on the cluster.
+    """
+    level = Quantile(column, level).level
+    counts = counts.select(named(column).alias("value"), named(weight).alias("weight"))
+    few = counts.orderBy("value").limit(group_limit + 1).toArrow()
+    if not len(few):
+        return None
+    if len(few) <= group_limit:
+        ends = np.cumsum(few["weight"].to_numpy())
+        rank, fraction = divmod((int(ends[-1]) - 1) * level, 1)
+        places = np.searchsorted(ends[:-1], [rank, rank + 1], "right")
+        below, above = few["value"].take(places).to_pylist()
+    else:
+        with temporary_tables():
+            scanned = total_before(counts, ["value"], "weight", "before")
+            rank, fraction = divmod((scanned.agg(F.sum("weight")).first()[0] - 1) * level, 1)
+            reached = [F.when(F.col("before") <= r, F.col("value")) for r in (rank, rank + 1)]
+            below, above = scanned.agg(*map(F.max, reached)).first()
     return below + (above - below) * fraction
 
 

@@ -1,15 +1,20 @@
 """Upserting new, late and corrected answers from the feed into the stored log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.operators.filters import is_complete
+from itemgauge.operators.joins import attach
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.schemas import ANSWER_COLUMNS, ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY
+from itemgauge.scratch import materialize
 from itemgauge.sources.receipts import FEED_BATCHES, receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import Source, load, load_raw_log
+from itemgauge.sources.time_ranges import in_time_order, touched_by
 
 _REVISABLE = tuple(name for name in ANSWER_COLUMNS if name not in SUBMISSION_KEY)
 
@@ -17,54 +22,60 @@ _REVISABLE = tuple(name for name in ANSWER_COLUMNS if name not in SUBMISSION_KEY
 class MergedLog:
     """The stored log with one row per submission, where the latest delivery wins.
 
-    Every row remembers which delivery wrote it, so batches may come in any order or twice.
+    The starting log is stored once, in time order, and never rewritten. A batch only adds to the
+    table of changes, where every row remembers its delivery, so batches may come in any order or
+    twice. A reader scans the starting log and leaves out the changed submissions; only rows from
+    the stretches of time that the feed has touched are looked up at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.store = BatchStore(spark, folder, keyed={"log": _latest_versions})
+        self.store = BatchStore(spark, folder, keyed={"changes": _latest_versions})
 
     def start(self, log: DataFrame) -> None:
         """Store the first row of each submission, unless a starting log is already stored."""
         keyed = is_complete(log, SUBMISSION_KEY)
-        undelivered = {n: F.lit(None).cast(ANSWER_FEED[n].dataType) for n in DELIVERY_ORDER}
-        firsts = deduplicate(log.filter(keyed), SUBMISSION_KEY).withColumns(undelivered)
+        firsts = _typed(deduplicate(log.filter(keyed), SUBMISSION_KEY), ANSWER_COLUMNS)
         set_aside = _set_aside(log.filter(~keyed), "log", ROW_ID)
-        self.store.commit("start", {"log": _versions(firsts, True), "quarantine": set_aside})
+        self.store.commit("start", {"start": in_time_order(firsts), "quarantine": set_aside})
 
     def merge(self, batch: str, feed: DataFrame) -> None:
         """Insert or revise the submissions in one batch of the feed."""
         keyed = is_complete(feed, SUBMISSION_KEY)
-        changes = _latest_versions(_versions(feed.filter(keyed), False))
+        changes = _latest_versions(_typed(feed.filter(keyed), ANSWER_FEED.names))
         set_aside = _set_aside(feed.filter(~keyed), "feed", "feed_id")
-        self.store.commit(batch, {"log": changes, "quarantine": set_aside})
+        self.store.commit(batch, {"changes": changes, "quarantine": set_aside})
         self.store.compact()
 
     def read(self) -> DataFrame:
         """The current log. ``origin`` says whether a row was kept, inserted or updated."""
-        origin = F.when(F.isnull("feed_id"), "kept").when(F.col("in_log"), "updated")
-        return self.store.read("log").select(
-            "user_id",
-            "question_id",
-            "timestamp_ms",
-            *_REVISABLE,
-            origin.otherwise("inserted").alias("origin"),
-        )
+        start, key = self.store.read("start"), list(SUBMISSION_KEY)
+        if not self.store.parts("changes"):
+            return _with_origin(start, F.lit("kept"))
+        changes = materialize(self.store.read("changes"))
+        is_near = touched_by(changes)
+        near = start.filter(is_near)
+        kept = start.filter(~is_near).unionByName(attach(near, changes, key, "left_anti"))
+        replaced = attach(near.select(*key, F.lit("updated").alias("origin")), changes, key, "semi")
+        changed = changes.join(replaced, key, "left")
+        origin = F.coalesce("origin", F.lit("inserted"))
+        return _with_origin(kept, F.lit("kept")).union(_with_origin(changed, origin))
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside because their key is incomplete."""
         return self.store.read("quarantine").distinct()
 
 
-def _versions(rows: DataFrame, in_log: bool) -> DataFrame:
-    typed = [F.col(field.name).cast(field.dataType) for field in ANSWER_FEED]
-    return rows.select(*typed, F.lit(in_log).alias("in_log"))
+def _typed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.select([F.col(name).cast(ANSWER_FEED[name].dataType) for name in names])
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    # Structs compare field by field with nulls first, so any delivery beats the starting log.
-    latest = F.max(F.struct(*DELIVERY_ORDER, *_REVISABLE)).alias("latest")
-    current = versions.groupBy(*SUBMISSION_KEY).agg(latest, F.bool_or("in_log").alias("in_log"))
-    return current.select(*SUBMISSION_KEY, "latest.*", "in_log")
+    return deduplicate(versions, SUBMISSION_KEY, "last", DELIVERY_ORDER)
+
+
+def _with_origin(rows: DataFrame, origin: Column) -> DataFrame:
+    columns = ["user_id", "question_id", "timestamp_ms", *_REVISABLE]
+    return rows.select(*columns, origin.alias("origin"))
 
 
 def _set_aside(rows: DataFrame, source: str, id_column: str) -> DataFrame:

@@ -1,103 +1,140 @@
 """Keeping the stored difficulty scores current as batches of the feed arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemgauge.functions.columns import as_rows
 from itemgauge.operators import cleaning, difficulty
 from itemgauge.operators.filters import keep_range
 from itemgauge.operators.joins import attach
 from itemgauge.operators.quantiles import quantile_of_counts
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.schemas import ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY
-from itemgauge.scratch import materialize
+from itemgauge.scratch import materialize, temporary_tables
 from itemgauge.sources.receipts import FEED_BATCHES, receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import Source, load, load_raw_log
+from itemgauge.sources.time_ranges import in_time_order, touched_by
 
-_TALLY_KEY = ["question_id", "user_answer"]
+_VOTE = ["question_id", "user_answer"]
+# Structs compare field by field with nulls first, so the log, which has no receipt time, leads.
+_VERSION = [*DELIVERY_ORDER, "user_answer", "elapsed_time"]
 
 
 class DifficultyScores:
     """Stored difficulty scores that always equal one run over all the answers taken in so far.
 
-    Three tables stand behind the scores: the first row of every submission, the number of answers
-    per duration, and answers and milliseconds per question and answer. A batch adds to all three.
-    The cut at the slowest hundredth moves with every batch, so it is found anew from the duration
-    counts, and the rows beyond it are subtracted from the tallies. Of the old answers, only the
-    keys and the slowest rows are read again.
+    Every stored submission remembers the delivery that it came from. If an earlier one turns up,
+    the displaced answer is counted out and the earlier one in, so batches may be cut anywhere and
+    come in any order. A batch appends its changes to these tables, in one commit with the scores:
+
+    - ``submissions``, in time order. A batch reads only the stretches of time that it touches.
+    - ``timings``: answers per duration, question and answer, in order of duration. The cut at the
+      slowest hundredth moves, and only the durations between its old and new place are read.
+    - ``durations``, answers per duration, which give the cut.
+    - ``votes``, answers and milliseconds within the cut per question and answer, which give the
+      scores. A score is relative to all questions, so every batch rewrites all of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.store = BatchStore(spark, folder)
+        self.store = BatchStore(spark, folder, {"durations": _by_duration, "votes": _by_vote})
 
-    def take(self, batch: str, rows: DataFrame, order_by: Sequence[str]) -> None:
-        """Take in answers that come after all earlier ones, and bring the scores up to date."""
-        self._catch_up()
-        if self.store.has(batch):
-            return
-        firsts = cleaning.first_complete_submissions(rows, order_by)
-        firsts = firsts.select(*SUBMISSION_KEY, "user_answer", "elapsed_time")
-        if self.store.parts("answers"):
-            firsts, key = materialize(firsts), list(SUBMISSION_KEY)
-            seen = attach(self.store.read("answers").select(key), firsts, key, "left_semi")
-            firsts = firsts.join(seen, key, "left_anti")
-        # Sorted files let the scan for the slowest answers skip nearly all of their pages.
-        self.store.commit(batch, {"answers": firsts.sortWithinPartitions("elapsed_time")})
-        self._catch_up()
+    def start(self, log: DataFrame) -> None:
+        """Take in the raw log, whose rows precede all deliveries, unless one was taken in."""
+        order = {"received_at": F.lit(None).cast("timestamp"), "feed_id": F.col(ROW_ID)}
+        self._take("start", cleaning.first_complete_submissions(log).withColumns(order))
+
+    def take(self, batch: str, feed: DataFrame) -> None:
+        """Take in one batch of the feed, and bring the scores up to date."""
+        typed = feed.withColumn("received_at", F.col("received_at").cast("timestamp"))
+        self._take(batch, cleaning.first_complete_submissions(typed, DELIVERY_ORDER))
 
     def read(self) -> DataFrame:
         """The current score and class of every question."""
         return self.store.read("scores")
 
-    def _catch_up(self) -> None:
-        """Count and score the newest stored answers, unless that has been done."""
-        parts = self.store.parts("answers")
-        if not parts or self.store.has(f"scores-{len(parts)}"):
+    @temporary_tables()
+    def _take(self, batch: str, firsts: DataFrame) -> None:
+        if self.store.has(batch):
             return
-        newest = self.store.spark.read.parquet(parts[-1])
-        counted = keep_range(newest, "elapsed_time", low=cleaning.MIN_MILLISECONDS)
-        durations = counted.select("elapsed_time", F.lit(1).alias("answers"))
-        tallies = _as_tallies(counted, sign=1)
-        if len(parts) > 1:
-            durations = durations.union(self.store.read("durations"))
-            tallies = tallies.union(self.store.read("tallies"))
-        totals = {
-            "durations": _summed(durations, ["elapsed_time"]),
-            "tallies": _summed(tallies, _TALLY_KEY),
+        changes = self._changes(firsts)
+        timings = materialize(_timings(changes))
+        durations = _by_duration(timings)
+        all_durations = _by_duration(self._with_stored("durations", durations))
+        cut = quantile_of_counts(all_durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL) or 0
+        votes = materialize(self._votes(timings, cut))
+        appended = {
+            "submissions": in_time_order(changes.select(*SUBMISSION_KEY, "version")),
+            "timings": timings.sortWithinPartitions("elapsed_time"),
+            "durations": durations,
+            "votes": votes,
         }
-        self.store.commit(f"totals-{len(parts)}", replace=totals)
-        self.store.commit(f"scores-{len(parts)}", replace={"scores": self._score()})
-
-    def _score(self) -> DataFrame:
-        durations = self.store.read("durations")
-        cut = quantile_of_counts(durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL)
-        slowest = keep_range(self.store.read("answers"), "elapsed_time", low=cut)
-        too_slow = _as_tallies(slowest.filter(F.col("elapsed_time") > F.lit(cut)), sign=-1)
-        attempts = F.sum("answers")
-        questions = (
-            _summed(self.store.read("tallies").union(too_slow), _TALLY_KEY)
-            .filter("answers > 0")
-            .groupBy("question_id")
-            .agg(
-                attempts.alias("attempts"),
-                (F.max("answers") / attempts).alias("success_rate"),
-                (F.sum("milliseconds").cast("double") / (attempts * 1000)).alias("avg_time"),
-            )
+        scores = _scores(_by_vote(self._with_stored("votes", votes)))
+        self.store.commit(batch, appended, replace={"scores": scores}, facts={"cut": cut})
+        self.store.compact()
+
+    def _changes(self, firsts: DataFrame) -> DataFrame:
+        """The versions that are new or earlier than the stored one, which they ``displace``."""
+        key = list(SUBMISSION_KEY)
+        offered = materialize(firsts.select(*key, F.struct(*_VERSION).alias("version")))
+        if not self.store.parts("submissions"):
+            return offered.withColumn("displaced", F.when(F.lit(False), F.col("version")))
+        nearby = self.store.read("submissions").filter(touched_by(offered))
+        known = attach(nearby, offered, key, "left_semi")
+        current = known.groupBy(key).agg(F.min("version").alias("displaced"))
+        is_earlier = F.isnull("displaced") | (F.col("version") < F.col("displaced"))
+        return materialize(offered.join(current, key, "left").filter(is_earlier))
+
+    def _votes(self, timings: DataFrame, cut: float) -> DataFrame:
+        """What the batch's ``timings``, and the move of the cut, add to the votes."""
+        counted = keep_range(timings, "elapsed_time", high=cut)
+        earlier_cut = self.store.facts().get("cut", cut)
+        if cut != earlier_cut:
+            low, high = sorted((cut, earlier_cut))
+            passed = keep_range(self.store.read("timings"), "elapsed_time", low, high)
+            passed = passed.filter(F.col("elapsed_time") > low)
+            sign = 1 if cut > earlier_cut else -1
+            counted = counted.union(passed.withColumn("answers", sign * F.col("answers")))
+        # A decimal total neither overflows nor keeps rounding errors when a huge duration leaves.
+        milliseconds = F.col("elapsed_time").cast("decimal(19,0)") * F.col("answers")
+        return _by_vote(counted.withColumn("milliseconds", milliseconds))
+
+    def _with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.union(self.store.versions(table)) if self.store.parts(table) else rows
+
+
+def _timings(changes: DataFrame) -> DataFrame:
+    entries = as_rows(
+        {name: F.col(f"{version}.{name}") for name in ("user_answer", "elapsed_time")} | {"n": sign}
+        for version, sign in (("version", 1), ("displaced", -1))
+    )
+    signed = changes.select("question_id", entries)
+    unhurried = keep_range(signed, "elapsed_time", low=cleaning.MIN_MILLISECONDS)
+    return unhurried.groupBy("elapsed_time", *_VOTE).agg(F.sum("n").alias("answers"))
+
+
+def _by_duration(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy("elapsed_time").agg(F.sum("answers").alias("answers"))
+    return totals.filter("answers != 0")
+
+
+def _by_vote(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_VOTE).agg(*[F.sum(n).alias(n) for n in ("answers", "milliseconds")])
+
+
+def _scores(votes: DataFrame) -> DataFrame:
+    attempts = F.sum("answers")
+    questions = (
+        votes.filter("answers > 0")
+        .groupBy("question_id")
+        .agg(
+            attempts.alias("attempts"),
+            (F.max("answers") / attempts).alias("success_rate"),
+            (F.sum("milliseconds").cast("double") / (attempts * 1000)).alias("avg_time"),
         )
-        scored = difficulty.score_composite(materialize(questions))
-        return difficulty.add_quantile_classes(scored.drop("success_z", "time_z"))
-
-
-def _as_tallies(answers: DataFrame, sign: int) -> DataFrame:
-    # A decimal total neither overflows nor keeps rounding errors when a huge duration leaves it.
-    milliseconds = (F.col("elapsed_time") * sign).cast("decimal(38,0)").alias("milliseconds")
-    return answers.select(*_TALLY_KEY, F.lit(sign).alias("answers"), milliseconds)
-
-
-def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(keys).agg(*[F.sum(n).alias(n) for n in rows.columns if n not in keys])
+    )
+    scored = difficulty.score_composite(materialize(questions))
+    return difficulty.add_quantile_classes(scored.drop("success_z", "time_z"))
 
 
 def run_refresh(
@@ -105,8 +142,9 @@ def run_refresh(
 ) -> JobResult:
     """Score the raw log ``source`` into ``output``, and rescore after each batch of ``feed``."""
     scores = DifficultyScores(spark, output)
-    scores.take("start", load_raw_log(spark, source), [ROW_ID])
-    pending = receipt_batches(load(spark, feed, ANSWER_FEED), batches)
-    for name, rows in pending.items():
-        scores.take(name, rows, DELIVERY_ORDER)
+    with temporary_tables():
+        scores.start(load_raw_log(spark, source))
+        pending = receipt_batches(load(spark, feed, ANSWER_FEED), batches)
+        for name, rows in pending.items():
+            scores.take(name, rows)
     return publish(scores.read(), output, {}, {"batches": list(pending)})

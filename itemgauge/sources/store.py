@@ -1,5 +1,6 @@
 """Parquet tables that change batch by batch, each batch taking effect wholly or not at all."""
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -16,10 +17,7 @@ Resolve = Callable[[DataFrame], DataFrame]
 # This many parts that each hold the same number of batches are folded into one.
 FOLD_SIZE = 16
 
-# Besides these most recent batches, a store remembers its first, which every restart offers again.
-REMEMBERED_BATCHES = 1000
-
-_EMPTY_NOTE = {"version": 0, "batches": [], "tables": {}}
+_EMPTY_NOTE = {"version": 0, "batch": None, "tables": {}, "facts": {}}
 
 
 class BatchStore:
@@ -43,8 +41,17 @@ class BatchStore:
         self._note: dict[str, Any] | None = None
 
     def has(self, batch: str) -> bool:
-        """Whether a batch of this name is among the remembered commits."""
-        return batch in self._latest()["batches"]
+        """Whether a batch of this name was ever committed.
+
+        A batch's marker names the note that it was about to write, and that note has the last word.
+        """
+        marker = filesystem.read_json(self.spark, self._marker_file(batch))
+        note = marker and filesystem.read_json(self.spark, self._note_file(marker["version"]))
+        return bool(note) and note["batch"] == batch
+
+    def facts(self) -> dict[str, Any]:
+        """The small figures that were committed along with the tables."""
+        return self._latest()["facts"]
 
     def parts(self, table: str) -> list[str]:
         """The Parquet folders that make up ``table``; none before its first commit."""
@@ -57,46 +64,56 @@ class BatchStore:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r} yet")
         return self._read(table, parts)
 
+    def versions(self, table: str) -> DataFrame:
+        """All stored rows of an existing keyed table, not yet reduced to one per key."""
+        return self._scan(table, self._parts(table))
+
     def commit(
         self,
         batch: str,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> None:
         """Append to some tables and replace others in one step, unless ``batch`` already did."""
         if not self.has(batch):
             changes = {name: (self._parts(name), rows) for name, rows in (append or {}).items()}
             changes |= {name: ([], rows) for name, rows in (replace or {}).items()}
-            self._write(changes, [batch], batches_per_part=1)
+            self._write(changes, batches_per_part=1, batch=batch, facts=facts)
 
     def compact(self, fold_size: int = FOLD_SIZE) -> None:
         """Fold runs of equally sized recent parts into one, like the carry of a counter.
 
         After n batches a table has about log n parts, and a row was rewritten about log n times.
+        The first part, which often holds a whole history, is never rewritten.
         """
         for table in self._latest()["tables"]:
             while True:
                 parts = self._parts(table)
                 older, recent = parts[:-fold_size], parts[-fold_size:]
-                if len(recent) < fold_size or recent[0]["batches"] != recent[-1]["batches"]:
+                if not older or recent[0]["batches"] != recent[-1]["batches"]:
                     break
                 folded = {table: (older, self._read(table, recent))}
-                self._write(folded, [], batches_per_part=fold_size * recent[0]["batches"])
+                self._write(folded, batches_per_part=fold_size * recent[0]["batches"])
 
     def _parts(self, table: str) -> list[dict[str, Any]]:
         return self._latest()["tables"].get(table, {"parts": []})["parts"]
 
-    def _read(self, table: str, parts: list[dict[str, Any]]) -> DataFrame:
+    def _scan(self, table: str, parts: list[dict[str, Any]]) -> DataFrame:
         schema = StructType.fromJson(self._latest()["tables"][table]["schema"])
         folders = [f"{self.folder}/{part['folder']}" for part in parts]
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _read(self, table: str, parts: list[dict[str, Any]]) -> DataFrame:
+        rows = self._scan(table, parts)
         return self._keyed[table](rows) if table in self._keyed and len(parts) > 1 else rows
 
     def _write(
         self,
         changes: Mapping[str, tuple[list[dict[str, Any]], DataFrame]],
-        new_batches: list[str],
         batches_per_part: int,
+        batch: str | None = None,
+        facts: Mapping[str, Any] | None = None,
     ) -> None:
         """Make each changed table its kept parts plus one new part, and then say so in a note."""
         note = self._latest()
@@ -109,23 +126,23 @@ class BatchStore:
             writes.append(partial(rows.write.parquet, f"{self.folder}/{folder}"))
         run_together(self.spark, writes)
 
-        first, *later = [*note["batches"], *new_batches]
-        batches = [first, *later[-REMEMBERED_BATCHES:]]
-        note = {"version": version, "batches": batches, "tables": tables}
+        if batch is not None:
+            filesystem.write_json(self.spark, self._marker_file(batch), {"version": version})
+        facts = {**note["facts"], **(facts or {})}
+        note = {"version": version, "batch": batch, "tables": tables, "facts": facts}
         filesystem.write_json(self.spark, self._note_file(version), note)
         self._note = note
 
+    def _marker_file(self, batch: str) -> str:
+        return f"{self.folder}/_batches/{hashlib.sha256(batch.encode()).hexdigest()}.json"
+
     def _note_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:012d}.json"
 
     def _latest(self) -> dict[str, Any]:
         """The newest complete note. The folder is listed once; after that, the next is probed."""
-        note = self._note
-        if note is None:
-            commits = f"{self.folder}/_commits"
-            names = reversed(filesystem.names_in(self.spark, commits))
-            notes = (filesystem.read_json(self.spark, f"{commits}/{name}") for name in names)
-            note = next(filter(None, notes), _EMPTY_NOTE)
+        commits = f"{self.folder}/_commits"
+        note = self._note or filesystem.read_last_json(self.spark, commits) or _EMPTY_NOTE
         while newer := filesystem.read_json(self.spark, self._note_file(note["version"] + 1)):
             note = newer
         self._note = note

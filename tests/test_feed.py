@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from itemgauge.plans.merge import MergedLog, run_merge
-from itemgauge.plans.refresh import run_refresh
+from itemgauge.plans.refresh import DifficultyScores, run_refresh
 from itemgauge.queries import feed as stated
 from itemgauge.sources.receipts import receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import read_table
+from itemgauge.sources.time_ranges import touched_by
 from itemgauge.streaming.answers import CleanAnswers
 from itemgauge.streaming.feed import read_feed
 from itemgauge.streaming.jobs import TABLES, run_stream
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, run_sql
 
 FINAL_RESULTS = {
     "clean": stated.STREAM_CLEAN_ANSWERS_SQL,
@@ -138,3 +139,37 @@ def test_scores_resume_with_other_batch_boundaries(
     stored = BatchStore(spark, tmp_path).parts("scores")
     run_refresh(spark, log, tmp_path, feed, batches=2)
     assert BatchStore(spark, tmp_path).parts("scores") == stored
+
+
+@pytest.mark.parametrize("order", ["log 9 3", "3 log 9"])
+def test_scores_do_not_depend_on_how_a_tie_is_split(spark, table, tmp_path, order):
+    def answer(moment, question, choice, elapsed):
+        return moment, 1, question, choice, elapsed, "u1"
+
+    log = [(no, *answer(no, "q1" if no < 1 else "q2", "ab"[no % 2], 4000)) for no in range(4)]
+    # Both deliveries were received at once, so the one with the lower number counts. The other,
+    # which is the slowest answer of all, moves the cut for as long as it stands.
+    feed = {"9": answer(7, "q1", "b", 9000), "3": answer(7, "q1", "a", 2000)}
+    scores = DifficultyScores(spark, tmp_path)
+    for batch in order.split():
+        if batch == "log":
+            scores.start(table("answer_log", log))
+        else:
+            resent = (int(batch) + 1, 0, *answer(0, "q1", "c", 1000))
+            scores.take(batch, table("answer_feed", [(int(batch), 0, *feed[batch]), resent]))
+    assert_same_rows(scores.read(), [("q1", 2, 1, 3, -2, "Easy"), ("q2", 3, 2 / 3, 4, 2, "Hard")])
+
+
+def test_a_batch_touches_only_its_own_stretches_of_time(table):
+    day = 86_400_000
+    times = [-(2**63), 5, 400 * day, 400 * day + 9, *range(900 * day, 999 * day, day), 2**63 - 1]
+    others = [4, 6, 200 * day, 400 * day + 10, 1200 * day]
+    touched = touched_by(table("timestamp_ms long", [(time,) for time in times]))
+    stored = table("timestamp_ms long", [(time,) for time in times + others])
+    assert_same_rows(stored.filter(touched), [(time,) for time in times])
+
+
+def test_reading_the_merged_log_shuffles_no_kept_row(spark, log, feed, tmp_path):
+    kept = run_merge(spark, log, tmp_path, feed, batches=2).table.filter("origin = 'kept'")
+    starting_log = physical_plan(kept).partition("LeftOuter")[0]
+    assert "LeftAnti" in starting_log and "hashpartitioning" not in starting_log

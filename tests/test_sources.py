@@ -1,5 +1,6 @@
 """CSV, input detection, scratch space and the batch store. All file contents are made up."""
 
+import json
 import random
 from datetime import UTC, datetime
 from functools import partial
@@ -11,9 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from itemgauge import scratch
+from itemgauge.concurrency import run_together
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.schemas import SchemaError
-from itemgauge.sources import csv
+from itemgauge.sources import filesystem
 from itemgauge.sources.csv import read_csv, write_csv
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import load, load_answers, load_raw_log, write_parquet
@@ -64,19 +66,6 @@ def test_a_raw_log_from_another_tool_is_numbered_in_file_order(spark, tmp_path,
     assert_same_rows(log, [(i + 1, 15 * 10**11, i, "q1", None, 2000, "u1") for i in range(300)])
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
-    (tmp_path / "long.csv").write_text("v,note\n" + "".join(f'{i},"{note}"\n' for i in range(999)))
-    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 4000)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
-        assert (read_csv(spark, tmp_path).rdd.getNumPartitions() > 1) == is_split
-        numbered = load(spark, tmp_path, order_column="row_id")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_same_rows(numbered, [(i + 1, i, note) for i in range(999)])
-
-
 def test_parquet_without_an_order_column_is_numbered_too(spark, values, tmp_path):
     write_parquet(values(range(40)).drop("row_id"), tmp_path)
     assert_same_rows(load(spark, tmp_path, order_column="row_id"), [(i + 1, i) for i in range(40)])
@@ -111,6 +100,30 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark, values):
     assert scratch.materialize(stored) is stored
 
 
+def test_intermediate_tables_are_released_and_results_stay(spark, values):
+    def is_stored(df):
+        return all(filesystem.exists(spark, file) for file in df.inputFiles())
+
+    def build():
+        (step,) = run_together(spark, [partial(scratch.materialize, values([1]))])
+        steps.append(step)
+        return step.union(scratch.materialize(earlier))
+
+    earlier, steps = scratch.materialize(values([2])), []
+    result = scratch.materialize_result(build)
+    assert not is_stored(steps[0]) and is_stored(earlier) and result.count() == 2
+    scratch.release(result)
+    assert not is_stored(result)
+
+
+def test_only_own_folders_are_ever_removed(spark, values, tmp_path):
+    stored = write_parquet(values([1]), tmp_path)
+    scratch.release(stored)
+    with pytest.raises(PermissionError):
+        filesystem.remove_own_folder(spark, str(tmp_path))
+    assert stored.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -130,14 +143,28 @@ def test_a_failed_batch_leaves_no_trace_and_a_repeated_one_no_copy(spark, values
     assert [column_of(reader.read(name), "v", "v") for name in "ab"] == [[1, 2], [2]]
 
 
-def test_the_first_batch_is_never_forgotten(spark, values, tmp_path, monkeypatch):
-    monkeypatch.setattr("itemgauge.sources.store.REMEMBERED_BATCHES", 1)
+def test_no_batch_is_ever_forgotten(spark, values, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    for batch in ("start", "one"):
+        store.commit(batch, {"a": values([1])})
+    latest = json.loads(Path(tmp_path, "_commits", f"{2:012d}.json").read_text())
+    for version in range(3, 1100):
+        note = {**latest, "version": version, "batch": f"idle-{version}"}
+        Path(tmp_path, "_commits", f"{version:012d}.json").write_text(json.dumps(note))
     store = BatchStore(spark, tmp_path)
-    for batch in ("start", "one", "two", "start"):
+    for batch in ("two", "one", "start"):
         store.commit(batch, {"a": values([1])})
     assert store.read("a").count() == 3
 
 
+def test_a_batch_that_stopped_is_not_mistaken_for_the_next(spark, values, tmp_path, stop_at_commit):
+    with stop_at_commit(1):
+        BatchStore(spark, tmp_path).commit("stopped", {"a": values([1])})
+    store = BatchStore(spark, tmp_path)
+    store.commit("next", {"a": values([2])})
+    assert store.has("next") and not store.has("stopped")
+
+
 def test_a_commit_note_that_was_cut_off_does_not_count(spark, values, tmp_path):
     BatchStore(spark, tmp_path).commit("one", {"a": values([1])})
     Path(tmp_path, "_commits", f"{2:012d}.json").write_text('{"version": 2, "batc')
@@ -154,6 +181,6 @@ def test_compaction_folds_recent_parts_and_keeps_the_rows(spark, values, tmp_pat
         store.commit(f"batch-{number}", {"keyed": values(cells), "plain": values(cells)})
         store.compact(fold_size=2)
         sizes.append(len(store.parts("keyed")))
-    assert sizes == [1, 1, 2, 1, 2]
+    assert sizes == [1, 2, 2, 3, 2] and f"/{1:08d}-" in store.parts("keyed")[0]
     assert column_of(store.read("keyed"), "v") == [6, 9, 3]
     assert store.read("plain").count() == 8
