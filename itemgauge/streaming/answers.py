@@ -56,8 +56,6 @@ class MarkedAnswers(FeedJob):
     and after a restart are judged alike. Without a key for its question, an answer has null marks.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,

@@ -9,11 +9,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemgauge.schemas import ANSWER_FEED, require_columns
+from itemgauge.scratch import temporary_tables
 from itemgauge.sources import filesystem
 from itemgauge.sources.store import BatchStore, Resolve
 
@@ -47,23 +48,19 @@ def read_feed(spark: SparkSession, location: str, files_per_batch: int | None =
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
     """``feed_id`` and ``columns`` of the feed without redeliveries, however late they come."""
-    return first_occurrences(feed.select("feed_id", *columns), ["feed_id"])
+    return first_occurrences(feed.select("feed_id", *columns))
 
 
-def first_occurrences(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Each row of ``stream`` once, given that rows with the same ``key`` are copies.
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream``, in the micro-batch where it first occurs. Needs update mode.
 
-    Unlike an aggregate, a stream's deduplication combines nothing before its shuffle, and a row
-    with very many copies would swamp one task. So each task first drops the copies that it sees.
+    A stream's own deduplication combines nothing before its shuffle, so a row with very many copies
+    would swamp one task. An aggregate does combine them. It keeps the times of the first and the
+    latest batch that held a row, which Spark repeats when it replays a batch.
     """
-
-    # Nested, so that it is shipped by value and executors need only pyarrow.
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates(key)
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(stream.columns).agg(is_new).filter("_is_new").drop("_is_new")
 
 
 class FeedJob(ABC):
@@ -112,6 +109,7 @@ class FeedJob(ABC):
         self.start(feed).awaitTermination()
         return self.read()
 
+    @temporary_tables()
     def _process(self, changes: DataFrame, number: int) -> None:
         batch = f"stream-{number}"
         if self.store.has(batch):

@@ -1,8 +1,7 @@
 """Feed jobs that keep a running summary per question, user or hour.
 
-Each is one streaming aggregation, pre-aggregated within its batch, whose changed rows are upserted
-into the stored table. Counts only ever grow, so a key's current row is the one with the most rows
-behind it.
+The stream's only state tells new rows from redeliveries. Each micro-batch is reduced to one row of
+totals per changed key and upserted into the stored table, where it adds to that key's totals.
 """
 
 from abc import abstractmethod
@@ -11,111 +10,135 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.functions import times
+from itemgauge.functions.columns import as_rows
 from itemgauge.operators.activity import ATTENTIVE_SECONDS, add_segments
-from itemgauge.operators.duplicates import deduplicate
 from itemgauge.operators.voting import KEY
 from itemgauge.streaming.feed import FeedJob, first_deliveries, first_occurrences
 
 
 class SummaryJob(FeedJob):
-    """A feed job with a single keyed table."""
+    """A feed job with a single table of totals per key."""
+
+    keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output, keyed={"summary": self.current})
+        super().__init__(spark, output, keyed={"summary": self.combine})
 
     @abstractmethod
-    def current(self, versions: DataFrame) -> DataFrame:
-        """Reduce the stored versions of each key to its current row."""
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """Reduce one batch of new rows to a row of totals per key."""
 
-    def apply(self, batch: str, changes: DataFrame) -> None:
-        self.store.commit(batch, {"summary": changes})
+    def combine(self, totals: DataFrame) -> DataFrame:
+        """Add up each key's totals from several batches."""
+        return totals.groupBy(*self.keys).agg(*_sums(totals.drop(*self.keys)))
 
-    def read(self) -> DataFrame:
-        return self.store.read("summary")
+    def apply(self, batch: str, changes: DataFrame) -> None:
+        self.store.commit(batch, {"summary": self.totals(changes)})
 
 
 class QuestionStats(SummaryJob):
     """Per question: attempts, the answer that leads the vote, its share, and timing.
 
-    The state has a row per question and a row per question and answer. An answer can only take
-    the lead by gaining votes, so the leader is the best of all the tallies ever reported.
+    The table has a row for each question as a whole, and one for each of its answers.
     """
 
+    keys = ("question_id", "user_answer", "is_whole")
+
     def changes(self, feed: DataFrame) -> DataFrame:
         asked = feed.dropna(subset=["question_id"])
-        rows = first_deliveries(asked, "question_id", "user_answer", "user_id", "elapsed_time")
+        return first_deliveries(asked, "question_id", "user_answer", "user_id", "elapsed_time")
+
+    def totals(self, rows: DataFrame) -> DataFrame:
         levels = [["question_id"], ["question_id", "user_answer"]]
-        is_total, count = F.grouping("user_answer") == 1, F.count("*")
-        totals = F.struct(
-            count.alias("answers"),
-            F.count("user_id").alias("attempts"),
-            _mean_seconds().alias("avg_time"),
-            F.coalesce(F.stddev_samp("elapsed_time") / 1000, F.lit(0.0)).alias("time_std"),
-        )
-        standing = F.struct((-count).alias("minus_votes"), F.col("user_answer").alias("answer"))
         return rows.groupingSets(levels, "question_id", "user_answer").agg(
-            F.when(is_total, totals).alias("totals"),
-            F.when(F.isnotnull("user_answer"), standing).alias("leader"),
+            (F.grouping("user_answer") == 1).alias("is_whole"),
+            F.count("*").alias("answers"),
+            F.count("user_id").alias("attempts"),
+            *_time_totals(),
+            (F.var_pop("elapsed_time") * F.count("elapsed_time")).alias("squares"),
         )
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        by_question = versions.groupBy("question_id")
-        return by_question.agg(F.max("totals").alias("totals"), F.min("leader").alias("leader"))
+    def combine(self, totals: DataFrame) -> DataFrame:
+        """Squared deviations add up with those of the parts' means. A store has few parts."""
+        timed, milliseconds = F.col("timed"), F.col("milliseconds")
+        part = F.when(timed > 0, F.struct(timed, (milliseconds / timed).alias("mean")))
+        sums = _sums(totals.drop(*self.keys))
+        summed = totals.groupBy(*self.keys).agg(*sums, F.collect_list(part).alias("parts"))
 
-    def apply(self, batch: str, changes: DataFrame) -> None:
-        super().apply(batch, self.current(changes))
+        def add(squares: Column, one: Column) -> Column:
+            return squares + one.timed * F.pow(one["mean"] - milliseconds / timed, 2)
+
+        return summed.withColumn("squares", F.aggregate("parts", "squares", add)).drop("parts")
 
     def read(self) -> DataFrame:
+        vote = F.struct((-F.col("answers")).alias("minus_votes"), "user_answer")
+        questions = self.store.read("summary").groupBy("question_id")
+        summed = questions.agg(
+            F.min(F.when(F.isnotnull("user_answer"), vote)).alias("leader"),
+            F.max(F.when(F.col("is_whole"), F.struct("*"))).alias("whole"),
+        ).select("whole.*", "leader")
+        variance = F.try_divide("squares", F.col("timed") - 1)
         top_votes = F.coalesce(-F.col("leader.minus_votes"), F.lit(0))
-        return super().read().select(
+        return summed.select(
             "question_id",
-            "totals.attempts",
-            F.col("leader.answer").alias(KEY),
-            (top_votes / F.col("totals.answers")).alias("success_rate"),
-            "totals.avg_time",
-            "totals.time_std",
+            "attempts",
+            F.col("leader.user_answer").alias(KEY),
+            (top_votes / F.col("answers")).alias("success_rate"),
+            _mean_seconds(),
+            F.coalesce(F.sqrt(variance) / 1000, F.lit(0.0)).alias("time_std"),
         )
 
 
 class UserSegments(SummaryJob):
     """Per user: attentive answers, their mean seconds, and the segments that follow from them."""
 
+    keys = ("user_id",)
+
     def changes(self, feed: DataFrame) -> DataFrame:
         attentive = feed.filter(F.col("elapsed_time") <= ATTENTIVE_SECONDS * 1000)
-        rows = first_deliveries(attentive.dropna(subset=["user_id"]), "user_id", "elapsed_time")
-        measures = [F.count("*").alias("attempts"), _mean_seconds().alias("avg_time")]
-        return add_segments(rows.groupBy("user_id").agg(*measures))
+        return first_deliveries(attentive.dropna(subset=["user_id"]), "user_id", "elapsed_time")
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*_time_totals())
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        return deduplicate(versions, ["user_id"], keep="last", order_by=["attempts"])
+    def read(self) -> DataFrame:
+        users = self.store.read("summary")
+        return add_segments(users.select("user_id", users.timed.alias("attempts"), _mean_seconds()))
 
 
 class HourlyActivity(SummaryJob):
     """Per UTC clock hour of answering: answers, exactly counted users, and mean seconds.
 
-    Users are counted as first visits to an hour, each a state row of its own, so no state row
-    grows with the number of users.
+    Every delivery counts as an answer and as a user's visit to the hour. Each visit is a state row
+    of its own, so no state row grows with the number of users.
     """
 
+    keys = ("hour_start",)
+
     def changes(self, feed: DataFrame) -> DataFrame:
-        hour = times.hour_start(times.from_epoch(F.col("timestamp_ms")))
-        timed = feed.withColumn("hour_start", hour).dropna(subset=["hour_start"])
-        answers = first_deliveries(timed, "hour_start", "elapsed_time")
-        visit = ["hour_start", "user_id"]
-        visits = first_occurrences(timed.select(visit).dropna(), visit)
-        return (
-            answers.unionByName(visits, allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(
-                F.count("feed_id").alias("answers"),
-                F.count("user_id").alias("active_users"),
-                _mean_seconds().alias("avg_time"),
-            )
-        )
+        hour = times.hour_start(times.from_epoch(F.col("timestamp_ms"))).alias("hour_start")
+        answer = {"feed_id": feed.feed_id, "elapsed_time": feed.elapsed_time, "visitor": None}
+        visit = {"feed_id": None, "elapsed_time": None, "visitor": feed.user_id}
+        events = feed.select(hour, as_rows([answer, visit]))
+        return first_occurrences(events.dropna(subset=["hour_start"]))
 
-    def current(self, versions: DataFrame) -> DataFrame:
-        return deduplicate(versions, ["hour_start"], keep="last", order_by=["answers"])
+    def totals(self, rows: DataFrame) -> DataFrame:
+        counts = F.count("feed_id").alias("answers"), F.count("visitor").alias("active_users")
+        return rows.groupBy("hour_start").agg(*counts, *_time_totals())
+
+    def read(self) -> DataFrame:
+        hours = self.store.read("summary")
+        return hours.select("hour_start", "answers", "active_users", _mean_seconds())
+
+
+def _time_totals() -> list[Column]:
+    milliseconds = F.sum(F.col("elapsed_time").cast("double"))
+    return [F.count("elapsed_time").alias("timed"), milliseconds.alias("milliseconds")]
 
 
 def _mean_seconds() -> Column:
-    return F.avg("elapsed_time") / 1000
+    return (F.try_divide("milliseconds", "timed") / 1000).alias("avg_time")
+
+
+def _sums(totals: DataFrame) -> list[Column]:
+    return [F.sum(name).alias(name) for name in totals.columns]
