@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from itemgauge.functions import text
 from itemgauge.functions.columns import named, present
-from itemgauge.operators.quantiles import quantiles_of
+from itemgauge.operators.quantiles import quantile_by_counting, quantiles_of
 from itemgauge.schemas import require_columns, require_numeric, require_text
 
 
@@ -44,7 +44,11 @@ def keep_range(
 
 def trim_upper_tail(df: DataFrame, column: str, level: float = 0.99) -> DataFrame:
     """Keep the rows at or below the exact ``level`` quantile of ``column``."""
-    (cut,) = quantiles_of(df, column, [level])
+    require_numeric(df, [column])
+    if isinstance(df.schema[column].dataType, IntegralType):
+        cut = quantile_by_counting(df, column, level)
+    else:
+        (cut,) = quantiles_of(df, column, [level])
     return keep_range(df, column, high=cut)
 
 

@@ -5,15 +5,17 @@ Each operator treats the given ``columns``, by default every column that has a g
 
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from itemgauge.functions.columns import measured, named, present
-from itemgauge.operators.partitions import for_sketching, shuffle_partitions
+from itemgauge.operators.joins import attach
+from itemgauge.operators.ordering import slice_starts
+from itemgauge.operators.partitions import shuffle_partitions
 from itemgauge.operators.quantiles import Quantile, median, summarize
 from itemgauge.schemas import ROW_ID, numeric_columns, require_columns, require_numeric
 
@@ -49,12 +51,14 @@ def fill_mode(df: DataFrame, columns: Columns = None) -> DataFrame:
 def fill_constant(df: DataFrame, columns: Columns = None, value: float | str = 0) -> DataFrame:
     """Fill columns of any type with one value, converted to each column's type.
 
-    A value with a fraction is not cut; it turns the numeric columns into doubles instead.
+    A value with a fraction is not cut; it turns the numeric columns into doubles instead. A
+    number counts days since 1970 in a date and seconds in a timestamp. A struct gets the value in
+    every field, and an array or a map as its only entry.
     """
     columns = _chosen(df, columns)
     if isinstance(value, float) and not value.is_integer():
         df = df.withColumns({n: measured(df, n) for n in numeric_columns(df) if n in columns})
-    return _fill_typed(df, dict.fromkeys(columns, value))
+    return _fill_typed(df, {name: _as_type(value, df.schema[name].dataType) for name in columns})
 
 
 def fill_forward(df: DataFrame, columns: Columns = None, order_by: str = ROW_ID) -> DataFrame:
@@ -97,6 +101,24 @@ def _fill_typed(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     )
 
 
+def _as_type(value: float | str, kind: T.DataType) -> Column:
+    """``value`` in a form that can be cast to ``kind``."""
+    is_number = not isinstance(value, str)
+    if isinstance(kind, T.DateType) and is_number:
+        return F.date_from_unix_date(F.lit(math.floor(value)))
+    if isinstance(kind, T.TimestampNTZType) and is_number:
+        return F.lit((datetime(1970, 1, 1) + timedelta(seconds=value)).isoformat())
+    if isinstance(kind, T.BinaryType):
+        return F.lit(str(value))
+    if isinstance(kind, T.ArrayType):
+        return F.array(_as_type(value, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.create_map(_as_type(value, kind.keyType), _as_type(value, kind.valueType))
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_as_type(value, field.dataType) for field in kind])
+    return F.lit(value)
+
+
 def _carry(df: DataFrame, columns: Columns, order_by: str, descending: bool) -> DataFrame:
     """Fill along the unique, numeric ``order_by`` column with a single shuffle of the table.
 
@@ -122,29 +144,28 @@ def _carry(df: DataFrame, columns: Columns, order_by: str, descending: bool) ->
         .orderBy(order.desc() if descending else order)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    within = stretched.repartitionById(shuffle_partitions(df), "_stretch").withColumns(
+        {name: F.last(value, ignorenulls=True).over(so_far) for name, value in zip(columns, values)}
+    )
     return (
-        stretched.repartitionById(shuffle_partitions(df), "_stretch")
-        .withColumns({n: F.last(v, ignorenulls=True).over(so_far) for n, v in zip(columns, values)})
-        .join(F.broadcast(_handed_on(last_values)), "_stretch", "left")
+        attach(within, _handed_on(last_values), ["_stretch"])
         .withColumns({n: F.coalesce(named(n), f"_handed{i}") for i, n in enumerate(columns)})
         .select(*map(named, df.columns))
     )
 
 
 def _with_stretch(df: DataFrame, order_by: str, descending: bool) -> DataFrame:
-    count = shuffle_partitions(df)
     position = named(order_by).cast("double")
     df = df.withColumn("_position", -position if descending else position)
-    levels = [i / count for i in range(1, count)]
-    cuts = for_sketching(df).approxQuantile("_position", levels, relativeError=0.1 / count)
-    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    cuts = slice_starts(df, "_position", shuffle_partitions(df))[1:]
+    splits = [-math.inf, *(list(filter(math.isfinite, cuts)) or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(df)
     return bucketed.withColumn("_stretch", F.col("_bucket").cast("int"))
 
 
 def _handed_on(last_values: DataFrame) -> DataFrame:
-    """For each stretch the last values before it. The number of stretches bounds both tables."""
-    table = last_values.toArrow().sort_by("_stretch")
-    handed = {name: pc.fill_null_forward(table[name])[:-1] for name in table.column_names[1:]}
-    shifted = pa.table({"_stretch": table["_stretch"][1:], **handed})
-    return last_values.sparkSession.createDataFrame(shifted, last_values.schema)
+    """For each stretch the last values before it. The window spans one row per partition."""
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return last_values.withColumns(
+        {name: F.last(name, ignorenulls=True).over(earlier) for name in last_values.columns[1:]}
+    )

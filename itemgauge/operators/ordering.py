@@ -20,6 +20,7 @@ SortKeys = Sequence[str | Column]
 
 # ``monotonically_increasing_id`` keeps a row's number within its partition in these low bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_PROBES_PER_SLICE = 100
 
 
 def number_rows(df: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
@@ -79,6 +80,18 @@ def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
     return attach(rows, shifts, list(split), "inner").select(number, *map(named, df.columns))
 
 
+def slice_starts(df: DataFrame, column: str, slices: int) -> list:
+    """The lowest value of ``column`` in each of up to so many slices of about equal size.
+
+    A thin probe of the column is sliced on the cluster, and one value per slice is fetched. The
+    probe decides where the slices meet, and so the sizes of tasks, but never a result.
+    """
+    fraction = min(1.0, _PROBES_PER_SLICE * slices / max(df.count(), 1))
+    probe = df.select(named(column).alias("value")).sample(fraction=fraction, seed=0).dropna()
+    sliced = probe.repartitionByRange(slices, "value").withColumn("slice", F.spark_partition_id())
+    return sorted({start for _, start in sliced.groupBy("slice").agg(F.min("value")).collect()})
+
+
 def top_rows(df: DataFrame, score: str, tie_break: str, n: int) -> DataFrame:
     """The ``n`` rows with the highest ``score``, led by ``place``; ties go to the smaller key."""
     best = df.orderBy(named(score).desc(), named(tie_break)).limit(n)

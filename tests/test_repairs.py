@@ -1,6 +1,7 @@
 """Duplicates, gaps, outliers and conversions on arbitrary tables."""
 
 import math
+from datetime import date, datetime
 import random
 
 import pandas as pd
@@ -135,3 +136,11 @@ def test_column_names_may_hold_dots_spaces_and_backticks(table):
 def test_mistakes_are_named(values, attempt, error, message):
     with pytest.raises(error, match=message):
         attempt(values(["text"], "string"))
+
+
+def test_a_constant_fills_columns_of_any_type(spark):
+    kinds = "date timestamp timestamp_ntz boolean binary array<int> struct<d:date>".split()
+    gaps = spark.range(1).selectExpr([f"NULL::{kind} AS c{i}" for i, kind in enumerate(kinds)])
+    day, second = date(1970, 1, 2), datetime(1970, 1, 1, 0, 0, 1)
+    filled = imputation.fill_constant(gaps, value=1)
+    assert rows_of(filled) == [(day, second, second, True, b"1", [1], {"d": day})]
