@@ -18,7 +18,6 @@ from itemgauge.schemas import choose_numeric, numeric_columns, require_numeric
 from itemgauge.scratch import materialize
 
 METHODS = ("pearson", "spearman", "kendall")
-DEFAULT_COLUMN_COUNT = 6
 
 # Distinct points that one task compares in memory for Kendall's coefficient.
 SLAB_POINTS = 100_000
@@ -31,14 +30,15 @@ def correlation_matrix(
     *,
     slab_points: int = SLAB_POINTS,
 ) -> DataFrame:
-    """One row per ordered pair of ``columns`` (default: the first six numeric ones).
+    """One row per ordered pair of ``columns`` (default: all numeric ones but the ``*_id``).
 
     A pair uses the rows where both values are finite. Spearman ranks within those rows, ties
     sharing their average rank; Kendall is tau-b. All three are exact, and null where either side
     is constant.
     """
     require_choice("correlation method", method, METHODS)
-    columns = choose_numeric(df, columns or numeric_columns(df)[:DEFAULT_COLUMN_COUNT])
+    measurements = [name for name in numeric_columns(df) if not name.endswith("_id")]
+    columns = choose_numeric(df, columns or measurements)
     pairs = list(combinations_with_replacement(columns, 2))
     values = {name: measured(df, name) for name in columns}
     points = df.select(

@@ -131,3 +131,9 @@ def test_estimated_distinct_counts_are_close(spark, bank):
         present = log[name].drop_null()
         assert (count, missing) == (len(present), log[name].null_count)
         assert estimate == pytest.approx(len(present.unique()), rel=0.03)
+
+
+def test_correlations_cover_all_measurements_but_no_ids(table):
+    names = [f"m{number}" for number in range(7)]
+    df = table(", ".join(f"{name} long" for name in ["sitting_id", *names]), [[1] * 8, [2] * 8])
+    assert {row.column_x for row in correlation_matrix(df).collect()} == set(names)
