@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs milliseconds per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With per-session class loaders, executors ask for every class that generated code might mean.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs repeat their plans batch after batch, and need more compiled stages than the usual 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
