@@ -11,7 +11,8 @@
    decides the links. A large neighbourhood is split into tiles of bounded size. A first sweep
    connects its bulk in linear work; only nodes left outside the bulk then meet all the others.
 
-Tasks emit spanning edges and never pairs, and no partner or candidate is capped.
+Tasks emit spanning edges and never pairs, and no partner or candidate is capped. An aggregate is
+stored before it is joined back to its rows, since only then can Spark split that join's hot keys.
 """
 
 from dataclasses import dataclass
@@ -91,10 +92,10 @@ def _classify(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> Data
     members = materialize(_with_full_sets(docs, nodes.join(neighbourhoods, "node"), similarity))
     components = _verified_components(members, similarity, sizes)
 
-    placed = nodes.join(components, "node", "left")
-    placed = placed.select(*_SET, "first", F.coalesce("component", "node").alias("component"))
-    heads = placed.groupBy("component").agg(F.min("first").alias("head"))
-    classes = placed.join(heads, "component").select(*_SET, "head")
+    linked = components.join(nodes.select("node", "first"), "node")
+    heads = materialize(linked.groupBy("component").agg(F.min("first").alias("head")))
+    classes = nodes.join(components.join(heads, "component"), "node", "left")
+    classes = classes.select(*_SET, F.coalesce("head", "first").alias("head"))
     head = F.coalesce("head", itself)
     return rows.join(classes, _SET, "left").select(
         "doc_id",
@@ -125,7 +126,7 @@ def _candidate_edges(nodes: DataFrame, similarity: Similarity, sizes: TaskSizes)
     lists = postings.groupBy("value").agg(
         F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("tile")
     )
-    shared = postings.join(lists.filter(F.col("length") > 1), "value")
+    shared = postings.join(materialize(lists.filter(F.col("length") > 1)), "value")
     by_rarity = F.sort_array(F.collect_list(F.struct("length", "tile")))
     ranked = shared.groupBy("node", "needed").agg(by_rarity.alias("lists"))
     # The rarest of the values that two nodes share has at least needed - 1 others after it.
@@ -156,7 +157,7 @@ def _verified_components(members: DataFrame, similarity: Similarity, sizes: Task
     load = F.greatest(F.lit(1 / sizes.block_nodes), F.col("n_shingles") / sizes.block_shingles)
     share = F.least(load, F.lit(1.0)).cast("decimal(10, 9)")
     loads = members.select("node", "neighbourhood", share.alias("load"))
-    blocks = materialize(_block_counts(loads, "blocks"))
+    blocks = _block_counts(loads, "blocks")
     dealt = loads.join(blocks, "neighbourhood")
 
     # A split neighbourhood is dealt out twice, so that its blocks overlap and their links join up.
@@ -177,7 +178,7 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
     """Tiles in which each node outside its neighbourhood's largest component meets every node."""
     component_sizes = members.groupBy("neighbourhood", "label").count()
     largest = F.max(F.struct("count", "label")).label
-    bulks = component_sizes.groupBy("neighbourhood").agg(largest.alias("bulk"))
+    bulks = materialize(component_sizes.groupBy("neighbourhood").agg(largest.alias("bulk")))
     members, is_stray = members.join(bulks, "neighbourhood"), F.col("label") != F.col("bulk")
     members = members.join(_block_counts(members.filter(is_stray), "stray_blocks"), "neighbourhood")
 
@@ -196,7 +197,8 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).cast("long").alias(name))
+    count = F.ceil(F.sum("load")).cast("long").alias(name)
+    return materialize(members.groupBy("neighbourhood").agg(count))
 
 
 def _block(deal: Column, count: str) -> Column:
