@@ -8,6 +8,7 @@ hands the states down depth first, and reads each word's tokens off the path. No
 
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame
 from itemgauge.llm.arrays import from_lists, from_strings, to_binaries, to_lists
 from itemgauge.llm.documents import Columns, map_column, texts
 from itemgauge.llm.pretokens import BYTE_SPELLINGS, Splitter, read_tokenizer, special_tokens
+from itemgauge.llm.word_cache import WordCache
 from itemgauge.llm.workers import per_worker
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 
-_CACHED_BYTES = 64
 _WORD_END = -1
 
 
@@ -61,7 +62,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 class Codec:
     """Encodes and decodes the batches of one worker."""
 
-    def __init__(self, description: dict[str, Any]):
+    def __init__(self, description: dict[str, Any], cached_words: int = CACHED_WORDS):
         vocabulary = description["model"]["vocab"]
         to_bytes = {spelling: byte for byte, spelling in BYTE_SPELLINGS.items()}
         pieces = {no: name.translate(to_bytes).encode("latin-1") for name, no in vocabulary.items()}
@@ -70,13 +71,14 @@ class Codec:
         self._splitter = Splitter(self._specials)
         pieces |= {no: piece for piece, no in self._specials.items()}
         self._pieces = pa.array([pieces.get(no, b"") for no in range(max(pieces) + 2)])
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = WordCache(cached_words)
 
     def encode(self, chunk: pa.Array) -> pa.Array:
         """A list of token ids for each text."""
         data, offsets, firsts = self._splitter.cut(chunk)
         words = to_binaries(data, offsets).dictionary_encode()
-        packed, ends = from_strings(self._encodings(words.dictionary).take(words.indices))
+        encodings = self._cache.fetch(words.dictionary, self._encode_words)
+        packed, ends = from_strings(encodings.take(words.indices))
         return to_lists(packed.view(np.int32), ends[firsts] // 4)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -88,20 +90,13 @@ class Codec:
         spelled = to_binaries(data, ends[firsts]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    def _encodings(self, distinct: pa.Array) -> pa.Array:
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct word, packed as 32-bit numbers."""
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
         words = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._cache.get, words))
-        new = {words[place]: place for place, ids in enumerate(packed) if ids is None}
-        for word in new.keys() & self._specials.keys():
-            packed[new.pop(word)] = array("i", [self._specials[word]]).tobytes()
-        for word, ids in _walk(_trie(new), self._merges):
-            packed[new[word]] = array("i", ids).tobytes()
-            if len(word) <= _CACHED_BYTES:
-                self._cache[word] = packed[new[word]]
-        return pa.array(packed, pa.large_binary())
+        walked = _walk(_trie(words), self._merges)
+        specials = ((piece, [number]) for piece, number in self._specials.items())
+        packed = {word: array("i", ids).tobytes() for word, ids in chain(walked, specials)}
+        return pa.array(map(packed.get, words), pa.large_binary())
 
 
 class _Merges:

@@ -49,15 +49,20 @@ class Words:
         return to_binaries(letters, offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, made of all its bytes, eight at a time."""
-        sizes = self.ends - self.starts
-        hashes = mix(leading_bytes(self.data, self.starts, sizes) + sizes.view(np.uint64) * GOLDEN)
-        long = np.flatnonzero(sizes > 8)
-        more = (sizes[long] - 1) >> 3
-        word, skipped = np.repeat(long, more), ranges(1, more) << 3
-        pieces = leading_bytes(self.data, self.starts[word] + skipped, sizes[word] - skipped)
-        np.add.at(hashes, word, mix(pieces - skipped.view(np.uint64) * GOLDEN))
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_spans(self.data, self.starts, self.ends)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``, made of all its bytes, eight at a time."""
+    sizes = ends - starts
+    hashes = mix(leading_bytes(data, starts, sizes) + sizes.view(np.uint64) * GOLDEN)
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) >> 3
+    word, skipped = np.repeat(long, more), ranges(1, more) << 3
+    pieces = leading_bytes(data, starts[word] + skipped, sizes[word] - skipped)
+    np.add.at(hashes, word, mix(pieces - skipped.view(np.uint64) * GOLDEN))
+    return hashes
 
 
 def split_words(texts: pa.Array, rule: bytes) -> Words:

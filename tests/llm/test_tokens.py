@@ -34,7 +34,8 @@ def encoded_rows(library_ids):
 
 @pytest.fixture(scope="module")
 def codec():
-    return bpe.Codec(read_tokenizer())
+    """With a cache so small that words collide in it, and that it is often full."""
+    return bpe.Codec(read_tokenizer(), cached_words=60)
 
 
 @settings(max_examples=400, deadline=None, database=None)
