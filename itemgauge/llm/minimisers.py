@@ -10,9 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from itemgauge.llm.arrays import from_lists, from_strings, opens_run, owners, ranges, to_binaries
+from itemgauge.llm.arrays import (
+    from_lists,
+    from_strings,
+    opens_run,
+    owners,
+    ranges,
+    to_binaries,
+    to_lists,
+)
 from itemgauge.llm.documents import KEY, Columns
-from itemgauge.llm.words import VERBATIM, split_words, word_grams
+from itemgauge.llm.words import VERBATIM, Words, split_words, word_grams
 
 _POSITION = np.uint64(0xFFFFFFFF)
 
@@ -52,8 +60,9 @@ class Minimisers:
 
         Words are non-zero 32-bit hashes, counted outwards from the n-gram; zeros fill the rest.
         """
-        hashes, keys, base, (gram, position, first, count) = _listed_suffixes(chunk)
-        codes = (hashes >> 32).astype(np.uint32) | 1
+        words, text, (gram, position, first, count) = _listed_suffixes(chunk)
+        base, keys = words.offsets[text], chunk.select(KEY).take(text).columns
+        codes = (words.hashes() >> 32).astype(np.uint32) | 1
         outwards, here = np.arange(self.reach), (base + position)[:, None]
         before, after = here - 1 - outwards, here + self.gram + outwards
         start = (base + first)[:, None]
@@ -63,11 +72,15 @@ class Minimisers:
         return *keys, gram, position, _to_rows(left), _to_rows(right)
 
     def extensions(self, chunk: pa.RecordBatch) -> Columns:
-        """Every window around a listed suffix: ``KEY``, the hash of its words, and its start."""
-        hashes, keys, base, (_, _, first, count) = _listed_suffixes(chunk)
-        suffix = np.repeat(np.arange(len(first)), count)
-        windows = word_grams(hashes, self.window)[ranges(base + first, count)]
-        return *(key.take(suffix) for key in keys), windows.view(np.int64), ranges(first, count)
+        """A document's distinct windows around listed suffixes: ``KEY``, hash, and all starts."""
+        words, text, (_, _, first, count) = _listed_suffixes(chunk)
+        text, start = np.repeat(text, count), ranges(first, count)
+        hashes = word_grams(words.hashes(), self.window)[words.offsets[text] + start]
+        order = np.lexsort((start, hashes, text))
+        runs = np.flatnonzero(opens_run(text[order]) | opens_run(hashes[order]))
+        keys = chunk.select(KEY).take(text[order[runs]]).columns
+        starts = to_lists(start[order], np.append(runs, len(order)))
+        return *keys, hashes[order[runs]].view(np.int64), starts
 
     def compare(self, suffixes: pa.RecordBatch) -> Columns:
         """Sort whole groups of ``surroundings``, compare neighbours, and extend the matches.
@@ -75,7 +88,7 @@ class Minimisers:
         One sort by the words to the right and one by the words to the left give how far each suffix
         agrees with its neighbour in either direction. Suffixes share a window if they are in one
         run of neighbours on both sides, for some way of dividing the window between the sides.
-        Returns ``KEY``, a span of words, and whether an earlier document (or only a later one) has
+        Returns ``KEY``, a run of windows, and whether an earlier document (or only a later one) has
         it too.
         """
         suffixes = suffixes.sort_by([(name, "ascending") for name in KEY])
@@ -96,9 +109,8 @@ class Minimisers:
                 furthest[kind, found] = to_left
 
         kind, found = np.nonzero(furthest >= 0)
-        start = position[found] - furthest[kind, found]
-        end = position[found] - nearest[kind, found] + self.window
-        return *suffixes.select(KEY).take(found).columns, start, end, kind == 1
+        first, last = (position[found] - side[kind, found] for side in (furthest, nearest))
+        return *suffixes.select(KEY).take(found).columns, first, last - first + 1, kind == 1
 
 
 class _SortedSide:
@@ -119,13 +131,11 @@ class _SortedSide:
         return runs
 
 
-def _listed_suffixes(chunk: pa.RecordBatch) -> tuple[np.ndarray, Columns, np.ndarray, Columns]:
-    """All word hashes; and per suffix its document's key, first word, and the suffix's fields."""
-    words = split_words(chunk["text"], VERBATIM)
+def _listed_suffixes(chunk: pa.RecordBatch) -> tuple[Words, np.ndarray, Columns]:
+    """The chunk's words; and for each suffix that it lists, the text's number and its fields."""
     suffixes, offsets = from_lists(chunk["suffixes"])
-    text = owners(offsets)
     fields = [field.to_numpy() for field in suffixes.flatten()]
-    return words.hashes(), chunk.select(KEY).take(text).columns, words.offsets[text], fields
+    return split_words(chunk["text"], VERBATIM), owners(offsets), fields
 
 
 def _to_rows(words: np.ndarray) -> pa.Array:

@@ -5,15 +5,16 @@
 2. The rest are given the words around them and are sorted. Comparing neighbours and extending the
    matches to left and right finds every window that two documents share (``minimisers``).
 3. Suffixes that begin like very many others would crowd one task. They are extended first and
-   matched by the hash of each extension, which combines before the shuffle and finds the same.
+   grouped by the hash of each extension, which combines before the shuffle and finds the same.
 4. Each document's windows are merged into passages, and the later copies are cut out of the text.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +35,7 @@ from itemgauge.scratch import materialize, materialize_result
 
 _KEY = "id_order long, text_hash long"
 _SUFFIX = "gram long, position int, first_window int, n_windows int"
-_SPAN = "start int, end int, is_copy boolean"
+_MATCH = "first_window int, n_windows int, is_copy boolean"
 _PASSAGES = "array<struct<start: long, length: long>>"
 _RESULT = (
     f"n_words long, n_repeated long, repeated {_PASSAGES}, n_removed long, removed {_PASSAGES}, "
@@ -74,14 +75,16 @@ def remove_repeated_passages(
     sparse_array = of_suffixes(
         False, minimisers.surroundings, "gram long, position int, left binary, right binary"
     )
-    spans = map_groups(sparse_array, "gram", minimisers.compare, f"{_KEY}, {_SPAN}")
-    windows = of_suffixes(True, minimisers.extensions, "words long, start int")
-    spans = spans.unionByName(_shared_windows(windows, min_words))
-
-    listed = F.collect_set(F.struct("start", "end", "is_copy")).alias("spans")
-    marked = rows.join(spans.groupBy(*KEY).agg(listed), list(KEY), "left")
+    matches = map_groups(sparse_array, "gram", minimisers.compare, f"{_KEY}, {_MATCH}")
+    mark = _mark(matches.first_window, matches.n_windows, 1, matches.is_copy.cast("int"))
+    marks = matches.select(*KEY, F.array(mark).alias("marks"))
+    windows = of_suffixes(True, minimisers.extensions, "words long, starts array<int>")
+    marks = marks.union(_crowded_marks(shared.filter("crowded"), windows))
+
+    listed = marks.groupBy(*KEY).agg(F.flatten(F.collect_set("marks")).alias("marks"))
+    marked = rows.join(listed, list(KEY), "left")
     layout = StructType([rows.schema["doc_id"], *StructType.fromDDL(_RESULT)])
-    return _by_chunk(marked, _cut_out, layout)
+    return _by_chunk(marked, partial(_cut_out, min_words=min_words), layout)
 
 
 def _by_chunk(
@@ -96,48 +99,59 @@ def _by_chunk(
 def _shared_suffixes(rows: DataFrame, minimisers: Minimisers, crowd: int) -> DataFrame:
     """Per document, its retained suffixes that begin like another one, the crowded ones apart."""
     suffixes = materialize(_by_chunk(rows, minimisers.select, f"{_KEY}, {_SUFFIX}"))
-    counts = suffixes.groupBy("gram").count().filter(F.col("count") > 1)
+    # Stored, because Spark cannot split the hot keys of a join that follows an aggregate directly.
+    counts = materialize(suffixes.groupBy("gram").count().filter(F.col("count") > 1))
     listed = F.collect_set(F.struct(*StructType.fromDDL(_SUFFIX).names)).alias("suffixes")
     crowded = (F.col("count") > crowd).alias("crowded")
     return suffixes.join(counts, "gram").groupBy(*KEY, crowded).agg(listed)
 
 
-def _shared_windows(windows: DataFrame, min_words: int) -> DataFrame:
-    document = F.struct(*KEY)
-    extremes = F.min(document).alias("first"), F.max(document).alias("last")
-    holders = windows.groupBy("words").agg(*extremes)
-    return windows.join(holders.filter(F.col("first") != F.col("last")), "words").select(
-        *KEY,
-        "start",
-        (F.col("start") + min_words).alias("end"),
-        (document != F.col("first")).alias("is_copy"),
+def _mark(
+    first: Column, count: Column | int, repeated: Column | int, copied: Column | int
+) -> Column:
+    """Votes for a run of windows. A window is repeated, or a copy, if its votes sum above zero."""
+    votes = {"first": first, "count": count, "repeated": repeated, "copied": copied}
+    return F.struct(*(F.lit(value).alias(name) for name, value in votes.items()))
+
+
+def _crowded_marks(crowded: DataFrame, windows: DataFrame) -> DataFrame:
+    """Presume every window of a crowded suffix a copy, and take that back for its first document.
+
+    So a window needs no join to its occurrences, and costs one row however many documents share it.
+    """
+    presumed = F.transform("suffixes", lambda one: _mark(one.first_window, one.n_windows, 1, 1))
+    firsts = windows.groupBy("words").agg(
+        F.min(F.struct(*KEY, "starts")).alias("first"), F.max(F.struct(*KEY)).alias("last")
     )
+    is_alone = (F.struct(*KEY) == F.col("last")).cast("int")
+    retracted = F.transform("starts", lambda start: _mark(start, 1, -is_alone, -1))
+    retractions = firsts.select("first.*", "last").select(*KEY, retracted)
+    return crowded.select(*KEY, presumed).union(retractions)
 
 
-def _cut_out(chunk: pa.RecordBatch) -> Columns:
+def _cut_out(chunk: pa.RecordBatch, min_words: int) -> Columns:
     words = split_words(chunk["text"], VERBATIM)
-    spans, offsets = from_lists(chunk["spans"])
-    start, end, is_copy = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
-    text = owners(offsets)
+    marks, offsets = from_lists(chunk["marks"])
+    first, count, repeated, copied = (field.to_numpy() for field in marks.flatten())
+    windows = ranges(words.offsets[owners(offsets)] + first, count)
+
+    def passages(votes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, first word and end of each run of voted windows that touch or overlap."""
+        voted = np.flatnonzero(np.bincount(windows, np.repeat(votes, count)) > 0)
+        text = np.searchsorted(words.offsets, voted, "right") - 1
+        opens = opens_run(text) | (np.diff(voted, prepend=0) > min_words)
+        start = voted - words.offsets[text]
+        return text[opens], start[opens], start[np.roll(opens, -1)] + min_words
 
     def described(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> Columns:
         firsts = np.searchsorted(text, np.arange(len(offsets)))
         totals = np.diff(offsets_of(end - start)[firsts])
         return totals, to_struct_lists(firsts, start=start, length=end - start)
 
-    repeated = _merge_spans(text, start, end)
-    removed = text, start, end = _merge_spans(text[is_copy], start[is_copy], end[is_copy])
+    shared = passages(repeated)
+    removed = text, start, end = passages(copied)
     first_byte = words.starts[words.offsets[text] + start]
     gone = ranges(first_byte, words.ends[words.offsets[text] + end - 1] - first_byte)
     data, bounds = from_strings(chunk["text"])
     rest = to_binaries(np.delete(data, gone), bounds - np.searchsorted(gone, bounds))
-    return chunk["doc_id"], words.counts, *described(*repeated), *described(*removed), rest
-
-
-def _merge_spans(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Spans of one text that touch or overlap as one, in order."""
-    order = np.lexsort((start, text))
-    text, start = text[order], start[order]
-    reach = np.maximum.accumulate(text << 32 | end[order]) & 0xFFFFFFFF
-    opens = opens_run(text) | (start > np.roll(reach, 1))
-    return text[opens], start[opens], reach[np.roll(opens, -1)]
+    return chunk["doc_id"], words.counts, *described(*shared), *described(*removed), rest
