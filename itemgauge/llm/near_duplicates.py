@@ -82,7 +82,7 @@ def drop_near_duplicates(
 
 
 def _classify(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    layout = "n_shingles long, digest_low long, digest_high long, sketch array<int>"
+    layout = "n_shingles long, digest_low long, digest_high long, sketch array<long>"
     rows = materialize(map_column(keyed_texts(docs), similarity.summarize, layout))
     itself = F.struct(*KEY, "doc_id")
     nodes = materialize(_distinct_sets(rows.withColumn("first", itself), similarity))
@@ -148,7 +148,7 @@ def _with_full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -
 
     wanted = nodes.select("first.*", "node", "neighbourhood", "n_shingles", "needed").drop("doc_id")
     found = attach(keyed_texts(docs), wanted, KEY, "inner").drop("doc_id", *KEY).distinct()
-    return map_column(found, sketch_and_set, "sketch array<int>, shingles array<long>")
+    return map_column(found, sketch_and_set, "sketch array<long>, shingles array<long>")
 
 
 def _verified_components(members: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:

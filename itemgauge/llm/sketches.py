@@ -11,6 +11,7 @@ from itemgauge.llm.components import unite
 from itemgauge.llm.documents import Columns
 from itemgauge.llm.words import FOLDED, split_words, word_grams
 
+# The inverted lists of a whole corpus need all 63 bits of a hash. Between two sketches, these do.
 _VALUE_BITS = 31
 
 
@@ -58,10 +59,9 @@ class Similarity:
         return np.diff(offsets), *digests, self.sketches(hashes, offsets)
 
     def sketches(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The leading bits of each set's smallest hashes."""
+        """Each set's smallest hashes."""
         sizes = np.minimum(np.diff(offsets), self.sketch_size)
-        smallest = hashes[ranges(offsets[:-1], sizes)]
-        return to_lists(smallest >> (63 - _VALUE_BITS), offsets_of(sizes))
+        return to_lists(hashes[ranges(offsets[:-1], sizes)], offsets_of(sizes))
 
     def needed_overlaps(self) -> np.ndarray:
         """By set size: how many of a union's smallest hashes a linked pair is sure to share.
@@ -123,7 +123,7 @@ def _as_matrix(sketches: pa.Array, width: int) -> np.ndarray:
     """One row per sketch. Short ones are filled up with large numbers that are all different."""
     values, offsets = from_lists(sketches)
     matrix = np.arange(len(sketches) * width, dtype=np.uint32).reshape(-1, width) | 1 << _VALUE_BITS
-    matrix[owners(offsets), ranges(0, np.diff(offsets))] = values.to_numpy()
+    matrix[owners(offsets), ranges(0, np.diff(offsets))] = values.to_numpy() >> (63 - _VALUE_BITS)
     return matrix
 
 
