@@ -6,6 +6,7 @@ the columns that they were given, whatever those are called. Null and empty text
 and end as no tokens, rows that repeat id and text end as one, and no rows give no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from itemgauge.llm.decontamination import drop_contaminated
 from itemgauge.llm.near_duplicates import drop_near_duplicates
 from itemgauge.llm.queries import toxicity_model
 from itemgauge.llm.secret_examples import starter_findings
-from itemgauge.llm.secret_scan import fit_secret_filter, mask_secrets
+from itemgauge.llm.secret_scan import MASK, fit_secret_filter, mask_secrets
 from itemgauge.llm.toxicity import drop_toxic
 from itemgauge.scratch import materialize_result, release
-from itemgauge.sources.tables import read_table
+from itemgauge.session import build_session
+from itemgauge.sources.tables import read_table, write_parquet
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in the texts and bring ``n_chars`` up to date. Every document stays."""
     masked = mask_secrets(docs, fit_secret_filter(starter_findings(spark)), path="source")
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    new_length = F.when(F.col("text").contains(MASK), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
         release(given)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the tokens, as Parquet")
+    arguments = parser.parse_args()
+    write_parquet(run(build_session(), arguments.source), arguments.output)
