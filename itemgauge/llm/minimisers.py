@@ -2,7 +2,8 @@
 
 A window is a run of words of the length that a repeat must have. Its minimiser is the position of
 its short word n-gram with the smallest hash. That depends on the window's words alone, so equal
-windows retain a suffix at the same place, and the two suffixes begin with the same n-gram.
+windows retain a suffix at the same place, and the two suffixes begin with the same n-gram. A
+suffix's context is the stretch of words that all its windows cover.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from itemgauge.llm.arrays import (
+    GOLDEN,
     from_lists,
     from_strings,
     opens_run,
@@ -38,7 +40,7 @@ class Minimisers:
         return self.window - self.gram
 
     def select(self, chunk: pa.RecordBatch) -> Columns:
-        """Per retained suffix: ``KEY``, its n-gram's hash, its position, and its windows."""
+        """Per retained suffix: ``KEY``, hashes of its context and n-gram, position, and windows."""
         words = split_words(chunk["text"], VERBATIM)
         grams = word_grams(words.hashes(), self.gram)
         # The position in the low bits sends ties to the left; doubling gives the sliding minimum.
@@ -53,14 +55,19 @@ class Minimisers:
         text = np.searchsorted(words.offsets, position, "right") - 1
         base, keys = words.offsets[text], chunk.select(KEY).take(text).columns
         count = np.diff(runs, append=len(windows))
-        return *keys, grams[position].view(np.int64), position - base, first - base, count
+        # Every so many n-grams, up to the last, together spell the whole context.
+        context = count.astype(np.uint64)
+        for shift in range(0, 2 * self.reach + self.gram, self.gram):
+            context = context * GOLDEN + grams[first + np.minimum(shift, count - 1 + self.reach)]
+        hashes = context.view(np.int64), grams[position].view(np.int64)
+        return *keys, *hashes, position - base, first - base, count
 
     def surroundings(self, chunk: pa.RecordBatch) -> Columns:
-        """Per listed suffix: ``KEY``, n-gram, position, and its windows' words to left and right.
+        """Per listed suffix: ``KEY``, n-gram, position, ``has_copy``, its context left and right.
 
         Words are non-zero 32-bit hashes, counted outwards from the n-gram; zeros fill the rest.
         """
-        words, text, (gram, position, first, count) = _listed_suffixes(chunk)
+        words, text, (gram, position, first, count, has_copy) = _listed_suffixes(chunk)
         base, keys = words.offsets[text], chunk.select(KEY).take(text).columns
         codes = (words.hashes() >> 32).astype(np.uint32) | 1
         outwards, here = np.arange(self.reach), (base + position)[:, None]
@@ -69,18 +76,19 @@ class Minimisers:
         end = start + count[:, None] - 1 + self.window
         left = codes.take(before, mode="clip") * (before >= start)
         right = codes.take(after, mode="clip") * (after < end)
-        return *keys, gram, position, _to_rows(left), _to_rows(right)
+        return *keys, gram, position, has_copy, _to_rows(left), _to_rows(right)
 
     def extensions(self, chunk: pa.RecordBatch) -> Columns:
-        """A document's distinct windows around listed suffixes: ``KEY``, hash, and all starts."""
-        words, text, (_, _, first, count) = _listed_suffixes(chunk)
+        """A text's distinct windows around listed suffixes: ``KEY``, hash, starts, ``has_copy``."""
+        words, text, (_, _, first, count, has_copy) = _listed_suffixes(chunk)
         text, start = np.repeat(text, count), ranges(first, count)
         hashes = word_grams(words.hashes(), self.window)[words.offsets[text] + start]
         order = np.lexsort((start, hashes, text))
         runs = np.flatnonzero(opens_run(text[order]) | opens_run(hashes[order]))
         keys = chunk.select(KEY).take(text[order[runs]]).columns
         starts = to_lists(start[order], np.append(runs, len(order)))
-        return *keys, hashes[order[runs]].view(np.int64), starts
+        has_copy = np.logical_or.reduceat(np.repeat(has_copy, count)[order], runs)
+        return *keys, hashes[order[runs]].view(np.int64), starts, has_copy
 
     def compare(self, suffixes: pa.RecordBatch) -> Columns:
         """Sort whole groups of ``surroundings``, compare neighbours, and extend the matches.
@@ -94,6 +102,7 @@ class Minimisers:
         suffixes = suffixes.sort_by([(name, "ascending") for name in KEY])
         document = np.cumsum(np.logical_or(*(opens_run(suffixes[n].to_numpy()) for n in KEY)))
         gram, position = suffixes["gram"].to_numpy(), suffixes["position"].to_numpy()
+        has_copy = suffixes["has_copy"].to_numpy(zero_copy_only=False)
         left, right = _SortedSide(gram, suffixes["left"]), _SortedSide(gram, suffixes["right"])
 
         nearest, furthest = np.full((2, 2, len(gram)), -1)
@@ -103,7 +112,7 @@ class Minimisers:
             runs = left.runs(to_left)[able] << 32 | right.runs(to_right)[able]
             _, first, window = np.unique(runs, return_index=True, return_inverse=True)
             is_copy = document[able] != document[able[first]][window]
-            is_copied = ~is_copy & (np.bincount(window, is_copy)[window] > 0)
+            is_copied = ~is_copy & (np.bincount(window, is_copy | has_copy[able])[window] > 0)
             for kind, found in enumerate((able[is_copied], able[is_copy])):
                 nearest[kind, found[furthest[kind, found] < 0]] = to_left
                 furthest[kind, found] = to_left
@@ -134,7 +143,7 @@ class _SortedSide:
 def _listed_suffixes(chunk: pa.RecordBatch) -> tuple[Words, np.ndarray, Columns]:
     """The chunk's words; and for each suffix that it lists, the text's number and its fields."""
     suffixes, offsets = from_lists(chunk["suffixes"])
-    fields = [field.to_numpy() for field in suffixes.flatten()]
+    fields = [field.to_numpy(zero_copy_only=False) for field in suffixes.flatten()]
     return split_words(chunk["text"], VERBATIM), owners(offsets), fields
 
 

@@ -2,11 +2,13 @@
 
 1. Of all suffixes, only those at minimiser positions are retained, about one in twenty. Those whose
    first words occur nowhere else can have no matching neighbour and drop out at once.
-2. The rest are given the words around them and are sorted. Comparing neighbours and extending the
-   matches to left and right finds every window that two documents share (``minimisers``).
-3. Suffixes that begin like very many others would crowd one task. They are extended first and
-   grouped by the hash of each extension, which combines before the shuffle and finds the same.
-4. Each document's windows are merged into passages, and the later copies are cut out of the text.
+2. Of suffixes that agree in all the words around them, only the earliest document's go on. The
+   others are copies already, so a group of copies of any size costs no comparison.
+3. The rest are sorted. Comparing neighbours and extending the matches to left and right finds every
+   window that two documents share (``minimisers``).
+4. Suffixes that begin like very many different others would crowd one task. They are extended first
+   and grouped by the hash of each extension, which combines before the shuffle and finds the same.
+5. Each document's windows are merged into passages, and the later copies are cut out of the text.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,10 +33,12 @@ from itemgauge.llm.arrays import (
 from itemgauge.llm.documents import KEY, Columns, chunks, keyed_texts, map_batches, map_groups
 from itemgauge.llm.minimisers import Minimisers
 from itemgauge.llm.words import VERBATIM, split_words
-from itemgauge.scratch import materialize, materialize_result
+from itemgauge.scratch import materialize, materialize_result, release
 
 _KEY = "id_order long, text_hash long"
 _SUFFIX = "gram long, position int, first_window int, n_windows int"
+_SURROUNDINGS = "gram long, position int, has_copy boolean, left binary, right binary"
+_EXTENSION = "words long, starts array<int>, has_copy boolean"
 _MATCH = "first_window int, n_windows int, is_copy boolean"
 _PASSAGES = "array<struct<start: long, length: long>>"
 _RESULT = (
@@ -49,7 +53,7 @@ def remove_repeated_passages(
     """Cut out of each text the runs of ``min_words`` words that an earlier document has too.
 
     Words lie between ASCII white space and are compared as written, by their hashes. ``gram_words``
-    is the length of the minimisers, and ``crowd`` the most suffixes that are sorted as one group;
+    is the length of the minimisers, and ``crowd`` the most contexts that are sorted as one group;
     neither changes the result. For every row this returns
 
     - ``doc_id`` and ``n_words``;
@@ -68,18 +72,18 @@ def remove_repeated_passages(
     minimisers, rows = Minimisers(min_words, gram_words), keyed_texts(docs)
     shared = materialize_result(lambda: _shared_suffixes(rows, minimisers, crowd))
 
-    def of_suffixes(crowded: bool, compute: Callable, layout: str) -> DataFrame:
-        listed = rows.join(shared.filter(F.col("crowded") == crowded).hint("merge"), list(KEY))
+    def of_suffixes(role: str, compute: Callable, layout: str) -> DataFrame:
+        listed = rows.join(shared.filter(F.col("role") == role).hint("merge"), list(KEY))
         return _by_chunk(listed, compute, f"{_KEY}, {layout}")
 
-    sparse_array = of_suffixes(
-        False, minimisers.surroundings, "gram long, position int, left binary, right binary"
-    )
+    sparse_array = of_suffixes("sorted", minimisers.surroundings, _SURROUNDINGS)
     matches = map_groups(sparse_array, "gram", minimisers.compare, f"{_KEY}, {_MATCH}")
     mark = _mark(matches.first_window, matches.n_windows, 1, matches.is_copy.cast("int"))
-    marks = matches.select(*KEY, F.array(mark).alias("marks"))
-    windows = of_suffixes(True, minimisers.extensions, "words long, starts array<int>")
-    marks = marks.union(_crowded_marks(shared.filter("crowded"), windows))
+    marks = (
+        matches.select(*KEY, F.array(mark).alias("marks"))
+        .union(_presumptions(shared))
+        .union(_retractions(of_suffixes("crowded", minimisers.extensions, _EXTENSION)))
+    )
 
     listed = marks.groupBy(*KEY).agg(F.flatten(F.collect_set("marks")).alias("marks"))
     marked = rows.join(listed, list(KEY), "left")
@@ -97,13 +101,29 @@ def _by_chunk(
 
 
 def _shared_suffixes(rows: DataFrame, minimisers: Minimisers, crowd: int) -> DataFrame:
-    """Per document, its retained suffixes that begin like another one, the crowded ones apart."""
-    suffixes = materialize(_by_chunk(rows, minimisers.select, f"{_KEY}, {_SUFFIX}"))
-    # Stored, because Spark cannot split the hot keys of a join that follows an aggregate directly.
-    counts = materialize(suffixes.groupBy("gram").count().filter(F.col("count") > 1))
-    listed = F.collect_set(F.struct(*StructType.fromDDL(_SUFFIX).names)).alias("suffixes")
-    crowded = (F.col("count") > crowd).alias("crowded")
-    return suffixes.join(counts, "gram").groupBy(*KEY, crowded).agg(listed)
+    """Per document and ``role``, its retained ``suffixes`` that begin like another one.
+
+    Aggregates are stored before they are joined back, since only then can Spark split hot keys.
+    """
+    retained = materialize(_by_chunk(rows, minimisers.select, f"{_KEY}, context long, {_SUFFIX}"))
+    common = materialize(retained.groupBy("gram").count().filter(F.col("count") > 1).drop("count"))
+    suffixes = materialize(retained.join(common, "gram", "left_semi"))
+    release(retained)
+
+    document = F.struct(*KEY)
+    holders = F.min(document).alias("first"), (F.min(document) != F.max(document)).alias("has_copy")
+    contexts = materialize(suffixes.groupBy("gram", "context").agg(*holders))
+    variants = materialize(contexts.groupBy("gram").agg(F.count("*").alias("variants")))
+    telling = contexts.join(variants, "gram").filter("has_copy OR variants > 1")
+    role = (
+        F.when(document != F.col("first"), "copy")
+        .when(F.col("variants") > crowd, "crowded")
+        .when(F.col("variants") > 1, "sorted")
+        .otherwise("original")
+    )
+    listed = F.collect_set(F.struct(*StructType.fromDDL(_SUFFIX).names, "has_copy"))
+    by_role = suffixes.join(telling, ["gram", "context"]).groupBy(*KEY, role.alias("role"))
+    return by_role.agg(listed.alias("suffixes"))
 
 
 def _mark(
@@ -114,19 +134,27 @@ def _mark(
     return F.struct(*(F.lit(value).alias(name) for name, value in votes.items()))
 
 
-def _crowded_marks(crowded: DataFrame, windows: DataFrame) -> DataFrame:
-    """Presume every window of a crowded suffix a copy, and take that back for its first document.
+def _presumptions(shared: DataFrame) -> DataFrame:
+    """What equal contexts have shown; and every window of a crowded suffix is presumed a copy."""
+    is_crowded = (F.col("role") == "crowded").cast("int")
+    copied = F.col("role").isin("copy", "crowded").cast("int")
 
-    So a window needs no join to its occurrences, and costs one row however many documents share it.
-    """
-    presumed = F.transform("suffixes", lambda one: _mark(one.first_window, one.n_windows, 1, 1))
+    def presume(suffix: Column) -> Column:
+        repeated = suffix.has_copy.cast("int") + is_crowded
+        return _mark(suffix.first_window, suffix.n_windows, repeated, copied)
+
+    return shared.select(*KEY, F.transform("suffixes", presume))
+
+
+def _retractions(windows: DataFrame) -> DataFrame:
+    """Take that back for a window's first document: one row, however many documents share it."""
+    document = F.struct(*KEY)
+    is_alone = (F.min(document) == F.max(document)) & ~F.bool_or("has_copy")
     firsts = windows.groupBy("words").agg(
-        F.min(F.struct(*KEY, "starts")).alias("first"), F.max(F.struct(*KEY)).alias("last")
+        F.min(F.struct(*KEY, "starts")).alias("first"), is_alone.cast("int").alias("is_alone")
     )
-    is_alone = (F.struct(*KEY) == F.col("last")).cast("int")
-    retracted = F.transform("starts", lambda start: _mark(start, 1, -is_alone, -1))
-    retractions = firsts.select("first.*", "last").select(*KEY, retracted)
-    return crowded.select(*KEY, presumed).union(retractions)
+    retracted = F.transform("first.starts", lambda start: _mark(start, 1, -F.col("is_alone"), -1))
+    return firsts.select(*(f"first.{name}" for name in KEY), retracted)
 
 
 def _cut_out(chunk: pa.RecordBatch, min_words: int) -> Columns:

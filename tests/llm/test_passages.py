@@ -35,7 +35,7 @@ def test_a_tiny_vocabulary_agrees_with_brute_force(documents, many_partitions, c
     # With two words, a suffix's best partner is often not its neighbour in either sort order.
     rng = random.Random(2)
     texts = [" ".join(rng.choices("ab", k=rng.randint(0, 70))) for _ in range(60)]
-    texts += ["a " * 40, "a " * 15, "c d " * 30]
+    texts += ["a " * 40, "a " * 15, "c d " * 30, *texts[:9], *(text[20:] for text in texts[9:20])]
     found = remove_repeated_passages(documents(texts), min_words=13, gram_words=4, crowd=crowd)
     rows = found.orderBy("doc_id").collect()
     assert [(places(r.repeated), places(r.removed), blank_words(r.text)) for r in rows] == list(
