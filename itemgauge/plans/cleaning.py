@@ -14,7 +14,6 @@ from itemgauge.operators import cleaning, profiling
 from itemgauge.plans.results import JobResult, publish, record, records
 from itemgauge.schemas import ROW_ID
 from itemgauge.scratch import materialize
-from itemgauge.sources.csv import write_csv
 from itemgauge.sources.tables import Source, is_csv, load_raw_log
 
 
@@ -23,9 +22,10 @@ def run_standard_cleaning(
 ) -> JobResult:
     """Write complete, deduplicated answers with plausible durations; report rows and columns."""
     log, intake = _read_log(spark, source, output, quarantine)
-    cleaned = cleaning.clean_standard(log)
-    rows = write_csv(by_user_and_time(cleaned), f"{output}/cleaned")
-    return publish(cleaned, output, {}, {"rows_kept": rows, "columns": cleaned.columns, **intake})
+    cleaned, counts = cleaning.clean_and_count(log)
+    rows_kept = counts.agg(F.coalesce(F.sum("count"), F.lit(0)))
+    report = {"rows_kept": lambda: rows_kept.first()[0], "columns": cleaned.columns, **intake}
+    return publish(cleaned, output, {"cleaned": by_user_and_time(cleaned)}, report)
 
 
 def run_strict_cleaning(

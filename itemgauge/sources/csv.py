@@ -8,7 +8,7 @@ be read stops the job, or goes to a quarantine if the caller names one.
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,13 +29,10 @@ _WRITING = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, separator: str = ",") -> int:
-    """Write a folder of headed CSV files in place of the table that was there; count its rows."""
+def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
+    """Write ``df`` as a folder of headed CSV files, replacing the table that was there."""
     filesystem.require_replaceable(df.sparkSession, folder)
-    written = Observation()
-    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").options(**_WRITING, sep=separator).csv(str(folder))
-    return written.get["rows"]
+    df.write.mode("overwrite").options(**_WRITING, sep=separator).csv(str(folder))
 
 
 def read_csv(
