@@ -2,46 +2,82 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemgauge.concurrency import run_together
 from itemgauge.functions.columns import named
-from itemgauge.ml.evaluation import MODEL, compare_models, weighted_metrics
+from itemgauge.ml.evaluation import MODEL, compare_models, roc_auc, weighted_metrics
 from itemgauge.ml.learners import Learner
 from itemgauge.ml.models import FittedModel, Problem, fit_classifiers
-from itemgauge.ml.splits import FOLDS, assign_folds
+from itemgauge.ml.preparation import class_sizes
+from itemgauge.ml.splits import FOLDS, TEST_SHARE, assign_folds, split_holdout, training_sizes
 from itemgauge.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """Cases with a stratified ``split``, and the class sizes of all and of the training ones."""
+
+    problem: Problem
+    cases: DataFrame
+    sizes: dict[str, int]
+    train_sizes: dict[str, int]
+
+    @classmethod
+    def of(cls, cases: DataFrame, problem: Problem, test_share: float = TEST_SHARE) -> "Holdout":
+        """Hold out ``test_share`` of the cases that have a class."""
+        sizes = class_sizes(cases, problem.target)
+        split = split_holdout(cases, problem.key, problem.target, test_share, sizes=sizes)
+        return cls(problem, split, sizes, training_sizes(sizes, test_share))
+
+    @property
+    def train(self) -> DataFrame:
+        """The cases to learn from."""
+        return self.cases.filter(F.col("split") == "train")
+
+
 @dataclass(frozen=True)
 class Trial:
-    """Models fitted on the training cases, their predictions for all cases, and test metrics."""
+    """Models fitted on the training cases, and their predictions for all cases.
+
+    ``chances`` names, for each class, the column of the predictions that holds its probability.
+    """
 
     models: dict[str, FittedModel]
     predictions: DataFrame
-    comparison: DataFrame
+    chances: dict[str, str]
 
     @property
     def test_predictions(self) -> DataFrame:
         """The predictions for the held-out cases."""
         return self.predictions.filter(F.col("split") == "test")
 
+    @cached_property
+    def comparison(self) -> DataFrame:
+        """Each model's weighted metrics on the held-out cases."""
+        listed = F.array_position(F.lit(list(self.models)), F.col(MODEL))
+        return compare_models(self.test_predictions.withColumn("listed", listed), order_by="listed")
+
+    def test_auc(self) -> DataFrame:
+        """Per model and class, the area under the ROC curve on the held-out cases."""
+        return roc_auc(self.test_predictions, self.chances)
+
     def best(self, metric: str) -> str:
         """The model with the highest test ``f1`` or ``accuracy``; the first listed on ties."""
         winner = self.comparison.filter(f"best_by_{metric}").first()
         return winner[MODEL] if winner else next(iter(self.models))
 
 
-def run_trial(cases: DataFrame, problem: Problem, learners: Mapping[str, Learner]) -> Trial:
-    """Fit on the cases whose ``split`` is ``train``, predict all, and compare on the rest."""
-    models = fit_classifiers(cases.filter(F.col("split") == "train"), problem, learners)
-    predictions = _predict(cases, problem, models, "split")
-    listed = F.array_position(F.lit(list(models)), F.col(MODEL))
-    tested = predictions.filter(F.col("split") == "test").withColumn("listed", listed)
-    return Trial(models, predictions, compare_models(tested, order_by="listed"))
+def run_trial(holdout: Holdout, learners: Mapping[str, Learner]) -> Trial:
+    """Fit on the training cases, and predict all cases with the probability of every class."""
+    models = fit_classifiers(holdout.train, holdout.problem, learners, holdout.train_sizes)
+    chances = {label: f"chance_{code}" for code, label in enumerate(holdout.sizes)}
+    columns = {column: label for label, column in chances.items()}
+    predictions = _predict(holdout.cases, holdout.problem, models, "split", columns)
+    return Trial(models, predictions, chances)
 
 
 def predict_out_of_fold(
@@ -53,7 +89,7 @@ def predict_out_of_fold(
     def validate(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         models = fit_classifiers(folded.filter(~held_out), problem, learners)
-        return _predict(folded.filter(held_out), problem, models, "fold")
+        return _predict(folded.filter(held_out), problem, models, "fold", {})
 
     actions = [partial(validate, fold) for fold in range(1, folds + 1)]
     return reduce(DataFrame.union, run_together(cases.sparkSession, actions))
@@ -72,12 +108,16 @@ def summarize_folds(scores: DataFrame) -> DataFrame:
 
 
 def _predict(
-    cases: DataFrame, problem: Problem, models: Mapping[str, FittedModel], carried: str
+    cases: DataFrame,
+    problem: Problem,
+    models: Mapping[str, FittedModel],
+    carried: str,
+    chances: Mapping[str, str],
 ) -> DataFrame:
     def store(name: str) -> DataFrame:
         actual = named(problem.target).cast("string").alias("actual")
         columns = [F.lit(name).alias(MODEL), named(problem.key), carried, actual, "predicted"]
-        return materialize(models[name].predict(cases).select(columns))
+        return materialize(models[name].predict(cases, chances=chances).select(*columns, *chances))
 
     # One job per model: in a union, every task would have to receive every model.
     stored = run_together(cases.sparkSession, [partial(store, name) for name in models])

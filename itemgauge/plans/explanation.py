@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from itemgauge.ml.adaboost import Stump
 from itemgauge.ml.splits import split_holdout
 from itemgauge.operators.difficulty import CLASS
 from itemgauge.operators.filters import drop_missing
@@ -48,11 +49,15 @@ def run_logistic_baseline(spark: SparkSession, source: Source) -> JobResult:
 
 
 def run_stump_boosting(spark: SparkSession, source: Source, stumps: int = 100) -> JobResult:
-    """Boost stumps on the unscaled features, and list them with their error and vote weight."""
+    """Boost stumps on the unscaled features, and list them with their error and vote weight.
+
+    A single class gives one faultless stump that predicts it on both sides.
+    """
     settings = TrainingSettings(models={"adaboost": {"stumps": stumps}}, scale=False)
     model = settings.fit_only_model(load(spark, source, QUESTION_FEATURES))
     features, labels = model.features, model.labels
-    fitted = model.core.stumps if len(labels) > 1 else []
+    faultless = Stump(feature=0, threshold=0.0, low_class=0, high_class=0, error=0.0, alpha=1.0)
+    fitted = model.core.stumps if len(labels) > 1 else [faultless] * len(labels)
     rows = [
         (number, features[s.feature], s.threshold, labels[s.low_class], labels[s.high_class])
         + (s.error, s.alpha)

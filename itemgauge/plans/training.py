@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from itemgauge.ml import evaluation, learners, preparation, splits, trials
 from itemgauge.ml.evaluation import MODEL
 from itemgauge.ml.learners import Models
 from itemgauge.ml.models import FittedModel, Problem, fit_classifiers
-from itemgauge.operators.difficulty import CLASS, SCORE, add_quantile_classes
+from itemgauge.ml.trials import Holdout, Trial
+from itemgauge.operators.difficulty import CLASS, CLASS_NAMES, SCORE, add_quantile_classes
 from itemgauge.operators.filters import drop_missing
+from itemgauge.operators.profiling import describe
 from itemgauge.plans.results import JobResult, publish, records
 from itemgauge.schemas import QUESTION_FEATURES
 from itemgauge.scratch import materialize
@@ -63,6 +66,10 @@ class TrainingSettings:
         preparation.require_safe(features)
         return Problem(features, scale=self.scale)
 
+    def holdout(self, cases: DataFrame) -> Holdout:
+        """``cases`` split into training and test cases for that problem."""
+        return Holdout.of(cases, self.problem(cases), self.test_share)
+
     def fit_only_model(self, cases: DataFrame) -> FittedModel:
         """Fit the one model that these settings name on all of ``cases``."""
         if len(self.models) != 1:
@@ -72,6 +79,9 @@ class TrainingSettings:
 
 
 ALL_CLASSIFIERS = TrainingSettings(models={name: {} for name in learners.CLASSIFIERS})
+PROBABILISTIC = TrainingSettings(
+    models={"logistic_regression": {}, "random_forest": {}, "gradient_boosting": {}}
+)
 
 _SLOW_BOOSTING = {"stages": 200, "rate": 0.05, "depth": 3}
 EASY_OR_HARD = TrainingSettings(
@@ -90,10 +100,10 @@ def run_matrix_preparation(
     spark: SparkSession, source: Source, settings: TrainingSettings = ALL_CLASSIFIERS
 ) -> JobResult:
     """Show what the classifiers get: coded labels, the split, and the prepared features."""
-    cases, problem = _split_cases(spark, source, settings)
-    train = cases.filter(F.col("split") == "train")
-    labels = list(preparation.class_sizes(cases, CLASS))
-    prepared = preparation.fit_preparation(train, problem.features, problem.scale).transform(cases)
+    holdout = settings.holdout(load(spark, source, QUESTION_FEATURES))
+    problem, labels = holdout.problem, list(holdout.sizes)
+    fitted = preparation.fit_preparation(holdout.train, problem.features, problem.scale)
+    prepared = fitted.transform(holdout.cases)
     matrix = prepared.select(
         problem.key,
         CLASS,
@@ -103,7 +113,7 @@ def run_matrix_preparation(
     )
     report = {
         "label_codes": {label: code for code, label in enumerate(labels)},
-        "train_class_sizes": preparation.class_sizes(train, CLASS),
+        "train_class_sizes": holdout.train_sizes,
     }
     return JobResult(matrix, report)
 
@@ -113,11 +123,11 @@ def run_tertile_forest(spark: SparkSession, source: Source, trees: int = 200) ->
     scored = drop_missing(load(spark, source, QUESTION_FEATURES), [SCORE])
     problem = Problem(TERTILE_FEATURES, target="tertile")
     cases = add_quantile_classes(scored, [0, 1, 2], into=problem.target)
-    cases = splits.split_holdout(cases, problem.key, problem.target)
     forest = learners.configure({"random_forest": {"trees": trees}})
-    trial = trials.run_trial(cases, problem, forest)
+    trial = trials.run_trial(Holdout.of(cases, problem), forest)
 
-    accuracy = trial.comparison.agg(F.max("accuracy")).first()[0]
+    is_right = (F.col("actual") == F.col("predicted")).cast("double")
+    accuracy, tested = trial.test_predictions.agg(F.avg(is_right), F.count("*")).first()
     table = trial.predictions.select(
         problem.key,
         "split",
@@ -128,7 +138,7 @@ def run_tertile_forest(spark: SparkSession, source: Source, trees: int = 200) ->
     report = {
         "accuracy": accuracy,
         "features": list(TERTILE_FEATURES),
-        "test_questions": trial.test_predictions.count(),
+        "test_questions": tested,
     }
     return JobResult(table, report)
 
@@ -141,9 +151,10 @@ def run_model_selection(
     The winner is also cross-validated over all cases and explained. The table has every model's
     prediction for every case.
     """
-    cases, problem = _split_cases(spark, source, settings)
+    holdout = settings.holdout(load(spark, source, QUESTION_FEATURES))
+    cases, problem = holdout.cases, holdout.problem
     candidates = learners.configure(settings.models)
-    trial = trials.run_trial(cases, problem, candidates)
+    trial = trials.run_trial(holdout, candidates)
     best = trial.best("f1")
     winner = {best: candidates[best]}
     out_of_fold, _ = run_together(
@@ -167,8 +178,9 @@ def run_model_selection(
         "confusion_matrix": partial(
             records, evaluation.confusion_matrix(tested.filter(F.col(MODEL) == best))
         ),
+        **_shared_figures(holdout, trial),
     }
-    table = _with_model_figures(trial.predictions, trial.comparison.select(MODEL, "f1"), best)
+    table = _with_model_figures(trial, trial.comparison.select(MODEL, "f1"), best)
     return publish(table, output, {"comparison": trial.comparison}, report)
 
 
@@ -180,13 +192,13 @@ def run_model_comparison(
     ``output/results`` has one row per model; the best is the one with the highest test accuracy.
     The table has every model's prediction for every case.
     """
-    cases, problem = _split_cases(spark, source, settings)
+    holdout = settings.holdout(load(spark, source, QUESTION_FEATURES))
+    train, problem = holdout.train, holdout.problem
     candidates = learners.configure(settings.models)
-    train = cases.filter(F.col("split") == "train")
     trial, out_of_fold = run_together(
         spark,
         [
-            partial(trials.run_trial, cases, problem, candidates),
+            partial(trials.run_trial, holdout, candidates),
             partial(trials.predict_out_of_fold, train, problem, candidates, settings.folds),
         ],
     )
@@ -202,12 +214,43 @@ def run_model_comparison(
         "models": partial(records, results),
         "confusion_matrices": partial(records, evaluation.confusion_matrix(trial.test_predictions)),
         "importances": {name: shares for name, shares in importances.items() if shares},
+        **_shared_figures(holdout, trial),
     }
     figures = results.select(MODEL, "accuracy", "cv_mean", "cv_std")
-    table = _with_model_figures(trial.predictions, figures, best)
+    table = _with_model_figures(trial, figures, best)
     return publish(table, output, {"results": results}, report)
 
 
+def run_auc_report(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    settings: TrainingSettings = PROBABILISTIC,
+    classes: Sequence[str] = CLASS_NAMES[:3],
+) -> JobResult:
+    """Keep several classifiers' class probabilities, and report test accuracy, F1 and ROC-AUC.
+
+    The table has a row per model and case. For each of ``classes`` it gives the probability, as in
+    ``p_easy``, and the model's area under the ROC curve on the held-out cases, as in ``auc_easy``.
+    """
+    holdout = settings.holdout(load(spark, source, QUESTION_FEATURES))
+    with_absent_classes = replace(holdout, sizes=dict.fromkeys(classes, 0) | holdout.sizes)
+    trial = trials.run_trial(with_absent_classes, learners.configure(settings.models))
+    suffixes = {label: label.lower().replace(" ", "_") for label in classes}
+    areas = {
+        f"auc_{suffix}": F.max(F.when(F.col("label") == label, F.col("auc")))
+        for label, suffix in suffixes.items()
+    }
+    per_model = trial.test_auc().groupBy(MODEL).agg(*[area.alias(n) for n, area in areas.items()])
+    metrics = evaluation.weighted_metrics(trial.test_predictions)
+    results = materialize(per_model.join(metrics, MODEL, "left"))
+
+    chances = [F.col(trial.chances[label]).alias(f"p_{name}") for label, name in suffixes.items()]
+    table = trial.predictions.join(F.broadcast(results), MODEL, "left")
+    table = table.select(MODEL, holdout.problem.key, "split", "actual", *chances, *areas)
+    return publish(table, output, {"results": results}, {"models": partial(records, results)})
+
+
 def run_cross_validation(
     spark: SparkSession, source: Source, settings: TrainingSettings = BOOSTED_EASY_OR_HARD
 ) -> JobResult:
@@ -224,14 +267,15 @@ def run_cross_validation(
     return JobResult(table, {"folds": records(folds)})
 
 
-def _split_cases(
-    spark: SparkSession, source: Source, settings: TrainingSettings
-) -> tuple[DataFrame, Problem]:
-    cases = load(spark, source, QUESTION_FEATURES)
-    problem = settings.problem(cases)
-    return splits.split_holdout(cases, problem.key, CLASS, settings.test_share), problem
+def _shared_figures(holdout: Holdout, trial: Trial) -> dict[str, Any]:
+    """Report entries: statistics of the models' features, and each model's test AUC per class."""
+    return {
+        "feature_statistics": lambda: records(describe(holdout.cases, holdout.problem.features)),
+        "auc": lambda: records(trial.test_auc()) if trial.chances else [],
+    }
 
 
-def _with_model_figures(predictions: DataFrame, per_model: DataFrame, best: str) -> DataFrame:
-    joined = predictions.join(F.broadcast(per_model), MODEL, "left")
+def _with_model_figures(trial: Trial, per_model: DataFrame, best: str) -> DataFrame:
+    verdicts = trial.predictions.drop(*trial.chances.values())
+    joined = verdicts.join(F.broadcast(per_model), MODEL, "left")
     return joined.withColumn("is_best", F.col(MODEL) == best)

@@ -6,18 +6,20 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from itemgauge.ml import evaluation, learners, preparation
 from itemgauge.ml.adaboost import AdaBoost
-from itemgauge.ml.models import FittedModel, Problem, fit_classifiers
+from itemgauge.ml.models import FittedModel, Problem, fit_classifiers, fit_regressors
 from itemgauge.ml.splits import assign_folds, split_holdout
 from tests.comparison import assert_same_rows, column_of, rows_of
 
 LAYOUT = "question_id string, signal double, noise double, difficulty_class string"
 PROBLEM = Problem(["signal", "noise"], scale=True)
 SMALL_MODELS = {
-    "random_forest": {"trees": 10, "depth": 4},
+    "random_forest": {"trees": 51, "depth": 4},
     "gradient_boosting": {"stages": 4},
     "logistic_regression": {},
     "decision_tree": {},
@@ -96,6 +98,47 @@ def test_saving_and_loading_changes_nothing(spark, table, fitted, tmp_path, name
     assert loaded.labels == ["Easy", "Hard", "Medium"]
 
 
+def test_a_save_that_was_cut_off_leaves_the_earlier_model(spark, fitted, tmp_path):
+    fitted["adaboost"].save(spark, tmp_path)
+    (tmp_path / "versions" / f"{2:08d}.json").write_text('{"stages": "stag')
+    assert FittedModel.load(spark, tmp_path).core.stumps == fitted["adaboost"].core.stumps
+
+
+def test_boosting_does_not_depend_on_the_names_of_the_classes(table):
+    def verdicts(medium):
+        cases = table(LAYOUT, banded(150, 8)).replace("Medium", medium)
+        boosting = learners.configure({"gradient_boosting": {"stages": 3}})
+        model = fit_classifiers(cases, PROBLEM, boosting)["gradient_boosting"]
+        return model.predict(cases, chances={"p": medium}).replace(medium, "Medium")
+
+    assert_same_rows(verdicts("Average"), verdicts("Medium"))
+
+
+def test_the_tree_isolates_three_cases_among_forty_thousand(table):
+    rows = [(f"q{i}", float(i < 3), 0, "Hard" if i < 3 else "Easy") for i in range(40_000)]
+    cases = table(LAYOUT, rows)
+    tree = fit_classifiers(cases, Problem(["signal"]), {"tree": learners.decision_tree})["tree"]
+    assert tree.predict(cases).filter("predicted != difficulty_class").isEmpty()
+
+
+def test_groves_make_one_forest_of_all_their_trees(table):
+    cases = table(LAYOUT, banded(60, 3))
+    forest = {"forest": partial(learners.regression_forest, trees=51, depth=2)}
+    model = fit_regressors(cases, Problem(["noise"], target="signal"), forest)["forest"]
+    trees = [tree for grove in model.core.stages[:-1] for tree in grove.trees]
+    case = model.predict(cases).first()
+    estimates = [tree.predict(Vectors.dense([case.noise])) for tree in trees]
+    assert len(trees) == 51 and len(set(estimates)) > 40
+    assert case.predicted == pytest.approx(np.mean(estimates))
+
+
+def test_stumps_can_cut_off_a_single_case_among_many(spark):
+    rare = F.col("id") == 77_777
+    features = array_to_vector(F.array(rare.cast("double"))).alias("features")
+    cases = spark.range(100_000).select(features, rare.cast("double").alias("label"))
+    assert [(stump.threshold, stump.error) for stump in AdaBoost().fit(cases).stumps] == [(0.5, 0)]
+
+
 def test_tree_models_know_what_they_rely_on(fitted):
     importances = {name: model.importances() for name, model in fitted.items()}
     assert importances.pop("logistic_regression") is None

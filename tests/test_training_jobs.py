@@ -67,6 +67,9 @@ def test_selection_reports_on_the_winner_and_saves_it(spark, stored, log_file, t
     summary = result.table.groupBy("model_name", "f1", "is_best").count()
     assert_same_rows(summary, [("random_forest", 1, True, 60), ("decision_tree", 1, False, 60)])
     assert sum(cell["cases"] for cell in result.report["confusion_matrix"]) == 12
+    assert [area["auc"] for area in result.report["auc"]] == [1] * 4
+    described = [row["column_name"] for row in result.report["feature_statistics"]]
+    assert described == list(training.SHAPE_FEATURES)
     assert result.report["cross_validated_f1"][0]["cv_mean"] > 0.8
     assert scoring.run_scoring(spark, log_file, tmp_path, tmp_path / "model").table.count() == 90
 
@@ -82,6 +85,18 @@ def test_comparison_figures_agree_with_the_predictions(spark, stored, tmp_path):
     assert load(spark, tmp_path / "results").count() == 2
 
 
+def test_the_auc_report_agrees_with_its_probabilities(spark, stored, tmp_path):
+    settings = training.TrainingSettings(models=QUICK_TREES | QUICK_BOOSTING.models)
+    result = training.run_auc_report(spark, stored["graded"], tmp_path, settings)
+    cases = result.table.toPandas()
+    assert (cases.p_easy + cases.p_medium + cases.p_hard).tolist() == pytest.approx([1] * 270)
+    for _, tested in cases[cases.split == "test"].groupby("model_name"):
+        is_medium, chances = tested.actual == "Medium", tested.p_medium.to_numpy()
+        wins = (np.sign(chances[is_medium][:, None] - chances[~is_medium]).mean() + 1) / 2
+        assert tested.auc_medium.tolist() == pytest.approx([wins] * 18)
+    assert all({"accuracy", "f1", "auc_hard"} < set(model) for model in result.report["models"])
+
+
 def test_cross_validation_predicts_every_case_once(spark, stored):
     result = training.run_cross_validation(spark, stored["extremes"], QUICK_BOOSTING)
     cases = result.table.toPandas()
@@ -106,6 +121,12 @@ def test_the_baseline_needs_both_classes(spark, stored):
     assert explanation.run_logistic_baseline(spark, easy).table.count() == 0
 
 
+def test_a_single_class_gives_one_faultless_stump(spark, stored):
+    easy = load(spark, stored["graded"]).filter("difficulty_class = 'Easy'")
+    stumps = explanation.run_stump_boosting(spark, easy).table.drop("feature", "threshold")
+    assert rows_of(stumps) == [(1, "Easy", "Easy", 0, 1)]
+
+
 def test_a_saved_model_replaces_the_earlier_one(spark, stored, log_file, tmp_path):
     only_easy = load(spark, stored["extremes"]).withColumn("difficulty_class", F.lit("Easy"))
     for cases in (only_easy, stored["extremes"]):
