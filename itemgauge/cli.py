@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "clean-strict": cleaning.run_strict_cleaning,
     "clean-lenient": cleaning.run_lenient_cleaning,
     "clean-recipe": recipe.run_recipe,
+    "conform": recipe.run_conforming,
     "summary": exploration.run_time_summary,
     "explore": exploration.run_exploration,
     "users": exploration.run_user_profiles,
@@ -63,6 +64,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "train-tertiles": training.run_tertile_forest,
     "select-model": training.run_model_selection,
     "compare-models": training.run_model_comparison,
+    "auc-report": training.run_auc_report,
     "cross-validate": training.run_cross_validation,
     "explain": explanation.run_feature_importance,
     "regress": regression.run_regression,

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from itemgauge.functions import times
 from itemgauge.functions.columns import measured, named, present
@@ -45,9 +47,20 @@ def cap_values(df: DataFrame, column: str, upper: float, into: str | None = None
 
 
 def cast_to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn ``columns`` into text, as ids that were read as numbers need. Gaps become null."""
+    """Turn ``columns`` into text, as ids that were read as numbers need. Gaps become null.
+
+    A whole number becomes its plain digits, even if it was read with a fraction: 7.0 gives ``7``.
+    """
     require_columns(df, columns)
-    return df.withColumns({name: present(df, name).cast("string") for name in columns})
+
+    def as_text(name: str) -> Column:
+        value = present(df, name)
+        if not isinstance(df.schema[name].dataType, FractionalType):
+            return value.cast("string")
+        whole = F.coalesce(value.try_cast("long"), value.try_cast("decimal(38,0)"))
+        return F.coalesce(F.when(value % 1 == 0, whole.cast("string")), value.cast("string"))
+
+    return df.withColumns({name: as_text(name) for name in columns})
 
 
 def normalize_answers(df: DataFrame, column: str = "user_answer") -> DataFrame:
@@ -75,11 +88,14 @@ def project(
     drop: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Select, drop and then rename columns. Renaming an absent column does nothing."""
+    """Select, drop and then rename columns. Renaming an absent column does nothing.
+
+    NaN and infinities come out as null, like every other gap.
+    """
     keep = df.columns if keep is None else keep
     require_columns(df, [*keep, *drop])
     rename = rename or {}
-    return df.select([named(n).alias(rename.get(n, n)) for n in keep if n not in drop])
+    return df.select([present(df, n).alias(rename.get(n, n)) for n in keep if n not in drop])
 
 
 def _replace(df: DataFrame, column: str, value: Column, into: str | None) -> DataFrame:

@@ -5,18 +5,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from itemgauge.ml.evaluation import MODEL, compare_models, metrics_long
+from itemgauge.operators.conversions import project
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.sources.tables import Source, load
 
 
 def run_prediction_comparison(
-    spark: SparkSession, source: Source, output: str, order_by: str = "prediction_id"
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    order_by: str = "prediction_id",
+    model: str = MODEL,
+    actual: str = "actual_class",
+    predicted: str = "predicted_class",
 ) -> JobResult:
     """Export weighted metrics per model, both wide and as one row per metric; name the best.
 
-    ``source`` has the columns ``model_name``, ``actual`` and ``predicted``.
+    ``model``, ``actual`` and ``predicted`` name the columns of ``source``. Where it lacks one of
+    the last two, a column that is simply called ``actual`` or ``predicted`` serves.
     """
-    comparison = compare_models(load(spark, source, order_column=order_by), order_by)
+    aliases = {"actual": actual, "predicted": predicted}
+    given = load(spark, source, aliases=aliases, order_column=order_by)
+    names = {model: MODEL, actual: "actual", predicted: "predicted"}
+    comparison = compare_models(project(given, [order_by, *names], rename=names), order_by)
     exports = {"comparison": comparison, "metrics": metrics_long(comparison)}
     flags = ("best_by_f1", "best_by_accuracy")
     return publish(comparison, output, exports, {f: partial(_winner, comparison, f) for f in flags})

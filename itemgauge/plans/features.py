@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from itemgauge.choices import require_choice
 from itemgauge.ml.preparation import class_sizes
 from itemgauge.operators import difficulty, features, voting
-from itemgauge.plans.results import JobResult, publish, record
+from itemgauge.operators.cleaning import clean_standard
+from itemgauge.operators.profiling import describe
+from itemgauge.plans.results import JobResult, publish, record, records
 from itemgauge.schemas import QUESTION_FEATURES, ROW_ID
-from itemgauge.scratch import materialize
+from itemgauge.scratch import materialize, materialize_result
 from itemgauge.sources.tables import Source, load_answers
 
 TARGETS = ("composite", "success", "time")
 
+_NOISE = 1e-9
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -79,10 +83,12 @@ PRESETS = {"graded": GRADED, "core": CORE, "extremes": EXTREMES, "threshold": TH
 
 def summarize_questions(answers: DataFrame, settings: FeatureSettings = GRADED) -> DataFrame:
     """The vote and the features of every question, stored. Only this step reads the answers."""
-    questions = features.question_statistics(answers, settings.statistics)
-    if settings.zero_lone_std and "time_std" in settings.statistics:
-        questions = questions.fillna(0.0, ["time_std"])
-    return materialize(features.add_derived_features(questions, settings.derived).drop(voting.KEY))
+    return materialize_result(lambda: _summaries(answers, settings))
+
+
+def summarize_raw_log(log: DataFrame, settings: FeatureSettings = GRADED) -> DataFrame:
+    """``summarize_questions`` after standard cleaning, whose copy of the log is then released."""
+    return materialize_result(lambda: _summaries(clean_standard(log), settings))
 
 
 def grade_questions(summaries: DataFrame, settings: FeatureSettings = GRADED) -> DataFrame:
@@ -108,21 +114,39 @@ def question_features(answers: DataFrame, settings: FeatureSettings = GRADED) ->
     return _chosen(grade_questions(summarize_questions(answers, settings), settings), settings)
 
 
+def describe_features(graded: DataFrame, settings: FeatureSettings = GRADED) -> DataFrame:
+    """Summary statistics per ``stage`` and ``feature``, each question counting once.
+
+    The stage ``scored`` covers all questions of ``grade_questions``. Where only the extremes are
+    kept, the stage ``training`` covers those, and also the two z-scores that made them extreme.
+    """
+    stages = {"scored": graded.drop("success_z", "time_z")}
+    if settings.extremes_only:
+        stages["training"] = _chosen(graded, settings)
+    described = (describe(df).select(F.lit(n).alias("stage"), "*") for n, df in stages.items())
+    table = reduce(DataFrame.union, described).withColumnRenamed("column_name", "feature")
+    # The mean of a z-score is 0, but sums leave a trace that depends on the order of the rows.
+    figures = [name for name, kind in table.dtypes if kind == "double"]
+    exact = {name: F.when(F.abs(name) <= _NOISE, 0.0).otherwise(F.col(name)) for name in figures}
+    return table.withColumns(exact).drop("skew")
+
+
 def run_question_features(
     spark: SparkSession, source: Source, output: str, settings: FeatureSettings = GRADED
 ) -> JobResult:
     """Write one row per question to ``output/features``.
 
     The report tells what the minimum of answers left, the overall success rate, the class sizes
-    before any class was dropped, and the size and columns of the result.
+    before any class was dropped, the size and columns of the result, and ``describe_features``.
     """
-    summaries = summarize_questions(load_answers(spark, source), settings)
+    summaries = materialize_result(lambda: _summaries(load_answers(spark, source), settings))
     graded = grade_questions(summaries, settings)
     table = _chosen(graded, settings)
     report = {
         "questions": table.count,
         "features": table.columns,
         "votes": partial(record, voting.correctness_summary(summaries, settings.min_answers)),
+        "statistics": lambda: records(describe_features(graded, settings)),
     }
     if difficulty.CLASS in graded.columns:
         report["class_sizes"] = partial(class_sizes, graded, difficulty.CLASS)
@@ -145,5 +169,12 @@ def run_marking(
     return JobResult(marked, record(voting.correctness_summary(votes, min_answers)))
 
 
+def _summaries(answers: DataFrame, settings: FeatureSettings) -> DataFrame:
+    questions = features.question_statistics(answers, settings.statistics)
+    if settings.zero_lone_std and "time_std" in settings.statistics:
+        questions = questions.fillna(0.0, ["time_std"])
+    return features.add_derived_features(questions, settings.derived).drop(voting.KEY)
+
+
 def _chosen(graded: DataFrame, settings: FeatureSettings) -> DataFrame:
     return difficulty.keep_extremes(graded, settings.classes) if settings.extremes_only else graded

@@ -17,12 +17,29 @@ from itemgauge.operators import conversions, duplicates, filters, imputation, ou
 from itemgauge.operators.profiling import table_overview
 from itemgauge.plans.results import JobResult, publish, record
 from itemgauge.schemas import ROW_ID, SchemaError, require_numeric
-from itemgauge.scratch import materialize
+from itemgauge.scratch import materialize, temporary_tables
 from itemgauge.sources import filesystem
 from itemgauge.sources.tables import Source, load, write_parquet
 
 Step = Mapping[str, Any]
 
+# What the time of an answer may be called, before and after it was converted.
+_TIME_COLUMNS = ("timestamp_ms", "timestamp", "timestamp_text", "answered_at")
+
+
+def _deduplicate(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    keep: str = "first",
+    order_by: Sequence[str] = (ROW_ID,),
+) -> DataFrame:
+    """By default on user, question and time if the table has them; an empty list compares all."""
+    if columns is None and {"user_id", "question_id"} <= set(df.columns):
+        time = next((name for name in _TIME_COLUMNS if name in df.columns), None)
+        columns = time and [time, "user_id", "question_id"]
+    return duplicates.deduplicate(df, columns, keep, order_by)
+
+
 STEPS: dict[str, Callable[..., DataFrame]] = {
     "fill_median": imputation.fill_median,
     "fill_mean": imputation.fill_mean,
@@ -36,7 +53,7 @@ STEPS: dict[str, Callable[..., DataFrame]] = {
     "keep_prefixed_ids": filters.keep_prefixed_ids,
     "keep_well_formed_ids": filters.keep_well_formed_ids,
     "treat_outliers": outliers.treat_outliers,
-    "deduplicate": duplicates.deduplicate,
+    "deduplicate": _deduplicate,
     "epoch_to_timestamp": conversions.epoch_to_timestamp,
     "text_to_timestamp": conversions.text_to_timestamp,
     "elapsed_to_seconds": conversions.elapsed_to_seconds,
@@ -78,12 +95,37 @@ def run_recipe(
     overviews = [partial(record, table_overview(df.drop(order_by))) for df in results]
     sizes = run_together(spark, overviews)
     report = {"steps": [{**step, "after": size} for step, size in zip(steps, sizes)]}
+    return publish(_save([upload, *results][-1], f"{output}/cleaned"), output, {}, report)
+
+
+def run_conforming(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    to_text: Sequence[str] = (),
+    drop: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+    keep: Sequence[str] | None = None,
+) -> JobResult:
+    """Bring any table into a chosen layout, and save it as Parquet in ``output/conformed``.
+
+    In this order, columns are turned into text, dropped, renamed, and kept in the order given.
+    Naming an absent column is an error, except in ``rename``.
+    """
+    steps = [
+        {"step": "cast_to_text", "columns": to_text},
+        {"step": "project", "drop": drop, "rename": rename},
+        {"step": "project", "keep": keep},
+    ]
+    conformed = _save(apply_recipe(load(spark, source), steps)[-1], f"{output}/conformed")
+    return publish(conformed, output, {}, {"columns": dict(conformed.dtypes)})
+
 
-    cleaned, target = [upload, *results][-1], f"{output}/cleaned"
-    if filesystem.exists(spark, target):
+def _save(df: DataFrame, target: str) -> DataFrame:
+    with temporary_tables():
         # Cleaning an earlier result further reads the very table that is about to be replaced.
-        cleaned = materialize(cleaned)
-    return publish(write_parquet(cleaned, target), output, {}, report)
+        is_replacing = filesystem.exists(df.sparkSession, target)
+        return write_parquet(materialize(df) if is_replacing else df, target)
 
 
 def _operator(number: int, step: Step, order_by: str) -> Callable[[DataFrame], DataFrame]:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from itemgauge.ml.models import FittedModel
 from itemgauge.ml.preparation import class_sizes
-from itemgauge.operators.cleaning import clean_standard
 from itemgauge.operators.voting import MIN_ANSWERS
-from itemgauge.plans.features import summarize_questions
+from itemgauge.plans.features import summarize_raw_log
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.plans.training import BOOSTED_EASY_OR_HARD, TrainingSettings
 from itemgauge.schemas import QUESTION_FEATURES
+from itemgauge.scratch import temporary_tables
 from itemgauge.sources.tables import Source, load, load_raw_log, write_parquet
 
 
@@ -28,6 +28,7 @@ def run_final_training(
     return publish(model.predict(cases), output, {}, report)
 
 
+@temporary_tables()
 def run_scoring(
     spark: SparkSession, source: Source, output: str, model: str, min_answers: int = MIN_ANSWERS
 ) -> JobResult:
@@ -36,7 +37,7 @@ def run_scoring(
     The predictions go to ``output/predictions`` as Parquet. No training data is needed.
     """
     classifier = FittedModel.load(spark, model)
-    questions = summarize_questions(clean_standard(load_raw_log(spark, source)))
+    questions = summarize_raw_log(load_raw_log(spark, source))
     questions = questions.filter(F.col("answers") >= min_answers)
     cases = questions.select("question_id", *classifier.features)
     predictions = classifier.predict(cases, chances={"p_hard": "Hard"})

@@ -64,8 +64,8 @@ UNION ALL SELECT model_name, 'accuracy', '', sum(hits) / sum(support) AS accurac
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models side by side on weighted metrics, with the best by F1 and by accuracy."""
-    output = scratch_path(spark, "comparison")
-    return run_prediction_comparison(spark, _verdicts(spark, data_dir), output).table
+    predictions = read_table(spark, data_dir, "outside_predictions")
+    return run_prediction_comparison(spark, predictions, scratch_path(spark, "comparison")).table
 
 
 MODEL_COMPARISON_SQL = f"""

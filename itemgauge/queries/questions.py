@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.operators import difficulty, voting
-from itemgauge.operators.cleaning import clean_standard
 from itemgauge.operators.difficulty import CLASS, CLASS_NAMES, SCORE
+from itemgauge.operators.exams import compose_exams
 from itemgauge.operators.features import exam_statistics
 from itemgauge.operators.imputation import fill_median
 from itemgauge.plans import features
@@ -60,6 +60,7 @@ def difficulty_of_cleaned_sql(cleaned: str) -> str:
 _WELL_ATTEMPTED = _summaries_sql(sql.ARCHIVE, 10)
 _TRAINING_COLUMNS = """question_id, attempts, success_rate, avg_time, median_time, time_std,
     log_attempts, time_skew, relative_time_variance, success_z, time_z, difficulty"""
+_TRAINING_FEATURES = _TRAINING_COLUMNS.replace(",", " ").split()[1:]
 
 
 def answer_key_by_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +165,29 @@ SELECT question_id, attempts, success_rate, avg_time, median_time, time_std, min
 FROM {_classes_sql(_scores_sql(_WELL_ATTEMPTED, "filled_time"))}"""
 
 
+def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every feature, before and after the middle class is dropped."""
+    archive, settings = read_table(spark, data_dir, "answer_archive"), features.EXTREMES
+    graded = features.grade_questions(features.summarize_questions(archive, settings), settings)
+    return features.describe_features(graded, settings)
+
+
+FEATURE_STATISTICS_SQL = f"""
+WITH graded AS (SELECT * FROM {_classes_sql(_scores_sql(_WELL_ATTEMPTED))}),
+cells AS (
+    SELECT difficulty_class, unnest({_TRAINING_FEATURES}) AS name,
+        unnest([{", ".join(_TRAINING_FEATURES)}]) AS v
+    FROM graded),
+wanted AS (
+    SELECT stage, unnest({_TRAINING_FEATURES}) AS feature
+    FROM unnest(['scored', 'training']) AS stages(stage))
+SELECT stage, feature, count(v) AS value_count, avg(v) AS mean, stddev_samp(v) AS std,
+    min(v) AS min_value, quantile_cont(v, 0.25) AS p25, median(v) AS p50,
+    quantile_cont(v, 0.75) AS p75, max(v) AS max_value
+FROM wanted LEFT JOIN cells ON name = feature AND (stage = 'scored' OR difficulty_class != 'Medium')
+WHERE stage = 'training' OR NOT ends_with(feature, '_z') GROUP BY stage, feature"""
+
+
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived answer: correctness, question and user averages, position and a proxy score."""
     archive, output = read_table(spark, data_dir, "answer_archive"), scratch_path(spark, "features")
@@ -185,14 +209,17 @@ SELECT row_id, seconds AS elapsed_time_seconds, is_correct, question_success_rat
 FROM marked WHERE user_id IS NOT NULL"""
 
 
-def rank_question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question of the raw log, after standard cleaning, from hardest to easiest."""
+def _scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = features.FeatureSettings(
         min_answers=1, statistics=["attempts", "avg_time"], derived=[], fill_missing_time=False
     )
-    cleaned = clean_standard(read_table(spark, data_dir, "answer_log"))
-    scored = features.question_features(cleaned, settings).drop("success_z", "time_z")
-    return difficulty.add_places(scored)
+    summaries = features.summarize_raw_log(read_table(spark, data_dir, "answer_log"), settings)
+    return features.grade_questions(summaries, settings).drop("success_z", "time_z")
+
+
+def rank_question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question of the raw log, after standard cleaning, from hardest to easiest."""
+    return difficulty.add_places(_scored_log(spark, data_dir))
 
 
 RANK_QUESTION_DIFFICULTY_SQL = f"""
@@ -219,6 +246,26 @@ SELECT exam_code, sittings, success_rate, avg_time AS avg_minutes, difficulty, d
 FROM {_classes_sql(_scores_sql(_EXAMS))}"""
 
 
+def exam_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listed exam is made of, and how hard and long its questions say it will be."""
+    listings = read_table(spark, data_dir, "exam_questions")
+    return compose_exams(listings, _scored_log(spark, data_dir))
+
+
+EXAM_COMPOSITION_SQL = f"""
+SELECT exam_code, count(*) AS questions, count(difficulty) AS scored_questions,
+    count(*) FILTER (difficulty_class = 'Easy') AS easy_questions,
+    count(*) FILTER (difficulty_class = 'Medium') AS medium_questions,
+    count(*) FILTER (difficulty_class = 'Hard') AS hard_questions,
+    avg(success_rate) AS expected_success_rate, count(*) * avg(avg_time) AS expected_seconds,
+    avg(difficulty) AS mean_difficulty,
+    first(question_id ORDER BY difficulty DESC, question_id) FILTER (difficulty IS NOT NULL)
+        AS hardest_question
+FROM (SELECT DISTINCT exam_code, question_id FROM exam_questions)
+LEFT JOIN ({difficulty_of_cleaned_sql(sql.standard_cleaning())}) USING (question_id)
+WHERE exam_code IS NOT NULL AND question_id IS NOT NULL GROUP BY exam_code"""
+
+
 def hard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived questions in the top quarter for both mean duration and wrong answers."""
     archive = read_table(spark, data_dir, "answer_archive")

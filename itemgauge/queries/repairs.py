@@ -1,11 +1,13 @@
-"""Filling gaps, treating outliers and converting times."""
+"""Filling gaps, treating outliers, and converting times and layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from itemgauge.operators import conversions, imputation, outliers
+from itemgauge.plans.recipe import run_conforming
 from itemgauge.queries import sql
 from itemgauge.queries.sql import MEASUREMENTS
 from itemgauge.schemas import ANSWER_COLUMNS
+from itemgauge.scratch import scratch_path
 from itemgauge.sources.tables import load_answers, read_table
 
 _DEVICE_AND_MEASUREMENTS = ("device", *MEASUREMENTS)
@@ -215,3 +217,32 @@ CALENDAR_PARTS_SQL = f"""
 SELECT row_id, answered_at, hour(answered_at)::INT AS hour_of_day,
     dayname(answered_at) AS day_name, answered_at::DATE AS answer_date
 FROM {sql.ARCHIVE}"""
+
+
+def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sittings in the layout of a grade book: ids and codes as text, fewer and other names."""
+    return run_conforming(
+        spark,
+        read_table(spark, data_dir, "exam_sittings"),
+        scratch_path(spark, "conforming"),
+        to_text=["user_id", "exam_code", "grade_level", "form_version", "sync_time_ns"],
+        drop=["bonus_points", "remark"],
+        rename={"user_id": "student_id", "score_pct": "mark", "elapsed_time": "duration"},
+        keep=[
+            "sitting_id",
+            "exam_code",
+            "form_version",
+            "student_id",
+            "grade_level",
+            "questions_seen",
+            "mark",
+            "sync_time_ns",
+        ],
+    ).table
+
+
+CONFORM_COLUMNS_SQL = f"""
+SELECT sitting_id, exam_code, form_version::VARCHAR AS form_version, user_id AS student_id,
+    grade_level::VARCHAR AS grade_level, questions_seen, {sql.finite("score_pct")} AS mark,
+    sync_time_ns::VARCHAR AS sync_time_ns
+FROM exam_sittings"""

@@ -34,6 +34,7 @@ LAYOUTS = {
         "bonus_points double, booked_date_s long, start_time_ms long, end_time_us long, "
         "sync_time_ns long, remark string"
     ),
+    "exam_questions": "listing_id long, exam_code string, question_no int, question_id string",
     "outside_predictions": (
         "prediction_id long, model_name string, actual_class string, predicted_class string, "
         "p_easy double, p_medium double, p_hard double, actual_score double, predicted_score double"
@@ -153,4 +154,5 @@ def awkward_tables(seed: int = 1, rows: int = 600) -> dict[str, list[tuple]]:
         "answer_files": [(99 - i, "export.csv", text) for i, text in enumerate(_FILES * 2)],
         "exam_sittings": numbered(sitting, rows // 3),
         "outside_predictions": numbered(verdict, rows // 2),
+        "exam_questions": numbered(lambda: (user(), mostly(1, [None]), question()), rows // 4),
     }

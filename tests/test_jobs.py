@@ -7,9 +7,9 @@ import pytest
 
 from itemgauge import cli
 from itemgauge.operators.cleaning import clean_lenient
-from itemgauge.plans import cleaning, exploration
+from itemgauge.plans import cleaning, exploration, features
 from itemgauge.plans.evaluation import run_prediction_comparison
-from itemgauge.plans.recipe import apply_recipe, run_recipe
+from itemgauge.plans.recipe import apply_recipe, run_conforming, run_recipe
 from itemgauge.schemas import SchemaError
 from itemgauge.sources.tables import load_answers
 from tests.comparison import assert_same_rows, column_of
@@ -72,6 +72,44 @@ def test_a_recipe_reports_after_each_step_and_saves(spark, log, tmp_path):
     assert column_of(spark.read.parquet(str(tmp_path / "cleaned")), "row_id") == [5, 6, 8]
 
 
+@pytest.mark.parametrize(("setting", "first_rows"), [({}, [1, 3]), ({"columns": []}, [1, 2])])
+def test_a_recipe_deduplicates_submissions_unless_told_otherwise(log, setting, first_rows):
+    (kept,) = apply_recipe(log, [{"step": "deduplicate", **setting}])
+    assert column_of(kept, "row_id")[:2] == first_rows
+
+
+def test_conforming_spells_whole_numbers_plainly(spark, values, tmp_path):
+    numbers = values([7.0, -0.0, 2.5, 1e15, -(2.0**62), float("nan")])
+    settings = {"rename": {"v": "code", "absent": "x"}, "keep": ["code", "row_id"]}
+    conformed = run_conforming(spark, numbers, tmp_path, to_text=["v"], **settings).table
+    assert conformed.columns == ["code", "row_id"]
+    assert column_of(conformed, "code") == ["7", "0", "2.5", str(10**15), str(-(2**62)), None]
+    with pytest.raises(SchemaError, match="absent"):
+        run_conforming(spark, numbers, tmp_path, drop=["w"])
+
+
+def test_the_feature_report_describes_the_features(spark, table, tmp_path):
+    rows = [(i, None, 1, f"q{i % 3}", "a", "u1", 10.0 * (i % 3 + 1)) for i in range(30)]
+    answers = table("answer_archive", rows)
+    report = features.run_question_features(spark, answers, tmp_path, features.EXTREMES).report
+    times = [list(row.values()) for row in report["statistics"] if row["feature"] == "avg_time"]
+    assert times == [
+        ["scored", "avg_time", 3, 20, 10, 10, 15, 20, 25, 30],
+        ["training", "avg_time", 2, 20, pytest.approx(200**0.5), 10, 15, 20, 25, 30],
+    ]
+
+
+def test_outside_predictions_are_compared_under_any_column_names(spark, sample_bank, tmp_path):
+    location = f"{sample_bank}/outside_predictions.parquet"
+    names = {"model_name": "m", "actual_class": "truth", "predicted_class": "guess"}
+    renamed = spark.read.parquet(location).withColumnsRenamed(names)
+    settings = dict(zip(("model", "actual", "predicted"), names.values()))
+    assert_same_rows(
+        run_prediction_comparison(spark, location, tmp_path).table,
+        run_prediction_comparison(spark, renamed, tmp_path, **settings).table,
+    )
+
+
 def test_a_recipe_may_clean_its_own_earlier_output(spark, log, tmp_path):
     run_recipe(spark, log, tmp_path, [{"step": "drop_missing"}])
     further = run_recipe(spark, tmp_path / "cleaned", tmp_path, [{"step": "keep_prefixed_ids"}])
