@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from itemgauge.queries import catalogue
+from itemgauge.scratch import materialize
 from tests import banks
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -23,6 +24,7 @@ NEED_FIGURES = [
     "corr_kendall",
     "corr_spearman",
     "eda_report",
+    "feature_statistics",
     "ingest_answer_files",
     "outlier_report",
     "pair_density",
@@ -31,9 +33,10 @@ NEED_FIGURES = [
     "stratified_folds",
 ]
 
+# A window without partitions is allowed only over the stretches of a fill, one row for each.
 UNSCALABLE = re.compile(
     "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
-    r"|windowspecdefinition\([^,]* (ASC|DESC)|\bpercentile\(|\bmode\("
+    r"|windowspecdefinition\((?!_stretch)[^,]* (ASC|DESC)|\bpercentile\(|\bmode\("
 )
 
 CASES = [
@@ -44,13 +47,33 @@ CASES = [
 
 def check(spark, name, data_dir):
     query, statement = STATED[name]
-    result = query(spark, data_dir)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, statement, data_dir)
+    assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request, awkward_bank, sample_bank, tmp_path_factory):
+def guarded_plans(spark):
+    """Fails on an unscalable plan wherever a table is written or fetched, not only at the end."""
+
+    def guarded(action):
+        def run(df, *arguments, **options):
+            found = UNSCALABLE.search(physical_plan(df))
+            assert not found, f"{found[0]} in the plan of {df}"
+            return action(df, *arguments, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(guarded(frame.write.fget)))
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, guarded(getattr(frame, name)))
+        with pytest.raises(AssertionError, match="NestedLoop"):
+            materialize(spark.range(2).join(spark.range(2).toDF("other")))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, guarded_plans, awkward_bank, sample_bank, tmp_path_factory):
     """The selected cases, started several at a time, since each mostly waits for tiny jobs."""
     empty_bank = banks.write_bank(tmp_path_factory.mktemp("empty"))
     folders = {"awkward": awkward_bank, "sample": sample_bank, "empty": empty_bank}
