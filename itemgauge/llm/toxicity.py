@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemgauge.llm.arrays import distinct_pairs, from_lists, offsets_of, owners, ranges, to_lists
+from itemgauge.llm.arrays import (
+    distinct_pairs,
+    from_strings,
+    offsets_of,
+    owners,
+    ranges,
+    to_binaries,
+)
 from itemgauge.llm.documents import Columns, chunks, map_batches, map_column, text_of, texts
 from itemgauge.llm.words import ALPHANUMERIC, character_grams, split_words
 from itemgauge.llm.workers import per_worker
@@ -26,7 +33,10 @@ HASH_BITS = 22
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _SWEEPS = 60
+_SWEEPS_PER_SEARCH = 3
 _ENTERING_PER_SWEEP = 256
+# Counting holds every n-gram of a chunk at once, some three for each byte.
+_COUNTED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -50,7 +60,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks in ``toxic``, by ``doc_id``, with 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, and the ``max_grams`` n-grams
-    that tell the classes apart best. ``penalty`` weighs the lasso and the ridge term alike.
+    that tell the classes apart best. The regression fetches one bit for each example and n-gram,
+    31 MB at most by default. ``penalty`` weighs its lasso and its ridge term alike.
 
     Null ids and null labels teach nothing, and a null text is empty. Copies of a text count once;
     where the labels of an id or of a text disagree, toxic wins. Other columns are ignored. Without
@@ -66,13 +77,14 @@ def fit_toxicity(
     grams, ratios = _log_count_ratios(examples, n_toxic, n_all - n_toxic, max_grams)
 
     def present(chunk: pa.Array) -> Columns:
-        text, feature = _present(chunk, _feature_numbers(grams))
-        return [to_lists(feature, np.searchsorted(text, np.arange(len(chunk) + 1)))]
-
-    matrix = map_column(examples, present, "features array<int>").toArrow().sort_by("order")
-    features, offsets = from_lists(matrix["features"].combine_chunks())
-    feature, example = distinct_pairs(features.to_numpy(), owners(offsets))
-    weights, bias = _regress(feature, example, matrix["toxic"].to_numpy(), ratios, prior, penalty)
+        holds = np.zeros((len(chunk), len(grams)), bool)
+        holds[_present(chunk, _feature_numbers(grams))] = True
+        bits = np.packbits(holds, axis=1)
+        return [to_binaries(bits.ravel(), np.arange(len(chunk) + 1) * bits.shape[1])]
+
+    matrix = map_column(examples, present, "bits binary").toArrow().sort_by("order")
+    bits = from_strings(matrix["bits"].combine_chunks())[0].reshape(n_all, -1).T.copy()
+    weights, bias = _regress(bits, matrix["toxic"].to_numpy(), ratios, prior, penalty)
     used = weights != 0
     return ToxicityModel(grams[used], (weights * ratios)[used], bias)
 
@@ -146,7 +158,7 @@ def _present(chunk: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nda
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """In how many of a task's clean and toxic texts each n-gram occurs."""
     counts = np.zeros(2 << HASH_BITS, np.int32)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_COUNTED_BYTES):
         text, gram = _present(chunk["text"])
         toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
         np.add.at(counts, 2 * gram + toxic[text], np.int32(1))
@@ -180,26 +192,22 @@ def _log_count_ratios(
 
 
 def _regress(
-    feature: np.ndarray,
-    example: np.ndarray,
-    toxic: np.ndarray,
-    ratios: np.ndarray,
-    bias: float,
-    penalty: float,
+    bits: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, bias: float, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by coordinate descent, over pairs sorted by feature.
+    """Elastic-net logistic regression by coordinate descent. A row of ``bits`` has eight features.
 
     A sweep visits the weights in use and those that gain most from coming into use. No step moves
     a margin by more than one, which keeps Newton's method from overshooting.
     """
     weights, margins = np.zeros(len(ratios)), np.full(len(toxic), bias)
-    holders = np.split(example, np.searchsorted(feature, np.arange(1, len(ratios))))
-    for _ in range(_SWEEPS):
-        errors = _sigmoid(margins) - toxic
-        gains = np.abs(ratios * np.bincount(feature, errors[example], len(ratios))) - penalty
-        best = np.argsort(-gains, kind="stable")[:_ENTERING_PER_SWEEP]
+    for sweep in range(_SWEEPS):
+        if sweep % _SWEEPS_PER_SEARCH == 0:
+            slopes = _feature_totals(bits, _sigmoid(margins) - toxic)[: len(ratios)]
+            gains = np.abs(ratios * slopes) - penalty
+            best = np.argsort(-gains, kind="stable")[:_ENTERING_PER_SWEEP]
         for number in (*best[gains[best] > 0], *np.flatnonzero(weights)):
-            rows, ratio, weight = holders[number], ratios[number], weights[number]
+            rows = np.flatnonzero(bits[number >> 3] & np.uint8(128 >> (number & 7)) > 0)
+            ratio, weight = ratios[number], weights[number]
             slope, curve = _derivatives(margins[rows], toxic[rows])
             pull = curve * ratio**2 * weight - slope * ratio
             target = np.sign(pull) * max(abs(pull) - penalty, 0) / (curve * ratio**2 + penalty)
@@ -212,6 +220,12 @@ def _regress(
     return weights, float(bias)
 
 
+def _feature_totals(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each feature, the sum of ``values`` over the examples that have it."""
+    by_byte = np.array([np.bincount(row, values, 256) for row in bits]).reshape(-1, 256)
+    return (by_byte @ np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)).ravel()
+
+
 def _derivatives(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and curvature of the log loss when all these margins move together."""
     scores = _sigmoid(margins)

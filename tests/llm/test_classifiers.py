@@ -76,6 +76,12 @@ def test_toxicity_without_both_classes(documents, table, marks, rejects):
     assert scores[0] == scores[1] and (scores[0] >= 0.5) == rejects
 
 
+def test_toxicity_without_any_telling_gram_is_the_share_of_toxic_examples(documents, table):
+    docs = documents(["one", "two", "six", None])
+    model = fit_toxicity(docs, table(LABELS, [(0, 1), (1, 0), (2, 0), (3, 0)]))
+    assert column_of(score_toxicity(docs, model), "score", "doc_id") == pytest.approx([0.25] * 4)
+
+
 def test_held_out_languages(documents, languages):
     cases = [(prose(n, -n, LANGUAGES[name]), name) for name in LANGUAGES for n in (10, 60, 9000)]
     found = identify_languages(documents([text.upper() for text, _ in cases]), languages)
