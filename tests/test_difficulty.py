@@ -114,7 +114,7 @@ def test_insights_find_planted_questions_and_exams(spark, table, tmp_path):
         ("question", "q100", "too_hard", "no_majority_answer"),
         ("question", "q200", "too_hard", "slow"),
         ("question", "q300", "too_easy", "quick_and_rarely_wrong"),
-        ("exam", "q99..q100", "too_hard", "no_majority_answer"),
+        ("exam", "q99..q100/2#d4b1c3c1407ef0ec", "too_hard", "no_majority_answer"),
     ]
     assert_same_rows(findings.select("subject_kind", "subject_id", "verdict", "reason"), expected)
     explanation = findings.filter("subject_id = 'q200'").first().explanation
