@@ -193,7 +193,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    spelled = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    # JSON spells the numbers straight into one buffer; a cast would make a string of each.
+    spelled = F.substring_index(F.substr(F.to_json("token_ids"), F.lit(2)), "]", 1)
     return encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
