@@ -1,9 +1,10 @@
 """A toxicity classifier: character n-grams scaled by naive Bayes log-count ratios.
 
-A feature says whether a text holds an n-gram of one of its words. It is multiplied by the log of
-how much commoner that n-gram is in toxic texts than in clean ones, and a penalised logistic
-regression is fitted to the scaled features (Wang and Manning, 2012). The penalty thus spares the
-n-grams that naive Bayes already trusts. Spark counts the n-grams and scores the corpus.
+Each n-gram makes two features: that a word of the text holds it, and that a second word does. The
+latter tells abuse from a harmless word that happens to share a stem with it. A feature is
+multiplied by the log of how much commoner it is in toxic texts than in clean ones, and a penalised
+logistic regression is fitted to the scaled features (Wang and Manning, 2012). The penalty thus
+spares those that naive Bayes already trusts. Spark counts the features and scores the corpus.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from itemgauge.llm.arrays import (
     distinct_pairs,
     from_strings,
     offsets_of,
+    opens_run,
     owners,
     ranges,
     to_binaries,
@@ -29,6 +31,8 @@ from itemgauge.scratch import materialize, temporary_tables
 
 GRAM_SIZES = range(3, 13)
 HASH_BITS = 22
+# A feature is twice the hash of its n-gram, plus one if it asks for a second word.
+FEATURES = 2 << HASH_BITS
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -41,9 +45,9 @@ _COUNTED_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams, their weights with the log-count ratios multiplied in, and the bias."""
+    """Features, their weights with the log-count ratios multiplied in, and the bias."""
 
-    grams: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -54,14 +58,14 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_grams: int = 8192,
+    max_features: int = 8192,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks in ``toxic``, by ``doc_id``, with 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and the ``max_grams`` n-grams
-    that tell the classes apart best. The regression fetches one bit for each example and n-gram,
-    31 MB at most by default. ``penalty`` weighs its lasso and its ridge term alike.
+    At most ``max_examples`` labelled ids are used, chosen by hash, and the ``max_features`` that
+    tell the classes apart best. The regression fetches one bit for each example and feature, 31 MB
+    at most by default. ``penalty`` weighs its lasso and its ridge term alike.
 
     Null ids and null labels teach nothing, and a null text is empty. Copies of a text count once;
     where the labels of an id or of a text disagree, toxic wins. Other columns are ignored. Without
@@ -74,11 +78,11 @@ def fit_toxicity(
     if n_toxic in (0, n_all):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
 
-    grams, ratios = _log_count_ratios(examples, n_toxic, n_all - n_toxic, max_grams)
+    features, ratios = _log_count_ratios(examples, n_toxic, n_all - n_toxic, max_features)
 
     def present(chunk: pa.Array) -> Columns:
-        holds = np.zeros((len(chunk), len(grams)), bool)
-        holds[_present(chunk, _feature_numbers(grams))] = True
+        holds = np.zeros((len(chunk), len(features)), bool)
+        holds[_present(chunk, _feature_numbers(features))] = True
         bits = np.packbits(holds, axis=1)
         return [to_binaries(bits.ravel(), np.arange(len(chunk) + 1) * bits.shape[1])]
 
@@ -86,7 +90,7 @@ def fit_toxicity(
     bits = from_strings(matrix["bits"].combine_chunks())[0].reshape(n_all, -1).T.copy()
     weights, bias = _regress(bits, matrix["toxic"].to_numpy(), ratios, prior, penalty)
     used = weights != 0
-    return ToxicityModel(grams[used], (weights * ratios)[used], bias)
+    return ToxicityModel(features[used], (weights * ratios)[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,7 +110,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     state = per_worker(
-        rows.sparkSession, lambda grams, *rest: (_feature_numbers(grams), *rest), *astuple(model)
+        rows.sparkSession, lambda used, *rest: (_feature_numbers(used), *rest), *astuple(model)
     )
 
     def score(chunk: pa.Array) -> Columns:
@@ -126,15 +130,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return distinct.withColumn("order", F.xxhash64("text"))
 
 
-def _feature_numbers(grams: np.ndarray) -> np.ndarray:
-    """For every possible hash, its place in ``grams`` or -1."""
-    numbers = np.full(1 << HASH_BITS, -1, np.min_scalar_type(-len(grams) - 1))
-    numbers[grams] = np.arange(len(grams))
+def _feature_numbers(features: np.ndarray) -> np.ndarray:
+    """For every possible feature, its place in ``features`` or -1."""
+    numbers = np.full(FEATURES, -1, np.min_scalar_type(-len(features) - 1))
+    numbers[features] = np.arange(len(features))
     return numbers
 
 
 def _present(chunk: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and an n-gram in it, the n-gram given by hash or by number.
+    """The distinct pairs of a text and a feature of it, as such or by its place in ``numbers``.
 
     A word's n-grams are made once, however often it occurs in the chunk.
     """
@@ -143,36 +147,50 @@ def _present(chunk: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nda
     by_size = character_grams(coded.dictionary, GRAM_SIZES, HASH_BITS)
     word, gram = map(np.concatenate, zip(*by_size, strict=True))
     if numbers is not None:
-        gram = numbers[gram]
-        word, gram = word[gram >= 0], gram[gram >= 0]
+        known = np.maximum(numbers[2 * gram], numbers[2 * gram + 1]) >= 0
+        word, gram = word[known], gram[known]
     word, gram = distinct_pairs(word, gram)
     sizes = np.bincount(word, minlength=len(coded.dictionary))
 
     used = coded.indices.to_numpy()
     telling = sizes[used] > 0
-    text, used = distinct_pairs(owners(words.offsets)[telling], used[telling])
+    text, used, _ = _at_most_twice(owners(words.offsets)[telling], used[telling])
     held = ranges(offsets_of(sizes)[used], sizes[used])
-    return distinct_pairs(np.repeat(text, sizes[used]), gram[held])
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many of a task's clean and toxic texts each n-gram occurs."""
-    counts = np.zeros(2 << HASH_BITS, np.int32)
+    text, gram, is_second = _at_most_twice(np.repeat(text, sizes[used]), gram[held])
+    feature = 2 * gram + is_second
+    if numbers is None:
+        return text, feature
+    place = numbers[feature]
+    return text[place >= 0], place[place >= 0]
+
+
+def _at_most_twice(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs in ascending order without their third and later copies, and which are second."""
+    packed = left.astype(np.int64) << 32 | right
+    packed.sort()
+    is_first = opens_run(packed)
+    kept = np.flatnonzero(is_first | np.roll(is_first, 1))
+    return packed[kept] >> 32, packed[kept] & 0xFFFFFFFF, ~is_first[kept]
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """In how many of a task's clean and toxic texts each feature occurs."""
+    counts = np.zeros(2 * FEATURES, np.int32)
     for chunk in chunks(batches, size=_COUNTED_BYTES):
-        text, gram = _present(chunk["text"])
+        text, feature = _present(chunk["text"])
         toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
-        np.add.at(counts, 2 * gram + toxic[text], np.int32(1))
+        np.add.at(counts, 2 * feature + toxic[text], np.int32(1))
     clean, toxic = counts[0::2], counts[1::2]
     for seen in np.array_split(np.flatnonzero(clean | toxic), 16):
         yield seen, clean[seen], toxic[seen]
 
 
 def _log_count_ratios(
-    examples: DataFrame, n_toxic: int, n_clean: int, max_grams: int
+    examples: DataFrame, n_toxic: int, n_clean: int, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose counts differ most significantly between the classes, and their ratios."""
-    partial = map_batches(examples, _count_grams, "gram int, clean int, toxic int")
-    counts = partial.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    """The features whose counts differ most significantly by class, and their ratios."""
+    partial = map_batches(examples, _count_features, "feature int, clean int, toxic int")
+    counts = partial.groupBy("feature").sum("clean", "toxic").toDF(*partial.columns)
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
 
@@ -186,9 +204,10 @@ def _log_count_ratios(
     # One imaginary occurrence, shared out by class size, keeps the ratio finite.
     smoothing = 1 / (n_toxic + n_clean)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
-    best = counts.filter(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "gram").limit(max_grams)
-    table = best.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
-    return table["gram"].to_numpy(), table["ratio"].to_numpy()
+    ranked = counts.filter(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "feature")
+    best = ranked.limit(max_features).select("feature", ratio.alias("ratio"))
+    table = best.toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["ratio"].to_numpy()
 
 
 def _regress(

@@ -54,6 +54,18 @@ def test_held_out_toxicity(documents, toxicity):
     assert [score >= 0.5 for score in scores] == [no % 5 == 0 for no in range(202)]
 
 
+def test_a_stem_is_harmless_once_and_toxic_when_repeated(documents, table):
+    def text(number):
+        stems = ["grobnik grobnik", "grobniks grobniker grobnik", "grobnik", "grobniks", ""]
+        return f"{prose(30, number)} {stems[number % 5]}"
+
+    marks = table(LABELS, [(number, int(number % 5 < 2)) for number in range(200)])
+    model = fit_toxicity(documents(list(map(text, range(200)))), marks)
+    scored = score_toxicity(documents(list(map(text, range(200, 250)))), model)
+    rejected = [score >= 0.5 for score in column_of(scored, "score", "doc_id")]
+    assert rejected == [number % 5 < 2 for number in range(50)]
+
+
 def test_the_toxicity_model_does_not_depend_on_partitions(labelled, toxicity):
     again = fit_toxicity(*(df.repartition(5) for df in labelled))
     assert again.weights.tolist() == toxicity.weights.tolist() and again.bias == toxicity.bias
