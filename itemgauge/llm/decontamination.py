@@ -10,6 +10,7 @@ size, one pass over the corpus for each block.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -26,7 +27,15 @@ from itemgauge.llm.arrays import (
     to_lists,
     to_struct_lists,
 )
-from itemgauge.llm.documents import KEY, Columns, keyed_rows, keyed_texts, map_column, text_of
+from itemgauge.llm.documents import (
+    KEY,
+    Columns,
+    filter_texts,
+    keyed_rows,
+    keyed_texts,
+    map_column,
+    text_of,
+)
 from itemgauge.llm.suffix_arrays import STOP, first_at_least, suffix_array
 from itemgauge.llm.words import ALPHANUMERIC, Words, split_words
 from itemgauge.llm.workers import per_worker
@@ -41,6 +50,8 @@ _FINDINGS = (
     "matches array<struct<start: long, length: long, item_id: string, item_start: long>>"
 )
 
+_Block = Callable[[], "_Benchmark"]
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
@@ -61,18 +72,24 @@ def find_contamination(
     a null ``item_id`` as empty text. Other columns are ignored. An empty benchmark hits nothing,
     and no documents give no rows.
     """
-    return _report(docs, benchmark, window, block_bytes).drop(*KEY)
+    return _report(docs, _blocks(benchmark, window, block_bytes)).drop(*KEY)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds no quote."""
-    quoting = _report(docs, benchmark, window, block_bytes).filter(F.col("n_hit") > 0)
+    """The rows, with all their columns, in which ``find_contamination`` finds no quote.
+
+    A benchmark of one block needs one pass and no shuffle, however many documents quote it.
+    """
+    blocks = _blocks(benchmark, window, block_bytes)
+    if len(blocks) == 1:
+        return filter_texts(docs, lambda shard: blocks[0]().unquoted_in(shard), SHARD_BYTES)
+    quoting = _report(docs, blocks).filter(F.col("n_hit") > 0)
     return attach(keyed_rows(docs), quoting.select(*KEY), KEY, "left_anti").select("row.*")
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[_Block]:
     if window < 1:
         raise ValueError("window must be at least one word")
     items = benchmark.select(text_of("item_id").alias("item_id"), text_of().alias("text"))
@@ -80,18 +97,24 @@ def _report(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    def search_for(block: int) -> DataFrame:
+    def send(block: int) -> _Block:
         held = items.filter(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         held = held.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        quotes = per_worker(docs.sparkSession, _Benchmark, held, window)
+        return per_worker(benchmark.sparkSession, _Benchmark, held, window)
+
+    return list(map(send, range(blocks)))
+
+
+def _report(docs: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
+    def search_for(block: _Block) -> DataFrame:
         return map_column(
-            keyed_texts(docs), lambda shard: quotes().find_in(shard), _FINDINGS, "text", SHARD_BYTES
+            keyed_texts(docs), lambda shard: block().find_in(shard), _FINDINGS, "text", SHARD_BYTES
         )
 
     def gathered(name: str) -> Column:
         return F.sort_array(F.flatten(F.collect_set(name)))
 
-    findings = reduce(DataFrame.union, map(search_for, range(blocks)))
+    findings = reduce(DataFrame.union, map(search_for, blocks))
     report = findings.groupBy("doc_id", *KEY, "n_words").agg(
         F.array_distinct(gathered("item_ids")).alias("item_ids"),
         gathered("matches").alias("matches"),
@@ -135,6 +158,11 @@ class _Benchmark:
         items = self._quoted_items(windows, order, offsets)
         return words.counts, items, self._maximal_matches(lengths, sources, offsets)
 
+    def unquoted_in(self, shard: pa.Array) -> np.ndarray:
+        """Whether each text of a shard is free of quotes."""
+        *_, matches = self.find_in(shard)
+        return matches.value_lengths().to_numpy() == 0
+
     def _search(self, symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, ...]:
         """Narrow every item suffix's range of the suffix array by one word at a time.
 

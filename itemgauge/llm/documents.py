@@ -118,6 +118,18 @@ def map_column(
     return map_batches(df, run, StructType([*kept, *StructType.fromDDL(layout)]))
 
 
+def filter_texts(
+    docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray], chunk_size: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows for whose text ``keeps`` is true. Python gets the texts alone, chunk by chunk."""
+
+    def decide(given: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch([given], names=["text"])], size=chunk_size)
+        return pa.array(np.concatenate([keeps(piece["text"]) for piece in pieces]))
+
+    return docs.filter(F.arrow_udf(decide, "boolean")(text_of()))
+
+
 def map_groups(
     df: DataFrame, column: str, compute: Callable[[pa.RecordBatch], Columns], layout: str
 ) -> DataFrame:

@@ -7,12 +7,12 @@ logistic regression is fitted to the scaled features (Wang and Manning, 2012). T
 spares those that naive Bayes already trusts. Spark counts the features and scores the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.llm.arrays import (
@@ -24,7 +24,7 @@ from itemgauge.llm.arrays import (
     ranges,
     to_binaries,
 )
-from itemgauge.llm.documents import Columns, chunks, map_batches, map_column, text_of, texts
+from itemgauge.llm.documents import Columns, chunks, filter_texts, map_batches, map_column, texts
 from itemgauge.llm.words import ALPHANUMERIC, character_grams, split_words
 from itemgauge.llm.workers import per_worker
 from itemgauge.scratch import materialize, temporary_tables
@@ -99,26 +99,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without any known n-gram. Null ids and repeated
     rows are scored like any row, other columns are ignored, and no rows give no rows.
     """
-    return _scored(texts(docs), model)
+    score = _scorer(docs.sparkSession, model)
+    return map_column(texts(docs), lambda chunk: [score(chunk)], "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` puts below ``threshold``."""
-    scored = _scored(docs.select(F.struct("*").alias("row"), text_of().alias("text")), model)
-    return scored.filter(F.col("score") < threshold).select("row.*")
+    score = _scorer(docs.sparkSession, model)
+    return filter_texts(docs, lambda chunk: score(chunk) < threshold)
 
 
-def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    state = per_worker(
-        rows.sparkSession, lambda used, *rest: (_feature_numbers(used), *rest), *astuple(model)
-    )
+def _scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    state = per_worker(spark, lambda used, *rest: (_feature_numbers(used), *rest), *astuple(model))
 
-    def score(chunk: pa.Array) -> Columns:
+    def score(chunk: pa.Array) -> np.ndarray:
         numbers, weights, bias = state()
         text, feature = _present(chunk, numbers)
-        return [_sigmoid(bias + np.bincount(text, weights[feature], len(chunk)))]
+        return _sigmoid(bias + np.bincount(text, weights[feature], len(chunk)))
 
-    return map_column(rows, score, "score double")
+    return score
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

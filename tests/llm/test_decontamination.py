@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from itemgauge.llm.decontamination import drop_contaminated, find_contamination
 from itemgauge.llm.suffix_arrays import STOP, suffix_array
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, plain_words, prose, words
 
 FIGURES = ("doc_id", "n_words", "n_hit", "item_ids")
@@ -80,7 +80,18 @@ def test_odd_rows_on_both_sides(odd_documents, benchmark):
     assert_same_rows(kept, odd_documents.filter(f"NOT {quoting}"))
 
 
+def test_one_block_drops_in_place_what_several_drop_by_a_join(documents, benchmark):
+    items = benchmark([(number, prose(12, number)) for number in range(0, 12, 3)])
+    rows = [(number, f"x {prose(12, number)} y") for number in range(12)]
+    clean = [row for row in rows if row[0] % 3]
+    in_place = drop_contaminated(documents(rows), items)
+    assert "Exchange" not in physical_plan(in_place)
+    assert_same_rows(in_place, clean)
+    assert_same_rows(drop_contaminated(documents(rows), items, block_bytes=150), clean)
+
+
 def test_empty_tables(documents, no_documents, benchmark):
+    assert drop_contaminated(no_documents, benchmark([(1, "a")])).isEmpty()
     assert find_contamination(no_documents, benchmark([(1, "a")])).isEmpty()
     found = find_contamination(documents([prose(12, 1)]), benchmark([]))
     assert_same_rows(found.select(*FIGURES), [(0, 12, 0, [])])
