@@ -146,7 +146,8 @@ def _present(chunk: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nda
     by_size = character_grams(coded.dictionary, GRAM_SIZES, HASH_BITS)
     word, gram = map(np.concatenate, zip(*by_size, strict=True))
     if numbers is not None:
-        known = np.maximum(numbers[2 * gram], numbers[2 * gram + 1]) >= 0
+        once, twice = numbers.reshape(-1, 2).take(gram, axis=0).T
+        known = np.flatnonzero(np.maximum(once, twice) >= 0)
         word, gram = word[known], gram[known]
     word, gram = distinct_pairs(word, gram)
     sizes = np.bincount(word, minlength=len(coded.dictionary))
