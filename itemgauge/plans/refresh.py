@@ -1,20 +1,22 @@
 """Keeping the stored difficulty scores current as batches of the feed arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemgauge.functions.columns import as_rows
 from itemgauge.operators import cleaning, difficulty
 from itemgauge.operators.filters import keep_range
-from itemgauge.operators.joins import attach
+from itemgauge.operators.joins import likely_matches
 from itemgauge.operators.quantiles import quantile_of_counts
 from itemgauge.plans.results import JobResult, publish
-from itemgauge.schemas import ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY
+from itemgauge.schemas import ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY, require_columns
 from itemgauge.scratch import materialize, temporary_tables
 from itemgauge.sources.receipts import FEED_BATCHES, receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import Source, load, load_raw_log
-from itemgauge.sources.time_ranges import in_time_order, touched_by
+from itemgauge.sources.time_ranges import in_time_order, reduce_in_time_order, touched_by
 
 _VOTE = ["question_id", "user_answer"]
 # Structs compare field by field with nulls first, so the log, which has no receipt time, leads.
@@ -28,8 +30,9 @@ class DifficultyScores:
     the displaced answer is counted out and the earlier one in, so batches may be cut anywhere and
     come in any order. A batch appends its changes to these tables, in one commit with the scores:
 
-    - ``submissions``, in time order. A batch reads only the stretches of time that it touches.
-    - ``timings``: answers per duration, question and answer, in order of duration. The cut at the
+    - ``submissions``, in time order. A batch reads only the stretches of time that it touches, and
+      shuffles little more of them than its own keys.
+    - ``timings``: every answer that was counted in or out, in order of duration. The cut at the
       slowest hundredth moves, and only the durations between its old and new place are read.
     - ``durations``, answers per duration, which give the cut.
     - ``votes``, answers and milliseconds within the cut per question and answer, which give the
@@ -41,30 +44,30 @@ class DifficultyScores:
 
     def start(self, log: DataFrame) -> None:
         """Take in the raw log, whose rows precede all deliveries, unless one was taken in."""
-        order = {"received_at": F.lit(None).cast("timestamp"), "feed_id": F.col(ROW_ID)}
-        self._take("start", cleaning.first_complete_submissions(log).withColumns(order))
+        self._take("start", log, _first_logged)
 
     def take(self, batch: str, feed: DataFrame) -> None:
         """Take in one batch of the feed, and bring the scores up to date."""
         typed = feed.withColumn("received_at", F.col("received_at").cast("timestamp"))
-        self._take(batch, cleaning.first_complete_submissions(typed, DELIVERY_ORDER))
+        self._take(batch, typed, _first_delivered)
 
     def read(self) -> DataFrame:
         """The current score and class of every question."""
         return self.store.read("scores")
 
     @temporary_tables()
-    def _take(self, batch: str, firsts: DataFrame) -> None:
+    def _take(self, batch: str, rows: DataFrame, firsts: Callable[[DataFrame], DataFrame]) -> None:
+        require_columns(rows, SUBMISSION_KEY)
         if self.store.has(batch):
             return
-        changes = self._changes(firsts)
-        timings = materialize(_timings(changes))
-        durations = _by_duration(timings)
+        changes = self._changes(reduce_in_time_order(rows, firsts))
+        timings = _timings(changes)
+        durations = materialize(_by_duration(timings))
         all_durations = _by_duration(self._with_stored("durations", durations))
         cut = quantile_of_counts(all_durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL) or 0
         votes = materialize(self._votes(timings, cut))
         appended = {
-            "submissions": in_time_order(changes.select(*SUBMISSION_KEY, "version")),
+            "submissions": changes.select(*SUBMISSION_KEY, "version"),
             "timings": timings.sortWithinPartitions("elapsed_time"),
             "durations": durations,
             "votes": votes,
@@ -74,16 +77,19 @@ class DifficultyScores:
         self.store.compact()
 
     def _changes(self, firsts: DataFrame) -> DataFrame:
-        """The versions that are new or earlier than the stored one, which they ``displace``."""
+        """The versions that are new or earlier than the stored one, which they ``displace``.
+
+        Like ``firsts``, they are in time order.
+        """
         key = list(SUBMISSION_KEY)
         offered = materialize(firsts.select(*key, F.struct(*_VERSION).alias("version")))
         if not self.store.parts("submissions"):
             return offered.withColumn("displaced", F.when(F.lit(False), F.col("version")))
         nearby = self.store.read("submissions").filter(touched_by(offered))
-        known = attach(nearby, offered, key, "left_semi")
+        known = likely_matches(nearby, offered, key)
         current = known.groupBy(key).agg(F.min("version").alias("displaced"))
         is_earlier = F.isnull("displaced") | (F.col("version") < F.col("displaced"))
-        return materialize(offered.join(current, key, "left").filter(is_earlier))
+        return materialize(in_time_order(offered.join(current, key, "left").filter(is_earlier)))
 
     def _votes(self, timings: DataFrame, cut: float) -> DataFrame:
         """What the batch's ``timings``, and the move of the cut, add to the votes."""
@@ -103,6 +109,15 @@ class DifficultyScores:
         return rows.union(self.store.versions(table)) if self.store.parts(table) else rows
 
 
+def _first_logged(log: DataFrame) -> DataFrame:
+    order = {"received_at": F.lit(None).cast("timestamp"), "feed_id": F.col(ROW_ID)}
+    return cleaning.first_complete_submissions(log).withColumns(order)
+
+
+def _first_delivered(feed: DataFrame) -> DataFrame:
+    return cleaning.first_complete_submissions(feed, DELIVERY_ORDER)
+
+
 def _timings(changes: DataFrame) -> DataFrame:
     entries = as_rows(
         {name: F.col(f"{version}.{name}") for name in ("user_answer", "elapsed_time")} | {"n": sign}
@@ -110,7 +125,7 @@ def _timings(changes: DataFrame) -> DataFrame:
     )
     signed = changes.select("question_id", entries)
     unhurried = keep_range(signed, "elapsed_time", low=cleaning.MIN_MILLISECONDS)
-    return unhurried.groupBy("elapsed_time", *_VOTE).agg(F.sum("n").alias("answers"))
+    return unhurried.select("elapsed_time", *_VOTE, F.col("n").cast("long").alias("answers"))
 
 
 def _by_duration(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Storing submissions in time order, so that a batch reads only the stretches that it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemgauge.functions.numbers import clip, floor_div
+from itemgauge.operators.joins import HOT_KEY_ROWS, heavy_keys
 from itemgauge.schemas import SUBMISSION_KEY
 
 # A filter of this many ranges is still cheap, both for Parquet's statistics and for each row.
@@ -21,6 +22,16 @@ def in_time_order(submissions: DataFrame) -> DataFrame:
     return submissions.repartitionByRange(*SUBMISSION_KEY).sortWithinPartitions("timestamp_ms")
 
 
+def reduce_in_time_order(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``in_time_order(reduce(rows))`` for a ``reduce`` that groups by submission.
+
+    One shuffle serves both, unless a submission has so many copies that they must combine first.
+    """
+    if not heavy_keys(rows, SUBMISSION_KEY, HOT_KEY_ROWS).isEmpty():
+        return in_time_order(reduce(rows))
+    return reduce(rows.repartitionByRange(*SUBMISSION_KEY)).sortWithinPartitions("timestamp_ms")
+
+
 def touched_by(batch: DataFrame) -> Column:
     """A filter on ``timestamp_ms`` that reaches the scan, and passes all the times of ``batch``.
 

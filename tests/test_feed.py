@@ -1,13 +1,17 @@
 """Batch boundaries, batch order, repeats and stops change nothing in the stored tables."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from itemgauge.operators.cleaning import first_complete_submissions
+from itemgauge.operators.joins import likely_matches
 from itemgauge.plans.merge import MergedLog, run_merge
 from itemgauge.plans.refresh import DifficultyScores, run_refresh
 from itemgauge.queries import feed as stated
+from itemgauge.sources import time_ranges
 from itemgauge.sources.receipts import receipt_batches
 from itemgauge.sources.store import BatchStore
 from itemgauge.sources.tables import read_table
@@ -173,3 +177,31 @@ def test_reading_the_merged_log_shuffles_no_kept_row(spark, log, feed, tmp_path)
     kept = run_merge(spark, log, tmp_path, feed, batches=2).table.filter("origin = 'kept'")
     starting_log = physical_plan(kept).partition("LeftOuter")[0]
     assert "LeftAnti" in starting_log and "hashpartitioning" not in starting_log
+
+
+def test_the_starting_log_is_shuffled_once(spark, log, tmp_path, monkeypatch):
+    plans, write = [], type(log).write.fget
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return write(df)
+
+    monkeypatch.setattr(type(log), "write", property(recorded))
+    DifficultyScores(spark, tmp_path).start(log)
+    by_answer = r"Exchange \w+partitioning\((?:timestamp_ms|elapsed_time#\w+, question_id)"
+    assert len(re.findall(by_answer, "".join(plans))) == 1
+
+
+def test_copies_of_a_hot_submission_combine_before_they_are_shuffled(log, monkeypatch):
+    monkeypatch.setattr(time_ranges, "HOT_KEY_ROWS", 1)
+    firsts = time_ranges.reduce_in_time_order(log, first_complete_submissions)
+    assert "partial_min_by" in physical_plan(firsts).rpartition("Exchange")[2]
+    assert_same_rows(firsts, first_complete_submissions(log))
+
+
+@pytest.mark.parametrize(("size", "strangers"), [(1 << 20, 1000), (2000, 20_000), (0, 99_000)])
+def test_a_filter_of_bounded_size_loses_no_wanted_key(spark, size, strangers):
+    wanted = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    passed = likely_matches(spark.range(100_000), wanted, ["id"], broadcast_bytes=size)
+    assert passed.filter("id % 100 = 0").count() == 1000 and passed.count() <= 1000 + strangers
+    assert "BroadcastHashJoin" in physical_plan(passed)
