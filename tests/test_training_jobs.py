@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from itemgauge.ml.models import FittedModel
@@ -217,3 +218,18 @@ def test_a_session_is_replayed_from_plain_settings(spark, log_file, tmp_path):
     assert set(models.model_name) == set(QUICK_TREES) and models.is_best.sum() == 1
     assert models.accuracy.min() > 0.8
     assert load(spark, tmp_path / "features/features").count() == models.questions[0] == 90
+
+
+def test_the_chain_of_a_large_bank_grows_no_forest_on_the_driver(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("on the driver"))
+    # A made-up log of 5,400 questions with one answer each, slower as their number rises.
+    log = spark.range(5400).selectExpr(
+        *[f"id AS {name}" for name in ("row_id", "timestamp_ms", "solving_id")],
+        "concat('q', id) AS question_id",
+        "'a' AS user_answer",
+        "1000 + id AS elapsed_time",
+        "'u1' AS user_id",
+    )
+    log.write.parquet(source := str(tmp_path / "log.parquet"))
+    figures = chains.run_standard_chain(spark, source, tmp_path / "out", trees=5).table.first()
+    assert (figures.questions, figures.test_questions) == (5346, 1070) and figures.accuracy > 0.6
