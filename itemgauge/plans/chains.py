@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from itemgauge.ml.preparation import class_sizes
 from itemgauge.operators.cleaning import clean_strict
 from itemgauge.operators.difficulty import CLASS
 from itemgauge.plans import cleaning, exploration, features, ingestion, recipe, training
-from itemgauge.plans.results import JobResult, publish
+from itemgauge.plans.results import JobResult, publish, publishing_in_background
 from itemgauge.plans.stages import Report, Stage, UnfinishedInputError, run_stages
 from itemgauge.sources import filesystem
 from itemgauge.sources.store import BatchStore
@@ -131,16 +132,18 @@ def run_session(
     """
     chosen_features = features.FeatureSettings(**(feature_settings or {}))
     chosen_training = training.TrainingSettings(**(training_settings or {}))
-    cleaned = recipe.run_recipe(spark, source, f"{output}/clean", steps)
-    questions = features.run_question_features(
-        spark, cleaned.table, f"{output}/features", chosen_features
-    )
-    trained = training.run_model_comparison(
-        spark, questions.table, f"{output}/train", chosen_training
-    )
-
-    figures = ", ".join(f"{name} double" for name in (*METRICS, "cv_mean", "cv_std"))
-    results = spark.createDataFrame(trained.report["models"], f"{MODEL} string, {figures}")
+    with publishing_in_background(spark):
+        cleaned = recipe.run_recipe(spark, source, f"{output}/clean", steps)
+        questions = features.run_question_features(
+            spark, cleaned.table, f"{output}/features", chosen_features
+        )
+        trained = training.run_model_comparison(
+            spark, questions.table, f"{output}/train", chosen_training
+        )
+
+    figures = [(name, pa.float64()) for name in (*METRICS, "cv_mean", "cv_std")]
+    layout = pa.schema([(MODEL, pa.string()), *figures])
+    results = spark.createDataFrame(pa.Table.from_pylist(trained.report["models"], layout))
     results = results.withColumns(
         {
             "is_best": F.col(MODEL) == trained.report["best_model"],

@@ -92,10 +92,16 @@ def run_recipe(
     """Save the cleaned table as Parquet in ``output/cleaned``; report its size after each step."""
     upload = load(spark, source, order_column=order_by)
     results = apply_recipe(upload, steps, order_by)
-    overviews = [partial(record, table_overview(df.drop(order_by))) for df in results]
-    sizes = run_together(spark, overviews)
-    report = {"steps": [{**step, "after": size} for step, size in zip(steps, sizes)]}
-    return publish(_save([upload, *results][-1], f"{output}/cleaned"), output, {}, report)
+    target = f"{output}/cleaned"
+
+    def measure_steps() -> list[Step]:
+        overviews = [partial(record, table_overview(df.drop(order_by))) for df in results]
+        sizes = run_together(spark, overviews)
+        return [{**step, "after": size} for step, size in zip(steps, sizes)]
+
+    # The steps may read an earlier result, and must then be measured before it is replaced.
+    report = {"steps": measure_steps() if filesystem.exists(spark, target) else measure_steps}
+    return publish(_save([upload, *results][-1], target), output, {}, report)
 
 
 def run_conforming(

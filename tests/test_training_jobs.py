@@ -1,6 +1,8 @@
 """Training jobs and whole chains, with small ensembles on data that has a planted signal."""
 
+import json
 import random
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from itemgauge.ml.models import FittedModel
 from itemgauge.operators.cleaning import clean_standard
 from itemgauge.plans import chains, explanation, features, regression, scoring, training
+from itemgauge.plans.results import publish, publishing_in_background
 from itemgauge.plans.stages import Stage, UnfinishedInputError, run_stages
 from itemgauge.queries.cleaning import REPAIR_RECIPE
 from itemgauge.sources.tables import load, load_raw_log
@@ -220,6 +223,41 @@ def test_a_session_is_replayed_from_plain_settings(spark, log_file, tmp_path):
     assert load(spark, tmp_path / "features/features").count() == models.questions[0] == 90
 
 
+def test_a_session_trains_while_its_features_are_described(spark, log_file, tmp_path, monkeypatch):
+    is_training = threading.Event()
+    describe, compare = features.describe_features, training.run_model_comparison
+
+    def describe_late(*arguments):
+        assert is_training.wait(30), "training waits for the report"
+        return describe(*arguments)
+
+    def announce_training(*arguments):
+        is_training.set()
+        return compare(*arguments)
+
+    monkeypatch.setattr(features, "describe_features", describe_late)
+    monkeypatch.setattr(training, "run_model_comparison", announce_training)
+    result = chains.run_session(
+        spark,
+        log_file,
+        tmp_path,
+        [{"step": "elapsed_to_seconds", "divisor": 1000}],
+        feature_settings={"statistics": ["attempts", "avg_time"], "derived": []},
+        training_settings={"models": {"decision_tree": {"depth": 1}}, "folds": 2},
+    )
+    assert result.report["features"]["questions"] == result.table.first().questions == 90
+    assert result.report["clean"]["steps"][0]["after"]["missing_cells"] == 0
+    for stage, report in result.report.items():
+        assert json.loads((tmp_path / stage / "report.json").read_text()) == report
+
+
+def test_a_report_that_fails_in_the_background_fails_the_job(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), publishing_in_background(spark):
+        publish(spark.range(1), tmp_path, {}, {"share": lambda: 1 / 0})
+    assert not (tmp_path / "report.json").exists()
+    assert publish(spark.range(1), tmp_path, {}, {"share": lambda: 1}).report == {"share": 1}
+
+
 def test_the_chain_of_a_large_bank_grows_no_forest_on_the_driver(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("on the driver"))
     # A made-up log of 5,400 questions with one answer each, slower as their number rises.
