Stop rereading stored answers in refresh_question_difficulty

Symptom: Refreshing scores from 4.6 million log and feed rows read 54.4 million rows, and each further batch added a scan of the stored log.
Evidence: Each of three batches searched all 3.7 million logged submissions for its late answers and read its feed rows three times for a sort that the next join undid; submissions, durations and votes were written to scratch and then copied into the store.
Fix: Reuse what the run already has: the batches share one search of the stored log, a batch is read once and sorted once, and new parts are written straight into the store, unseen until their commit. Feed parts of submissions now also keep the version they displaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 864 s, shuffle 3.20 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3961 -> 3380 s, shuffle 21.84 -> 19.94 GB, spill 0.00 -> 0.00 GB, read 44.85 -> 28.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1126 -> 1037 s, shuffle 3.10 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """Keeping the stored difficulty scores current as batches of the feed arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from itemgauge.sources.time_ranges import in_time_order, reduce_in_time_order, t
 _VOTE = ["question_id", "user_answer"]
 # Structs compare field by field with nulls first, so the log, which has no receipt time, leads.
 _VERSION = [*DELIVERY_ORDER, "user_answer", "elapsed_time"]
+_SUBMISSION = [*SUBMISSION_KEY, "version"]
+
+_Reduce = Callable[[DataFrame], DataFrame]
 
 
 class DifficultyScores:
@@ -46,50 +49,84 @@ class DifficultyScores:
         """Take in the raw log, whose rows precede all deliveries, unless one was taken in."""
         self._take("start", log, _first_logged)
 
-    def take(self, batch: str, feed: DataFrame) -> None:
-        """Take in one batch of the feed, and bring the scores up to date."""
+    def take(self, batch: str, feed: DataFrame, history: DataFrame | None = None) -> None:
+        """Take in one batch of the feed, and bring the scores up to date.
+
+        ``history`` is what ``shared_history`` gave for a feed that includes this batch.
+        """
         typed = feed.withColumn("received_at", F.col("received_at").cast("timestamp"))
-        self._take(batch, typed, _first_delivered)
+        self._take(batch, typed, _first_delivered, history)
+
+    def shared_history(self, feed: DataFrame, batches: Collection[str]) -> DataFrame | None:
+        """All that the named ``batches`` of ``feed`` need of the first part of ``submissions``.
+
+        Late answers are scattered over the past, so every batch would scan all of it. Here it is
+        searched once for them all. The result is ``None`` if there is nothing to share, or if
+        that search would have to hold more keys than a batch does.
+        """
+        if sum(not self.store.has(batch) for batch in batches) < 2:
+            return None
+        received = F.unix_millis(F.col("received_at").cast("timestamp"))
+        first_receipt, deliveries = feed.agg(F.min(received), F.count(received)).first()
+        is_past = F.col("timestamp_ms") < first_receipt
+        late = materialize(feed.filter(is_past).select(*SUBMISSION_KEY))
+        if late.count() > deliveries / len(batches):
+            return None
+        history = self.store.versions("submissions", slice(1)).select(_SUBMISSION)
+        return materialize(_known(history, late)).union(history.filter(~is_past))
 
     def read(self) -> DataFrame:
         """The current score and class of every question."""
         return self.store.read("scores")
 
     @temporary_tables()
-    def _take(self, batch: str, rows: DataFrame, firsts: Callable[[DataFrame], DataFrame]) -> None:
+    def _take(
+        self, batch: str, rows: DataFrame, firsts: _Reduce, history: DataFrame | None = None
+    ) -> None:
         require_columns(rows, SUBMISSION_KEY)
         if self.store.has(batch):
             return
-        changes = self._changes(reduce_in_time_order(rows, firsts))
+        changes = self.store.stage("submissions", self._changes(rows, firsts, history))
         timings = _timings(changes)
-        durations = materialize(_by_duration(timings))
-        all_durations = _by_duration(self._with_stored("durations", durations))
+        durations = self.store.stage("durations", _by_duration(timings))
+        all_durations = self._with_stored("durations", durations, _by_duration)
         cut = quantile_of_counts(all_durations, "elapsed_time", "answers", cleaning.TAIL_LEVEL) or 0
-        votes = materialize(self._votes(timings, cut))
+        votes = self.store.stage("votes", self._votes(timings, cut))
         appended = {
-            "submissions": changes.select(*SUBMISSION_KEY, "version"),
+            "submissions": changes,
             "timings": timings.sortWithinPartitions("elapsed_time"),
             "durations": durations,
             "votes": votes,
         }
-        scores = _scores(_by_vote(self._with_stored("votes", votes)))
+        scores = _scores(self._with_stored("votes", votes, _by_vote))
         self.store.commit(batch, appended, replace={"scores": scores}, facts={"cut": cut})
         self.store.compact()
 
-    def _changes(self, firsts: DataFrame) -> DataFrame:
-        """The versions that are new or earlier than the stored one, which they ``displace``.
+    def _changes(self, rows: DataFrame, firsts: _Reduce, history: DataFrame | None) -> DataFrame:
+        """The versions that are new or earlier than the stored one, in time order.
 
-        Like ``firsts``, they are in time order.
+        Unless they are the first to be stored, each comes with the version that it ``displaced``.
         """
-        key = list(SUBMISSION_KEY)
-        offered = materialize(firsts.select(*key, F.struct(*_VERSION).alias("version")))
         if not self.store.parts("submissions"):
-            return offered.withColumn("displaced", F.when(F.lit(False), F.col("version")))
-        nearby = self.store.read("submissions").filter(touched_by(offered))
-        known = likely_matches(nearby, offered, key)
-        current = known.groupBy(key).agg(F.min("version").alias("displaced"))
+            return _as_versions(reduce_in_time_order(rows, firsts))
+        offered = materialize(_as_versions(firsts(rows)))
+        known = materialize(_known(self._submissions(history), offered))
+        rivals = offered.unionByName(
+            known.withColumnRenamed("version", "displaced"), allowMissingColumns=True
+        )
+        earliest = [F.min(name).alias(name) for name in ("version", "displaced")]
+        compared = in_time_order(rivals).groupBy(*SUBMISSION_KEY).agg(*earliest)
+        # A stored submission that was not offered has no version here, and so is not earlier.
         is_earlier = F.isnull("displaced") | (F.col("version") < F.col("displaced"))
-        return materialize(in_time_order(offered.join(current, key, "left").filter(is_earlier)))
+        return compared.filter(is_earlier).sortWithinPartitions("timestamp_ms")
+
+    def _submissions(self, history: DataFrame | None) -> DataFrame:
+        """The stored versions, with ``history``, if given, in the place of their first part."""
+        if history is None:
+            return self.store.read("submissions").select(_SUBMISSION)
+        if len(self.store.parts("submissions")) == 1:
+            return history
+        return history.union(self.store.versions("submissions", slice(1, None)).select(_SUBMISSION))
 
     def _votes(self, timings: DataFrame, cut: float) -> DataFrame:
         """What the batch's ``timings``, and the move of the cut, add to the votes."""
@@ -105,8 +142,8 @@ class DifficultyScores:
         milliseconds = F.col("elapsed_time").cast("decimal(19,0)") * F.col("answers")
         return _by_vote(counted.withColumn("milliseconds", milliseconds))
 
-    def _with_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.union(self.store.versions(table)) if self.store.parts(table) else rows
+    def _with_stored(self, table: str, rows: DataFrame, add_up: _Reduce) -> DataFrame:
+        return add_up(rows.union(self.store.versions(table))) if self.store.parts(table) else rows
 
 
 def _first_logged(log: DataFrame) -> DataFrame:
@@ -118,10 +155,20 @@ def _first_delivered(feed: DataFrame) -> DataFrame:
     return cleaning.first_complete_submissions(feed, DELIVERY_ORDER)
 
 
+def _as_versions(firsts: DataFrame) -> DataFrame:
+    return firsts.select(*SUBMISSION_KEY, F.struct(*_VERSION).alias("version"))
+
+
+def _known(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``stored`` versions of the ``wanted`` submissions, and a few others."""
+    return likely_matches(stored.filter(touched_by(wanted)), wanted, SUBMISSION_KEY)
+
+
 def _timings(changes: DataFrame) -> DataFrame:
     entries = as_rows(
         {name: F.col(f"{version}.{name}") for name in ("user_answer", "elapsed_time")} | {"n": sign}
         for version, sign in (("version", 1), ("displaced", -1))
+        if version in changes.columns
     )
     signed = changes.select("question_id", entries)
     unhurried = keep_range(signed, "elapsed_time", low=cleaning.MIN_MILLISECONDS)
@@ -159,7 +206,9 @@ def run_refresh(
     scores = DifficultyScores(spark, output)
     with temporary_tables():
         scores.start(load_raw_log(spark, source))
-        pending = receipt_batches(load(spark, feed, ANSWER_FEED), batches)
+        deliveries = load(spark, feed, ANSWER_FEED)
+        pending = receipt_batches(deliveries, batches)
+        history = scores.shared_history(deliveries, pending)
         for name, rows in pending.items():
-            scores.take(name, rows)
+            scores.take(name, rows, history)
     return publish(scores.read(), output, {}, {"batches": list(pending)})

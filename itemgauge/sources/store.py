@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+import weakref
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
@@ -39,6 +40,7 @@ class BatchStore:
         self.folder = str(folder)
         self._keyed = keyed or {}
         self._note: dict[str, Any] | None = None
+        self._staged: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name was ever committed.
@@ -64,9 +66,20 @@ class BatchStore:
             raise FileNotFoundError(f"{self.folder} holds no table {table!r} yet")
         return self._read(table, parts)
 
-    def versions(self, table: str) -> DataFrame:
-        """All stored rows of an existing keyed table, not yet reduced to one per key."""
-        return self._scan(table, self._parts(table))
+    def versions(self, table: str, parts: slice = slice(None)) -> DataFrame:
+        """The rows in all or some ``parts`` of an existing table, not reduced to one per key."""
+        return self._scan(table, self._parts(table)[parts])
+
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a part of ``table`` ahead of its commit, and return a scan of it.
+
+        Readers see the part only once ``commit`` is given that scan, which is then not rewritten.
+        """
+        folder = self._new_folder(table)
+        rows.write.parquet(f"{self.folder}/{folder}")
+        staged = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{folder}")
+        self._staged[staged] = folder
+        return staged
 
     def commit(
         self,
@@ -120,10 +133,12 @@ class BatchStore:
         version = note["version"] + 1
         tables, writes = dict(note["tables"]), []
         for name, (kept, rows) in changes.items():
-            folder = f"{name}/{version:08d}-{uuid.uuid4().hex[:8]}"
+            folder = self._staged.pop(rows, None)
+            if folder is None:
+                folder = self._new_folder(name)
+                writes.append(partial(rows.write.parquet, f"{self.folder}/{folder}"))
             part = {"folder": folder, "batches": batches_per_part}
             tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
-            writes.append(partial(rows.write.parquet, f"{self.folder}/{folder}"))
         run_together(self.spark, writes)
 
         if batch is not None:
@@ -133,6 +148,9 @@ class BatchStore:
         filesystem.write_json(self.spark, self._note_file(version), note)
         self._note = note
 
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/{self._latest()['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _marker_file(self, batch: str) -> str:
         return f"{self.folder}/_batches/{hashlib.sha256(batch.encode()).hexdigest()}.json"
 

@@ -80,6 +80,24 @@ def awkward_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return banks.write_bank(tmp_path_factory.mktemp("awkward"), **banks.awkward_tables())
 
 
+@pytest.fixture
+def computed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Lists every table that is written, counted or fetched during the test, once for each time."""
+    tables, frame = [], type(spark.range(0))
+
+    def listed(action: Callable) -> Callable:
+        def run(df: DataFrame) -> object:
+            tables.append(df)
+            return action(df)
+
+        return run
+
+    monkeypatch.setattr(frame, "write", property(listed(frame.write.fget)))
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, name, listed(getattr(frame, name)))
+    return tables
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], AbstractContextManager]:
     """Stops the enclosed job when its n-th batch has written its rows but not yet committed."""

@@ -8,6 +8,7 @@ import pytest
 
 from itemgauge.operators.cleaning import first_complete_submissions
 from itemgauge.operators.joins import likely_matches
+from itemgauge.plans import refresh
 from itemgauge.plans.merge import MergedLog, run_merge
 from itemgauge.plans.refresh import DifficultyScores, run_refresh
 from itemgauge.queries import feed as stated
@@ -19,6 +20,7 @@ from itemgauge.sources.time_ranges import touched_by
 from itemgauge.streaming.answers import CleanAnswers
 from itemgauge.streaming.feed import read_feed
 from itemgauge.streaming.jobs import TABLES, run_stream
+from tests import banks
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, run_sql
 
 FINAL_RESULTS = {
@@ -192,6 +194,59 @@ def test_the_starting_log_is_shuffled_once(spark, log, tmp_path, monkeypatch):
     assert len(re.findall(by_answer, "".join(plans))) == 1
 
 
+def test_scoring_writes_the_log_once_and_reads_a_batch_once(spark, log, feed, tmp_path, computed):
+    scores = DifficultyScores(spark, tmp_path)
+    scores.start(log)
+    assert sum("version" in df.columns for df in computed) == 1
+    scores.take("all", feed)
+    assert sum(feed.inputFiles()[0] in df.inputFiles() for df in computed) == 1
+
+
+def test_batches_share_one_search_for_their_late_answers(spark, table, tmp_path, monkeypatch):
+    searched = []
+
+    def counted(stored, *arguments):
+        searched.append(stored.count())
+        return likely_matches(stored, *arguments)
+
+    monkeypatch.setattr(refresh, "likely_matches", counted)
+    log = [(no, no, 1, "q1", "a", 2000, "u1") for no in range(900)]
+    feed = [
+        (second * 10 + no, second * 1_000_000, moment, 1, "q1", "b", 2000, "u1")
+        for second in (1, 2)
+        for no, moment in enumerate([0, 899, *range(second * 1000, second * 1000 + 5)])
+    ]
+    result = run_refresh(spark, table("answer_log", log), tmp_path, table("answer_feed", feed), 2)
+    assert_same_rows(result.table, [("q1", 910, 900 / 910, 2, 0, "Easy")])
+    assert sum(searched) < 1.1 * len(log)
+
+
+@pytest.mark.parametrize(
+    ("first_receipt", "logged"),
+    [(0, True), (5, True), (5, False), (99, True)],
+    ids=["none late", "some late", "empty log", "all late"],
+)
+def test_scores_of_odd_rows_around_the_first_receipt(spark, tmp_path, first_receipt, logged):
+    gaps = [
+        (None, 1, "q1", "a", 3000, "u1"),
+        (4, 1, None, "a", 3000, "u1"),
+        (7, 1, "q1", None, 3000, "u1"),
+        (8, 1, "q1", "a", 3000, None),
+    ]
+    answers = [*gaps, *[(moment, 1, "q1", "a", 3000, "u1") for moment in (2, 4, 5, 6)]]
+    log = [(no, *answer) for no, answer in enumerate(answers)] * 2
+    feed = [
+        (batch * 100 + no, (first_receipt + batch) * 1000, *answer)
+        for batch, choice in enumerate(["", "b"])
+        for no, answer in enumerate(
+            gaps + [(moment, 1, "q1", choice, 2000 + batch, "u1") for moment in range(3, 9 + batch)]
+        )
+    ]
+    bank = banks.write_bank(tmp_path, answer_log=log if logged else [], answer_feed=feed * 2)
+    scores = stated.refresh_question_difficulty(spark, bank)
+    assert_matches_sql(scores, stated.REFRESH_QUESTION_DIFFICULTY_SQL, bank)
+
+
 def test_copies_of_a_hot_submission_combine_before_they_are_shuffled(log, monkeypatch):
     monkeypatch.setattr(time_ranges, "HOT_KEY_ROWS", 1)
     firsts = time_ranges.reduce_in_time_order(log, first_complete_submissions)

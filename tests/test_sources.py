@@ -143,6 +143,15 @@ def test_a_failed_batch_leaves_no_trace_and_a_repeated_one_no_copy(spark, values
     assert [column_of(reader.read(name), "v", "v") for name in "ab"] == [[1, 2], [2]]
 
 
+def test_a_staged_part_is_written_once_and_unseen_until_committed(spark, values, tmp_path):
+    store = BatchStore(spark, tmp_path)
+    store.stage("a", values([0]))
+    staged = store.stage("a", values([1]))
+    assert column_of(staged, "v") == [1] and not store.parts("a")
+    store.commit("one", {"a": staged})
+    assert set(BatchStore(spark, tmp_path).read("a").inputFiles()) == set(staged.inputFiles())
+
+
 def test_no_batch_is_ever_forgotten(spark, values, tmp_path):
     store = BatchStore(spark, tmp_path)
     for batch in ("start", "one"):
