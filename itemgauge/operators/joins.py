Apply many changes in one join in merge_feed_into_log

Symptom: Merging 600,000 deliveries into a log of 4 million rows read 31.0 million rows.
Evidence: With more changes than can be broadcast, an anti join and a semi join each measured the changes, probed the stored log for hot keys and then shuffled it: four scans of a table that has one row per key.
Fix: Measure the changes once. If they are too large to broadcast, one full join yields the kept, updated and inserted rows; small sets of changes still use the broadcast joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 705 s, shuffle 6.33 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3414 -> 2946 s, shuffle 44.13 -> 36.92 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 17.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 855 -> 717 s, shuffle 6.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -41,6 +41,11 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     )
 
 
+def fits_broadcast(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``lookup`` is small enough to be sent to every executor. This takes a scan of it."""
+    return _size_in_bytes(lookup) <= broadcast_bytes
+
+
 def attach(
     facts: DataFrame,
     lookup: DataFrame,
@@ -49,15 +54,21 @@ def attach(
     *,
     broadcast_bytes: int = BROADCAST_BYTES,
     hot_key_rows: int = HOT_KEY_ROWS,
+    is_small: bool = False,
 ) -> DataFrame:
-    """Join ``lookup``, which has one row per key, onto ``facts`` (left, inner, semi or anti).
+    """Join ``lookup``, which has one row per key, onto ``facts`` (left, inner, semi, anti or full).
 
     The lookup is measured, and broadcast only if it is small. Otherwise the rows of hot keys stay
     where they are and meet their few lookup rows by broadcast, and the rest is joined by shuffle.
+    ``is_small`` saves measuring a lookup again that has passed ``fits_broadcast``.
+
+    A full join cannot broadcast, so nothing is measured for it. It suits facts without hot keys.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if how == "full":
+        return facts.join(lookup.hint("merge"), keys, how)
+    if is_small or fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*[named(key).cast(facts.schema[key].dataType) for key in keys])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from itemgauge.operators.duplicates import deduplicate
 from itemgauge.operators.filters import is_complete
-from itemgauge.operators.joins import attach
+from itemgauge.operators.joins import attach, fits_broadcast
 from itemgauge.plans.results import JobResult, publish
 from itemgauge.schemas import ANSWER_COLUMNS, ANSWER_FEED, DELIVERY_ORDER, ROW_ID, SUBMISSION_KEY
 from itemgauge.scratch import materialize
@@ -48,23 +48,40 @@ class MergedLog:
 
     def read(self) -> DataFrame:
         """The current log. ``origin`` says whether a row was kept, inserted or updated."""
-        start, key = self.store.read("start"), list(SUBMISSION_KEY)
+        start = self.store.read("start")
         if not self.store.parts("changes"):
             return _with_origin(start, F.lit("kept"))
         changes = materialize(self.store.read("changes"))
         is_near = touched_by(changes)
-        near = start.filter(is_near)
-        kept = start.filter(~is_near).unionByName(attach(near, changes, key, "left_anti"))
-        replaced = attach(near.select(*key, F.lit("updated").alias("origin")), changes, key, "semi")
-        changed = changes.join(replaced, key, "left")
-        origin = F.coalesce("origin", F.lit("inserted"))
-        return _with_origin(kept, F.lit("kept")).union(_with_origin(changed, origin))
+        upsert = _upsert_few if fits_broadcast(changes) else _upsert_many
+        untouched = _with_origin(start.filter(~is_near), F.lit("kept"))
+        return untouched.union(upsert(start.filter(is_near), changes))
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside because their key is incomplete."""
         return self.store.read("quarantine").distinct()
 
 
+def _upsert_few(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply changes that can be broadcast. The log is scanned twice, but not shuffled."""
+    key = list(SUBMISSION_KEY)
+    kept = attach(log, changes, key, "left_anti", is_small=True)
+    logged = log.select(*key, F.lit("updated").alias("origin"))
+    changed = changes.join(attach(logged, changes, key, "semi", is_small=True), key, "left")
+    origin = F.coalesce("origin", F.lit("inserted"))
+    return _with_origin(kept, F.lit("kept")).union(_with_origin(changed, origin))
+
+
+def _upsert_many(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply any number of changes in one join. Both sides have one row per key, so none is hot."""
+    both = attach(log, changes, SUBMISSION_KEY, "full")
+    is_logged, is_changed = (side["timestamp_ms"].isNotNull() for side in (log, changes))
+    values = [F.when(is_changed, changes[n]).otherwise(log[n]).alias(n) for n in _REVISABLE]
+    origin = F.when(~is_changed, "kept").when(is_logged, "updated").otherwise("inserted")
+    current = both.select(*SUBMISSION_KEY, *values, origin.alias("origin"))
+    return _with_origin(current, F.col("origin"))
+
+
 def _typed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select([F.col(name).cast(ANSWER_FEED[name].dataType) for name in names])
 

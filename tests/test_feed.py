@@ -6,6 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from itemgauge.operators import joins
 from itemgauge.operators.cleaning import first_complete_submissions
 from itemgauge.operators.joins import likely_matches
 from itemgauge.plans import refresh
@@ -42,6 +43,15 @@ def feed(spark, awkward_bank):
     return read_table(spark, awkward_bank, "answer_feed")
 
 
+@pytest.fixture(params=["few", "many"])
+def changes_are(request, monkeypatch):
+    """Runs a test as it is, and again with every lookup too large to be broadcast."""
+    if request.param == "many":
+        measure = joins._size_in_bytes
+        monkeypatch.setattr(joins, "_size_in_bytes", lambda df: measure(df) + 2**40)
+    return request.param
+
+
 @pytest.fixture
 def shuffled_files(awkward_bank, tmp_path):
     """The feed in three files of random rows, so that batches come out of order."""
@@ -181,6 +191,50 @@ def test_reading_the_merged_log_shuffles_no_kept_row(spark, log, feed, tmp_path)
     assert "LeftAnti" in starting_log and "hashpartitioning" not in starting_log
 
 
+def test_reading_the_merged_log_repeats_no_pass(spark, log, feed, tmp_path, changes_are, computed):
+    merged = MergedLog(spark, tmp_path)
+    merged.start(log)
+    merged.merge("all", feed)
+    computed.clear()
+    plan = physical_plan(merged.read())
+    assert not any("/start/" in file for df in computed for file in df.inputFiles())
+    assert sum("octet_length" in physical_plan(df) for df in computed) == 1
+    if changes_are == "many":
+        assert (plan.count("Join"), plan.count("Exchange"), plan.count("FileScan")) == (1, 2, 3)
+
+
+def test_merging_odd_rows(spark, table, tmp_path, changes_are):
+    log = [
+        (1, 1, 1, "q1", "a", 1000, "u1"),
+        (2, 2, None, "q1", None, None, "u1"),
+        (3, 2, 3, "q1", "b", 3000, "u1"),
+        (4, 3, 4, "", "a", 4000, ""),
+        (5, 9, 5, "q1", "a", 5000, "u1"),
+        (6, 2, 6, "q1", "a", 6000, None),
+    ]
+    keyless = [(1, 0, 2, 6, "q1", "b", 6000, None), (2, 0, None, 1, "q1", "b", 1000, "u1")]
+    feed = [
+        (3, 0, 1, 1, "q1", "b", 1000, "u1"),
+        (4, 0, 1, None, "q1", None, None, "u1"),
+        (5, 0, 3, 4, "", "a", 4000, ""),
+        (6, 0, 2, None, "Q1", None, None, "u1"),
+    ]
+    merged = MergedLog(spark, tmp_path)
+    merged.start(table("answer_log", log * 2))
+    merged.merge("keyless", table("answer_feed", keyless))
+    assert_same_rows(merged.read().select("origin"), [("kept",)] * 4)
+    merged.merge("keyed", table("answer_feed", feed * 2))
+    expected = [
+        ("u1", "q1", 1, None, None, None, "updated"),
+        ("u1", "q1", 2, None, None, None, "kept"),
+        ("u1", "Q1", 2, None, None, None, "inserted"),
+        ("", "", 3, 4, "a", 4000, "updated"),
+        ("u1", "q1", 9, 5, "a", 5000, "kept"),
+    ]
+    assert_same_rows(merged.read(), expected)
+    assert merged.quarantine().count() == 3
+
+
 def test_the_starting_log_is_shuffled_once(spark, log, tmp_path, monkeypatch):
     plans, write = [], type(log).write.fget
 
