@@ -120,9 +120,16 @@ def column_roles(df: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFra
 
 
 def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, percents: Sequence[int] = (25, 50, 75)
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    percents: Sequence[int] = (25, 50, 75),
+    *,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Per numeric column: count, mean, sample deviation, extremes, percentiles and skewness."""
+    """Per numeric column: count, mean, sample deviation, extremes, percentiles and skewness.
+
+    A caller that knows the ``row_count`` of ``df`` saves a scan.
+    """
     measures, records = {}, []
     for position, name in enumerate(choose_numeric(df, columns)):
         value = measured(df, name)
@@ -137,7 +144,7 @@ def describe(
         }
         measures |= {f"{figure}_{position}": measure for figure, measure in figures.items()}
         records.append({"column_name": name} | {f: F.col(f"{f}_{position}") for f in figures})
-    return summarize(df, [], measures).select(as_rows(records))
+    return summarize(df, [], measures, row_count=row_count).select(as_rows(records))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

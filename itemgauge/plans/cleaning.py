@@ -41,9 +41,10 @@ def publish_strict(
 ) -> JobResult:
     """Write strictly cleaned answers; report their statistics, distinct counts and ``figures``."""
     data = cleaned.drop(*order_by)
+    columns = records(profiling.column_profile(data))
     report = {
-        "statistics": lambda: records(profiling.describe(data)),
-        "columns": lambda: records(profiling.column_profile(data)),
+        "statistics": lambda: records(profiling.describe(data, row_count=columns[0]["row_count"])),
+        "columns": columns,
         **figures,
     }
     return publish(cleaned, output, {"cleaned": by_user_and_time(cleaned, order_by)}, report)

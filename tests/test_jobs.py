@@ -6,13 +6,15 @@ import json
 import pytest
 
 from itemgauge import cli
+from itemgauge.operators import profiling
 from itemgauge.operators.cleaning import clean_lenient
 from itemgauge.plans import cleaning, exploration, features
 from itemgauge.plans.evaluation import run_prediction_comparison
 from itemgauge.plans.recipe import apply_recipe, run_conforming, run_recipe
+from itemgauge.plans.results import records
 from itemgauge.schemas import SchemaError
 from itemgauge.sources.tables import load_answers
-from tests.comparison import assert_same_rows, column_of
+from tests.comparison import assert_same_rows, column_of, physical_plan
 
 LOG = [
     (1, 3000, 1, "q1", "a", 500, "u2"),
@@ -52,6 +54,34 @@ def test_strict_cleaning_profiles_its_result(spark, log, tmp_path):
     assert (distinct["question_id"], means["elapsed_time_seconds"]) == (2, 2)
 
 
+def test_strict_cleaning_normalises_and_counts_once(spark, log, tmp_path, computed):
+    result = cleaning.run_strict_cleaning(spark, log, tmp_path)
+    stored = result.table.inputFiles()[0]
+    # One pass each for the cut, the profile, the statistics and the export.
+    assert sum(stored in df.inputFiles() for df in computed) == 4
+    assert sum("regexp_replace" in physical_plan(df) for df in [*computed, result.table]) == 1
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_strict_cleaning_of_odd_rows(spark, table, tmp_path, copies):
+    rows = [
+        (1, 1000, 1, "q1", None, 2000, "u1"),
+        (2, 1000, 2, "q1", "\u3000 ", 2000, "u1"),
+        (3, 1000, 3, "q1", "a", 2000, "u1"),
+        (4, None, 4, "q1", "a", 2000, "u1"),
+        (5, 2000, 5, "q1", "a", 2000, None),
+        (6, 2**62, 6, "q1", " É\t", 2000, "u1"),
+        (7, 3000, 7, "Q1", "a", 2000, "u1"),
+    ]
+    result = cleaning.run_strict_cleaning(spark, table("answer_log", rows * copies), tmp_path)
+    kept = [(2, ""), (6, "é")] if copies else []
+    assert_same_rows(result.table.select("row_id", "user_answer"), kept)
+    assert result.report == {
+        "statistics": records(profiling.describe(result.table.drop("row_id"))),
+        "columns": records(profiling.column_profile(result.table.drop("row_id"))),
+    }
+
+
 def test_lenient_cleaning_caps_and_reports_the_raw_log(spark, log, tmp_path):
     result = cleaning.run_lenient_cleaning(spark, log, tmp_path)
     assert column_of(result.table, "elapsed_time_seconds") == [0.5, 2, 2, 2, 700]
